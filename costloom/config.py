@@ -51,7 +51,7 @@ class Period:
         return [date(index // 12, index % 12 + 1, 1) for index in range(first, last + 1)]
 
     def contains(self, column: str = "usage_date") -> Column:
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")
 
 
 @dataclass(frozen=True)

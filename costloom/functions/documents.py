@@ -1,16 +1,13 @@
 """Ragged JSON, taken apart in the JVM within each row.
 
-A document is a `map<string, variant>` of a JSON object's top-level members. Flattening turns it into
-an array of cells, `struct<column_name, value, value_type>`, with at most one cell for each name.
+A document is a `map<string, variant>` of a JSON object's top-level members. Flattening turns it
+into an array of cells, `struct<column_name, value, value_type>`, with one cell for each name.
 """
 
 from costloom.functions.text import let, literal
 
 DOCUMENT_TYPE = "map<string, variant>"
 
-# The types of values, from narrowest to widest. They also sort in this order as text.
-VALUE_TYPES = ("bigint", "double", "string")
-
 # Text that stands for no value: Unicode white space, alone or around "nan".
 BLANK_TEXT = r"(?U)\A\s*+(?:nan)?\s*+\z"
 NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{N}]+"
@@ -18,30 +15,30 @@ NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{N}]+"
 # Enough places to write any double without an exponent.
 PLAIN_NUMBER = "0." + "#" * 340
 
-
-def _as(value: str, kind: str) -> str:
-    return f"try_variant_get({value}, '$', '{kind}')"
+STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                     'columnNameOfCorruptRecord', 'fault')"""
 
 
 def as_document(value: str) -> str:
     """A variant as a document, or null if it isn't an object."""
-    return _as(value, DOCUMENT_TYPE)
+    return f"try_variant_get({value}, '$', '{DOCUMENT_TYPE}')"
 
 
 def as_array(value: str) -> str:
     """A variant as an array of variants, or null if it isn't an array."""
-    return _as(value, "array<variant>")
+    return f"try_variant_get({value}, '$', 'array<variant>')"
 
 
-def parse_whole(text: str) -> str:
-    """`text` parsed as the first element of a JSON array; null unless it is exactly one JSON value.
+def parse_whole(text: str, kind: str) -> str:
+    """`text` parsed as the SQL type `kind`; null unless it is exactly one valid JSON value.
 
-    Spark's parser ignores whatever follows the first value. So the text's own hash is appended as a
-    second element, which is found there only if nothing else follows.
+    Spark's parsers ignore whatever follows the first value. So the text is wrapped in an object
+    that ends with the text's own hash, which is found only if nothing else comes in between.
     """
-    parsed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    complete = f"try_variant_get(_parsed, '$[1]', 'bigint') = xxhash64({text})"
-    return let("_parsed", parsed, f"IF({complete}, _parsed, NULL)")
+    wrapped = f"""concat('{{"value":', {text}, ',"seal":', xxhash64({text}), '}}')"""
+    parsed = f"from_json({wrapped}, 'value {kind}, seal bigint, fault string', {STRICT_JSON})"
+    complete = f"_parsed.fault IS NULL AND _parsed.seal = xxhash64({text})"
+    return let("_parsed", parsed, f"IF({complete}, _parsed.value, NULL)")
 
 
 def documents_in(elements: str) -> str:
@@ -50,56 +47,29 @@ def documents_in(elements: str) -> str:
     return f"coalesce(array_compact(transform({opened}, _e -> {as_document('_e')})), array())"
 
 
-def value_text(value: str) -> str:
-    """A variant as text: numbers plain, arrays and objects as compact JSON with sorted keys.
-
-    JSON null and blank text give null.
-    """
-    plain = f"format_number({_as(value, 'double')}, '{PLAIN_NUMBER}')"
-    return let(
-        "_text",
-        f"CAST({value} AS STRING)",
-        f"""CASE WHEN _text RLIKE {literal(BLANK_TEXT)} THEN NULL
-                 WHEN {_is_numeric('_text')} AND schema_of_variant({value}) = 'DOUBLE' THEN {plain}
-                 ELSE _text END""",
-    )
-
-
-def _is_numeric(text: str) -> str:
-    """A cheap test that spares working out the schema of large nested values."""
-    return f"ascii({text}) BETWEEN ascii('-') AND ascii('9')"
-
-
-def _value_type(value: str, text: str) -> str:
-    return f"""CASE WHEN {text} IS NULL THEN NULL
-                    WHEN NOT {_is_numeric(text)} THEN 'string'
-                    ELSE CASE schema_of_variant({value}) WHEN 'BIGINT' THEN 'bigint'
-                                                         WHEN 'STRING' THEN 'string'
-                                                         ELSE 'double' END END"""
-
-
 def member(document: str, path: str, kind: str) -> str:
     """The member at a dotted `path` as the SQL type `kind`; null if missing, blank or unfit."""
-    key, _, inner = path.partition(".")
+    key, dot, inner = path.partition(".")
     value = f"try_element_at({document}, {literal(key)})"
-    if inner:
-        value = f"try_variant_get({value}, {literal('$.' + inner)}, 'variant')"
-    return f"try_cast({value_text(value)} AS {kind})"
+    text = f"try_variant_get({value}, {literal(f'${dot}{inner}')}, 'string')"
+    if kind == "string":
+        return f"nullif(regexp_replace({text}, {literal(BLANK_TEXT)}, ''), '')"
+    return f"try_cast({text} AS {kind})"
 
 
-def safe_name(key: str) -> str:
+def sanitize_key(key: str) -> str:
     """`key` with each stretch of characters other than letters and digits turned into one '_'."""
     return f"regexp_replace({key}, {literal(NOT_LETTERS_OR_DIGITS)}, '_')"
 
 
-def _regroup_dotted_keys(document: str) -> str:
+def regroup_dotted_keys(document: str) -> str:
     """The document's (key, value) entries, with all keys 'a.b.rest' merged into an object 'a.b'."""
     prefix = "substring_index(_key, '.', 2)"
     # 'a.b' and 'a.b.' would both be the member ''; the longer key wins.
     in_group = f"""map_filter({document}, (_key, _value) -> {prefix} = _group
-                      AND NOT (_key = _group AND map_contains_key({document}, _group || '.')))"""
+        AND NOT (_key = _group AND map_contains_key({document}, _group || '.')))"""
     merged = f"""to_variant_object(transform_keys(
-                    {in_group}, (_key, _value) -> substring(_key, length(_group) + 2)))"""
+        {in_group}, (_key, _value) -> substring(_key, length(_group) + 2)))"""
     dotted = f"filter(map_keys({document}), _key -> contains(_key, '.'))"
     return f"""concat(
         filter(map_entries({document}), _entry -> NOT contains(_entry.key, '.')),
@@ -107,34 +77,56 @@ def _regroup_dotted_keys(document: str) -> str:
                   _group -> struct(_group AS key, {merged} AS value)))"""
 
 
-def _promote_keys(entries: str, promote: str) -> str:
-    """Entries with their origin, after the objects named in `promote` gave way to their members."""
+def promote_keys(entries: str, promote: str) -> str:
+    """The entries with their origin, the objects named in `promote` replaced by their members."""
     children = f"""transform(
-        map_entries(IF(array_contains({promote}, _entry.key), {as_document('_entry.value')}, NULL)),
+        map_entries(IF(array_contains({promote}, _entry.key), {as_document("_entry.value")}, NULL)),
         _child -> struct(true AS promoted, concat(_entry.key, '.', _child.key) AS path,
-                         _child.key AS key, _child.value AS value))"""
-    itself = "struct(false AS promoted, _entry.key AS path, _entry.key AS key, _entry.value AS value)"
+                         _child AS entry))"""
+    itself = "struct(false AS promoted, _entry.key AS path, _entry AS entry)"
     return f"flatten(transform({entries}, _entry -> coalesce({children}, array({itself}))))"
 
 
+def normalize_value(name: str, value: str, text: str) -> str:
+    """The cell for a variant `value`, given its cast to `text`.
+
+    That cast already writes booleans in lower case, and arrays and objects as compact JSON with
+    sorted keys. Only what starts like a number has its type looked up, which is slow for objects.
+    """
+
+    def cell(content: str, kind: str) -> str:
+        return f"struct({name} AS column_name, {content} AS value, {kind} AS value_type)"
+
+    plain = f"format_number(try_variant_get({value}, '$', 'double'), '{PLAIN_NUMBER}')"
+    return f"""CASE
+        WHEN {text} >= '-' AND {text} < ':' THEN CASE schema_of_variant({value})
+            WHEN 'BIGINT' THEN {cell(text, "'bigint'")}
+            WHEN 'STRING' THEN {cell(text, "'string'")}
+            WHEN 'DOUBLE' THEN {cell(plain, "'double'")}
+            ELSE {cell(text, "'double'")} END
+        WHEN {text} NOT RLIKE {literal(BLANK_TEXT)} THEN {cell(text, "'string'")}
+        ELSE {cell("string(NULL)", "string(NULL)")} END"""
+
+
 def flatten(document: str, promote: str, exclude: str) -> str:
     """The cells of a document. `promote` is an array of keys and `exclude` one of column names.
 
     Where names collide a promoted member wins, and then the one with the greater original path.
     """
-    candidate = let(
-        "_value_text",
-        value_text("_member.value"),
-        f"""struct({safe_name('_member.key')} AS column_name, _member.promoted AS promoted,
-                   _member.path AS path, _value_text AS value,
-                   {_value_type('_member.value', '_value_text')} AS value_type)""",
+    claims = f"""sort_array(transform(_members, (_member, _index) -> struct(
+        {sanitize_key("_member.entry.key")} AS name, _member.promoted AS promoted,
+        _member.path AS path, _index AS index)))"""
+    winners = let(
+        "_claims",
+        claims,
+        f"""filter(_claims, (_claim, _place) -> NOT array_contains({exclude}, _claim.name)
+                   AND _claim.name IS DISTINCT FROM get(_claims, _place + 1).name)""",
     )
-    members = _promote_keys(_regroup_dotted_keys(document), promote)
-    winners = f"""filter(_sorted, (_cell, _index) -> NOT array_contains({exclude}, _cell.column_name)
-                     AND _cell.column_name IS DISTINCT FROM get(_sorted, _index + 1).column_name)"""
-    cell = "struct(_cell.column_name AS column_name, _cell.value AS value, _cell.value_type AS value_type)"
+    value = "_members[_won.index].entry.value"
+    with_text = f"struct(_won.name AS name, _won.index AS index, string({value}) AS text)"
+    cell = normalize_value("_won.name", value, "_won.text")
     return let(
-        "_sorted",
-        f"sort_array(transform({members}, _member -> {candidate}))",
-        f"transform({winners}, _cell -> {cell})",
+        "_members",
+        promote_keys(regroup_dotted_keys(document), promote),
+        f"transform(transform({winners}, _won -> {with_text}), _won -> {cell})",
     )

@@ -69,12 +69,15 @@ def is_one_of(token: str, words: list[str]) -> str:
 
 
 def is_name(token: str) -> str:
-    starts_as_name = literal(r"(?U)\A(?:\w|`.)")
-    return f"({token} RLIKE {starts_as_name} AND NOT {is_one_of(token, KEYWORDS)})"
+    """Whether a token is no keyword and starts with a letter, a digit, '_' or a backtick."""
+    starts_as_name = f"""{token} >= '_' AND ({token} < '{{' OR {token} > '~')
+                         OR {token} >= '0' AND {token} < ':'"""
+    return f"(({starts_as_name}) AND NOT {is_one_of(token, ['`', *KEYWORDS])})"
 
 
 def parts(token: str) -> str:
     """The names in a token, without their backticks. A star counts as a name."""
     found = f"regexp_extract_all({token}, {literal(f'(?U){_PART}|[*]')}, 0)"
     unquoted = "replace(substring(_part, 2, length(_part) - 2), '``', '`')"
-    return f"transform({found}, _part -> IF(startswith(_part, '`'), {unquoted}, _part))"
+    general = f"transform({found}, _part -> IF(startswith(_part, '`'), {unquoted}, _part))"
+    return f"IF({token} RLIKE '[^a-z0-9_.]', {general}, split({token}, '\\\\.'))"

@@ -15,10 +15,9 @@ from costloom.sources.table import Outputs, Table
 EVENT_TABLES = {"billing_usage": "usage_start_time", "node_timeline": "start_time"}
 SNAPSHOT_TABLES = ("list_prices", "cluster_history", "node_types")
 
-# An archive is partitioned by the date that reports filter on. Where the source has no such
-# column, the UTC date of its time column is added.
-OWN_DATE_COLUMNS = {"billing_usage": "usage_date"}
-EVENT_DATE = "event_date"
+# An archive is partitioned by the UTC month of its time column. Within a month, each load covers a
+# later stretch of time than the one before, so Parquet statistics narrow a read further.
+EVENT_MONTH = "event_month"
 
 # 1900-01-01 UTC, the mark of an empty archive.
 EARLIEST_MICROS = -2_208_988_800_000_000
@@ -42,13 +41,7 @@ def archive_increment(source: DataFrame, archive: Table, time_column: str) -> in
     """
     mark = latest_micros(archive, time_column, EARLIEST_MICROS)
     rows = source.where(f"{time_column} > timestamp_micros({mark})")
-    if archive.partition_by and archive.partition_by not in rows.columns:
-        rows = derive(rows, **{archive.partition_by: utc.date_of(time_column)})
-    return archive.append(rows)
-
-
-def event_archive(outputs: Outputs, name: str) -> Table:
-    return outputs.table(name, partition_by=OWN_DATE_COLUMNS.get(name, EVENT_DATE))
+    return archive.append(derive(rows, **{EVENT_MONTH: utc.month_of(time_column)}))
 
 
 def archive_tables(
@@ -61,7 +54,8 @@ def archive_tables(
 
     def archive(name: str) -> int:
         if name in event_tables:
-            return archive_increment(read(name), event_archive(outputs, name), event_tables[name])
+            target = outputs.table(name, partition_by=EVENT_MONTH)
+            return archive_increment(read(name), target, event_tables[name])
         return outputs.table(name).replace(read(name))
 
     names = [*event_tables, *snapshot_tables]

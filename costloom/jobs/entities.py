@@ -1,6 +1,6 @@
 """Loading API entities: whole snapshots, logs of distinct rows, and workspace objects."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -14,7 +14,7 @@ from costloom.operators.documents import flatten_documents, tabulate
 from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import aggregate, derive, stamp
 from costloom.operators.incremental import rows_since_mark, unseen_rows
-from costloom.session import cached
+from costloom.session import cached, checkpoint
 from costloom.sources.api_pages import FETCH_ORDER
 from costloom.sources.entities import WORKSPACE_OBJECTS, Entity
 from costloom.sources.table import Table
@@ -25,40 +25,38 @@ AT_ROOT = r"\A/[^/]+\z"
 IN_TOP_FOLDER_OR_HOME = r"\A/(?:(?!Users/)[^/]+|Users/[^/]+)/[^/]+\z"
 
 
-def write_documents(
-    flat: DataFrame, entity: Entity, table: Table, write: Callable[[DataFrame], int] | None = None
-) -> int:
-    """Tabulate flattened documents and append them, or hand them to `write`.
+def _flatten(rows: DataFrame, entity: Entity, snapshot_time: datetime) -> DataFrame:
+    return flatten_documents(stamp(rows, snapshot_time), entity.promote, entity.exclude)
 
-    Members that are null throughout are left out, so that they don't fix a column's type.
-    """
-    with cached(flat):
-        rows = tabulate(
-            flat, entity.columns, drop_null_columns=True, existing_columns=table.manifest().schema.names
-        )
-        return (write or table.append)(rows)
 
+def _as_increment(flat: DataFrame, entity: Entity, table: Table) -> DataFrame:
+    """Members that are null throughout are left out, so that they don't fix a column's type."""
+    existing = table.manifest().schema.names
+    return tabulate(checkpoint(flat), entity.columns, drop_null_columns=True, existing_columns=existing)
 
-def flatten_entity(rows: DataFrame, entity: Entity, snapshot_time: datetime) -> DataFrame:
-    return flatten_documents(stamp(rows, snapshot_time), entity.promote, entity.exclude)
+
+def tabulate_increment(rows: DataFrame, entity: Entity, batch: PageBatch) -> DataFrame:
+    """Rows with a `document`, made ready to be added to the entity's table."""
+    flat = _flatten(rows, entity, batch.snapshot_time)
+    return _as_increment(flat, entity, batch.outputs.table(entity.table))
 
 
 def snapshot_overwrite(batch: PageBatch, entity: Entity) -> int:
     """Replace the entity's table, rows and schema, with the batch's items, unless there are none."""
     items = batch.items(entity).select("workspace_id", "document")
-    with cached(flatten_entity(items, entity, batch.snapshot_time)) as flat:
+    with cached(_flatten(items, entity, batch.snapshot_time)) as flat:
         table = batch.outputs.table(entity.table)
         return table.replace(tabulate(flat, entity.columns), unless_empty=True)
 
 
 def append_distinct(items: DataFrame, entity: Entity, log: Table, snapshot_time: datetime) -> int:
     """Append documents with their other columns. Those that flatten to equal rows count once."""
-    flat = flatten_entity(items, entity, snapshot_time)
+    flat = _flatten(items, entity, snapshot_time)
     labels = [name for name in flat.columns if name != "cells"]
     filled = derive(flat, cells="filter(cells, cell -> cell.value IS NOT NULL)")
     content = "unhex(sha2(to_json(struct(cells.column_name, cells.value)), 256))"
     distinct = aggregate(derive(filled, content=content), ["content", *labels], cells="max(cells)")
-    return write_documents(distinct.drop("content"), entity, log)
+    return log.append(_as_increment(distinct.drop("content"), entity, log))
 
 
 def split_by_fetch_time(items: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
@@ -92,6 +90,5 @@ def ingest_workspace_objects(batch: PageBatch, crawl_cutoffs: Sequence[datetime]
         modified = rows_since_mark(crawl, stored, "modified_at", ["workspace_id"], inclusive=False)
         new = unseen_rows(latest_rows(modified, ["object_id"], FETCH_ORDER), stored, ["object_id"])
         rows = new.selectExpr("object_id", "workspace_id", f"{number} AS load_number", "document")
-        flat = flatten_entity(rows, WORKSPACE_OBJECTS, batch.snapshot_time)
-        inserted += write_documents(flat, WORKSPACE_OBJECTS, table)
+        inserted += table.append(tabulate_increment(rows, WORKSPACE_OBJECTS, batch))
     return inserted

@@ -36,11 +36,10 @@ class PageBatch:
 
 def report_problems(problems: DataFrame, rejects: Table, snapshot_time: datetime) -> int:
     """Add the problems that the table doesn't list yet, and return their number."""
-    new = problems.distinct()
     if rejects.exists():
-        listed = rejects.read().select(*new.columns)
-        new = skew_join(new, listed, new.columns, "left_anti", nulls_match=True)
-    return rejects.append(stamp(new, snapshot_time))
+        listed = rejects.read(api_pages.PROBLEM_COLUMNS)
+        problems = skew_join(problems, listed, listed.columns, "left_anti", nulls_match=True)
+    return rejects.append(stamp(problems, snapshot_time).hint("rebalance"))
 
 
 @contextmanager

@@ -5,14 +5,14 @@ Keys and times are read from each item first. Only the items that turn out to be
 
 from pyspark.sql import DataFrame
 
-from costloom.jobs.entities import flatten_entity, write_documents
+from costloom.jobs.entities import tabulate_increment
 from costloom.jobs.page_batch import PageBatch
 from costloom.operators import fetched_runs
 from costloom.operators.activity import current_attempts, current_runs
 from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import derive
 from costloom.operators.incremental import rows_since_mark, unseen_rows
-from costloom.session import cached
+from costloom.session import checkpoint
 from costloom.sources.api_pages import FETCH_ORDER
 from costloom.sources.entities import ATTEMPTS, RUNS
 from costloom.sources.schemas import ATTEMPT_KEY, INPUTS, RUN_KEY
@@ -60,23 +60,24 @@ def insert_runs(batch: PageBatch, runs: DataFrame) -> int:
     """Insert the runs that the table lacks. A stored run is never updated."""
     table = batch.outputs.table(RUNS.table)
     new = unseen_rows(runs.select(*RUN_COLUMNS), table.read(INPUTS[RUNS.table]), RUN_KEY)
-    return write_documents(flatten_entity(new, RUNS, batch.snapshot_time), RUNS, table)
+    return table.append(tabulate_increment(new, RUNS, batch))
 
 
 def insert_attempts(batch: PageBatch, runs: DataFrame) -> int:
     """Insert the attempts of these runs that the table lacks, also where the run is stored."""
     table = batch.outputs.table(ATTEMPTS.table)
-    listed = batch.usable(fetched_runs.attempts_of(runs), "job_id", "task_key", "attempt_number")
+    attempts = checkpoint(fetched_runs.attempts_of(runs))
+    listed = batch.usable(attempts, "job_id", "task_key", "attempt_number")
     first_listed = latest_rows(listed.select(*ATTEMPT_COLUMNS), ATTEMPT_KEY, "-task_index")
     new = unseen_rows(first_listed, table.read(INPUTS[ATTEMPTS.table]), ATTEMPT_KEY)
-    return write_documents(flatten_entity(new, ATTEMPTS, batch.snapshot_time), ATTEMPTS, table)
+    return table.append(tabulate_increment(new, ATTEMPTS, batch))
 
 
 def ingest_runs_and_attempts(batch: PageBatch) -> None:
     """Attempts go first. The marks move with the runs, so a stop in between loses nothing."""
-    with cached(runs_since_mark(batch)) as runs:
-        insert_attempts(batch, runs)
-        insert_runs(batch, runs)
+    runs = checkpoint(runs_since_mark(batch))
+    insert_attempts(batch, runs)
+    insert_runs(batch, runs)
 
 
 def upsert_runs(batch: PageBatch) -> int:
@@ -94,5 +95,4 @@ def upsert_runs(batch: PageBatch) -> int:
                             WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated' END""",
     )
     changes = compared.where("change_type IS NOT NULL").select("change_type", *RUN_COLUMNS)
-    flat = flatten_entity(changes, RUNS, batch.snapshot_time)
-    return write_documents(flat, RUNS, runs.table, runs.upsert)
+    return runs.upsert(tabulate_increment(changes, RUNS, batch))

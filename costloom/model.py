@@ -67,13 +67,13 @@ class CostModel:
         """
         stored = self.table("job_runs")
         stored = stored.select(*RUN_BASICS, *columns) if columns else stored
-        return activity.job_runs_named(activity.current_runs(stored, bool(columns)), self.jobs)
+        return activity.job_runs_named(activity.current_runs(stored, not columns), self.jobs)
 
     def attempts(self, *columns: str) -> DataFrame:
         """The current task attempts of known jobs. `columns` works as for `runs`."""
         stored = self.table("job_runs_tasks")
         stored = stored.select(*ATTEMPT_BASICS, *columns) if columns else stored
-        return activity.run_tasks_named(activity.current_attempts(stored, bool(columns)), self.jobs)
+        return activity.run_tasks_named(activity.current_attempts(stored, not columns), self.jobs)
 
     @cached_property
     def job_runs_named(self) -> DataFrame:
@@ -201,7 +201,7 @@ class RefreshedModel(CostModel):
         return Outputs(self.spark, self.data_dir).table(name).read(columns)
 
     def table(self, name: str) -> DataFrame:
-        partition = {"event_date": "date"} if name == "node_timeline" else {}
+        partition = {"event_month": "date"} if name == "node_timeline" else {}
         return self._written(name, {**INPUTS[name], **partition})
 
     def table_or_empty(self, name: str) -> DataFrame:

@@ -15,14 +15,14 @@ CREATOR_GRAIN = ("workspace_id", "job_run_creator", *CLUSTER_DAY, *OUTCOME)
 JOB_GRAIN = (*JOB_KEY, "job_run_creator", *CLUSTER_DAY, *OUTCOME)
 
 
-def current_runs(job_runs: DataFrame, shared: bool = False) -> DataFrame:
+def current_runs(job_runs: DataFrame, prunable: bool = False) -> DataFrame:
     """Each run as its latest load saw it."""
-    return latest_rows(job_runs, RUN_KEY, "snapshot_time", shared)
+    return latest_rows(job_runs, RUN_KEY, "snapshot_time", prunable)
 
 
-def current_attempts(job_runs_tasks: DataFrame, shared: bool = False) -> DataFrame:
+def current_attempts(job_runs_tasks: DataFrame, prunable: bool = False) -> DataFrame:
     """Each task attempt as its latest load saw it."""
-    return latest_rows(job_runs_tasks, ATTEMPT_KEY, "snapshot_time", shared)
+    return latest_rows(job_runs_tasks, ATTEMPT_KEY, "snapshot_time", prunable)
 
 
 def _of_known_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:

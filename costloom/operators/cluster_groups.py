@@ -1,12 +1,10 @@
 """Groups of clusters that jobs tie together, and that must be budgeted or migrated as one."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
-from costloom.session import checkpoint
+from costloom.session import checkpoint, materialize
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -29,16 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first by a fresh hash shrinks any graph by a constant factor, so the passes alternate and their
     number is logarithmic. Neighbours are only ever aggregated, never collected or paired.
     """
-    edges = checkpoint(_simplified(edges))
+    edges, edge_count = materialize(_simplified(edges))
     merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        order = f"xxhash64(neighbour, {step})" if step % 2 else "neighbour"
+    while edge_count:
+        order = f"xxhash64(neighbour, {len(merges)})" if len(merges) % 2 else "neighbour"
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        merge = checkpoint(aggregate(around, ["node"], leader=f"min_by(neighbour, {order})"))
+        merge, _ = materialize(aggregate(around, ["node"], leader=f"min_by(neighbour, {order})"))
         merges.append(merge)
-        edges = checkpoint(_simplified(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        edges, edge_count = materialize(_simplified(_relabel(_relabel(edges, "a", merge), "b", merge)))
 
     leaders = edges.selectExpr("a AS node", "b AS leader")
     for merge in reversed(merges):

@@ -47,7 +47,7 @@ def _outputs(body: str) -> str:
 
     The branches of a union line up by position, under the declared names or the first branch's.
     """
-    within = f"filter(items, _item -> _item.scope BETWEEN {body}.first AND {body}.last)"
+    within = f"filter(items, _item -> _item.scope > {body}.first AND _item.scope < {body}.last)"
     outermost = let("_all", within, "sort_array(filter(_all, _i -> _i.depth = array_min(_all.depth)))")
     place = "int(_index + 1 - array_position(_items.scope, _item.scope))"
     name = f"""IF(array_contains(_items.name, '*'), _item.name,
@@ -65,8 +65,9 @@ def _links() -> str:
     A base table, like a star, offers any name.
     """
     with_body = """array_max(filter(with_names, _with -> array(_with.name) = _from.parts
-                                                         AND _with.last < _from.pos))"""
-    subquery = "struct(_from.first AS first, _from.pos AS last, '' AS name, NULL AS declared)"
+        AND IF(array_contains(with_names.recursive, true), _with.first, _with.last) < _from.pos))"""
+    subquery = """struct(_from.first AS first, _from.pos AS last,
+                         '' AS name, NULL AS declared, false AS recursive)"""
     scope = f"array_max(filter(selects, _select -> {encloses('_select', '_from')})).scope"
 
     def link(name: str, use: str, table: str) -> str:
@@ -109,8 +110,8 @@ def _follow(trace: str) -> str:
 
 
 def _trace_texts(outlines: DataFrame) -> DataFrame:
-    """Follow each use to its base tables. Links only lead inward or backward, so no path is longer
-    than the text has SELECTs. An inner star counts only for the columns taken from it."""
+    """Follow each use to its base tables. A shortest path enters no SELECT twice, so one
+    pass per SELECT is enough. An inner star counts only for the columns taken from it."""
     no_table = f"CAST(NULL AS struct<{', '.join(f'{part}: string' for part in TABLE_NAME)}>)"
     starts = f"""transform(
         filter(_uses, _use -> _use.name != '*' OR _use.depth = array_min(selects.depth)),

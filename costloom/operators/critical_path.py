@@ -4,22 +4,26 @@ A run of ordinary size is gathered into one row and walked there. A larger one i
 its graph is contracted by joins until only the answer is left. Both ways are exact.
 """
 
-from graphlib import CycleError, TopologicalSorter
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions import documents
+from costloom.operators.documents import allow_repeated_keys
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
-from costloom.session import checkpoint
+from costloom.session import materialize
 from costloom.sources.schemas import RUN_KEY
 
 # The most attempts and dependencies, together, that are gathered into one row.
 MAX_GATHERED = 20_000
 
-PARENT_KEYS = """coalesce(array_compact(transform(
-    try_variant_get(try_parse_json(depends_on), '$', 'array<variant>'),
+PARENT_KEYS = f"""coalesce(array_compact(transform(
+    {documents.as_array(documents.parse_whole("depends_on", "variant"))},
     parent -> try_variant_get(parent, '$.task_key', 'string'))), array())"""
 
 TASK = (*RUN_KEY, "task")
@@ -27,29 +31,37 @@ TASK = (*RUN_KEY, "task")
 
 def _walk_gathered(attempts: DataFrame) -> DataFrame:
     # Defined here so that it is sent to the executors by value.
-    @F.udf(returnType="critical_path_ms bigint, chain_length int", useArrow=True)
-    def longest_chain(keys, times, parent_lists):
-        own_time, parents = dict.fromkeys(keys, 0), {key: set() for key in keys}
-        for key, time, named in zip(keys, times, parent_lists):
-            own_time[key] += time
-            parents[key].update(parent for parent in named if parent in parents)
-        path, length = {}, {}
-        try:
-            for key in TopologicalSorter(parents).static_order():
-                path[key] = own_time[key] + max(map(path.get, parents[key]), default=0)
-                length[key] = 1 + max(map(length.get, parents[key]), default=0)
-        except CycleError:
-            return None, None
-        return max(path.values()), max(length.values())
+    @F.arrow_udf("task_count bigint, critical_path_ms bigint, chain_length int")
+    def longest_chains(runs: pa.Array) -> pa.Array:
+        """Walk a batch of runs as one graph, level by level from the tasks without parents."""
+        items, run_of_item = pc.list_flatten(runs), pc.list_parent_indices(runs).to_numpy()
+        item_of_link = pc.list_parent_indices(items.field("parents")).to_numpy()
+        names = pa.concat_arrays([items.field("task"), pc.list_flatten(items.field("parents"))])
+        run_of_name = np.concatenate([run_of_item, run_of_item[item_of_link]])
+        keys = run_of_name << 32 | names.dictionary_encode().indices.to_numpy()
+        tasks, task_of_item = np.unique(keys[: len(items)], return_inverse=True)
+        is_task = np.isin(keys[len(items) :], tasks)
+        parent = np.searchsorted(tasks, keys[len(items) :][is_task])
+        child = task_of_item[item_of_link[is_task]]
+
+        own = np.tile([0, 1], (len(tasks), 1))
+        np.add.at(own[:, 0], task_of_item, items.field("ms").to_numpy())
+        longest, waiting = own.copy(), np.bincount(child, minlength=len(tasks))
+        while (ready := waiting[parent] == 0).any():
+            np.maximum.at(longest, child[ready], longest[parent[ready]] + own[child[ready]])
+            np.subtract.at(waiting, child[ready], 1)
+            parent, child = parent[~ready], child[~ready]
+
+        counts = np.bincount(tasks >> 32)
+        ms, length = np.maximum.reduceat(longest, counts.cumsum() - counts).T
+        cyclic = np.bincount(tasks[child] >> 32, minlength=len(runs)) > 0
+        columns = [pa.array(counts), pa.array(ms, mask=cyclic), pa.array(length, pa.int32(), cyclic)]
+        return pa.StructArray.from_arrays(columns, ["task_count", "critical_path_ms", "chain_length"])
 
     runs = aggregate(
         attempts, RUN_KEY, total_task_ms="sum(ms)", items="collect_list(struct(task, ms, parents))"
     )
-    return runs.withColumn(
-        "chain", longest_chain("items.task", "items.ms", "items.parents")
-    ).selectExpr(
-        *RUN_KEY, "bigint(size(array_distinct(items.task))) AS task_count", "total_task_ms", "chain.*"
-    )
+    return runs.withColumn("chains", longest_chains("items")).select(*RUN_KEY, "total_task_ms", "chains.*")
 
 
 def _longest_links(links: DataFrame) -> DataFrame:
@@ -112,13 +124,13 @@ def _bypass(links: DataFrame, removed: DataFrame) -> DataFrame:
 
 def _contract(attempts: DataFrame) -> DataFrame:
     """Remove tasks until one link from start to end is left. Only a cycle can't be removed."""
-    tasks = checkpoint(aggregate(attempts, TASK, ms="sum(ms)"))
-    links = checkpoint(_initial_links(attempts, tasks))
+    tasks, _ = materialize(aggregate(attempts, TASK, ms="sum(ms)"))
+    links, _ = materialize(_initial_links(attempts, tasks))
     for step in count():
-        removed = checkpoint(_removable_tasks(links, step))
-        if removed.isEmpty():
+        removed, removed_count = materialize(_removable_tasks(links, step))
+        if not removed_count:
             break
-        links = checkpoint(_bypass(links, removed))
+        links, _ = materialize(_bypass(links, removed))
     chains = aggregate(
         links,
         RUN_KEY,
@@ -129,27 +141,33 @@ def _contract(attempts: DataFrame) -> DataFrame:
     return totals.join(chains, list(RUN_KEY))
 
 
-def task_critical_path(attempts: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
+def large_runs(job_runs_tasks: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
+    """The runs that may be too large to gather, judged cheaply from the rows as they are stored.
+
+    Every parent is a JSON object, so counting braces bounds their number without parsing.
+    """
+    size = "sum(1 + coalesce(octet_length(depends_on) - octet_length(replace(depends_on, '{')), 0))"
+    sizes = aggregate(job_runs_tasks, RUN_KEY, size=size)
+    return sizes.where(f"size > {max_gathered:d}").select(*RUN_KEY)
+
+
+def task_critical_path(attempts: DataFrame, large: DataFrame) -> DataFrame:
     """Per run: its tasks, their total time, and the most time and most tasks along any chain.
 
     A task's time is that of all its attempts. Parents that aren't tasks of the run are ignored. The
-    two chain measures are null for a run whose tasks form a cycle.
+    two chain measures are null for a run whose tasks form a cycle. `large` is from `large_runs`.
     """
+    allow_repeated_keys(attempts)
     graph = attempts.selectExpr(
         *RUN_KEY,
         "task_key AS task",
         "greatest(execution_duration, 0) AS ms",
         f"{PARENT_KEYS} AS parents",
     )
-    # Every parent is a JSON object, so counting braces bounds a run's size without parsing.
-    size = "sum(1 + coalesce(length(depends_on) - length(replace(depends_on, '{')), 0))"
-    sizes = aggregate(attempts, RUN_KEY, size=size)
-    large = checkpoint(sizes.where(f"size > {max_gathered}").select(*RUN_KEY))
-    if large.isEmpty():
-        return _walk_gathered(graph)
-    return union_all(
-        [
-            _walk_gathered(skew_join(graph, large, RUN_KEY, "left_anti")),
-            _contract(skew_join(graph, large, RUN_KEY)),
-        ]
-    )
+    large, large_count = materialize(large)
+    if not large_count:
+        chains = _walk_gathered(graph)
+    else:
+        chains = _walk_gathered(skew_join(graph, large, RUN_KEY, "left_anti"))
+        chains = chains.unionByName(_contract(skew_join(graph, large, RUN_KEY)))
+    return chains.select(*RUN_KEY, "task_count", "total_task_ms", "critical_path_ms", "chain_length")

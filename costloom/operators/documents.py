@@ -15,6 +15,9 @@ from costloom.functions.text import identifier, let, literal, literals
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import with_total
 
+# The types of values, from the narrowest to the widest.
+VALUE_TYPES = ("bigint", "double", "string")
+
 # Documents that use ids as keys have no end of columns. Past this many, the least filled ones are
 # kept together in one map column.
 MAX_COLUMNS = 1_000
@@ -36,7 +39,7 @@ def text_array(texts: Iterable[str]) -> str:
 def unwrap_documents(rows: DataFrame, json_column: str) -> DataFrame:
     """One row per `document` in JSON text that holds an object, a list, or a list of lists."""
     allow_repeated_keys(rows)
-    value = f"try_variant_get({documents.parse_whole(identifier(json_column))}, '$[0]', 'variant')"
+    value = documents.parse_whole(identifier(json_column), "variant")
     elements = let("_value", value, f"coalesce({documents.as_array('_value')}, array(_value))")
     others = (identifier(name) for name in rows.columns if name != json_column)
     return rows.selectExpr(*others, f"explode({documents.documents_in(elements)}) AS document")
@@ -55,13 +58,13 @@ def flatten_documents(
 
 def widen_types(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From one row per cell: each column's widest type and number of values."""
-    typed = aggregate(cells, [*by, "column_name", "value_type"], cells="count(*)")
+    types = text_array(VALUE_TYPES)
     return aggregate(
-        typed,
+        cells,
         [*by, "column_name"],
-        column_type="max(value_type)",
-        cell_count="sum(cells)",
-        non_null_count="sum(IF(value_type IS NULL, 0, cells))",
+        column_type=f"element_at({types}, int(max(array_position({types}, value_type))))",
+        cell_count="count(*)",
+        non_null_count="count(value_type)",
     )
 
 

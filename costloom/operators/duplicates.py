@@ -18,21 +18,21 @@ COPIES_PER_CHUNK = 10_000
 
 
 def latest_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: str, shared: bool = False
+    rows: DataFrame, keys: Sequence[str], order_by: str, prunable: bool = False
 ) -> DataFrame:
     """Per key, the row with the greatest value of the expression `order_by`, which is never null.
 
-    Normally Spark prunes the columns that a query doesn't use. With `shared` they travel as one
-    value instead, so that all branches of a plan read one scan and one shuffle.
+    The columns travel as one value, so all branches of a plan share one scan and one shuffle. With
+    `prunable` they travel apart, and Spark leaves out those that a query doesn't use.
     """
     values = [name for name in rows.columns if name not in keys]
     # Ids have long common prefixes; leading with their hash lets the sort decide on eight bytes.
     hashed, groups = derive(rows, _key_hash=f"xxhash64({identifiers(keys)})"), ["_key_hash", *keys]
-    if shared:
-        packed = aggregate(hashed, groups, _row=f"max_by(struct({identifiers(values)}), {order_by})")
-        return packed.select(*keys, "_row.*")
-    latest = {name: f"max_by({identifier(name)}, {order_by})" for name in values}
-    return aggregate(hashed, groups, **latest).drop("_key_hash")
+    if prunable:
+        latest = {name: f"max_by({identifier(name)}, {order_by})" for name in values}
+        return aggregate(hashed, groups, **latest).drop("_key_hash")
+    packed = aggregate(hashed, groups, _row=f"max_by(struct({identifiers(values)}), {order_by})")
+    return packed.select(*keys, "_row.*")
 
 
 def count_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -28,6 +28,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a part of a scan that has too few splits, before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
     """The same result for several tables in one frame, told apart by `table_name`."""
     return union_all(

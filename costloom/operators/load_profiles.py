@@ -1,12 +1,10 @@
 """Groups of clusters with a similar load, to guide the choice of machine types."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costloom.operators.frames import aggregate, derive
-from costloom.session import checkpoint
+from costloom.operators.skew import running_sum
+from costloom.session import materialize
 
 # Each axis of a cluster's point, and the reading that it is the mean of.
 AXES = {
@@ -15,26 +13,61 @@ AXES = {
     "avg_mem_used": "mem_used_percent",
 }
 
+# The profiles are settled once at most this fraction of the clusters would still move.
+SETTLED = 0.001
 
-def _assign_profiles(points: DataFrame, profiles: int, seed: int) -> DataFrame:
-    if points.isEmpty():
-        return derive(points, profile="0")
-    vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    means = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.01, predictionCol="profile")
-    return means.fit(vectors).transform(vectors).drop("features")
+Centres = dict[int, list[float]]
 
 
-def cluster_load_profiles(timeline: DataFrame, profiles: int = 4, seed: int = 0) -> DataFrame:
+def _distance(centre: list[float]) -> str:
+    squares = (f"pow({axis} - ({value:.17e}D), 2)" for axis, value in zip(AXES, centre))
+    return f"sqrt({' + '.join(squares)})"
+
+
+def _nearest(centres: Centres) -> str:
+    options = (f"struct({_distance(centre)}, {profile} AS profile)" for profile, centre in centres.items())
+    return f"array_min(array({', '.join(options)})).profile"
+
+
+def _centres(points: DataFrame, profile: str, previous: str) -> tuple[Centres, int]:
+    """The means under an assignment, and the number of points that had another profile before."""
+    groups = aggregate(
+        derive(points, profile=profile, previous=previous),
+        ["profile"],
+        centre=f"array({', '.join(f'avg({axis})' for axis in AXES)})",
+        moved="count_if(profile != previous)",
+    ).collect()
+    return {group.profile: group.centre for group in groups}, sum(group.moved for group in groups)
+
+
+def cluster_load_profiles(timeline: DataFrame, profiles: int = 4) -> DataFrame:
     """Each cluster's mean load, its k-means `profile`, and its distance from that profile's mean.
 
-    All three axes are percentages, so they are not scaled.
+    All three axes are percentages, so they are not scaled. The search starts from equally large
+    groups by CPU use, a start that MLlib's estimator doesn't accept. That makes the result
+    repeatable and, as every pass tightens the groups, never worse than that simple split.
     """
     finite = " AND ".join(f"abs({reading}) < double('inf')" for reading in AXES.values())
     means = {axis: f"avg({reading})" for axis, reading in AXES.items()}
-    points = checkpoint(aggregate(timeline.where(finite), ["cluster_id"], **means))
-    assigned = _assign_profiles(points, profiles, seed)
-    centres = aggregate(assigned, ["profile"], **{f"centre_{axis}": f"avg({axis})" for axis in AXES})
-    squares = " + ".join(f"pow({axis} - centre_{axis}, 2)" for axis in AXES)
-    return assigned.join(F.broadcast(centres), "profile").selectExpr(
-        "cluster_id", *AXES, "profile", f"sqrt({squares}) AS distance"
+    by_cpu = aggregate(timeline.where(finite), ["cluster_id"], **means).repartitionByRange(
+        "avg_cpu_user", "cluster_id"
+    )
+    points, count = materialize(derive(by_cpu, cpu_range="spark_partition_id()"))
+    if not count:
+        return points.selectExpr("cluster_id", *AXES, "0 AS profile", "0D AS distance")
+
+    ranked = running_sum(points, [], "avg_cpu_user, cluster_id", "cpu_range", "1", "place")
+    size, larger = divmod(count, profiles)
+    group_ends = [group * size + min(group, larger) for group in range(1, profiles + 1)]
+    centres, _ = _centres(ranked, " + ".join(f"int(place > {end})" for end in group_ends), "-1")
+    profile = "-1"
+    while True:
+        next_centres, moved = _centres(points, _nearest(centres), profile)
+        if moved <= SETTLED * count:
+            break
+        profile, centres = _nearest(centres), next_centres
+
+    to_own_centre = " ".join(f"WHEN {number} THEN {_distance(centre)}" for number, centre in centres.items())
+    return points.selectExpr(
+        "cluster_id", *AXES, f"{profile} AS profile", f"CASE profile {to_own_centre} END AS distance"
     )

@@ -3,6 +3,7 @@
 Amounts stay exact decimals. With 4-place prices, quantities and rates, no product below is rounded.
 """
 
+import re
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -17,10 +18,9 @@ RATE_TYPE = "decimal(5,4)"
 
 
 def _rate_point(month: str, rate: str) -> tuple[date, Decimal]:
-    value = Decimal(str(rate))
-    if abs(value) >= 10 or value != round(value, 4):
-        raise ValueError(f"the rate {rate} of {month} doesn't fit {RATE_TYPE}")
-    return datetime.strptime(month, "%m-%Y").date(), value
+    if not re.fullmatch(r"-?\d(\.\d{1,4}0*)?", str(rate)):
+        raise ValueError(f"the rate {rate!r} of {month} is not a number like 0.2350")
+    return datetime.strptime(month, "%m-%Y").date(), Decimal(str(rate))
 
 
 def densify_monthly_rates(
@@ -61,7 +61,7 @@ def usage_cost(
         "cloud", "sku_name", "price_start_time", "price_end_time", "pricing.default AS est_dbu_price"
     )
     priced = (
-        derive(usage, month_date=utc.month_of("usage_start_time"))
+        derive(usage, month_date=utc.month_of("usage_start_time"), cluster_id="usage_metadata.cluster_id")
         .join(price_periods, ["cloud", "sku_name"])
         .where(
             "usage_start_time >= price_start_time"
@@ -75,7 +75,6 @@ def usage_cost(
         "list_dbu_cost * (1 - discount) AS est_dbu_cost",
         "est_dbu_cost * markup AS est_infra_cost",
         "est_dbu_cost * (1 + markup) AS est_total_cost",
-        "usage_metadata.cluster_id AS cluster_id",
     )
 
 

@@ -54,13 +54,14 @@ def running_sum(
     own task, starting from the total of the earlier blocks, so no task sees a whole key.
     """
     blocks = derive(rows, _block=block, _step=measure, _is_row="true")
-    partition = f"PARTITION BY {identifiers(keys)}"
+    partition = f"PARTITION BY {identifiers(keys)}" if keys else ""
     openings = derive(
         aggregate(blocks, [*keys, "_block"], _step="sum(_step)"),
         _step=f"sum(_step) OVER ({partition} ORDER BY _block"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         _is_row="false",
     )
-    window = f"{partition}, _block ORDER BY _is_row, {order_by} ROWS UNBOUNDED PRECEDING"
+    window = f"""PARTITION BY {identifiers([*keys, "_block"])}
+                 ORDER BY _is_row, {order_by} ROWS UNBOUNDED PRECEDING"""
     summed = derive(union_all([blocks, openings]), **{name: f"sum(_step) OVER ({window})"})
     return summed.where("_is_row").drop("_block", "_step", "_is_row")

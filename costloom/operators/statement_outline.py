@@ -103,7 +103,7 @@ def outline_statements(statements: DataFrame) -> DataFrame:
     - `items`: the extent of each item of a select list, and the name that it ends in.
     - `with_names`: each WITH name, the extent of its body, and the column names it declares.
     - `sources`: what each SELECT reads, by name (`parts`) or as the extent of a subquery.
-    - `aliases`: the names that the text gives to expressions.
+    - `aliases`: the names that the text gives to expressions, and from where on they hold.
     - `columns` and `stars`: the names that it uses, split at their dots.
     """
     alias = f"CASE WHEN next = 'as' THEN next2 WHEN {is_name('next')} THEN next END"
@@ -136,6 +136,7 @@ def outline_statements(statements: DataFrame) -> DataFrame:
             "item_end.pos AS last",
             f"get({sql_text.parts('token')}, 0) AS name",
             f"IF(next LIKE '(_%', {sql_text.parts('next')}, NULL) AS declared",
+            "prev = 'recursive' AS recursive",
         ),
         sources=collect(
             "role IN ('table', 'subquery')",
@@ -147,7 +148,13 @@ def outline_statements(statements: DataFrame) -> DataFrame:
             parts,
             f"get({sql_text.parts(alias)}, 0) AS alias",
         ),
-        aliases=collect("role = 'alias'", "pos", "scope", "depth", parts),
+        aliases=collect(
+            "role = 'alias'",
+            "IF(clause = 'lateral', scope, pos) AS pos",
+            "IF(clause = 'with', pos, scope) AS scope",
+            "depth",
+            parts,
+        ),
         columns=collect("role = 'column'", "pos", "depth", parts),
         stars=collect("role = 'star'", "pos", "depth", parts),
     )
@@ -155,8 +162,8 @@ def outline_statements(statements: DataFrame) -> DataFrame:
 
 def encloses(select: str, name: str) -> str:
     """Whether the name stands in that SELECT, or in the SELECT of that source, at any depth."""
-    extent = f"BETWEEN {select}.scope AND {select}.scope_end"
-    return f"({name}.pos {extent} AND {name}.depth >= {select}.depth)"
+    within = f"{name}.pos > {select}.scope AND {name}.pos < {select}.scope_end"
+    return f"({within} AND {name}.depth >= {select}.depth)"
 
 
 def table_of(source: str) -> str:
@@ -173,17 +180,15 @@ def bind(name: str) -> str:
     several match, the nearest enclosing SELECT decides. Without any, the name starts with its column
     and the source is null. Parts after the column are fields within it.
     """
-    qualifier = f"slice({name}.parts, 1, _length)"
-    common = "least(_length, size(_source.parts))"
     is_alias = f"(_source.alias <=> {name}.parts[0])"
-    is_table = f"""IF({common} = 0, false,
-        slice({qualifier}, -{common}, {common}) = slice(_source.parts, -{common}, {common}))"""
-    matches = f"""flatten(transform(sources, _source -> transform(
-        filter(sequence(1, least(size({name}.parts) - 1, 3)),
-               _length -> _length = 1 AND {is_alias} OR {is_table}),
-        _length -> struct({encloses('_source', name)} AS visible, _source.scope AS scope,
-                          {is_alias} AS by_alias, {common} AS agreeing, _source.alias IS NULL AS plain,
-                          _length AS length, _source AS source))))"""
+    table_place = f"int(array_position({name}.parts, try_element_at(_source.parts, -1)))"
+    length = f"IF({is_alias}, 1, {table_place})"
+    agrees = f"slice({name}.parts, 1, {length}) = slice(_source.parts, -{length}, {length})"
+    matches = f"""transform(
+        filter(sources, _source -> {is_alias} OR nullif({table_place}, 0) < size({name}.parts)),
+        _source -> struct({encloses("_source", name)} AS visible, _source.scope AS scope,
+                          {is_alias} OR {agrees} AND _source.alias IS NULL AS exact,
+                          {length} AS length, _source AS source))"""
     return let(
         "_match",
         f"IF(size({name}.parts) > 1, array_max({matches}), NULL)",

@@ -126,8 +126,8 @@ def samples_on(timeline: DataFrame, day: date | None) -> DataFrame:
     """The samples of one UTC day, or all. The filter reaches the scan and an archive's partitions."""
     if day is None:
         return timeline
-    if "event_date" in timeline.columns:
-        return timeline.where(F.col("event_date") == day)
+    if "event_month" in timeline.columns:
+        timeline = timeline.where(F.col("event_month") == day.replace(day=1))
     midnight = datetime.combine(day, time.min, UTC)
     start = F.col("start_time")
     return timeline.where((start >= midnight) & (start < midnight + timedelta(days=1)))

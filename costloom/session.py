@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -61,6 +62,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_new(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Write Parquet to a path that must not exist yet, and return the number of rows."""
+    written = Observation()
+    rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(path, partitionBy=partition_by)
+    return written.get["row_count"]
+
+
+def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`rows` written to the shared folder and read back, with their number.
+
+    Loops use this in place of `checkpoint`, which hands on the size estimate of its input. Each
+    pass's joins would multiply that estimate again, until planning takes longer than the work.
+    """
+    path = new_shared_folder(rows.sparkSession, "step")
+    count = write_new(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block that reads them more than once."""

@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from costloom.functions import documents
-from costloom.functions.text import let, literal
+from costloom.functions.text import identifier, let, literal
 from costloom.operators.documents import allow_repeated_keys, text_array
-from costloom.operators.frames import derive
+from costloom.operators.frames import conform, derive, spread
 from costloom.sources.entities import LISTED, Entity
 
 # A workspace's id is part of the host name of its endpoint.
 WORKSPACE_IN_URL = "adb-([0-9]+)"
 
-STARTS_AS_OBJECT = r"\A\s*+\{"
-
 # Of several items for one object, the one with the greatest value of this is the freshest.
 FETCH_ORDER = "struct(fetched_at, page_id, item_index)"
 ITEM_KEY = ("page_id", "items_key", "item_index")
 
+# Where a problem lies, as far down as that applies, and what it is.
+PROBLEM_COLUMNS = {
+    "page_id": "bigint",
+    "items_key": "string",
+    "item_index": "int",
+    "task_index": "int",
+    "reason": "string",
+}
+
 
 def tag_workspace(pages: DataFrame, url_column: str = "endpoint_url") -> DataFrame:
     """Add the `workspace_id` that the URL names, or null."""
@@ -33,7 +40,7 @@ def _entry(problem: str = "NULL", key: str = "NULL", index: str = "NULL", docume
 
 
 def _items_under(page: str, items_key: str) -> str:
-    elements = f"try_variant_get({page}, {literal('$[0].' + items_key)}, 'array<variant>')"
+    elements = documents.as_array(f"{page}.{identifier(items_key)}")
     item = _entry(key=literal(items_key), index="_index + 1", document="_document")
     return f"transform({documents.documents_in(elements)}, (_document, _index) -> {item})"
 
@@ -41,21 +48,22 @@ def _items_under(page: str, items_key: str) -> str:
 def read_api_pages(pages: DataFrame, entities: Sequence[Entity] = LISTED) -> DataFrame:
     """One row per item of these entities, and one that states the `problem` of each unusable page.
 
-    Every body is parsed once, inside a single generator. `pages` may be a stream.
+    Every body is parsed once, and the arrays of other entities are only skipped over. `pages` may
+    be a stream.
     """
     allow_repeated_keys(pages)
     problem = """CASE WHEN status_code IS NULL THEN 'no status'
                       WHEN status_code != 200 THEN 'status ' || status_code
                       WHEN coalesce(body, '') = '' THEN 'empty body'
                       ELSE 'body is not one complete JSON object' END"""
-    promising = f"status_code = 200 AND body RLIKE {literal(STARTS_AS_OBJECT)}"
+    wanted = ", ".join(f"{identifier(entity.items_key)}: variant" for entity in entities)
     items = ", ".join(_items_under("_page", entity.items_key) for entity in entities)
     entries = let(
         "_page",
-        f"IF({promising}, {documents.parse_whole('body')}, NULL)",
+        f"IF(status_code = 200, {documents.parse_whole('body', f'struct<{wanted}>')}, NULL)",
         f"IF(_page IS NULL, array({_entry(problem)}), concat({items}))",
     )
-    return tag_workspace(pages).selectExpr(
+    return tag_workspace(spread(pages)).selectExpr(
         "page_id", "fetched_at", "workspace_id", f"inline({entries})"
     )
 
@@ -66,8 +74,9 @@ def page_items(entries: DataFrame) -> DataFrame:
 
 
 def problems(entries: DataFrame) -> DataFrame:
-    """The pages and items that can't be loaded, with the reason. A whole page has no item key."""
-    return entries.where("problem IS NOT NULL").selectExpr(*ITEM_KEY, "problem AS reason")
+    """The pages, items and task attempts that can't be loaded, with the reason."""
+    unusable = entries.where("problem IS NOT NULL").withColumnRenamed("problem", "reason")
+    return conform(unusable, PROBLEM_COLUMNS)
 
 
 def require(entries: DataFrame, *columns: str) -> DataFrame:

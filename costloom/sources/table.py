@@ -15,8 +15,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     AtomicType,
     DataType,
@@ -31,7 +30,7 @@ from pyspark.sql.types import (
 from costloom.functions.text import identifier
 from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import conform, derive, union_all
-from costloom.session import new_shared_folder
+from costloom.session import new_shared_folder, write_new
 from costloom.sources.folder import Folder
 from costloom.sources.schemas import SchemaError
 
@@ -159,13 +158,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[int, int]:
         load = max(self._started_loads(), default=0) + 1
-        if self.partition_by:
-            # Few files for small partitions, several tasks for large ones.
-            rows = rows.hint("rebalance", self.partition_by)
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(1) AS row_count"))
-        counted.write.parquet(self._load_path(load), partitionBy=self.partition_by)
-        return load, written.get["row_count"]
+        return load, write_new(rows, self._load_path(load), self.partition_by)
 
     def _commit(self, manifest: Manifest) -> None:
         content = json.dumps({"loads": manifest.loads, "schema": manifest.schema.jsonValue()})
@@ -212,3 +205,8 @@ class Outputs:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partition_by)
+
+    def superseded(self) -> list[str]:
+        """The superseded folders of all tables."""
+        names = Folder(self.spark, self.path).names()
+        return [path for name in names for path in self.table(name).superseded()]

@@ -11,9 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costloom.functions import utc
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
-from costloom.session import cached
-from costloom.sources.schemas import INPUTS
-from costloom.sources.table import KeyedTable, Outputs
+from costloom.sources.table import KeyedTable, Outputs, Table
 from costloom.streaming.source import Landing
 
 HOURLY_LOAD = "cluster_hourly_load"
@@ -37,31 +35,37 @@ def hourly_load_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.table(HOURLY_LOAD), CLUSTER_HOUR)
 
 
+def _stored_samples_of(touched: DataFrame, seen: Table) -> DataFrame:
+    """The stored samples of these cluster-hours. Only the files of their days are read."""
+    days = touched.selectExpr(f"collect_set({utc.date_of('hour_start')})").first()[0]
+    months = {day.replace(day=1) for day in days}
+    same_days = seen.read().where(F.col("event_month").isin(months) & F.col("event_date").isin(days))
+    return skew_join(same_days, touched, CLUSTER_HOUR)
+
+
 def update_hourly_load(batch: DataFrame, outputs: Outputs) -> None:
     """Work out the cluster-hours of a batch again, from their distinct samples old and new.
 
-    Only the partitions of the batch's days are read. A replayed batch is just more redelivered rows.
+    A replayed batch is just more redelivered rows.
     """
-    seen = outputs.table(f"{HOURLY_LOAD}_samples", partition_by="event_date")
-    hour_start = utc.hour_start("start_time")
-    with cached(derive(batch, event_date=utc.date_of("start_time"))) as arrived:
-        samples = derive(arrived, hour_start=hour_start)
-        if seen.exists():
-            days = arrived.selectExpr("collect_set(event_date)").first()[0]
-            stored = seen.read({**INPUTS["node_timeline"], "event_date": "date"})
-            same_days = derive(stored.where(F.col("event_date").isin(days)), hour_start=hour_start)
-            touched = samples.select(*CLUSTER_HOUR).distinct()
-            samples = union_all([samples, skew_join(same_days, touched, CLUSTER_HOUR)])
-        hours = aggregate(
-            samples.distinct(),
-            CLUSTER_HOUR,
-            sample_count="count(*)",
-            avg_cpu_user_percent="avg(cpu_user_percent)",
-            max_mem_used_percent="max(mem_used_percent)",
-            network_sent_bytes="sum(network_sent_bytes)",
-        )
-        hourly_load_table(outputs).upsert(hours)
-        seen.append(arrived)
+    seen = outputs.table(f"{HOURLY_LOAD}_samples", partition_by="event_month")
+    arrived = derive(
+        batch,
+        hour_start=utc.hour_start("start_time"),
+        event_date=utc.date_of("start_time"),
+        event_month=utc.month_of("start_time"),
+    )
+    if not seen.append(arrived):
+        return
+    hours = aggregate(
+        _stored_samples_of(arrived.select(*CLUSTER_HOUR).distinct(), seen).distinct(),
+        CLUSTER_HOUR,
+        sample_count="count(*)",
+        avg_cpu_user_percent="avg(cpu_user_percent)",
+        max_mem_used_percent="max(mem_used_percent)",
+        network_sent_bytes="sum(network_sent_bytes)",
+    )
+    hourly_load_table(outputs).upsert(hours)
 
 
 def cluster_hourly_load(landing: Landing, outputs: Outputs) -> StreamingQuery:
