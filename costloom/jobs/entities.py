@@ -25,38 +25,38 @@ AT_ROOT = r"\A/[^/]+\z"
 IN_TOP_FOLDER_OR_HOME = r"\A/(?:(?!Users/)[^/]+|Users/[^/]+)/[^/]+\z"
 
 
-def _flatten(rows: DataFrame, entity: Entity, snapshot_time: datetime) -> DataFrame:
+def flatten_entity(rows: DataFrame, entity: Entity, snapshot_time: datetime) -> DataFrame:
     return flatten_documents(stamp(rows, snapshot_time), entity.promote, entity.exclude)
 
 
-def _as_increment(flat: DataFrame, entity: Entity, table: Table) -> DataFrame:
-    """Members that are null throughout are left out, so that they don't fix a column's type."""
-    existing = table.manifest().schema.names
-    return tabulate(checkpoint(flat), entity.columns, drop_null_columns=True, existing_columns=existing)
-
+def append_documents(flat: DataFrame, entity: Entity, table: Table) -> int:
+    """Append flattened documents with a column for each member, and return their number.
 
-def tabulate_increment(rows: DataFrame, entity: Entity, batch: PageBatch) -> DataFrame:
-    """Rows with a `document`, made ready to be added to the entity's table."""
-    flat = _flatten(rows, entity, batch.snapshot_time)
-    return _as_increment(flat, entity, batch.outputs.table(entity.table))
+    Members that are null throughout are left out, so that they don't fix a column's type.
+    """
+    flat = checkpoint(flat)
+    if flat.isEmpty():
+        return 0
+    existing = table.manifest().schema.names
+    return table.append(tabulate(flat, entity.columns, drop_null_columns=True, existing_columns=existing))
 
 
 def snapshot_overwrite(batch: PageBatch, entity: Entity) -> int:
     """Replace the entity's table, rows and schema, with the batch's items, unless there are none."""
     items = batch.items(entity).select("workspace_id", "document")
-    with cached(_flatten(items, entity, batch.snapshot_time)) as flat:
+    with cached(flatten_entity(items, entity, batch.snapshot_time)) as flat:
         table = batch.outputs.table(entity.table)
         return table.replace(tabulate(flat, entity.columns), unless_empty=True)
 
 
 def append_distinct(items: DataFrame, entity: Entity, log: Table, snapshot_time: datetime) -> int:
     """Append documents with their other columns. Those that flatten to equal rows count once."""
-    flat = _flatten(items, entity, snapshot_time)
+    flat = flatten_entity(items, entity, snapshot_time)
     labels = [name for name in flat.columns if name != "cells"]
     filled = derive(flat, cells="filter(cells, cell -> cell.value IS NOT NULL)")
     content = "unhex(sha2(to_json(struct(cells.column_name, cells.value)), 256))"
     distinct = aggregate(derive(filled, content=content), ["content", *labels], cells="max(cells)")
-    return log.append(_as_increment(distinct.drop("content"), entity, log))
+    return append_documents(distinct.drop("content"), entity, log)
 
 
 def split_by_fetch_time(items: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
@@ -90,5 +90,6 @@ def ingest_workspace_objects(batch: PageBatch, crawl_cutoffs: Sequence[datetime]
         modified = rows_since_mark(crawl, stored, "modified_at", ["workspace_id"], inclusive=False)
         new = unseen_rows(latest_rows(modified, ["object_id"], FETCH_ORDER), stored, ["object_id"])
         rows = new.selectExpr("object_id", "workspace_id", f"{number} AS load_number", "document")
-        inserted += table.append(tabulate_increment(rows, WORKSPACE_OBJECTS, batch))
+        flat = flatten_entity(rows, WORKSPACE_OBJECTS, batch.snapshot_time)
+        inserted += append_documents(flat, WORKSPACE_OBJECTS, table)
     return inserted

@@ -1,7 +1,7 @@
 """The scheduled refresh: from raw telemetry and saved API pages to tables and views."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -51,19 +51,19 @@ class Refresh:
     rates: Rates
     snapshot_time: datetime
     crawl_cutoffs: Sequence[datetime]
+    event_tables: Mapping[str, str]
 
     def write_lookups(self) -> None:
         workspaces = self.inputs.read("workspaces")
         lookups.init_lookups(workspaces, self.rates, self.outputs, self.snapshot_time)
 
     def write_archives(self) -> None:
-        archive.archive_tables(self.inputs.read_whole, self.outputs)
+        archive.archive_tables(self.inputs.read_whole, self.outputs, self.event_tables)
 
     def write_core(self) -> None:
         with self._pages(*CORE_SNAPSHOTS, api.RUNS) as batch:
             loads = [partial(entities.snapshot_overwrite, batch, kind) for kind in CORE_SNAPSHOTS]
-            loads.append(partial(runs.adopt_runs, self.inputs.read("job_runs"), self.outputs))
-            loads.append(partial(runs.adopt_attempts, self.inputs.read("job_runs_tasks"), self.outputs))
+            loads += [partial(runs.adopt, self.inputs, self.outputs, kind) for kind in (api.RUNS, api.ATTEMPTS)]
             side_by_side(self.inputs.spark, loads)
             runs.ingest_runs_and_attempts(batch)
 
@@ -96,6 +96,7 @@ def refresh(
     snapshot_time: datetime,
     rates: Rates = DEFAULT_RATES,
     crawl_cutoffs: Sequence[datetime] = (),
+    more_event_tables: Mapping[str, str] | None = None,
     stop_after: str | None = None,
 ) -> None:
     """Check the inputs, run the `WRITING_STAGES` in order, and define the views over their tables.
@@ -103,12 +104,15 @@ def refresh(
     A stage that fails stops the later ones. Run again with the same `snapshot_time`, the refresh
     resumes after its last finished stage; with a new one it starts over. Either way no row is lost
     or repeated, since every load is all or nothing and finds what is new from the table itself.
+
+    `more_event_tables` names further inputs to archive, such as audit logs, with their time columns.
     """
     if stop_after not in (None, *WRITING_STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(WRITING_STAGES)}")
     inputs = Inputs(spark, input_dir)
     inputs.check(INPUT_TABLES)
-    job = Refresh(inputs, Outputs(spark, output_dir), rates, snapshot_time, crawl_cutoffs)
+    event_tables = {**archive.EVENT_TABLES, **(more_event_tables or {})}
+    job = Refresh(inputs, Outputs(spark, output_dir), rates, snapshot_time, crawl_cutoffs, event_tables)
     finished = Folder(spark, f"{output_dir}/_finished/{snapshot_time.astimezone(UTC):%Y%m%dT%H%M%S%f}")
     for stage, write in WRITING_STAGES.items():
         if not finished.has(stage):

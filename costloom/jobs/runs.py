@@ -5,7 +5,7 @@ Keys and times are read from each item first. Only the items that turn out to be
 
 from pyspark.sql import DataFrame
 
-from costloom.jobs.entities import tabulate_increment
+from costloom.jobs.entities import append_documents, flatten_entity
 from costloom.jobs.page_batch import PageBatch
 from costloom.operators import fetched_runs
 from costloom.operators.activity import current_attempts, current_runs
@@ -14,7 +14,8 @@ from costloom.operators.frames import derive
 from costloom.operators.incremental import rows_since_mark, unseen_rows
 from costloom.session import checkpoint
 from costloom.sources.api_pages import FETCH_ORDER
-from costloom.sources.entities import ATTEMPTS, RUNS
+from costloom.sources.entities import ATTEMPTS, RUNS, Entity
+from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import ATTEMPT_KEY, INPUTS, RUN_KEY
 from costloom.sources.table import KeyedTable, Outputs
 
@@ -33,16 +34,12 @@ def run_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.table(RUNS.table), RUN_KEY)
 
 
-def adopt_runs(job_runs: DataFrame, outputs: Outputs) -> None:
-    """Start the run table, unless it exists, from earlier loads: each run in its latest state."""
-    if not (table := outputs.table(RUNS.table)).exists():
-        table.replace(current_runs(job_runs))
-
-
-def adopt_attempts(job_runs_tasks: DataFrame, outputs: Outputs) -> None:
-    """Start the task table likewise."""
-    if not (table := outputs.table(ATTEMPTS.table)).exists():
-        table.replace(current_attempts(job_runs_tasks))
+def adopt(inputs: Inputs, outputs: Outputs, entity: Entity) -> None:
+    """Start the run or task table, unless it exists, from the latest state in earlier loads."""
+    table = outputs.table(entity.table)
+    if not table.exists():
+        latest_state = current_runs if entity is RUNS else current_attempts
+        table.replace(latest_state(inputs.read_whole(entity.table)))
 
 
 def _freshest_runs(batch: PageBatch) -> DataFrame:
@@ -60,7 +57,7 @@ def insert_runs(batch: PageBatch, runs: DataFrame) -> int:
     """Insert the runs that the table lacks. A stored run is never updated."""
     table = batch.outputs.table(RUNS.table)
     new = unseen_rows(runs.select(*RUN_COLUMNS), table.read(INPUTS[RUNS.table]), RUN_KEY)
-    return table.append(tabulate_increment(new, RUNS, batch))
+    return append_documents(flatten_entity(new, RUNS, batch.snapshot_time), RUNS, table)
 
 
 def insert_attempts(batch: PageBatch, runs: DataFrame) -> int:
@@ -70,7 +67,7 @@ def insert_attempts(batch: PageBatch, runs: DataFrame) -> int:
     listed = batch.usable(attempts, "job_id", "task_key", "attempt_number")
     first_listed = latest_rows(listed.select(*ATTEMPT_COLUMNS), ATTEMPT_KEY, "-task_index")
     new = unseen_rows(first_listed, table.read(INPUTS[ATTEMPTS.table]), ATTEMPT_KEY)
-    return table.append(tabulate_increment(new, ATTEMPTS, batch))
+    return append_documents(flatten_entity(new, ATTEMPTS, batch.snapshot_time), ATTEMPTS, table)
 
 
 def ingest_runs_and_attempts(batch: PageBatch) -> None:
@@ -84,7 +81,8 @@ def upsert_runs(batch: PageBatch) -> int:
     """Close the gaps of insert-only loading, and return the number of changed runs.
 
     Runs that a mark skipped are inserted, and runs stored without a result are replaced once they
-    have one; `change_type` says which. Only these rows are written.
+    have one; `change_type` says which. Only these rows are written: `run_table` and all reports
+    take each run's latest row.
     """
     runs = run_table(batch.outputs)
     stored = runs.read({"workspace_id": "string", "run_id": "bigint", "result_state": "string"})
@@ -95,4 +93,4 @@ def upsert_runs(batch: PageBatch) -> int:
                             WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated' END""",
     )
     changes = compared.where("change_type IS NOT NULL").select("change_type", *RUN_COLUMNS)
-    return runs.upsert(tabulate_increment(changes, RUNS, batch))
+    return append_documents(flatten_entity(changes, RUNS, batch.snapshot_time), RUNS, runs.table)

@@ -38,8 +38,8 @@ VIEWS: Mapping[str, Callable[[CostModel], DataFrame]] = {
     "v_tag_daily_share": lambda model: spend.tag_daily_share(model.priced_usage),
     "v_cost_by_workspace": lambda model: model.cost_by_workspace,
     "v_cost_by_cluster": lambda model: model.cost_by_cluster,
-    "v_nodes_per_hour": lambda model: utilization.nodes_per_hour(model.table("node_timeline")),
-    "v_peak_usage": lambda model: utilization.peak_usage(model.table("node_timeline")),
+    "v_nodes_per_hour": lambda model: utilization.nodes_per_hour(model.samples()),
+    "v_peak_usage": lambda model: utilization.peak_usage(model.samples()),
     "v_usage_minute_matrix": lambda model: model.usage_minute_matrix(),
 }
 

@@ -189,9 +189,11 @@ class CostModel:
     def creator_weighted_cost(self) -> DataFrame:
         return apportion.creator_weighted_cost(self.creator_duration, self.cluster_days)
 
+    def samples(self, day: date | None = None) -> DataFrame:
+        return utilization.samples_on(self.table("node_timeline"), day)
+
     def usage_minute_matrix(self, day: date | None = None, keep_gaps: bool = False) -> DataFrame:
-        samples = utilization.samples_on(self.table("node_timeline"), day)
-        return utilization.usage_minute_matrix(samples, self.table("node_types"), keep_gaps)
+        return utilization.usage_minute_matrix(self.samples(day), self.table("node_types"), keep_gaps)
 
 
 class RefreshedModel(CostModel):

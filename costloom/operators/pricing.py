@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions import utc
-from costloom.operators.frames import aggregate, derive, local_rows
+from costloom.operators.frames import aggregate, derive
 
 RATE_TYPE = "decimal(5,4)"
 
@@ -32,14 +32,11 @@ def densify_monthly_rates(
         raise ValueError("a rate schedule needs at least one point, and each month at most once")
     starts = list(rates)
     ends = [start - timedelta(days=1) for start in starts[1:]] + starts[-1:]
-    spans = local_rows(
-        spark,
-        list(zip(starts, ends, rates.values())),
-        {"first_month": "date", "last_day": "date", "rate": RATE_TYPE},
-    )
-    return spans.selectExpr(
-        "explode(sequence(first_month, last_day, INTERVAL 1 MONTH)) AS month_date",
-        f"rate AS {rate_column}",
+    spans = ", ".join(f"(DATE '{start}', DATE '{end}', {rates[start]})" for start, end in zip(starts, ends))
+    return spark.sql(
+        f"""SELECT explode(sequence(first_month, last_day, INTERVAL 1 MONTH)) AS month_date,
+                   CAST(rate AS {RATE_TYPE}) AS {rate_column}
+            FROM VALUES {spans} AS spans(first_month, last_day, rate)"""
     )
 
 

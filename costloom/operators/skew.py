@@ -21,9 +21,9 @@ def skew_join(
     relies on the join's partitioning. A lookup that was just grouped by the same keys, or a grouping
     by them afterwards, silently turns the splitting off. Joining on the keys' hash as well gives the
     join shuffles of its own. A lookup under the broadcast threshold is still broadcast.
-
-    The keys must have the same types on both sides.
     """
+    if mixed := [key for key in keys if facts.schema[key].dataType != lookup.schema[key].dataType]:
+        raise TypeError(f"keys of different types would hash differently: {', '.join(mixed)}")
     added = {"_key_hash": f"xxhash64({identifiers(keys)})"}
     if nulls_match:
         added["_key"] = f"struct({identifiers(keys)})"

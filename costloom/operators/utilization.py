@@ -1,6 +1,5 @@
 """How many machines run, how hard they work, and what their idle time costs."""
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -20,10 +19,9 @@ IDLE_BELOW_PERCENT = 10
 # One task orders the starts and ends of at most this many milliseconds of a cluster's day.
 SLICE_MS = utc.MS_PER_HOUR
 
-FLEET_MEASURES = {
-    "num_instances": "count(DISTINCT instance_id)",
-    "cpu_wait_percent": "avg(cpu_wait_percent)",
-    "perc_memory_used": "100 * try_divide(sum(memory_mb_used), sum(tot_memory_mb))",
+CPU_WAIT = {"cpu_wait_percent": "avg(cpu_wait_percent)"}
+MEMORY_USED = {"perc_memory_used": "100 * try_divide(sum(memory_mb_used), sum(tot_memory_mb))"}
+NETWORK = {
     "network_sent_bytes": "sum(network_sent_bytes)",
     "network_received_bytes": "sum(network_received_bytes)",
 }
@@ -169,18 +167,57 @@ def usage_minute_matrix(
     return union_all([matrix, gaps])
 
 
-def fleet_per_minute(matrix: DataFrame, measures: Sequence[str] = tuple(FLEET_MEASURES)) -> DataFrame:
-    """The chosen `FLEET_MEASURES` of all machines together, per minute."""
-    minutes = aggregate(
-        matrix, ["time_metric_minute"], **{name: FLEET_MEASURES[name] for name in measures}
-    )
-    return minutes.selectExpr(
+def _per_minute(rows: DataFrame, **measures: str) -> DataFrame:
+    return aggregate(rows, ["time_metric_minute"], **measures).selectExpr(
         *_date_and_hour("time_metric_minute"),
         f"{utc.minute_of_hour('time_metric_minute')} AS metric_minute",
         *measures,
     )
 
 
+def _of_known_types(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
+    return timeline.join(node_types, "node_type", "left_semi")
+
+
+def instances_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
+    """The machines of known types in each minute.
+
+    A machine's minutes within an hour are the bits of one number, so the exact distinct count
+    shuffles one row per machine and hour instead of sixty.
+    """
+    hours = aggregate(
+        derive(_of_known_types(timeline, node_types), hour=utc.hour_start("start_time")),
+        ["instance_id", "hour"],
+        minutes=f"bit_or(shiftleft(1L, {utc.minute_of_hour('start_time')}))",
+    )
+    present = derive(hours, minute="explode(sequence(0, 59))").where("getbit(minutes, minute) = 1")
+    start = f"timestamp_millis(unix_millis(hour) + minute * {utc.MS_PER_MINUTE})"
+    return _per_minute(derive(present, time_metric_minute=start), num_instances="count(*)")
+
+
+def network_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
+    """The bytes that the machines of known types sent and received in each minute."""
+    samples = _of_known_types(timeline, node_types)
+    return _per_minute(derive(samples, time_metric_minute=utc.minute_start("start_time")), **NETWORK)
+
+
+def cpu_wait_per_minute(matrix: DataFrame) -> DataFrame:
+    """The unweighted mean of the machines' CPU wait in each minute."""
+    return _per_minute(matrix, **CPU_WAIT)
+
+
+def memory_used_per_minute(matrix: DataFrame) -> DataFrame:
+    """The percentage of memory in use in each minute. Machines without a reading add capacity."""
+    return _per_minute(matrix, **MEMORY_USED)
+
+
+def fleet_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
+    """The four series above, side by side."""
+    load = _per_minute(usage_minute_matrix(timeline, node_types), **CPU_WAIT, **MEMORY_USED, **NETWORK)
+    minute = ["metric_date", "metric_hour", "metric_minute"]
+    return instances_per_minute(timeline, node_types).join(load, minute)
+
+
 def cluster_node_events(history: DataFrame, timeline: DataFrame, prefix: str) -> DataFrame:
     """Each cluster's samples, once for every name it has had that starts with `prefix`."""
     matching = history.where(F.col("cluster_name").startswith(prefix))

@@ -22,28 +22,28 @@ def cluster_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_node_events(spark: SparkSession, data_dir: str, prefix: str = "Shared") -> DataFrame:
     """The node samples of the clusters that have had a name with this prefix."""
     model = CostModel.open(spark, data_dir)
-    history, timeline = model.table("cluster_history"), model.table("node_timeline")
+    history, timeline = model.table("cluster_history"), model.samples()
     return utilization.cluster_node_events(history, timeline, prefix)
 
 
 def nodes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines in use in each hour, by role."""
-    return utilization.nodes_per_hour(CostModel.open(spark, data_dir).table("node_timeline"))
+    return utilization.nodes_per_hour(CostModel.open(spark, data_dir).samples())
 
 
 def peak_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's role and machine type with the most machines in use."""
-    return utilization.peak_usage(CostModel.open(spark, data_dir).table("node_timeline"))
+    return utilization.peak_usage(CostModel.open(spark, data_dir).samples())
 
 
 def minute_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A calendar of minutes, without gaps, over each workspace's node samples."""
-    return utilization.minute_spine(CostModel.open(spark, data_dir).table("node_timeline"))
+    return utilization.minute_spine(CostModel.open(spark, data_dir).samples())
 
 
 def minute_spine_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each workspace's day has node samples, and its longest gap."""
-    return utilization.minute_spine_coverage(CostModel.open(spark, data_dir).table("node_timeline"))
+    return utilization.minute_spine_coverage(CostModel.open(spark, data_dir).samples())
 
 
 def usage_minute_matrix(
@@ -55,34 +55,36 @@ def usage_minute_matrix(
 
 def fleet_per_minute(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The whole fleet minute by minute: machines, CPU wait, memory use and network traffic."""
-    return utilization.fleet_per_minute(usage_minute_matrix(spark, data_dir, day))
+    model = CostModel.open(spark, data_dir)
+    return utilization.fleet_per_minute(model.samples(day), model.table("node_types"))
 
 
 def instances_per_minute(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The machines in use in each minute."""
-    return utilization.fleet_per_minute(usage_minute_matrix(spark, data_dir, day), ["num_instances"])
+    model = CostModel.open(spark, data_dir)
+    return utilization.instances_per_minute(model.samples(day), model.table("node_types"))
 
 
 def cpu_wait_per_minute(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The machines' mean CPU wait in each minute."""
-    return utilization.fleet_per_minute(usage_minute_matrix(spark, data_dir, day), ["cpu_wait_percent"])
+    return utilization.cpu_wait_per_minute(usage_minute_matrix(spark, data_dir, day))
 
 
 def memory_used_per_minute(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The percentage of the fleet's memory in use in each minute."""
-    return utilization.fleet_per_minute(usage_minute_matrix(spark, data_dir, day), ["perc_memory_used"])
+    return utilization.memory_used_per_minute(usage_minute_matrix(spark, data_dir, day))
 
 
 def network_per_minute(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The bytes that the fleet sent and received in each minute."""
-    matrix = usage_minute_matrix(spark, data_dir, day)
-    return utilization.fleet_per_minute(matrix, ["network_sent_bytes", "network_received_bytes"])
+    model = CostModel.open(spark, data_dir)
+    return utilization.network_per_minute(model.samples(day), model.table("node_types"))
 
 
 def idle_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's daily cost against its load, and the money spent on idle machines."""
     model = CostModel.open(spark, data_dir)
-    return as_doubles(utilization.idle_cluster_cost(model.priced_usage, model.table("node_timeline")))
+    return as_doubles(utilization.idle_cluster_cost(model.priced_usage, model.samples()))
 
 
 def cluster_task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +94,5 @@ def cluster_task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_load_profiles(spark: SparkSession, data_dir: str, profiles: int = 4) -> DataFrame:
     """Clusters grouped by their mean CPU, wait and memory load."""
-    timeline = CostModel.open(spark, data_dir).table("node_timeline")
+    timeline = CostModel.open(spark, data_dir).samples()
     return load_profiles.cluster_load_profiles(timeline, profiles)

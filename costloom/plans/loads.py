@@ -15,9 +15,8 @@ from costloom.config import DEFAULT_RATES, Rates
 from costloom.jobs import entities, lookups, refresh, runs, views
 from costloom.jobs.page_batch import PageBatch, page_batch
 from costloom.model import CostModel
-from costloom.operators.frames import derive, union_all
+from costloom.operators.frames import union_all
 from costloom.plans import defaults
-from costloom.session import side_by_side
 from costloom.sources import entities as api
 from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import INPUTS, JOB_KEY, RUN_KEY
@@ -112,7 +111,7 @@ def ingest_job_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Insert the new runs from the saved pages into the run table, and mark them in the result."""
     inputs = Inputs(spark, data_dir)
     with _pages(inputs, output_dir, api.RUNS) as batch:
-        runs.adopt_runs(inputs.read("job_runs"), batch.outputs)
+        runs.adopt(inputs, batch.outputs, api.RUNS)
         runs.insert_runs(batch, runs.runs_since_mark(batch))
     identity = [*RUN_KEY, "id", "job_id", "creator_user_name"]
     course = ["start_time", "execution_duration", "life_cycle_state", "result_state", "state_message"]
@@ -123,11 +122,8 @@ def ingest_run_tasks(spark: SparkSession, data_dir: str, output_dir: str | None
     """Insert the unseen attempts of newly fetched runs into the task table, and mark them."""
     inputs = Inputs(spark, data_dir)
     with _pages(inputs, output_dir, api.RUNS) as batch:
-        adoptions = [
-            partial(runs.adopt_runs, inputs.read("job_runs"), batch.outputs),
-            partial(runs.adopt_attempts, inputs.read("job_runs_tasks"), batch.outputs),
-        ]
-        side_by_side(spark, adoptions)
+        for entity in (api.RUNS, api.ATTEMPTS):
+            runs.adopt(inputs, batch.outputs, entity)
         runs.insert_attempts(batch, runs.runs_since_mark(batch))
     identity = ["task_id", *JOB_KEY, "run_id", "task_key", "task_index", "attempt_number"]
     course = ["cluster_id", "start_time", "execution_duration", "result_state", "state_message"]
@@ -138,7 +134,7 @@ def upsert_job_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Finish the runs that were stored while running, and add those that the marks skipped."""
     inputs = Inputs(spark, data_dir)
     with _pages(inputs, output_dir, api.RUNS) as batch:
-        runs.adopt_runs(inputs.read("job_runs"), batch.outputs)
+        runs.adopt(inputs, batch.outputs, api.RUNS)
         runs.upsert_runs(batch)
     changed_now = F.when(F.col("snapshot_time") == batch.snapshot_time, F.col("change_type"))
     course = ["start_time", "end_time", "execution_duration", "result_state", "state_message"]

@@ -24,6 +24,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One charge-back plan generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

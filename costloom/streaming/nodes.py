@@ -126,9 +126,8 @@ def update_sessions(batch: DataFrame, batch_id: int, outputs: Outputs) -> None:
         driver_samples="count_if(driver)",
         is_new="true",
     )
-    stored = table.read(SESSION_STATE).where("sample_count > 0")
-    affected = stored.join(batch.select("cluster_id").distinct(), "cluster_id", "left_semi")
-    changes = _merge_spells(union_all([spells, derive(affected, is_new="false")]))
+    stored = table.read(SESSION_STATE, matching=batch.select("cluster_id").distinct())
+    changes = _merge_spells(union_all([spells, derive(stored.where("sample_count > 0"), is_new="false")]))
     table.upsert(derive(changes, batch_id=f"{batch_id}L").select(*SESSION_STATE))
 
 

@@ -5,6 +5,9 @@ import pytest
 from costloom.session import build_session
 from costloom.sources.table import Outputs
 
+# The tests' queries are too short for the JVM's optimising compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +16,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

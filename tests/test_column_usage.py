@@ -7,7 +7,9 @@ import pytest
 from costloom.jobs.statements import SQL_COLUMNS_TABLE, load_column_usage
 from costloom.operators.column_resolution import query_column_resolution
 from costloom.operators.column_usage import column_popularity, query_column_usage
-from tests.rows import at, bag, frame, select, table, values
+from costloom.plans import statements
+from tests.compare import run_sql
+from tests.rows import at, bag, frame, ordered, select, table, values
 
 # Each statement with its columns, as [[catalog.]schema.]table:column. An unknown table is empty.
 USAGE = {
@@ -107,6 +109,50 @@ def test_long_texts_are_read_to_their_end_and_nonsense_fails_nothing(spark):
     assert query_column_resolution(history).where("column_name IS NULL OR table_name IS NULL").isEmpty()
 
 
+def usage_by_plain_patterns(text):
+    """The rules applied directly, which is enough for statements of ordinary shapes."""
+    text = re.sub(r"""'[^']*'|"[^"]*"|--.*|/\*.*?\*/""", " 0 ", text.lower())
+    part = r"(?:`[^`]+`|\b[a-z_]\w*+|\*)"
+    name = rf"{part}(?:\.{part})*+"
+    words = "all and as between by case desc distinct else end from group in is join left like limit not null on"
+    keywords = {*words.split(), "order", "select", "then", "union", "when", "where", "with", "*"}
+    with_names, aliases = re.findall(r"(\w+) as \(", text), re.findall(r"\bas (\w+)", text)
+
+    source = rf"\b(?:from|join)\s+({name})(?:\s+(?:as\s+)?(?!(?:{'|'.join(keywords - {'*'})})\b)(\w+))?"
+    owners = {}
+    for found, alias in re.findall(source, text):
+        if found not in with_names:
+            full_name = tuple([None, None, *found.replace("`", "").split(".")][-3:])
+            owners[alias or full_name[-1]] = full_name
+    tables = set(owners.values())
+    default = tables.pop() if len(tables) == 1 else (None, None, None)
+    for found in re.findall(rf"{name}(?!\()", re.sub(source, " ", text)) if owners else []:
+        *qualifier, column = found.replace("`", "").split(".")
+        if column not in {*keywords, *with_names, *aliases}:
+            yield (*owners.get(".".join(qualifier), default), column)
+
+
+def test_the_given_history_against_plain_patterns(spark, medium_dir):
+    history = run_sql(
+        """SELECT statement_id, executed_by, start_time, end_time, statement_text FROM query_history
+           WHERE statement_type = 'SELECT' AND COLUMNS(*) IS NOT NULL""",
+        medium_dir,
+    )
+    expected = {
+        (*statement, *column)
+        for *statement, text in (row.values() for row in history.to_pylist())
+        for column in usage_by_plain_patterns(text)
+    }
+    assert bag(statements.query_column_usage(spark, medium_dir)) == ordered(expected)
+
+    uses = defaultdict(list)
+    for _, user, start, _, *column in expected:
+        if column[2] is not None:
+            uses[tuple(column)].append((start, user))
+    popularity = [(*column, len(use), len({user for _, user in use}), max(use)[0]) for column, use in uses.items()]
+    assert bag(statements.column_popularity(spark, medium_dir)) == ordered(popularity)
+
+
 def test_loading_takes_only_newer_finished_selects(spark, outputs):
     text = "SELECT a, A FROM t"
     first = [select(1, text), select(2, text, executed_by="bob"), select(3, None)]

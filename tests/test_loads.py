@@ -7,7 +7,8 @@ from costloom.jobs import archive, entities, lookups, runs
 from costloom.jobs.page_batch import REJECTS_TABLE, page_batch
 from costloom.operators.incremental import archive_coverage
 from costloom.plans.quality import high_water_marks
-from costloom.sources.entities import JOBS, RUNS, WORKSPACE_OBJECTS
+from costloom.sources.entities import ATTEMPTS, JOBS, RUNS, WORKSPACE_OBJECTS
+from costloom.sources.inputs import Inputs
 from tests.rows import LOADED, at, attempt, bag, page, run, sample, table, values, write_file
 
 LATER = at("2024-06-02")
@@ -75,11 +76,12 @@ def listed_task(key, **others):
 
 
 @pytest.fixture
-def run_pages(spark, outputs):
+def run_pages(spark, outputs, tmp_path):
     """Pages against a stored, unfinished run 1 that sets workspace 1's mark to 100."""
     stored = [run(1, start_time=100, result_state=None), run(2, start_time=50, result_state="FAILED")]
-    runs.adopt_runs(table(spark, "job_runs", stored), outputs)
-    runs.adopt_attempts(table(spark, "job_runs_tasks", [attempt(1, 5, "old")]), outputs)
+    for entity, rows in [(RUNS, stored), (ATTEMPTS, [attempt(1, 5, "old")])]:
+        write_file(tmp_path / f"{entity.table}.parquet", entity.table, rows)
+        runs.adopt(Inputs(spark, str(tmp_path)), outputs, entity)
     tasks = [listed_task("old"), 0, listed_task("new", extra=1), listed_task("new"), listed_task(" ")]
     return [
         page({"runs": [fetched(3, 100, "STALE"), fetched(4, 99), fetched(5, None)]}, page_id=9),

@@ -20,7 +20,8 @@ def test_the_fleet_weighs_memory_by_capacity_and_counts_each_sample_once(spark):
     )
     matrix = model.usage_minute_matrix()
     assert bag(matrix, "memory_mb_used", "network_sent_bytes") == [(500, 100), (3_000, 100)]
-    assert values(utilization.fleet_per_minute(matrix)) == [(date(2024, 3, 1), 12, 0, 2, None, 87.5, 200, None)]
+    fleet = utilization.fleet_per_minute(model.samples(), model.table("node_types"))
+    assert values(fleet) == [(date(2024, 3, 1), 12, 0, 2, None, 87.5, 200, None)]
 
 
 def test_the_matrix_can_keep_gaps_or_narrow_to_a_day(spark):
