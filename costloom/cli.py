@@ -153,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rates", type=rates_file, default=DEFAULT_RATES, metavar="JSON_FILE")
     load.add_argument("--snapshot-time", type=instant, default=datetime.now(UTC), metavar="TIME")
     load.add_argument("--crawl-cutoff", type=instant, action="append", default=[], metavar="TIME")
-    load.add_argument("--archive", nargs=2, action="append", default=[], metavar=("TABLE", "TIME_COLUMN"))
+    load.add_argument(
+        "--archive", nargs=2, action="append", default=[], metavar=("TABLE", "TIME_COLUMN")
+    )
     load.add_argument("--stop-after", choices=refresh.WRITING_STAGES)
 
     stream = commands.add_parser("stream", help="follow a landing folder")

@@ -2,44 +2,57 @@
 
 Spark rounds the result of a decimal division, so rounding that again can move an amount that lies
 just short of a tie; doubles miss true ties. These expressions use integer division instead:
-n / d rounds to (2n + d) div 2d. A null operand or a zero divisor gives null.
+n / d goes to (2n + d) div 2d. A null operand or a zero divisor gives null.
 """
 
 from costloom.functions.utc import MS_PER_MINUTE
 
+# Well above the relative error that a handful of operations on doubles can gather.
+DOUBLE_ERROR = 1e-14
 
-def _rounded(twice_dividend: str, divisor: str, negative: str, places: int) -> str:
-    """The quotient of two magnitudes, counted in units of the last place, as a signed decimal."""
-    units = f"({twice_dividend} + {divisor}) div nullif(2 * {divisor}, 0)"
-    signed = f"CAST(IF({negative}, -1, 1) * ({units}) AS DECIMAL(19, 0))"
-    return f"CAST({signed} * 1E-{places}BD AS DECIMAL(19, {places}))"
 
+def _nearest(twice_dividend: str, divisor: str, negative: str) -> str:
+    """The whole number nearest to the quotient of two magnitudes, with its sign."""
+    return f"IF({negative}, -1, 1) * (({twice_dividend} + {divisor}) div nullif(2 * {divisor}, 0))"
 
-def prorate(cost: str, part: str, whole: str) -> str:
-    """`cost * part / whole` to 4 places, for a cost of up to 16 places and BIGINT weights.
 
-    The full product can pass 38 digits, so the cost's ten-thousandths and the fraction beyond them
-    are multiplied separately. Flooring the second product can't change an integer quotient.
-    """
+def _as_decimal(units: str, places: int) -> str:
+    return f"CAST(CAST({units} AS DECIMAL(19, 0)) * 1E-{places}BD AS DECIMAL(19, {places}))"
+
+
+def _prorate_exactly(cost: str, part: str, whole: str) -> str:
+    """The full product can pass 38 digits, so the cost's ten-thousandths and the fraction beyond
+    them are multiplied separately. Flooring the second product can't change an integer quotient."""
     scaled = f"(CAST(abs({cost}) AS DECIMAL(30, 16)) * 10000)"
     units = f"CAST({scaled} AS BIGINT)"
     fraction = f"CAST({scaled} - {units} AS DECIMAL(12, 12))"
     twice_part = f"(2 * CAST(abs({part}) AS DECIMAL(19, 0)))"
-    return _rounded(
+    return _nearest(
         f"{units} * {twice_part} + floor({fraction} * {twice_part})",
         f"CAST(abs({whole}) AS DECIMAL(19, 0))",
         f"({cost} < 0) != (({part} < 0) != ({whole} < 0))",
-        places=4,
     )
 
 
+def prorate(cost: str, part: str, whole: str) -> str:
+    """`cost * part / whole` to 4 places, for a cost of up to 16 places and BIGINT weights.
+
+    Wide decimals are slow, so they decide only where doubles come too near a tie to tell.
+    """
+    estimate = f"(double({cost}) * 10000 * {part} / nullif({whole}, 0))"
+    is_clear = f"0.5 - abs({estimate} - rint({estimate})) > {DOUBLE_ERROR} * abs({estimate})"
+    exact = _prorate_exactly(cost, part, whole)
+    return _as_decimal(f"IF({is_clear}, bigint(rint({estimate})), {exact})", places=4)
+
+
 def share(amount: str, total: str, places: int) -> str:
     """`amount / total` to at most 4 `places`, for amounts of up to 12 places."""
     dividend, divisor = (f"CAST(abs({value}) AS DECIMAL(30, 12))" for value in (amount, total))
     negative = f"({amount} < 0) != ({total} < 0)"
-    return _rounded(f"{2 * 10**places} * {dividend}", divisor, negative, places)
+    return _as_decimal(_nearest(f"{2 * 10**places} * {dividend}", divisor, negative), places)
 
 
 def minutes(millis: str) -> str:
     """Milliseconds as minutes, to 1 place."""
-    return _rounded(f"2 * abs({millis})", str(MS_PER_MINUTE // 10), f"{millis} < 0", places=1)
+    tenths = _nearest(f"2 * abs({millis})", str(MS_PER_MINUTE // 10), f"{millis} < 0")
+    return _as_decimal(tenths, places=1)

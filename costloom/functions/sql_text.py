@@ -33,7 +33,8 @@ BRACKET_SUFFIXES = ["filter", "over", "pivot", "tablesample", "unpivot"]
 # Functions whose first argument is a bare unit of time, and those units.
 UNIT_FUNCTIONS = "date_add date_diff dateadd datediff extract timestampadd timestampdiff".split()
 TIME_UNITS = """
-    microsecond millisecond second minute hour day dayofweek dayofyear dow doy week month quarter year
+    microsecond millisecond second minute hour day dayofweek dayofyear dow doy week month quarter
+    year
 """.split()
 
 _QUOTED_NAME = r"`(?:[^`]++|``)*+`"

@@ -50,7 +50,7 @@ def archive_tables(
     event_tables: Mapping[str, str] = EVENT_TABLES,
     snapshot_tables: Sequence[str] = SNAPSHOT_TABLES,
 ) -> dict[str, int]:
-    """Extend the event archives and replace the snapshot copies. Returns the rows written to each."""
+    """Extend the event archives and replace the snapshot copies. Returns each one's new rows."""
 
     def archive(name: str) -> int:
         if name in event_tables:

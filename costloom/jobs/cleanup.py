@@ -9,7 +9,7 @@ from costloom.sources.table import Table
 def deduplicate_table(
     table: Table, keys: Sequence[str], order_by: str = "snapshot_time", keep: KeepPolicy = "first"
 ) -> bool:
-    """Rewrite the table as `remove_duplicates` leaves it. Without repeats, returns False instead."""
+    """Rewrite the table as `remove_duplicates` leaves it. Returns False if it has no repeats."""
     rows = table.read()
     if not count_duplicates(rows.where(has_key(keys)), keys).first().repeated_keys:
         return False

@@ -38,11 +38,13 @@ def append_documents(flat: DataFrame, entity: Entity, table: Table) -> int:
     if flat.isEmpty():
         return 0
     existing = table.manifest().schema.names
-    return table.append(tabulate(flat, entity.columns, drop_null_columns=True, existing_columns=existing))
+    return table.append(
+        tabulate(flat, entity.columns, drop_null_columns=True, existing_columns=existing)
+    )
 
 
 def snapshot_overwrite(batch: PageBatch, entity: Entity) -> int:
-    """Replace the entity's table, rows and schema, with the batch's items, unless there are none."""
+    """Replace the entity's table, rows and schema, with the batch's items, if there are any."""
     items = batch.items(entity).select("workspace_id", "document")
     with cached(flatten_entity(items, entity, batch.snapshot_time)) as flat:
         table = batch.outputs.table(entity.table)

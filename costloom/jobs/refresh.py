@@ -63,7 +63,10 @@ class Refresh:
     def write_core(self) -> None:
         with self._pages(*CORE_SNAPSHOTS, api.RUNS) as batch:
             loads = [partial(entities.snapshot_overwrite, batch, kind) for kind in CORE_SNAPSHOTS]
-            loads += [partial(runs.adopt, self.inputs, self.outputs, kind) for kind in (api.RUNS, api.ATTEMPTS)]
+            loads += [
+                partial(runs.adopt, self.inputs, self.outputs, kind)
+                for kind in (api.RUNS, api.ATTEMPTS)
+            ]
             side_by_side(self.inputs.spark, loads)
             runs.ingest_runs_and_attempts(batch)
 
@@ -105,15 +108,20 @@ def refresh(
     resumes after its last finished stage; with a new one it starts over. Either way no row is lost
     or repeated, since every load is all or nothing and finds what is new from the table itself.
 
-    `more_event_tables` names further inputs to archive, such as audit logs, with their time columns.
+    `more_event_tables` names further inputs to archive, such as audit logs, with their time
+    columns.
     """
     if stop_after not in (None, *WRITING_STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(WRITING_STAGES)}")
     inputs = Inputs(spark, input_dir)
     inputs.check(INPUT_TABLES)
     event_tables = {**archive.EVENT_TABLES, **(more_event_tables or {})}
-    job = Refresh(inputs, Outputs(spark, output_dir), rates, snapshot_time, crawl_cutoffs, event_tables)
-    finished = Folder(spark, f"{output_dir}/_finished/{snapshot_time.astimezone(UTC):%Y%m%dT%H%M%S%f}")
+    job = Refresh(
+        inputs, Outputs(spark, output_dir), rates, snapshot_time, crawl_cutoffs, event_tables
+    )
+    finished = Folder(
+        spark, f"{output_dir}/_finished/{snapshot_time.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+    )
     for stage, write in WRITING_STAGES.items():
         if not finished.has(stage):
             log.info("stage %s begins", stage)
@@ -129,6 +137,8 @@ def count_table_rows(outputs: Outputs) -> DataFrame:
     """The rows of each table that a refresh writes; 0 for one that isn't there."""
 
     def count(name: str) -> DataFrame:
-        return outputs.table(name).read().selectExpr(f"'{name}' AS table_name", "count(1) AS row_count")
+        return outputs.table(name).read().selectExpr(
+            f"'{name}' AS table_name", "count(1) AS row_count"
+        )
 
     return union_all(side_by_side(outputs.spark, [partial(count, name) for name in OUTPUT_TABLES]))

@@ -50,7 +50,9 @@ def _freshest_runs(batch: PageBatch) -> DataFrame:
 def runs_since_mark(batch: PageBatch) -> DataFrame:
     """The freshest item of each run that starts at or after its workspace's latest stored run."""
     stored = batch.outputs.table(RUNS.table).read(INPUTS[RUNS.table])
-    return rows_since_mark(_freshest_runs(batch), stored, "start_time", ["workspace_id"], inclusive=True)
+    return rows_since_mark(
+        _freshest_runs(batch), stored, "start_time", ["workspace_id"], inclusive=True
+    )
 
 
 def insert_runs(batch: PageBatch, runs: DataFrame) -> int:
@@ -90,7 +92,8 @@ def upsert_runs(batch: PageBatch) -> int:
     compared = derive(
         _freshest_runs(batch).join(progress, list(RUN_KEY), "left"),
         change_type="""CASE WHEN was_finished IS NULL THEN 'inserted'
-                            WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated' END""",
+                            WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated'
+                       END""",
     )
     changes = compared.where("change_type IS NOT NULL").select("change_type", *RUN_COLUMNS)
     return append_documents(flatten_entity(changes, RUNS, batch.snapshot_time), RUNS, runs.table)

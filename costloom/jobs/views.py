@@ -34,7 +34,9 @@ VIEWS: Mapping[str, Callable[[CostModel], DataFrame]] = {
     "v_run_weighted_cost": lambda model: model.run_weighted_cost,
     "v_job_weighted_cost": lambda model: model.job_weighted_cost,
     "v_creator_weighted_cost": lambda model: model.creator_weighted_cost,
-    "v_creator_daily_share": lambda model: chargeback.creator_daily_share(model.creator_weighted_cost),
+    "v_creator_daily_share": lambda model: chargeback.creator_daily_share(
+        model.creator_weighted_cost
+    ),
     "v_tag_daily_share": lambda model: spend.tag_daily_share(model.priced_usage),
     "v_cost_by_workspace": lambda model: model.cost_by_workspace,
     "v_cost_by_cluster": lambda model: model.cost_by_cluster,

@@ -1,5 +1,7 @@
 """The reporting layer: how the operators fit together over one set of tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.config import DEFAULT_RATES, Rates
 from costloom.operators import activity, apportion, clusters, pricing, spend, utilization
+from costloom.session import cached
 from costloom.sources.api_pages import entity_rows
 from costloom.sources.entities import Entity
 from costloom.sources.folder import Folder
@@ -112,7 +115,9 @@ class CostModel:
 
     @cached_property
     def clusters_latest(self) -> DataFrame:
-        return clusters.clusters_latest(self.table("cluster_history"), self.table("clusters_pinned"))
+        return clusters.clusters_latest(
+            self.table("cluster_history"), self.table("clusters_pinned")
+        )
 
     def price(self, usage: DataFrame) -> DataFrame:
         """Price usage records, which may be a stream, with this model's prices and rates."""
@@ -181,6 +186,15 @@ class CostModel:
     def run_weighted_cost(self) -> DataFrame:
         return apportion.run_weighted_cost(self.run_duration, self.cluster_days)
 
+    @cached_property
+    def run_cost_by_day_worked(self) -> DataFrame:
+        """Like `run_weighted_cost`, but task time counts on the day on which it was spent."""
+        pieces = activity.split_at_midnight(self.task_time)
+        return apportion.run_weighted_cost(
+            activity.run_duration(pieces, self.runs(), self.workspaces),
+            apportion.cluster_day_cost(self.priced_usage, pieces, self.clusters_latest),
+        )
+
     @cached_property
     def job_weighted_cost(self) -> DataFrame:
         return apportion.job_weighted_cost(self.job_duration, self.cluster_days)
@@ -189,11 +203,20 @@ class CostModel:
     def creator_weighted_cost(self) -> DataFrame:
         return apportion.creator_weighted_cost(self.creator_duration, self.cluster_days)
 
+    @contextmanager
+    def sharing_steps(self) -> Iterator[None]:
+        """Within this block, the steps that most cost reports start from are computed only once."""
+        with cached(self.task_time), cached(self.clusters_latest):
+            with cached(self.run_duration), cached(self.cluster_days):
+                yield
+
     def samples(self, day: date | None = None) -> DataFrame:
         return utilization.samples_on(self.table("node_timeline"), day)
 
     def usage_minute_matrix(self, day: date | None = None, keep_gaps: bool = False) -> DataFrame:
-        return utilization.usage_minute_matrix(self.samples(day), self.table("node_types"), keep_gaps)
+        return utilization.usage_minute_matrix(
+            self.samples(day), self.table("node_types"), keep_gaps
+        )
 
 
 class RefreshedModel(CostModel):

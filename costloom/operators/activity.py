@@ -84,3 +84,24 @@ def creator_duration(run_time: DataFrame) -> DataFrame:
     """`run_duration` summed over the runs that a person started."""
     keys = [*CREATOR_GRAIN, "workspace_name", "attempt_type"]
     return aggregate(run_time, keys, job_creator_exec_duration="sum(job_run_exec_duration)")
+
+
+def split_at_midnight(attempts: DataFrame) -> DataFrame:
+    """One row per UTC day that an attempt ran on, with its start and duration within that day.
+
+    An attempt without a start or without any running time stays as it is.
+    """
+    day = utc.MS_PER_DAY
+    ran = "start_time > 0 AND execution_duration > 0"
+    timed = derive(attempts, _end=f"IF({ran}, start_time + execution_duration, NULL)")
+    days = derive(
+        timed, _day=f"explode_outer(sequence(start_time div {day}, (_end - 1) div {day}))"
+    )
+    start = f"greatest(start_time, _day * {day})"
+    end = f"least(_end, (_day + 1) * {day})"
+    return derive(
+        days,
+        usage_date=utc.date_of_millis(start),
+        start_time=start,
+        execution_duration=f"coalesce({end} - {start}, execution_duration)",
+    ).drop("_end", "_day")

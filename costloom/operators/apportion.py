@@ -18,7 +18,9 @@ WEIGHTED_COST = "exec_duration_weighted_cluster_cost"
 
 
 def _cluster_task_time(attempts: DataFrame) -> DataFrame:
-    return aggregate(attempts, CLUSTER_DAY, day_cluster_task_exec_duration="sum(execution_duration)")
+    return aggregate(
+        attempts, CLUSTER_DAY, day_cluster_task_exec_duration="sum(execution_duration)"
+    )
 
 
 def cluster_day_cost(

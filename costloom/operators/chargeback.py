@@ -10,6 +10,7 @@ from costloom.functions import money
 from costloom.operators.apportion import WEIGHTED_COST
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import with_total
+from costloom.sources.schemas import JOB_KEY
 
 CREATOR_DAY = ("job_run_creator", "usage_date")
 
@@ -95,3 +96,17 @@ def retry_cost(run_cost: DataFrame, period: Period, by: Sequence[str] = ()) -> D
 def retry_cost_by_error(run_cost: DataFrame, period: Period) -> DataFrame:
     """`retry_cost` broken down by day and by the run's final result and message."""
     return retry_cost(run_cost, period, by=["usage_date", "result_state", "state_message"])
+
+
+def failed_run_cost(run_cost: DataFrame, period: Period) -> DataFrame:
+    """Per job with runs that ended other than in success: what they cost, most costly first."""
+    failed = "FILTER (WHERE result_state != 'SUCCESS')"
+    jobs = aggregate(
+        run_costs(run_cost, period),
+        [*JOB_KEY, "job_name"],
+        failed_runs=f"count(DISTINCT run_id) {failed}",
+        failed_cost=f"sum(total_cost) {failed}",
+        total_cost="sum(total_cost)",
+    )
+    with_share = derive(jobs, failed_share=money.share("failed_cost", "total_cost", 4))
+    return with_share.where("failed_runs > 0").orderBy(F.desc("failed_cost"))

@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         merge, _ = materialize(aggregate(around, ["node"], leader=f"min_by(neighbour, {order})"))
         merges.append(merge)
-        edges, edge_count = materialize(_simplified(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        edges, edge_count = materialize(
+            _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
+        )
 
     leaders = edges.selectExpr("a AS node", "b AS leader")
     for merge in reversed(merges):

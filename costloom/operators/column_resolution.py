@@ -1,130 +1,132 @@
-"""Tracing the columns that statements use through WITH clauses, subqueries and stars to base tables.
+"""Tracing the columns of statements through WITH clauses, subqueries and stars to base tables.
 
-Within a text, names are followed along links from each SELECT to what it reads. What a text leaves
-open (which of two tables has a column, what a star stands for) is settled by joining a catalogue of
-columns. By default that is learnt from the whole history: every column that any text ties to a table.
+Each text gives links from a SELECT to what it reads, and joins follow them one hop per pass. What a
+text leaves open (which of two tables has a column, what a star stands for) is settled by a
+catalogue of columns. By default that is learnt from the history: every column that any text ties to
+a table.
 """
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.text import let
-from costloom.operators.column_usage import TABLE_NAME
+from costloom.operators.column_usage import TABLE_NAME, per_execution
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
-from costloom.operators.statement_outline import (
-    bind,
-    encloses,
-    outline_statements,
-    table_of,
-    with_text_id,
-)
-from costloom.session import checkpoint
+from costloom.operators.statement_outline import bind, encloses, outline_statements, table_of
+from costloom.session import materialize
 
 BASE_COLUMN = (*TABLE_NAME, "base_column_name")
 
 # How a column's table was settled, from the surest to the least sure.
 RESOLUTIONS = ("text", "catalogue", "star", "ambiguous")
 
+# A column as the text uses it, and the name now sought for it in one source, or all, of a SELECT.
+# `guessed_in` is the first SELECT on the way in which several sources could have had that name.
+TRACE = ("text_id", "column_name", "scope", "source", "name", "guessed_in")
 
-def _uses() -> str:
-    """Every column and star, with the SELECT to look it up in and the source that qualifies it."""
-    innermost = f"array_max(filter(selects, _select -> {encloses('_select', '_name')})).scope"
-    use = let(
-        "_bound",
-        bind("_name"),
-        f"""struct(_name.pos AS pos, _name.depth AS depth, _bound.column_name AS name,
-                   coalesce(nullif(_bound.source.scope, -1), {innermost}) AS scope,
-                   _bound.source.pos AS source)""",
-    )
-    is_own_alias = """exists(aliases, _alias -> array_contains(_alias.parts, _use.name)
-                         AND _alias.scope IN (_use.scope, -1) AND _alias.pos < _use.pos)"""
-    return f"""filter(transform(concat(columns, stars), _name -> {use}),
-                      _use -> _use.source IS NOT NULL OR NOT {is_own_alias})"""
 
+def _select_around(token: str) -> str:
+    return f"array_max(filter(selects, _select -> {encloses('_select', token)})).scope"
 
-def _outputs(body: str) -> str:
-    """Each column that a WITH body or subquery offers, once for every use that feeds it.
 
-    The branches of a union line up by position, under the declared names or the first branch's.
-    """
-    within = f"filter(items, _item -> _item.scope > {body}.first AND _item.scope < {body}.last)"
-    outermost = let("_all", within, "sort_array(filter(_all, _i -> _i.depth = array_min(_all.depth)))")
-    place = "int(_index + 1 - array_position(_items.scope, _item.scope))"
-    name = f"""IF(array_contains(_items.name, '*'), _item.name,
-                  get(coalesce({body}.declared, _items.name), {place}))"""
-    feeding = """filter(_uses, _use -> _use.pos BETWEEN _item.first AND _item.last
-                                       AND _use.depth >= _item.depth)"""
-    # The extra null makes an item without any column, such as count(*), a dead end.
-    offered = f"transform(array_append({feeding}, NULL), _use -> struct({name} AS name, _use AS use))"
-    return let("_items", outermost, f"flatten(transform(_items, (_item, _index) -> {offered}))")
-
-
-def _links() -> str:
-    """For each source of each SELECT, the names that it offers and where each of them leads.
-
-    A base table, like a star, offers any name.
-    """
-    with_body = """array_max(filter(with_names, _with -> array(_with.name) = _from.parts
-        AND IF(array_contains(with_names.recursive, true), _with.first, _with.last) < _from.pos))"""
-    subquery = """struct(_from.first AS first, _from.pos AS last,
-                         '' AS name, NULL AS declared, false AS recursive)"""
-    scope = f"array_max(filter(selects, _select -> {encloses('_select', '_from')})).scope"
+def _with_uses(outlines: DataFrame) -> DataFrame:
+    """Add `uses`: each column and star, with the SELECT and the source in which to look for it."""
+    bound = f"struct(token, {bind('token')} AS bound)"
+    use = f"""struct(
+        each.token.pos AS pos, each.token.depth AS depth, each.bound.column_name AS name,
+        coalesce(nullif(each.bound.source.scope, -1), {_select_around("each.token")}) AS scope,
+        each.bound.source.pos AS source)"""
+    uses = f"transform(transform(concat(columns, stars), token -> {bound}), each -> {use})"
+    is_own_alias = """exists(aliases, alias -> array_contains(alias.parts, use.name)
+        AND alias.scope IN (use.scope, -1) AND alias.pos < use.pos)"""
+    kept = f"filter({uses}, use -> use.source IS NOT NULL OR NOT {is_own_alias})"
+    return derive(outlines, uses=kept).drop("columns", "stars", "aliases")
 
-    def link(name: str, use: str, table: str) -> str:
-        return f"""struct({scope} AS scope, _from.pos AS source,
-                          {name} AS name, {use} AS use, {table} AS table)"""
 
-    per_source = let(
-        "_body",
-        f"IF(size(_from.parts) = 0, {subquery}, {with_body})",
-        f"""IF(_body IS NULL, array({link("'*'", "NULL", table_of("_from"))}),
-               transform({_outputs("_body")}, _out -> {link("_out.name", "_out.use", "NULL")}))""",
+def _sources(outlines: DataFrame) -> DataFrame:
+    """One row per `input` of a SELECT, with the `body` of a subquery or WITH name; else null."""
+    known_from = "IF(array_contains(with_names.recursive, true), named.first, named.last)"
+    with_body = f"""array_max(filter(with_names,
+        named -> array(named.name) = input.parts AND {known_from} < input.pos))"""
+    subquery = """struct(input.first AS first, input.pos AS last,
+                         '' AS name, NULL AS declared, false AS recursive)"""
+    return derive(
+        derive(outlines, input="explode(sources)"),
+        scope=_select_around("input"),
+        body=f"IF(size(input.parts) = 0, {subquery}, {with_body})",
     )
-    return f"flatten(transform(sources, _from -> {per_source}))"
 
 
-def _trace(used_as: str, use: str, name: str, table: str, hops: str, guessed: str) -> str:
-    return f"""struct({used_as} AS column_name, {use}.scope AS scope, {use}.source AS source,
-                      {name} AS name, {table} AS table, {hops} AS hops, {guessed} AS guessed_in)"""
+def _outputs(sources: DataFrame) -> DataFrame:
+    """One row per name that a body has `offered` and `use` that feeds it; null if none does.
 
+    The branches of a union line up by position, under the declared names or the first branch's.
+    """
+    inside = "filter(items, item -> item.scope > body.first AND item.scope < body.last)"
+    own_items = "sort_array(filter(items, item -> item.depth = own_depth))"
+    bodies = derive(derive(sources, items=inside), own_depth="array_min(items.depth)")
+    items = derive(bodies, items=own_items).selectExpr("*", "posexplode_outer(items) AS (n, item)")
+    place = "int(n + 1 - array_position(items.scope, item.scope))"
+    return derive(
+        items,
+        offered=f"""IF(array_contains(items.name, '*'), item.name,
+                       get(coalesce(body.declared, items.name), {place}))""",
+        use="""explode_outer(filter(uses,
+            use -> use.pos > item.first AND use.pos < item.last AND use.depth >= item.depth))""",
+    )
 
-def _follow(trace: str) -> str:
-    """The traces one link further. A source that offers the very name beats those that offer any.
 
-    `guessed_in` is the first SELECT in which several sources could have had the column.
-    """
-    visible = f"""filter(_links, _link -> _link.scope = {trace}.scope
-                                          AND _link.source = coalesce({trace}.source, _link.source))"""
-    wanted = f"IF(array_contains(_visible.name, {trace}.name), {trace}.name, '*')"
-    chosen = let("_visible", visible, f"filter(_visible, _l -> {trace}.name = '*' OR _l.name = {wanted})")
-    is_guess = f"{trace}.name != '*' AND size(array_distinct(_chosen.source)) > 1"
-    further = _trace(
-        f"{trace}.column_name",
-        "_link.use",
-        f"IF(_link.name = '*', {trace}.name, _link.use.name)",
-        "_link.table",
-        f"{trace}.hops + int(_link.table IS NULL)",
-        f"coalesce({trace}.guessed_in, IF({is_guess}, {trace}.scope, NULL))",
+def _links(outlines: DataFrame) -> DataFrame:
+    """The names that each source offers, and where they lead. A base table offers any name."""
+    sources = _sources(outlines)
+    tables = derive(sources.where("body IS NULL"), offered="'*'", table=table_of("input"))
+    return union_all([tables, _outputs(sources.where("body IS NOT NULL"))]).selectExpr(
+        "text_id",
+        "scope",
+        "input.pos AS offered_by",
+        "offered",
+        "use",
+        "table",
+        "size(selects) AS select_count",
+    )
+
+
+def _follow(traces: DataFrame, links: DataFrame) -> DataFrame:
+    """The traces one link further. A source that offers the very name beats all others."""
+    candidates = traces.join(links, ["text_id", "scope"]).where(
+        "offered_by = coalesce(source, offered_by) AND (offered IN (name, '*') OR name = '*')"
+    )
+    per_trace = f"OVER (PARTITION BY {', '.join(TRACE)})"
+    compared = derive(candidates, by_name=f"bool_or(offered = name) {per_trace}")
+    chosen = compared.where("name = '*' OR offered = name OR NOT by_name")
+    is_guess = f"name != '*' AND min(offered_by) {per_trace} < max(offered_by) {per_trace}"
+    return chosen.selectExpr(
+        "text_id",
+        "column_name",
+        "use.scope",
+        "use.source",
+        "IF(offered = '*', name, use.name) AS name",
+        f"coalesce(guessed_in, IF({is_guess}, scope, NULL)) AS guessed_in",
+        "table",
     )
-    return let("_chosen", chosen, f"transform(_chosen, _link -> {further})")
 
 
 def _trace_texts(outlines: DataFrame) -> DataFrame:
-    """Follow each use to its base tables. A shortest path enters no SELECT twice, so one
-    pass per SELECT is enough. An inner star counts only for the columns taken from it."""
-    no_table = f"CAST(NULL AS struct<{', '.join(f'{part}: string' for part in TABLE_NAME)}>)"
-    starts = f"""transform(
-        filter(_uses, _use -> _use.name != '*' OR _use.depth = array_min(selects.depth)),
-        _use -> {_trace("_use.name", "_use", "_use.name", no_table, "0", "int(NULL)")})"""
-    step = f"""array_distinct(flatten(transform(_traces,
-        _trace -> IF(_trace.table IS NULL, {_follow("_trace")}, array(_trace)))))"""
-    followed = f"""aggregate(selects, {starts},
-        (_traces, _pass) -> IF(forall(_traces, _t -> _t.table IS NOT NULL), _traces, {step}))"""
-    traces = let("_uses", _uses(), let("_links", _links(), followed))
-    return (
-        outlines.selectExpr("text_id", f"inline({traces})")
-        .where("table IS NOT NULL")
-        .selectExpr("text_id", "column_name", "table.*", "name AS base_column_name", "hops", "guessed_in")
+    """Follow each use to its base tables. An inner star counts only for what is taken from it."""
+    outlines, _ = materialize(_with_uses(outlines))
+    links, _ = materialize(_links(outlines))
+    uses = outlines.selectExpr("text_id", "array_min(selects.depth) AS outermost", "inline(uses)")
+    traces = derive(
+        uses.where("name != '*' OR depth = outermost"), column_name="name", guessed_in="int(NULL)"
+    )
+    arrivals = []
+    while not arrivals or not traces.isEmpty():
+        # A shortest path enters no SELECT twice, which also ends the walk through a recursive one.
+        reachable = links.where(f"select_count > {len(arrivals)}")
+        moved, _ = materialize(_follow(traces.select(*TRACE).distinct(), reachable))
+        arrivals.append(derive(moved.where("table IS NOT NULL"), hops=str(len(arrivals))))
+        traces = moved.where("scope IS NOT NULL")
+    return union_all(arrivals).selectExpr(
+        "text_id", "column_name", "table.*", "name AS base_column_name", "hops", "guessed_in"
     )
 
 
@@ -133,7 +135,7 @@ def _settle_guesses(guesses: DataFrame, catalogue: DataFrame) -> DataFrame:
     known = derive(catalogue, is_known="true")
     checked = derive(
         skew_join(guesses, known, BASE_COLUMN, "left", nulls_match=True),
-        holders=f"""size(collect_set(IF(is_known, struct({', '.join(TABLE_NAME)}), NULL))
+        holders=f"""size(collect_set(IF(is_known, struct({", ".join(TABLE_NAME)}), NULL))
                          OVER (PARTITION BY text_id, column_name, guessed_in))""",
     )
     likely = checked.where("is_known OR holders = 0")
@@ -147,7 +149,7 @@ def query_column_resolution(statements: DataFrame, catalogue: DataFrame | None =
     an ambiguous column has a row for each candidate. A star over a table with no known column has a
     null `base_column_name`. `catalogue` has the columns of `BASE_COLUMN`, in lower case.
     """
-    traces = checkpoint(_trace_texts(outline_statements(statements)))
+    traces = _trace_texts(outline_statements(statements))
     named = traces.where("base_column_name != '*'")
     certain = derive(named.where("guessed_in IS NULL"), resolution="'text'")
     catalogue = (certain if catalogue is None else catalogue).select(*BASE_COLUMN).distinct()
@@ -162,5 +164,4 @@ def query_column_resolution(statements: DataFrame, catalogue: DataFrame | None =
         hops="min(hops)",
         resolution=f"min_by(resolution, {sureness})",
     )
-    executions = with_text_id(statements).select("text_id", "statement_id")
-    return skew_join(executions, per_text, ["text_id"]).drop("text_id")
+    return per_execution(per_text, statements, "statement_id")

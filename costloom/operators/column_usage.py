@@ -1,5 +1,7 @@
 """Which columns of which tables the statements in the query history refer to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from costloom.functions.text import let
@@ -20,6 +22,42 @@ def finished_selects(history: DataFrame, after_micros: int = 0) -> DataFrame:
     )
 
 
+def per_execution(per_text: DataFrame, statements: DataFrame, *columns: str) -> DataFrame:
+    """What was found in each distinct text, for every statement with that text."""
+    executions = with_text_id(statements).select("text_id", *columns)
+    return skew_join(executions, per_text, ["text_id"]).drop("text_id")
+
+
+def _is_table(source: str) -> str:
+    """Whether a source is neither a subquery nor a WITH name."""
+    is_with_name = f"array_contains(with_names.name, {source}.parts[0])"
+    return f"(size({source}.parts) > 1 OR size({source}.parts) = 1 AND NOT {is_with_name})"
+
+
+def _distinct_tables() -> str:
+    tables = f"filter(sources, _source -> {_is_table('_source')})"
+    return f"array_distinct(transform({tables}, _source -> {table_of('_source')}))"
+
+
+def _usage(column: str, tables: str) -> str:
+    """A name's table and column, or null if it is an alias.
+
+    An alias can be used after it is given, and in the query around the one that gives it.
+    """
+    is_alias = f"""exists(aliases, _alias -> array_contains(_alias.parts, _bound.column_name)
+                      AND (_alias.pos < {column}.pos OR _alias.depth > {column}.depth))"""
+
+    def of(table: str) -> str:
+        return f"struct({table} AS table, _bound.column_name AS column_name)"
+
+    return let(
+        "_bound",
+        bind(column),
+        f"""CASE WHEN {_is_table("_bound.source")} THEN {of(table_of("_bound.source"))}
+                 WHEN NOT {is_alias} THEN {of(f"IF(size({tables}) = 1, {tables}[0], NULL)")} END""",
+    )
+
+
 def query_column_usage(statements: DataFrame) -> DataFrame:
     """One row per statement and distinct column that its text names.
 
@@ -27,42 +65,30 @@ def query_column_usage(statements: DataFrame) -> DataFrame:
     statement's only table; with several tables its own is left null. Stars are not expanded:
     `query_column_resolution` does that, and follows nested scopes.
     """
+    found = f"array_compact(transform(columns, _column -> {_usage('_column', '_tables')}))"
+    usages = let("_tables", _distinct_tables(), f"IF(size(_tables) > 0, {found}, NULL)")
+    outlines = outline_statements(statements)
+    per_text = outlines.selectExpr("text_id", f"inline(array_distinct({usages}))")
+    flat = per_text.select("text_id", "table.*", "column_name")
+    return per_execution(flat, statements, *STATEMENT_COLUMNS)
 
-    def is_table(source: str) -> str:
-        is_with_name = f"array_contains(with_names.name, {source}.parts[0])"
-        return f"(size({source}.parts) > 1 OR size({source}.parts) = 1 AND NOT {is_with_name})"
 
-    # An alias can be used after it is given, and in the query around the one that gives it.
-    is_alias = """exists(aliases, _alias -> array_contains(_alias.parts, _bound.column_name)
-                     AND (_alias.pos < _column.pos OR _alias.depth > _column.depth))"""
-    usage = let(
-        "_bound",
-        bind("_column"),
-        f"""CASE WHEN {is_table('_bound.source')}
-                 THEN struct({table_of('_bound.source')} AS table, _bound.column_name AS name)
-                 WHEN NOT {is_alias}
-                 THEN struct(IF(size(_tables) = 1, _tables[0], NULL) AS table, _bound.column_name AS name)
-            END""",
-    )
-    tables = f"transform(filter(sources, _s -> {is_table('_s')}), _s -> {table_of('_s')})"
-    usages = let(
-        "_tables",
-        f"array_distinct({tables})",
-        f"IF(size(_tables) > 0, array_distinct(array_compact(transform(columns, _column -> {usage}))), NULL)",
-    )
-    per_text = outline_statements(statements).selectExpr("text_id", f"inline({usages})")
-    executions = with_text_id(statements).select("text_id", *STATEMENT_COLUMNS)
-    return skew_join(executions, per_text, ["text_id"]).selectExpr(
-        *STATEMENT_COLUMNS, "table.*", "name AS column_name"
-    )
-
-
-def column_popularity(usage: DataFrame) -> DataFrame:
-    """How often, by how many people and how recently each column of a known table was queried."""
+def _popularity(uses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
-        usage.where("table_name IS NOT NULL"),
-        [*TABLE_NAME, "column_name"],
+        uses,
+        keys,
         statement_count="count(*)",
         user_count="count(DISTINCT executed_by)",
         last_used="max(start_time)",
     )
+
+
+def column_popularity(usage: DataFrame) -> DataFrame:
+    """How often, by how many people and how recently each column of a known table was queried."""
+    return _popularity(usage.where("table_name IS NOT NULL"), [*TABLE_NAME, "column_name"])
+
+
+def table_popularity(statements: DataFrame) -> DataFrame:
+    """The same for tables. It also sees statements that name no column, such as `SELECT *`."""
+    tables = outline_statements(statements).selectExpr("text_id", f"inline({_distinct_tables()})")
+    return _popularity(per_execution(tables, statements, "executed_by", "start_time"), TABLE_NAME)

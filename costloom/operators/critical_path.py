@@ -55,13 +55,21 @@ def _walk_gathered(attempts: DataFrame) -> DataFrame:
         counts = np.bincount(tasks >> 32)
         ms, length = np.maximum.reduceat(longest, counts.cumsum() - counts).T
         cyclic = np.bincount(tasks[child] >> 32, minlength=len(runs)) > 0
-        columns = [pa.array(counts), pa.array(ms, mask=cyclic), pa.array(length, pa.int32(), cyclic)]
-        return pa.StructArray.from_arrays(columns, ["task_count", "critical_path_ms", "chain_length"])
+        columns = [
+            pa.array(counts),
+            pa.array(ms, mask=cyclic),
+            pa.array(length, pa.int32(), cyclic),
+        ]
+        return pa.StructArray.from_arrays(
+            columns, ["task_count", "critical_path_ms", "chain_length"]
+        )
 
     runs = aggregate(
         attempts, RUN_KEY, total_task_ms="sum(ms)", items="collect_list(struct(task, ms, parents))"
     )
-    return runs.withColumn("chains", longest_chains("items")).select(*RUN_KEY, "total_task_ms", "chains.*")
+    return runs.withColumn("chains", longest_chains("items")).select(
+        *RUN_KEY, "total_task_ms", "chains.*"
+    )
 
 
 def _longest_links(links: DataFrame) -> DataFrame:
@@ -170,4 +178,6 @@ def task_critical_path(attempts: DataFrame, large: DataFrame) -> DataFrame:
     else:
         chains = _walk_gathered(skew_join(graph, large, RUN_KEY, "left_anti"))
         chains = chains.unionByName(_contract(skew_join(graph, large, RUN_KEY)))
-    return chains.select(*RUN_KEY, "task_count", "total_task_ms", "critical_path_ms", "chain_length")
+    return chains.select(
+        *RUN_KEY, "task_count", "total_task_ms", "critical_path_ms", "chain_length"
+    )

@@ -23,7 +23,7 @@ VALUE_TYPES = ("bigint", "double", "string")
 MAX_COLUMNS = 1_000
 OTHER_MEMBERS = "__other_members"
 
-# Given the bare column, the optimizer would add a filter on its size that flattens each document again.
+# On the bare column, the optimizer would add a size filter that flattens each document again.
 EACH_CELL = "inline(array_compact(cells))"
 
 
@@ -90,12 +90,20 @@ def _distinct_spellings(names: Iterable[str], taken: Iterable[str]) -> dict[str,
     The suffix depends on the spelling alone, so a name lands in the same column in every batch.
     """
     owners = {name.lower(): name for name in taken}
-    return {
-        name: name
-        if name and owners.setdefault(name.lower(), name) == name
-        else f"{name}__{zlib.crc32(name.encode()):08x}"
-        for name in sorted(names, reverse=True)
-    }
+    columns = {}
+    for name in sorted(names, reverse=True):
+        is_free = name and owners.setdefault(name.lower(), name) == name
+        columns[name] = name if is_free else f"{name}__{zlib.crc32(name.encode()):08x}"
+    return columns
+
+
+def cells_by_name(flat: DataFrame) -> DataFrame:
+    """Turn `cells` into a map from name to value, for `cell_value` to read."""
+    return derive(flat, cells="map_from_arrays(cells.column_name, cells.value)")
+
+
+def cell_value(name: str, kind: str) -> str:
+    return f"try_cast(try_element_at(cells, {literal(name)}) AS {kind})"
 
 
 def tabulate(
@@ -122,16 +130,15 @@ def tabulate(
     for name, kind in (types or {}).items():
         if name in found or overflows or not drop_null_columns:
             found[name] = kind
-    names = _distinct_spellings(found.keys() - set(kept), [*existing_columns, *(types or {}), *kept])
+    taken = [*existing_columns, *(types or {}), *kept]
     columns = [
-        f"try_cast(try_element_at(_values, {literal(name)}) AS {found[name]}) AS {identifier(column)}"
-        for name, column in sorted(names.items())
+        f"{cell_value(name, found[name])} AS {identifier(column)}"
+        for name, column in sorted(_distinct_spellings(found.keys() - set(kept), taken).items())
     ]
     if overflows:
-        rest = f"map_filter(_values, (name, value) -> name NOT IN ({literals([*found, *kept])}))"
+        rest = f"map_filter(cells, (name, value) -> name NOT IN ({literals([*found, *kept])}))"
         columns.append(f"{rest} AS {OTHER_MEMBERS}")
-    by_name = derive(flat, _values="map_from_arrays(cells.column_name, cells.value)")
-    return by_name.selectExpr(*map(identifier, kept), *columns)
+    return cells_by_name(flat).selectExpr(*map(identifier, kept), *columns)
 
 
 def documents_to_table(

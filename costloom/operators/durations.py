@@ -23,12 +23,14 @@ QUANTILE_ACCURACY = 1_000
 def _exact_quantiles(
     histogram: DataFrame, keys: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
-    """Linearly interpolated quantiles from rows of a value `ms`, its `runs` and its key's total `n`.
+    """Interpolated quantiles, from rows of a value `ms`, its `runs` and its key's total `n`.
 
     The built-in `percentile` holds a group's values in one task's memory. Here a running count
     gives each value its range of ranks, and the two values around each wanted rank are picked out.
     """
-    ranked = running_sum(histogram, keys, "ms", f"floor(ms / {VALUES_PER_BLOCK})", "runs", "through")
+    ranked = running_sum(
+        histogram, keys, "ms", f"floor(ms / {VALUES_PER_BLOCK})", "runs", "through"
+    )
 
     def value_at(rank: str) -> str:
         return f"max(IF({rank} BETWEEN through - runs AND through - 1, ms, NULL))"
@@ -69,17 +71,26 @@ def _spread(histogram: DataFrame) -> DataFrame:
 
 
 def duration_variance(runs: DataFrame, period: Period, top_n: int = 10, skip: int = 0) -> DataFrame:
-    """One page of the job names whose successful runs vary most in seconds, with exact quartiles."""
+    """One page of the job names whose successful runs vary most, with exact quartiles."""
     successful = runs.where("result_state = 'SUCCESS'").where(period.contains())
     histogram = aggregate(
         derive(successful, ms="execution_duration"), ["job_name", "ms"], runs="count(ms)"
     )
     order = "variance DESC NULLS LAST, job_name NULLS LAST"
-    leaders = _spread(histogram).orderBy(F.desc_nulls_last("variance"), F.asc_nulls_last("job_name"))
+    leaders = _spread(histogram).orderBy(
+        F.desc_nulls_last("variance"), F.asc_nulls_last("job_name")
+    )
     page = derive(
         leaders.limit(skip + top_n), variance_rank=f"row_number() OVER (ORDER BY {order})"
     ).where(f"variance_rank > {skip}")
-    summary = ["job_name", "variance_rank", "variance", "max_duration", "min_duration", "avg_duration"]
+    summary = [
+        "job_name",
+        "variance_rank",
+        "variance",
+        "max_duration",
+        "min_duration",
+        "avg_duration",
+    ]
     quartiles = _exact_quantiles(
         skew_join(histogram, page, ["job_name"], nulls_match=True), summary, QUARTILES
     )

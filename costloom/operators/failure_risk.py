@@ -17,7 +17,7 @@ PRIOR_WEIGHTS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 64)
 
 @dataclass(frozen=True)
 class FailureModel:
-    """Each job's own failure rate, shrunk toward the overall one the more, the fewer runs it has."""
+    """Each job's own failure rate, drawn toward the overall one if the job has few runs."""
 
     job_records: DataFrame
     overall_rate: float

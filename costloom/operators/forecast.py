@@ -47,7 +47,9 @@ def workspace_spend_forecast(
     models = derive(aggregate(observed, ["workspace_id"], **moments), **solution)
 
     last_day = f"DATE '{history.last}'"
-    days = derive(models, forecast_date=f"explode(sequence({last_day} + 1, {last_day} + {horizon_days}))")
+    days = derive(
+        models, forecast_date=f"explode(sequence({last_day} + 1, {last_day} + {horizon_days}))"
+    )
     terms = zip(COEFFICIENTS, _features("forecast_date", history))
     forecast = derive(days, forecast_cost=" + ".join(f"{name} * {term}" for name, term in terms))
     return forecast.selectExpr(

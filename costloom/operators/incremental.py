@@ -54,3 +54,20 @@ def rows_since_mark(
 def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key `stored` lacks. Only the key columns of `stored` are read."""
     return incoming.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def stalled_runs(runs: DataFrame) -> DataFrame:
+    """The runs stored without a result that their workspace's mark has passed.
+
+    No incremental load asks for them again, so only an upsert will finish them.
+    """
+    marks = high_water_mark(runs, "start_time", ["workspace_id"])
+    unfinished = skew_join(runs.where("result_state IS NULL"), marks, ["workspace_id"])
+    return unfinished.where("start_time < mark").selectExpr(
+        "workspace_id",
+        "run_id",
+        "job_id",
+        "timestamp_millis(start_time) AS start_time",
+        "snapshot_time AS last_loaded",
+        f"(mark - start_time) / {utc.MS_PER_HOUR} AS hours_behind_mark",
+    )

@@ -25,7 +25,9 @@ def _distance(centre: list[float]) -> str:
 
 
 def _nearest(centres: Centres) -> str:
-    options = (f"struct({_distance(centre)}, {profile} AS profile)" for profile, centre in centres.items())
+    options = (
+        f"struct({_distance(centre)}, {profile} AS profile)" for profile, centre in centres.items()
+    )
     return f"array_min(array({', '.join(options)})).profile"
 
 
@@ -67,7 +69,12 @@ def cluster_load_profiles(timeline: DataFrame, profiles: int = 4) -> DataFrame:
             break
         profile, centres = _nearest(centres), next_centres
 
-    to_own_centre = " ".join(f"WHEN {number} THEN {_distance(centre)}" for number, centre in centres.items())
+    to_own_centre = " ".join(
+        f"WHEN {number} THEN {_distance(centre)}" for number, centre in centres.items()
+    )
     return points.selectExpr(
-        "cluster_id", *AXES, f"{profile} AS profile", f"CASE profile {to_own_centre} END AS distance"
+        "cluster_id",
+        *AXES,
+        f"{profile} AS profile",
+        f"CASE profile {to_own_centre} END AS distance",
     )

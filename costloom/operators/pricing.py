@@ -32,7 +32,9 @@ def densify_monthly_rates(
         raise ValueError("a rate schedule needs at least one point, and each month at most once")
     starts = list(rates)
     ends = [start - timedelta(days=1) for start in starts[1:]] + starts[-1:]
-    spans = ", ".join(f"(DATE '{start}', DATE '{end}', {rates[start]})" for start, end in zip(starts, ends))
+    spans = ", ".join(
+        f"(DATE '{start}', DATE '{end}', {rates[start]})" for start, end in zip(starts, ends)
+    )
     return spark.sql(
         f"""SELECT explode(sequence(first_month, last_day, INTERVAL 1 MONTH)) AS month_date,
                    CAST(rate AS {RATE_TYPE}) AS {rate_column}
@@ -55,10 +57,18 @@ def usage_cost(
     `usage` may be a stream.
     """
     price_periods = prices.selectExpr(
-        "cloud", "sku_name", "price_start_time", "price_end_time", "pricing.default AS est_dbu_price"
+        "cloud",
+        "sku_name",
+        "price_start_time",
+        "price_end_time",
+        "pricing.default AS est_dbu_price",
     )
     priced = (
-        derive(usage, month_date=utc.month_of("usage_start_time"), cluster_id="usage_metadata.cluster_id")
+        derive(
+            usage,
+            month_date=utc.month_of("usage_start_time"),
+            cluster_id="usage_metadata.cluster_id",
+        )
         .join(price_periods, ["cloud", "sku_name"])
         .where(
             "usage_start_time >= price_start_time"

@@ -33,7 +33,7 @@ def _total(count: str, condition: str) -> str:
 
 
 def _rows_per_key(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
-    """How many rows each table has for each key; null for none. One shuffle, and no join to skew."""
+    """How many rows each table has for each key; null for none. No join, so nothing to skew."""
     marked = union_all(rows.selectExpr(*keys, f"1 AS {name}") for name, rows in tables.items())
     return aggregate(marked, keys, **{name: f"sum({name})" for name in tables})
 
@@ -58,13 +58,15 @@ def run_task_coverage(job_runs: DataFrame, job_runs_tasks: DataFrame) -> DataFra
     )
 
 
-def referential_checks(jobs: DataFrame, job_runs: DataFrame, job_runs_tasks: DataFrame) -> DataFrame:
+def referential_checks(
+    jobs: DataFrame, job_runs: DataFrame, job_runs_tasks: DataFrame
+) -> DataFrame:
     """Both coverage checks in one row. They read the stored tables, since views drop orphans."""
     return _one_row([run_job_coverage(job_runs, jobs), run_task_coverage(job_runs, job_runs_tasks)])
 
 
 def table_row_counts(creator_time: DataFrame, jobs: DataFrame, named_runs: DataFrame) -> DataFrame:
-    """The rows of `creator_duration`, and the distinct rows without any null of jobs and of runs."""
+    """The rows of `creator_duration`, and the distinct complete rows of jobs and of runs."""
     counted = {
         "creator_duration_rows": creator_time,
         "distinct_job_rows": jobs.dropna().distinct(),

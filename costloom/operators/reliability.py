@@ -23,7 +23,8 @@ def _runs_and_jobs(runs: DataFrame, period: Period, key: str) -> DataFrame:
 
 def runs_by_result(runs: DataFrame, period: Period) -> DataFrame:
     """Runs and jobs per result. Unfinished runs have a null result."""
-    shortened = "IF(result_state = 'MAXIMUM_CONCURRENT_RUNS_REACHED', 'MAX CONCURRENT', result_state)"
+    shortened = """IF(result_state = 'MAXIMUM_CONCURRENT_RUNS_REACHED',
+                      'MAX CONCURRENT', result_state)"""
     return _runs_and_jobs(derive(runs, result_state=shortened), period, "result_state")
 
 
@@ -157,13 +158,17 @@ def job_task_history(attempts: DataFrame, runs: DataFrame, job: Job | None = Non
     return history.select(*ATTEMPT_IDENTITY, "state_message", "start_time").orderBy("task_index")
 
 
-def latest_attempt_detail(attempts: DataFrame, attempt: int = 1, job: Job | None = None) -> DataFrame:
+def latest_attempt_detail(
+    attempts: DataFrame, attempt: int = 1, job: Job | None = None
+) -> DataFrame:
     """All attempts of each job's run that most recently started an attempt with this number.
 
     Runs that are tied for the latest start are all shown.
     """
     numbered = attempts.where(F.col("attempt_number") == attempt)
-    candidates = (_of_job(numbered, job) if job else numbered).select(*JOB_KEY, "run_id", "start_time")
+    candidates = (_of_job(numbered, job) if job else numbered).select(
+        *JOB_KEY, "run_id", "start_time"
+    )
     latest = aggregate(candidates, JOB_KEY, start_time="max(start_time)")
     chosen = skew_join(candidates, latest, [*JOB_KEY, "start_time"]).select(*RUN_KEY).distinct()
     return skew_join(attempts, chosen, RUN_KEY).selectExpr(

@@ -18,9 +18,9 @@ def skew_join(
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later step
-    relies on the join's partitioning. A lookup that was just grouped by the same keys, or a grouping
-    by them afterwards, silently turns the splitting off. Joining on the keys' hash as well gives the
-    join shuffles of its own. A lookup under the broadcast threshold is still broadcast.
+    relies on the join's partitioning. A lookup that was just grouped by the same keys, or a
+    grouping by them afterwards, silently turns the splitting off. Joining on the keys' hash as well
+    gives the join shuffles of its own. A lookup under the broadcast threshold is still broadcast.
     """
     if mixed := [key for key in keys if facts.schema[key].dataType != lookup.schema[key].dataType]:
         raise TypeError(f"keys of different types would hash differently: {', '.join(mixed)}")
@@ -48,7 +48,7 @@ def with_total(sums: DataFrame, measure: str, name: str, by: Sequence[str] = ())
 def running_sum(
     rows: DataFrame, keys: Sequence[str], order_by: str, block: str, measure: str, name: str
 ) -> DataFrame:
-    """Add the sum of `measure` over each row and the rows of its key that `order_by` puts before it.
+    """Add the running sum of `measure` within each key, in the order of `order_by`.
 
     `block` is an expression that never decreases along that order. Each block is summed up by its
     own task, starting from the total of the earlier blocks, so no task sees a whole key.

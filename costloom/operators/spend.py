@@ -22,7 +22,9 @@ def tag_daily_share(cost: DataFrame, tag: str = OWNER_TAG) -> DataFrame:
     tagged = cost.withColumn("business_unit", F.try_element_at("custom_tags", F.lit(tag)))
     daily = aggregate(tagged, ["business_unit", "usage_date"], bu_cost="sum(est_dbu_cost)")
     return with_total(daily, "bu_cost", "total_cost", by=["usage_date"]).selectExpr(
-        *daily.columns, "total_cost", f"{money.share('bu_cost', 'total_cost', 4)} AS period_pct_cost"
+        *daily.columns,
+        "total_cost",
+        f"{money.share('bu_cost', 'total_cost', 4)} AS period_pct_cost",
     )
 
 
@@ -126,7 +128,10 @@ def cost_by_cluster_version(cost: DataFrame, history: DataFrame) -> DataFrame:
         union_all(
             [
                 cost.where("cluster_id IS NOT NULL").selectExpr(
-                    "cluster_id", "usage_start_time AS time", "1 AS records", "est_total_cost AS cost"
+                    "cluster_id",
+                    "usage_start_time AS time",
+                    "1 AS records",
+                    "est_total_cost AS cost",
                 ),
                 history.selectExpr("cluster_id", "change_time AS time", "change_time"),
             ]

@@ -25,7 +25,9 @@ def _tokens_with_neighbours(statements: DataFrame) -> DataFrame:
     """The brackets, commas, stars and words of each text. Past its ends stands a ';'."""
     texts = aggregate(with_text_id(statements), ["text_id"], text="first(statement_text)")
     offsets = {"prev2": -2, "prev": -1, "next": 1, "next2": 2}
-    neighbours = (f"coalesce(get(tokens, pos + {by}), ';') AS {name}" for name, by in offsets.items())
+    neighbours = (
+        f"coalesce(get(tokens, pos + {by}), ';') AS {name}" for name, by in offsets.items()
+    )
     structure = ["(", ")", ",", "*", *sql_text.CLAUSES]
     return (
         texts.selectExpr("text_id", f"{sql_text.tokens('text')} AS tokens")
@@ -177,8 +179,8 @@ def bind(name: str) -> str:
     """A dotted name as `struct<source, column_name>`, by the `sources` of its outline.
 
     The source is the one that the leading parts name, by alias or by the end of its own name. Where
-    several match, the nearest enclosing SELECT decides. Without any, the name starts with its column
-    and the source is null. Parts after the column are fields within it.
+    several match, the nearest enclosing SELECT decides. Without any, the name starts with its
+    column and the source is null. Parts after the column are fields within it.
     """
     is_alias = f"(_source.alias <=> {name}.parts[0])"
     table_place = f"int(array_position({name}.parts, try_element_at(_source.parts, -1)))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions import utc
-from costloom.operators.activity import CLUSTER_DAY
+from costloom.operators.activity import CLUSTER_DAY, split_at_midnight
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
 
@@ -28,7 +28,10 @@ NETWORK = {
 
 
 def _date_and_hour(timestamp: str) -> list[str]:
-    return [f"{utc.date_of(timestamp)} AS metric_date", f"{utc.hour_of_day(timestamp)} AS metric_hour"]
+    return [
+        f"{utc.date_of(timestamp)} AS metric_date",
+        f"{utc.hour_of_day(timestamp)} AS metric_hour",
+    ]
 
 
 def _hourly_instances(timeline: DataFrame, *keys: str) -> DataFrame:
@@ -94,7 +97,7 @@ def minute_spine(timeline: DataFrame) -> DataFrame:
 
 
 def minute_spine_coverage(timeline: DataFrame) -> DataFrame:
-    """Per workspace and day of `minute_spine`: its minutes, those with a sample, and the longest gap.
+    """Per workspace and day of `minute_spine`: its minutes, the active ones and the longest gap.
 
     Gaps are the distances between active minutes, so the spine itself is never generated.
     """
@@ -121,7 +124,7 @@ def minute_spine_coverage(timeline: DataFrame) -> DataFrame:
 
 
 def samples_on(timeline: DataFrame, day: date | None) -> DataFrame:
-    """The samples of one UTC day, or all. The filter reaches the scan and an archive's partitions."""
+    """The samples of one UTC day, or all. The filter also prunes an archive's partitions."""
     if day is None:
         return timeline
     if "event_month" in timeline.columns:
@@ -163,7 +166,9 @@ def usage_minute_matrix(
     if not keep_gaps:
         return matrix
     minute_key = ["workspace_id", "time_metric_minute"]
-    gaps = minute_spine(timeline).join(matrix.select(*minute_key).distinct(), minute_key, "left_anti")
+    gaps = minute_spine(timeline).join(
+        matrix.select(*minute_key).distinct(), minute_key, "left_anti"
+    )
     return union_all([matrix, gaps])
 
 
@@ -198,7 +203,9 @@ def instances_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFram
 def network_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
     """The bytes that the machines of known types sent and received in each minute."""
     samples = _of_known_types(timeline, node_types)
-    return _per_minute(derive(samples, time_metric_minute=utc.minute_start("start_time")), **NETWORK)
+    return _per_minute(
+        derive(samples, time_metric_minute=utc.minute_start("start_time")), **NETWORK
+    )
 
 
 def cpu_wait_per_minute(matrix: DataFrame) -> DataFrame:
@@ -213,7 +220,9 @@ def memory_used_per_minute(matrix: DataFrame) -> DataFrame:
 
 def fleet_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
     """The four series above, side by side."""
-    load = _per_minute(usage_minute_matrix(timeline, node_types), **CPU_WAIT, **MEMORY_USED, **NETWORK)
+    load = _per_minute(
+        usage_minute_matrix(timeline, node_types), **CPU_WAIT, **MEMORY_USED, **NETWORK
+    )
     minute = ["metric_date", "metric_hour", "metric_minute"]
     return instances_per_minute(timeline, node_types).join(load, minute)
 
@@ -238,7 +247,7 @@ def cluster_node_events(history: DataFrame, timeline: DataFrame, prefix: str) ->
 
 
 def idle_cluster_cost(cost: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Each cluster-day's cost and load, and the part of the cost that its idle samples stand for."""
+    """Each cluster-day's cost and load, and the part of the cost that idle samples stand for."""
     samples = derive(
         timeline, usage_date=utc.date_of("start_time"), load="cpu_user_percent + cpu_system_percent"
     )
@@ -256,19 +265,12 @@ def idle_cluster_cost(cost: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def _occupancy_changes(attempts: DataFrame) -> DataFrame:
     """Per cluster, day and millisecond of the day, the change in the number of running attempts."""
-    day = utc.MS_PER_DAY
     running = attempts.where("cluster_id IS NOT NULL AND start_time > 0 AND execution_duration > 0")
-    pieces = derive(
-        derive(running, end_time="start_time + execution_duration"),
-        day=f"explode(sequence(start_time div {day}, (end_time - 1) div {day}))",
-    )
-    changes = pieces.selectExpr(
-        "cluster_id",
-        "day",
-        f"""stack(2, greatest(start_time - day * {day}, 0), 1,
-                     least(end_time - day * {day}, {day}), -1) AS (instant, change)""",
+    start = f"start_time % {utc.MS_PER_DAY}"
+    changes = split_at_midnight(running).selectExpr(
+        *CLUSTER_DAY, f"stack(2, {start}, 1, {start} + execution_duration, -1) AS (instant, change)"
     )
-    return aggregate(changes, ["cluster_id", "day", "instant"], change="sum(change)")
+    return aggregate(changes, [*CLUSTER_DAY, "instant"], change="sum(change)")
 
 
 def cluster_task_concurrency(attempts: DataFrame) -> DataFrame:
@@ -279,26 +281,25 @@ def cluster_task_concurrency(attempts: DataFrame) -> DataFrame:
     empty only at a slice's lowest level. Busy time is the sum of the instants at which the cluster
     empties, less those at which it fills.
     """
-    slice_key = "PARTITION BY cluster_id, day, slice"
+    slice_key = "PARTITION BY cluster_id, usage_date, slice"
     changes = derive(_occupancy_changes(attempts), slice=f"instant div {SLICE_MS}")
     levels = derive(
         changes, level=f"sum(change) OVER ({slice_key} ORDER BY instant ROWS UNBOUNDED PRECEDING)"
     )
     slices = aggregate(
         derive(levels, lowest=f"least(min(level) OVER ({slice_key}), 0)"),
-        ["cluster_id", "day", "slice", "lowest"],
+        [*CLUSTER_DAY, "slice", "lowest"],
         highest="max(level)",
         net_change="sum(change)",
         task_ms="-sum(change * instant)",
         busy_ms="sum(instant * (int(level = lowest) - int(level - change = lowest)))",
     )
-    carried_in = "sum(net_change) OVER (PARTITION BY cluster_id, day ORDER BY slice) - net_change"
-    days = aggregate(
+    slices_so_far = "PARTITION BY cluster_id, usage_date ORDER BY slice"
+    carried_in = f"sum(net_change) OVER ({slices_so_far}) - net_change"
+    return aggregate(
         derive(slices, carried_in=carried_in),
-        ["cluster_id", "day"],
+        CLUSTER_DAY,
         task_ms="sum(task_ms)",
         busy_ms="sum(busy_ms) FILTER (WHERE carried_in + lowest = 0)",
         peak_tasks="max(carried_in + highest)",
     )
-    usage_date = f"{utc.date_of_day_number('day')} AS usage_date"
-    return days.selectExpr("cluster_id", usage_date, "task_ms", "busy_ms", "peak_tasks")

@@ -29,9 +29,13 @@ def cluster_day_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(CostModel.open(spark, data_dir).cluster_day_cost)
 
 
-def run_weighted_cost(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def run_weighted_cost(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> DataFrame:
     """Each run's share of its clusters' daily cost."""
-    return as_doubles(chargeback.run_costs(CostModel.open(spark, data_dir).run_weighted_cost, period))
+    return as_doubles(
+        chargeback.run_costs(CostModel.open(spark, data_dir).run_weighted_cost, period)
+    )
 
 
 def run_costs(
@@ -87,7 +91,9 @@ def shared_cluster_cost(spark: SparkSession, data_dir: str, scope: Scope = EVERY
     return as_doubles(chargeback.shared_cluster_cost(costs, scope))
 
 
-def shared_cluster_job_cost(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def shared_cluster_job_cost(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """What each job costs on each cluster, per workspace and month."""
     costs = CostModel.open(spark, data_dir).job_weighted_cost
     return as_doubles(chargeback.shared_cluster_job_cost(costs, scope))
@@ -101,9 +107,13 @@ def cost_by_attempt_type(
     return as_doubles(chargeback.cost_by_attempt_type(costs, period))
 
 
-def retry_cost(spark: SparkSession, data_dir: str, period: Period = defaults.RETRY_PERIOD) -> DataFrame:
+def retry_cost(
+    spark: SparkSession, data_dir: str, period: Period = defaults.RETRY_PERIOD
+) -> DataFrame:
     """The cost of retried runs per cluster name and job name."""
-    return as_doubles(chargeback.retry_cost(CostModel.open(spark, data_dir).run_weighted_cost, period))
+    return as_doubles(
+        chargeback.retry_cost(CostModel.open(spark, data_dir).run_weighted_cost, period)
+    )
 
 
 def retry_cost_by_error(
@@ -119,5 +129,20 @@ def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     model = CostModel.open(spark, data_dir)
     history = model.table("cluster_history")
     return as_doubles(
-        apportion.cost_reconciliation(model.priced_usage, model.task_time, model.run_duration, history)
+        apportion.cost_reconciliation(
+            model.priced_usage, model.task_time, model.run_duration, history
+        )
     )
+
+
+def failed_run_cost(
+    spark: SparkSession, data_dir: str, period: Period = defaults.RUN_COST_PERIOD
+) -> DataFrame:
+    """What each job spent on runs that failed, timed out or were cancelled."""
+    costs = CostModel.open(spark, data_dir).run_weighted_cost
+    return as_doubles(chargeback.failed_run_cost(costs, period))
+
+
+def run_cost_by_day_worked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's share of cluster cost, with tasks that pass midnight paying on each day."""
+    return as_doubles(CostModel.open(spark, data_dir).run_cost_by_day_worked)

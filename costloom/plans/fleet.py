@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.model import CostModel
-from costloom.operators import clusters, load_profiles, utilization
+from costloom.operators import clusters, load_profiles, rightsizing, utilization
 from costloom.operators.frames import as_doubles
 
 
@@ -70,7 +70,9 @@ def cpu_wait_per_minute(spark: SparkSession, data_dir: str, day: date | None = N
     return utilization.cpu_wait_per_minute(usage_minute_matrix(spark, data_dir, day))
 
 
-def memory_used_per_minute(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def memory_used_per_minute(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
     """The percentage of the fleet's memory in use in each minute."""
     return utilization.memory_used_per_minute(usage_minute_matrix(spark, data_dir, day))
 
@@ -96,3 +98,11 @@ def cluster_load_profiles(spark: SparkSession, data_dir: str, profiles: int = 4)
     """Clusters grouped by their mean CPU, wait and memory load."""
     timeline = CostModel.open(spark, data_dir).samples()
     return load_profiles.cluster_load_profiles(timeline, profiles)
+
+
+def cluster_rightsizing(spark: SparkSession, data_dir: str, target_percent: int = 80) -> DataFrame:
+    """The smallest machine type that would carry each cluster's busy load."""
+    model = CostModel.open(spark, data_dir)
+    return rightsizing.cluster_rightsizing(
+        model.samples(), model.table("node_types"), target_percent
+    )

@@ -4,7 +4,7 @@ Tables go to `output_dir`, or else to a new folder under `spark.checkpoint.dir`.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -30,9 +30,11 @@ def hourly_refresh(
     rates: Rates = DEFAULT_RATES,
     crawl_cutoffs: Sequence[datetime] = defaults.FETCH_CUTOFFS,
 ) -> DataFrame:
-    """Rehearse a recovery: stop a refresh midway, resume it, run the next one, and count the rows."""
+    """Rehearse a recovery: stop a refresh midway, resume it, run the next one, and count rows."""
     outputs, now = Outputs.at(spark, output_dir), datetime.now(UTC)
-    run = partial(refresh.refresh, spark, data_dir, outputs.path, rates=rates, crawl_cutoffs=crawl_cutoffs)
+    run = partial(
+        refresh.refresh, spark, data_dir, outputs.path, rates=rates, crawl_cutoffs=crawl_cutoffs
+    )
     run(now - timedelta(hours=1), stop_after="core")
     run(now - timedelta(hours=1))
     run(now)
@@ -41,8 +43,10 @@ def hourly_refresh(
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define all views in the session, and count the rows that each one answers with."""
-    views.publish_views(CostModel.open(spark, data_dir))
-    return views.count_view_rows(spark)
+    model = CostModel.open(spark, data_dir)
+    failures = views.publish_views(model)
+    with nullcontext() if failures else model.sharing_steps():
+        return views.count_view_rows(spark)
 
 
 def init_lookups(
@@ -50,11 +54,21 @@ def init_lookups(
 ) -> DataFrame:
     """Write the workspace lookup and the monthly rate tables, and list all their entries."""
     outputs = Outputs.at(spark, output_dir)
-    lookups.init_lookups(Inputs(spark, data_dir).read("workspaces"), rates, outputs, datetime.now(UTC))
+    lookups.init_lookups(
+        Inputs(spark, data_dir).read("workspaces"), rates, outputs, datetime.now(UTC)
+    )
     names = outputs.table("workspaces").read()
-    entries = [names.selectExpr("'workspaces' AS lookup_name", "workspace_id AS entry_key", "workspace_name")]
+    entries = [
+        names.selectExpr(
+            "'workspaces' AS lookup_name", "workspace_id AS entry_key", "workspace_name"
+        ),
+    ]
     for table, rate in lookups.RATE_COLUMNS.items():
-        columns = f"'{table}' AS lookup_name", "string(month_date) AS entry_key", f"double({rate}) AS rate"
+        columns = [
+            f"'{table}' AS lookup_name",
+            "string(month_date) AS entry_key",
+            f"double({rate}) AS rate",
+        ]
         entries.append(outputs.table(table).read().selectExpr(*columns))
     return union_all(entries)
 
@@ -77,27 +91,37 @@ def extract_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _extract(Inputs(spark, data_dir), output_dir, api.JOBS)
 
 
-def extract_pinned_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_pinned_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the table of pinned and recent clusters with a snapshot of the saved pages."""
     return _extract(Inputs(spark, data_dir), output_dir, api.PINNED_CLUSTERS)
 
 
-def extract_managed_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_managed_flows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the table of managed data flows with a snapshot of the saved pages."""
     return _extract(Inputs(spark, data_dir), output_dir, api.MANAGED_FLOWS)
 
 
-def extract_instance_pools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_instance_pools(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the instance pool table with a snapshot of the saved pages."""
     return _extract(Inputs(spark, data_dir), output_dir, api.INSTANCE_POOLS)
 
 
-def extract_dashboards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the dashboard table with a snapshot of the saved pages."""
     return _extract(Inputs(spark, data_dir), output_dir, api.DASHBOARDS)
 
 
-def extract_warehouses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_warehouses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the SQL warehouse table with a snapshot of the saved pages."""
     return _extract(Inputs(spark, data_dir), output_dir, api.WAREHOUSES)
 
@@ -114,11 +138,19 @@ def ingest_job_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
         runs.adopt(inputs, batch.outputs, api.RUNS)
         runs.insert_runs(batch, runs.runs_since_mark(batch))
     identity = [*RUN_KEY, "id", "job_id", "creator_user_name"]
-    course = ["start_time", "execution_duration", "life_cycle_state", "result_state", "state_message"]
+    course = [
+        "start_time",
+        "execution_duration",
+        "life_cycle_state",
+        "result_state",
+        "state_message",
+    ]
     return _marking_new(batch, "job_runs", [*identity, *course])
 
 
-def ingest_run_tasks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_run_tasks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Insert the unseen attempts of newly fetched runs into the task table, and mark them."""
     inputs = Inputs(spark, data_dir)
     with _pages(inputs, output_dir, api.RUNS) as batch:
@@ -139,7 +171,9 @@ def upsert_job_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     changed_now = F.when(F.col("snapshot_time") == batch.snapshot_time, F.col("change_type"))
     course = ["start_time", "end_time", "execution_duration", "result_state", "state_message"]
     merged = runs.run_table(batch.outputs).read({**INPUTS["job_runs"], "change_type": "string"})
-    return merged.select(*RUN_KEY, "job_id", *course, changed_now.otherwise("kept").alias("change_type"))
+    return merged.select(
+        *RUN_KEY, "job_id", *course, changed_now.otherwise("kept").alias("change_type")
+    )
 
 
 def append_distinct_runs(
@@ -155,7 +189,9 @@ def append_distinct_runs(
         for number, items in enumerate(fetches, start=1):
             rows = items.selectExpr(f"{number} AS batch_number", "workspace_id", "document")
             entities.append_distinct(rows, api.RUNS, log, batch.snapshot_time)
-    return log.read({"batch_number": "int", "workspace_id": "string", **api.RUNS.columns}).drop("end_time")
+    return log.read({"batch_number": "int", "workspace_id": "string", **api.RUNS.columns}).drop(
+        "end_time"
+    )
 
 
 def ingest_workspace_objects(
@@ -168,5 +204,10 @@ def ingest_workspace_objects(
     entity = api.WORKSPACE_OBJECTS
     with _pages(Inputs(spark, data_dir), output_dir, entity) as batch:
         entities.ingest_workspace_objects(batch, crawl_cutoffs)
-    columns = {"object_id": "bigint", "workspace_id": "string", **entity.columns, "load_number": "int"}
+    columns = {
+        "object_id": "bigint",
+        "workspace_id": "string",
+        **entity.columns,
+        "load_number": "int",
+    }
     return batch.outputs.table(entity.table).read(columns)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.model import CostModel
+from costloom.model import RUN_BASICS, CostModel
 from costloom.operators import duplicates, incremental, quality
+from costloom.operators.activity import current_runs
 from costloom.operators.frames import by_table
 from costloom.sources.schemas import ATTEMPT_KEY, JOB_KEY, RUN_KEY
 from costloom.sources.table import Outputs
@@ -26,7 +27,7 @@ LOAD_TIMES = {
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each incremental load resumes, overall and per workspace. A missing table has no mark."""
+    """Where each incremental load resumes, overall and per workspace."""
     model = CostModel.open(spark, data_dir)
     return by_table(
         {
@@ -40,21 +41,28 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus rows per natural key in each loaded table."""
     model = CostModel.open(spark, data_dir)
     return by_table(
-        {name: duplicates.count_duplicates(model.table(name), keys) for name, keys in NATURAL_KEYS.items()}
+        {
+            name: duplicates.count_duplicates(model.table(name), keys)
+            for name, keys in NATURAL_KEYS.items()
+        }
     )
 
 
 def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus rows of repeated task attempts, to look over before they are removed."""
     stored = CostModel.open(spark, data_dir).table("job_runs_tasks")
-    shown = stored.select("task_id", *RUN_KEY, "execution_duration", "result_state", "snapshot_time")
+    shown = stored.select(
+        "task_id", *RUN_KEY, "execution_duration", "result_state", "snapshot_time"
+    )
     return duplicates.list_duplicates(shown, ATTEMPT_KEY, "snapshot_time")
 
 
 def referential_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs without a job, runs without tasks and tasks without a run."""
     model = CostModel.open(spark, data_dir)
-    return quality.referential_checks(model.jobs, model.table("job_runs"), model.table("job_runs_tasks"))
+    return quality.referential_checks(
+        model.jobs, model.table("job_runs"), model.table("job_runs_tasks")
+    )
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +79,20 @@ def billed_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_billed_resources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches of the billed resources, and estimate their numbers from those alone."""
+    """Store monthly sketches of the billed resources, and estimate their numbers from those."""
     sketches = Outputs.at(spark, output_dir).table("billed_resource_sketches")
-    sketches.replace(quality.monthly_resource_sketches(CostModel.open(spark, data_dir).priced_usage))
+    sketches.replace(
+        quality.monthly_resource_sketches(CostModel.open(spark, data_dir).priced_usage)
+    )
     return quality.approx_billed_resources(sketches.read())
 
 
 def usage_metadata_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """The resource ids of the first priced usage rows, as a repeatable spot check."""
     return quality.usage_metadata_sample(CostModel.open(spark, data_dir).priced_usage, size)
+
+
+def stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unfinished runs that incremental loading has left behind."""
+    stored = CostModel.open(spark, data_dir).table("job_runs")
+    return incremental.stalled_runs(current_runs(stored.select(*RUN_BASICS, "result_state")))

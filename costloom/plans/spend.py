@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.config import EVERYTHING, INFRA_MARKUPS, OWNER_TAG, Period, Scope
 from costloom.jobs.lookups import write_rates
 from costloom.model import CostModel
-from costloom.operators import forecast, pricing, spend
+from costloom.operators import forecast, pricing, spend, spend_watch
 from costloom.operators.frames import as_doubles
 from costloom.plans import defaults
 from costloom.sources.table import Outputs
@@ -41,7 +41,9 @@ def markup_true_up(
     """Store corrected markups, and show how they change each workspace's infrastructure cost."""
     model = CostModel.open(spark, data_dir)
     old = pricing.densify_monthly_rates(spark, old_markups, "amount")
-    new = write_rates(Outputs.at(spark, output_dir), "infra_markups", new_markups, datetime.now(UTC))
+    new = write_rates(
+        Outputs.at(spark, output_dir), "infra_markups", new_markups, datetime.now(UTC)
+    )
     usage, prices = model.table("billing_usage"), model.table("list_prices")
     as_estimated = pricing.usage_cost(usage, prices, model.discount_schedule, old)
     return as_doubles(pricing.markup_true_up(as_estimated, new.read()))
@@ -65,29 +67,41 @@ def cost_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_by_cluster_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per version of each cluster's settings."""
     model = CostModel.open(spark, data_dir)
-    return as_doubles(spend.cost_by_cluster_version(model.priced_usage, model.table("cluster_history")))
+    return as_doubles(
+        spend.cost_by_cluster_version(model.priced_usage, model.table("cluster_history"))
+    )
 
 
-def workspace_monthly_cost(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def workspace_monthly_cost(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Monthly cost and overall rank of each workspace name."""
     daily = CostModel.open(spark, data_dir).cost_by_workspace
     return as_doubles(spend.workspace_monthly_cost(daily, scope))
 
 
-def workspace_cost_ranking(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def workspace_cost_ranking(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Workspace names by their DBU cost over all months."""
     daily = CostModel.open(spark, data_dir).cost_by_workspace
     return as_doubles(spend.workspace_cost_ranking(daily, scope))
 
 
-def cluster_monthly_cost(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def cluster_monthly_cost(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Monthly and overall cost of each cluster name."""
-    return as_doubles(spend.cluster_monthly_cost(CostModel.open(spark, data_dir).cost_by_cluster, scope))
+    return as_doubles(
+        spend.cluster_monthly_cost(CostModel.open(spark, data_dir).cost_by_cluster, scope)
+    )
 
 
 def cluster_cost_total(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Cluster names by their DBU cost over all months."""
-    return as_doubles(spend.cluster_cost_total(CostModel.open(spark, data_dir).cost_by_cluster, scope))
+    return as_doubles(
+        spend.cluster_cost_total(CostModel.open(spark, data_dir).cost_by_cluster, scope)
+    )
 
 
 def commit_burn_down(
@@ -107,3 +121,14 @@ def workspace_spend_forecast(
     """Each workspace's expected daily spend after the period, by its trend within it."""
     daily = CostModel.open(spark, data_dir).cost_by_workspace
     return forecast.workspace_spend_forecast(daily, period, horizon_days)
+
+
+def spend_anomalies(spark: SparkSession, data_dir: str, trailing_days: int = 28) -> DataFrame:
+    """The days on which a workspace spent far more than it had lately."""
+    daily = CostModel.open(spark, data_dir).cost_by_workspace
+    return spend_watch.spend_anomalies(daily, trailing_days)
+
+
+def usage_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late records and corrections changed each day's cost, and how long that took."""
+    return as_doubles(spend_watch.usage_restatements(CostModel.open(spark, data_dir).priced_usage))

@@ -12,7 +12,9 @@ def _selects(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_usage.finished_selects(Inputs(spark, data_dir).read("query_history"))
 
 
-def query_column_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def query_column_usage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the table of the columns that each SELECT statement names, and return it."""
     outputs = Outputs.at(spark, output_dir)
     load_column_usage(Inputs(spark, data_dir).read("query_history"), outputs)
@@ -22,10 +24,17 @@ def query_column_usage(spark: SparkSession, data_dir: str, output_dir: str | Non
 def column_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, by how many people and how recently each column is queried."""
     loaded = Outputs(spark, data_dir).table(SQL_COLUMNS_TABLE)
-    usage = loaded.read() if loaded.exists() else column_usage.query_column_usage(_selects(spark, data_dir))
+    usage = loaded.read() if loaded.exists() else column_usage.query_column_usage(
+        _selects(spark, data_dir)
+    )
     return column_usage.column_popularity(usage)
 
 
 def query_column_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column that a SELECT statement uses, traced back to its base table."""
     return column_resolution.query_column_resolution(_selects(spark, data_dir))
+
+
+def table_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, by how many people and how recently each table is read."""
+    return column_usage.table_popularity(_selects(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Session settings, the cluster's shared folder, and running independent Spark jobs side by side."""
+"""Session settings, the cluster's shared folder, and running Spark jobs side by side."""
 
 import tempfile
 import uuid
@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,7 +58,7 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into the shared folder, where they outlive any executor, and cut the lineage."""
+    """Compute `rows` into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
@@ -67,7 +68,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def write_new(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write Parquet to a path that must not exist yet, and return the number of rows."""
     written = Observation()
-    rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(path, partitionBy=partition_by)
+    rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(
+        path, partitionBy=partition_by
+    )
     return written.get["row_count"]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from costloom.functions import documents
 from costloom.functions.text import identifier, let, literal
-from costloom.operators.documents import allow_repeated_keys, text_array
+from costloom.operators.documents import allow_repeated_keys, cell_value, cells_by_name, text_array
 from costloom.operators.frames import conform, derive, spread
 from costloom.sources.entities import LISTED, Entity
 
@@ -33,7 +33,9 @@ def tag_workspace(pages: DataFrame, url_column: str = "endpoint_url") -> DataFra
     return derive(pages, workspace_id=f"nullif({found}, '')")
 
 
-def _entry(problem: str = "NULL", key: str = "NULL", index: str = "NULL", document: str = "NULL") -> str:
+def _entry(
+    problem: str = "NULL", key: str = "NULL", index: str = "NULL", document: str = "NULL"
+) -> str:
     return f"""struct(string({problem}) AS problem, string({key}) AS items_key,
                       int({index}) AS item_index,
                       CAST({document} AS {documents.DOCUMENT_TYPE}) AS document)"""
@@ -89,7 +91,9 @@ def flatten_items(items: DataFrame, entities: Sequence[Entity] = LISTED) -> Data
     """Replace each item's `document` by its `cells`, as its own entity promotes and excludes."""
 
     def per_entity(keys: dict[str, Sequence[str]]) -> str:
-        cases = " ".join(f"WHEN {literal(key)} THEN {text_array(names)}" for key, names in keys.items())
+        cases = " ".join(
+            f"WHEN {literal(key)} THEN {text_array(names)}" for key, names in keys.items()
+        )
         return f"CASE items_key {cases} END"
 
     promote = per_entity({entity.items_key: entity.promote for entity in entities})
@@ -100,11 +104,7 @@ def flatten_items(items: DataFrame, entities: Sequence[Entity] = LISTED) -> Data
 
 
 def entity_rows(pages: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's declared columns straight from the pages, with no pass to discover the others."""
+    """The entity's declared columns straight from the pages, with no pass to find the others."""
     flat = flatten_items(page_items(read_api_pages(pages, [entity])), [entity])
-    columns = (
-        f"try_cast(try_element_at(_values, {literal(name)}) AS {kind}) AS {name}"
-        for name, kind in entity.columns.items()
-    )
-    by_name = derive(flat, _values="map_from_arrays(cells.column_name, cells.value)")
-    return by_name.selectExpr("workspace_id", *columns)
+    columns = (f"{cell_value(name, kind)} AS {name}" for name, kind in entity.columns.items())
+    return cells_by_name(flat).selectExpr("workspace_id", *columns)

@@ -148,7 +148,12 @@ WAREHOUSES = Entity(
 WORKSPACE_OBJECTS = Entity(
     table="workspace_objects",
     items_key="objects",
-    columns={"object_type": "string", "path": "string", "language": "string", "modified_at": "bigint"},
+    columns={
+        "object_type": "string",
+        "path": "string",
+        "language": "string",
+        "modified_at": "bigint",
+    },
 )
 
 LISTED = (

@@ -1,4 +1,4 @@
-"""Small files and listings on whatever file system Spark itself reads: HDFS, object store or local."""
+"""Small files and listings on any file system that Spark reads: HDFS, object store or local."""
 
 import uuid
 

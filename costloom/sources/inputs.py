@@ -35,7 +35,7 @@ class Inputs:
         return Folder(self.spark, self.path).has(f"{table}.parquet")
 
     def check(self, tables: Iterable[str]) -> None:
-        """Raise one SchemaError that lists every way in which the tables differ from their schemas."""
+        """Raise one SchemaError that lists all differences between the tables and their schemas."""
         found = side_by_side(self.spark, [partial(self._mismatches, table) for table in tables])
         if any(found):
             raise schemas.SchemaError("; ".join(problem for some in found for problem in some))

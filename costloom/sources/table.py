@@ -177,10 +177,15 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_loads = max_loads
 
-    def read(self, columns: Mapping[str, str] | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, columns: Mapping[str, str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows. `matching` holds values of key columns; other rows aren't resolved."""
         if columns is None:
-            columns = {column.name: column.dataType.simpleString() for column in self.table.manifest().schema}
+            columns = {
+                column.name: column.dataType.simpleString()
+                for column in self.table.manifest().schema
+            }
         versions = self.table.read({**columns, LOAD: "int"})
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")

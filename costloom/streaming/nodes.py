@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costloom.functions import utc
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
+from costloom.session import cached
 from costloom.sources.table import KeyedTable, Outputs, Table
 from costloom.streaming.source import Landing
 
@@ -39,7 +40,9 @@ def _stored_samples_of(touched: DataFrame, seen: Table) -> DataFrame:
     """The stored samples of these cluster-hours. Only the files of their days are read."""
     days = touched.selectExpr(f"collect_set({utc.date_of('hour_start')})").first()[0]
     months = {day.replace(day=1) for day in days}
-    same_days = seen.read().where(F.col("event_month").isin(months) & F.col("event_date").isin(days))
+    same_days = seen.read().where(
+        F.col("event_month").isin(months) & F.col("event_date").isin(days)
+    )
     return skew_join(same_days, touched, CLUSTER_HOUR)
 
 
@@ -55,17 +58,18 @@ def update_hourly_load(batch: DataFrame, outputs: Outputs) -> None:
         event_date=utc.date_of("start_time"),
         event_month=utc.month_of("start_time"),
     )
-    if not seen.append(arrived):
-        return
-    hours = aggregate(
-        _stored_samples_of(arrived.select(*CLUSTER_HOUR).distinct(), seen).distinct(),
-        CLUSTER_HOUR,
-        sample_count="count(*)",
-        avg_cpu_user_percent="avg(cpu_user_percent)",
-        max_mem_used_percent="max(mem_used_percent)",
-        network_sent_bytes="sum(network_sent_bytes)",
-    )
-    hourly_load_table(outputs).upsert(hours)
+    seen.append(arrived)
+    # Once cached, the keys have a measured size, and Spark broadcasts them if they are few.
+    with cached(arrived.select(*CLUSTER_HOUR).distinct()) as touched:
+        hours = aggregate(
+            _stored_samples_of(touched, seen).distinct(),
+            CLUSTER_HOUR,
+            sample_count="count(*)",
+            avg_cpu_user_percent="avg(cpu_user_percent)",
+            max_mem_used_percent="max(mem_used_percent)",
+            network_sent_bytes="sum(network_sent_bytes)",
+        )
+        hourly_load_table(outputs).upsert(hours)
 
 
 def cluster_hourly_load(landing: Landing, outputs: Outputs) -> StreamingQuery:
@@ -127,7 +131,9 @@ def update_sessions(batch: DataFrame, batch_id: int, outputs: Outputs) -> None:
         is_new="true",
     )
     stored = table.read(SESSION_STATE, matching=batch.select("cluster_id").distinct())
-    changes = _merge_spells(union_all([spells, derive(stored.where("sample_count > 0"), is_new="false")]))
+    changes = _merge_spells(
+        union_all([spells, derive(stored.where("sample_count > 0"), is_new="false")])
+    )
     table.upsert(derive(changes, batch_id=f"{batch_id}L").select(*SESSION_STATE))
 
 

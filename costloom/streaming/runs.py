@@ -27,7 +27,8 @@ def rejects_table(outputs: Outputs) -> KeyedTable:
 def run_states(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Upsert the runs that each batch mentions, and report the pages and items that are unusable.
 
-    The freshest item decides a run's state, so a page that lands out of order can't undo a newer one.
+    The freshest item decides a run's state, so a page that lands out of order can't undo a newer
+    one.
     """
     entries = api_pages.read_api_pages(landing.read("api_pages"), [RUNS])
     judged = api_pages.require(with_run_fields(entries), *RUN_KEY)

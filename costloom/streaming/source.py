@@ -34,5 +34,5 @@ class Landing:
 
 
 def upserting(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Write the rows of a streaming aggregate that each batch changes. A replay writes them again."""
+    """Write the rows of a streaming aggregate that each batch changes. A replay changes nothing."""
     return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))

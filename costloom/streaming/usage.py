@@ -20,7 +20,9 @@ def archive_usage(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Archive every record exactly once. The job tracks files, not times, so none is too late."""
     usage = derive(landing.read("billing_usage"), usage_month="trunc(usage_date, 'month')")
     writer = usage.writeStream.format("parquet").partitionBy("usage_month")
-    return landing.start(writer.option("path", f"{outputs.path}/{USAGE_ARCHIVE}"), outputs, USAGE_ARCHIVE)
+    return landing.start(
+        writer.option("path", f"{outputs.path}/{USAGE_ARCHIVE}"), outputs, USAGE_ARCHIVE
+    )
 
 
 def read_usage_archive(outputs: Outputs) -> DataFrame:
@@ -45,6 +47,11 @@ def workspace_daily_cost(landing: Landing, outputs: Outputs, model: CostModel) -
         est_total_cost="sum(est_total_cost)",
     )
     named = totals.join(model.workspaces, "workspace_id").select(
-        "workspace_id", "usage_date", "workspace_name", "record_count", "est_dbu_cost", "est_total_cost"
+        "workspace_id",
+        "usage_date",
+        "workspace_name",
+        "record_count",
+        "est_dbu_cost",
+        "est_total_cost",
     )
     return landing.start(upserting(named, daily_cost_table(outputs)), outputs, DAILY_COST)

@@ -13,7 +13,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUTS:
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+            connection.execute(
+                f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')"
+            )
         return connection.sql(sql).to_arrow_table()
 
 

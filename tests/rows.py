@@ -69,7 +69,7 @@ def ordered(rows):
 
 
 class SmallModel(CostModel):
-    """A model over lists of rows. By default it knows workspace 1, its job 1, cluster c, and a price of 1."""
+    """A model over lists of rows. By default: workspace 1, job 1, cluster c and a price of 1."""
 
     def __init__(self, spark, rates=PLAIN_RATES, **tables):
         super().__init__(spark, "", rates)
@@ -114,7 +114,13 @@ def usage(quantity, start=NOON, cluster="c", **others):
 
 
 def job(job_id, **others):
-    return {"workspace_id": "1", "job_id": job_id, "name": f"job {job_id}", "snapshot_time": LOADED, **others}
+    return {
+        "workspace_id": "1",
+        "job_id": job_id,
+        "name": f"job {job_id}",
+        "snapshot_time": LOADED,
+        **others,
+    }
 
 
 def run(run_id, **others):
@@ -149,7 +155,13 @@ def attempt(run_id, ms, key="load", number=0, **others):
 
 
 def version(cluster, name, since="2024-01-01", **others):
-    return {"cluster_id": cluster, "workspace_id": "1", "cluster_name": name, "change_time": at(since), **others}
+    return {
+        "cluster_id": cluster,
+        "workspace_id": "1",
+        "cluster_name": name,
+        "change_time": at(since),
+        **others,
+    }
 
 
 def sample(start=NOON, instance="i", **others):

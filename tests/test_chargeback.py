@@ -3,10 +3,11 @@ from decimal import Decimal
 
 import pytest
 
-from costloom import Period
+from costloom import CostModel, Period
 from costloom.operators import apportion, chargeback
+from costloom.operators.activity import split_at_midnight
 from costloom.operators.apportion import WEIGHTED_COST
-from costloom.operators.frames import as_doubles
+from costloom.operators.frames import aggregate, as_doubles
 from tests.rows import SmallModel, at, attempt, bag, job, millis, run, usage, values, version
 
 
@@ -21,7 +22,9 @@ def test_cost_follows_task_time(spark):
     shares = chargeback.creator_daily_share(model.creator_weighted_cost)
     assert values(shares) == [("bob", day, 45, 0.75), ("ann", day, 15, 0.25)]
 
-    matrix = chargeback.chargeback_month_pivot(model.creator_weighted_cost, Period(date(2023, 12, 31), day))
+    matrix = chargeback.chargeback_month_pivot(
+        model.creator_weighted_cost, Period(date(2023, 12, 31), day)
+    )
     assert matrix.columns[1:] == ["cost_2023_12", "cost_2024_01", "cost_2024_02", "cost_2024_03"]
     assert bag(matrix) == [("ann", None, None, None, 15), ("bob", None, None, None, 45)]
 
@@ -38,8 +41,12 @@ def test_each_grain_is_rounded_once_and_remainders_go_to_nobody(spark):
 
 
 def test_a_day_without_task_time_has_no_cost_to_split(spark):
-    model = SmallModel(spark, billing_usage=[usage("1")], job_runs=[run(1)], job_runs_tasks=[attempt(1, 0)])
-    bills = chargeback.chargeback_by_creator(model.creator_weighted_cost, Period(date.min, date.max))
+    model = SmallModel(
+        spark, billing_usage=[usage("1")], job_runs=[run(1)], job_runs_tasks=[attempt(1, 0)]
+    )
+    bills = chargeback.chargeback_by_creator(
+        model.creator_weighted_cost, Period(date.min, date.max)
+    )
     assert values(bills) == [("ann", None, None, None)]
 
 
@@ -68,9 +75,16 @@ def test_equal_ids_in_different_workspaces_never_mix(spark):
         workspaces=[("1", "Main"), ("2", "Lab")],
         jobs=[job(1), job(1, workspace_id="2", name="other")],
         job_runs=[run(1), run(1, workspace_id="2"), run(1, workspace_id="3")],
-        job_runs_tasks=[attempt(1, 5), attempt(1, 6, workspace_id="2"), attempt(1, 7, workspace_id="3")],
+        job_runs_tasks=[
+            attempt(1, 5),
+            attempt(1, 6, workspace_id="2"),
+            attempt(1, 7, workspace_id="3"),
+        ],
     )
-    assert bag(model.run_duration, "job_name", "job_run_exec_duration") == [("job 1", 5), ("other", 6)]
+    assert bag(model.run_duration, "job_name", "job_run_exec_duration") == [
+        ("job 1", 5),
+        ("other", 6),
+    ]
 
 
 def test_a_cluster_goes_by_its_latest_name(spark):
@@ -99,6 +113,38 @@ def test_the_reconciliation_accounts_for_the_whole_bill(spark):
     assert values(as_doubles(parts)) == [(date(2024, 3, 1), 87, 1, 2, 4, 20, 60)]
 
 
+def test_a_task_over_midnight_can_pay_on_each_day_it_ran(spark):
+    hour, evening = 3_600_000, millis("2024-03-01 23:00")
+    model = SmallModel(
+        spark,
+        billing_usage=[usage("10"), usage("20", "2024-03-02"), usage("40", "2024-03-03")],
+        job_runs=[run(1), run(2), run(3)],
+        job_runs_tasks=[
+            attempt(1, 25 * hour, start_time=evening),
+            attempt(2, hour),
+            attempt(3, None),
+        ],
+    )
+    costs = model.run_cost_by_day_worked
+    assert bag(costs, "run_id", "usage_date", "job_run_exec_duration", "total_cost") == [
+        (1, date(2024, 3, 1), hour, 5),
+        (1, date(2024, 3, 2), 24 * hour, 20),
+        (2, date(2024, 3, 1), hour, 5),
+        (3, date(2024, 3, 1), None, None),
+    ]
+
+
+def test_cutting_at_midnight_keeps_all_task_time(spark, medium_dir):
+    attempts = CostModel(spark, medium_dir).task_time
+    rejoined = aggregate(
+        split_at_midnight(attempts),
+        ["task_id"],
+        start="min(start_time)",
+        ms="sum(execution_duration)",
+    )
+    assert bag(rejoined) == bag(attempts, "task_id", "start_time", "execution_duration")
+
+
 def test_a_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError):
         Period(date(2024, 3, 2), date(2024, 3, 1))

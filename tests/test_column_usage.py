@@ -6,7 +6,7 @@ import pytest
 
 from costloom.jobs.statements import SQL_COLUMNS_TABLE, load_column_usage
 from costloom.operators.column_resolution import query_column_resolution
-from costloom.operators.column_usage import column_popularity, query_column_usage
+from costloom.operators.column_usage import column_popularity, query_column_usage, table_popularity
 from costloom.plans import statements
 from tests.compare import run_sql
 from tests.rows import at, bag, frame, ordered, select, table, values
@@ -19,7 +19,9 @@ USAGE = {
     "SELECT x.t.a, y.t.b FROM x.t JOIN y.t USING (k)": "x.t:a y.t:b :k",
     "SELECT a FROM t p JOIN t q ON p.k = q.k": "t:a t:k",
     "SELECT p.a FROM t p UNION ALL SELECT p.b FROM u p": "t:a u:b",
-    "SELECT p.a FROM t p WHERE EXISTS (SELECT 1 FROM u p WHERE p.b = 1) AND (p.c > 0)": "t:a u:b t:c",
+    "SELECT p.a FROM t p WHERE EXISTS (SELECT 1 FROM u p WHERE p.b = 1) AND (p.c > 0)": (
+        "t:a u:b t:c"
+    ),
     "SELECT p.a FROM t p WHERE p.b IN (SELECT q.c FROM u q WHERE q.d = p.e)": "t:a t:b u:c u:d t:e",
     "SELECT p.a, q.b FROM (t p JOIN u q ON p.k = q.k)": "t:a u:b t:k u:k",
     "WITH w AS (SELECT a, b FROM t) SELECT w.a, max(b) AS top FROM w ORDER BY top": "t:a t:b",
@@ -29,14 +31,25 @@ USAGE = {
     "SELECT x FROM (SELECT a FROM t) d (x)": "t:a",
     "SELECT sum(a) AS a, b AS b FROM t": "t:a t:b",
     "SELECT *, p.*, count(*), a * b FROM t p": "t:a t:b",
-    "SELECT `from`, `a``b`, `Größe`, `x.y` FROM `s`.`my-t`": "s.my-t:from s.my-t:a`b s.my-t:größe s.my-t:x.y",
-    "SELECT a FROM t WHERE b = 'it\\'s--c' AND d = \"e\" AND f LIKE '/*' AND g = 'x''y'": "t:a t:b t:d t:f t:g",
-    "SELECT CASE WHEN a IS NOT NULL THEN b ELSE NULL END flag FROM t WHERE c BETWEEN 1 AND 2": "t:a t:b t:c",
-    "SELECT CAST(a AS date), b::string, CAST(c AS decimal(9, 2)), date FROM t": "t:a t:b t:c t:date",
+    "SELECT `from`, `a``b`, `Größe`, `x.y` FROM `s`.`my-t`": (
+        "s.my-t:from s.my-t:a`b s.my-t:größe s.my-t:x.y"
+    ),
+    "SELECT a FROM t WHERE b = 'it\\'s--c' AND d = \"e\" AND f LIKE '/*' AND g = 'x''y'": (
+        "t:a t:b t:d t:f t:g"
+    ),
+    "SELECT CASE WHEN a IS NOT NULL THEN b ELSE NULL END flag FROM t WHERE c BETWEEN 1 AND 2": (
+        "t:a t:b t:c"
+    ),
+    "SELECT CAST(a AS date), b::string, CAST(c AS decimal(9, 2)), date FROM t": (
+        "t:a t:b t:c t:date"
+    ),
     "SELECT extract(year FROM a), trim(BOTH 'x' FROM b), dateadd(day, 1, c) FROM t": "t:a t:b t:c",
     "SELECT a + INTERVAL 1 day, day FROM t WHERE b > DATE '2024-01-01'": "t:a t:day t:b",
-    "SELECT a FROM t WHERE b IS NOT DISTINCT FROM c ORDER BY d DESC NULLS LAST, last": "t:a t:b t:c t:d t:last",
-    "SELECT sum(a) OVER (PARTITION BY b ORDER BY c ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) FROM t": (
+    "SELECT a FROM t WHERE b IS NOT DISTINCT FROM c ORDER BY d DESC NULLS LAST, last": (
+        "t:a t:b t:c t:d t:last"
+    ),
+    "SELECT sum(a) OVER (PARTITION BY b ORDER BY c"
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) FROM t": (
         "t:a t:b t:c"
     ),
     "SELECT count(a) FILTER (WHERE b), left(c, 2), current_date FROM t GROUP BY ALL": "t:a t:b t:c",
@@ -50,13 +63,17 @@ USAGE = {
     "": "",
 }
 
-# Each statement with its columns, as used>table:base column/hops, and a mark where it isn't certain.
+# Each statement with its columns, as used>table:base column/hops, marked where the text isn't sure.
 RESOLUTION = {
     "SELECT a FROM t": "a>t:a/0",
     "WITH w AS (SELECT * FROM t) SELECT w.a, u.b FROM w JOIN u": "a>t:a/1 b>u:b/0",
-    "WITH v AS (SELECT * FROM t), w AS (SELECT v.* FROM v) SELECT a FROM (SELECT * FROM w)": "a>t:a/3",
+    "WITH v AS (SELECT * FROM t), w AS (SELECT v.* FROM v) SELECT a FROM (SELECT * FROM w)": (
+        "a>t:a/3"
+    ),
     "WITH w AS (SELECT a + c AS s FROM t) SELECT s FROM w, u": "a>t:a/0 c>t:c/0 s>t:a/1 s>t:c/1",
-    "WITH w (x) AS (SELECT a FROM t UNION SELECT b FROM u) SELECT x FROM w": "a>t:a/0 b>u:b/0 x>t:a/1 x>u:b/1",
+    "WITH w (x) AS (SELECT a FROM t UNION SELECT b FROM u) SELECT x FROM w": (
+        "a>t:a/0 b>u:b/0 x>t:a/1 x>u:b/1"
+    ),
     "SELECT n, a FROM (SELECT *, count(*) OVER () AS n FROM t) d ORDER BY n": "a>t:a/1",
     "SELECT max(a) AS top FROM t ORDER BY top": "a>t:a/0",
     "SELECT a FROM t p WHERE c IN (SELECT b FROM u WHERE b = p.a)": "a>t:a/0 c>t:c/0 b>u:b/0",
@@ -71,7 +88,9 @@ RESOLUTION = {
 
 
 def usage_of(spark, texts):
-    history = table(spark, "query_history", [select(number, text) for number, text in enumerate(texts)])
+    history = table(
+        spark, "query_history", [select(number, text) for number, text in enumerate(texts)]
+    )
     found = defaultdict(list)
     for number, _, _, _, *table_name, column in values(query_column_usage(history)):
         found[texts[int(number)]].append(f"{'.'.join(filter(None, table_name))}:{column}")
@@ -105,8 +124,12 @@ def test_long_texts_are_read_to_their_end_and_nonsense_fails_nothing(spark):
     words = " ".join(USAGE).split() + list("()`'\".*,;") * 9
     nonsense = [" ".join(luck.choices(words, k=luck.randint(1, 30))) for _ in range(2_000)]
     assert sorted(usage_of(spark, [long, *nonsense])[long]) == ["t:a", "t:b", "t:c", "t:z"]
-    history = table(spark, "query_history", [select(number, text) for number, text in enumerate(nonsense)])
-    assert query_column_resolution(history).where("column_name IS NULL OR table_name IS NULL").isEmpty()
+    history = table(
+        spark, "query_history", [select(number, text) for number, text in enumerate(nonsense)]
+    )
+    assert query_column_resolution(history).where(
+        "column_name IS NULL OR table_name IS NULL"
+    ).isEmpty()
 
 
 def usage_by_plain_patterns(text):
@@ -114,11 +137,13 @@ def usage_by_plain_patterns(text):
     text = re.sub(r"""'[^']*'|"[^"]*"|--.*|/\*.*?\*/""", " 0 ", text.lower())
     part = r"(?:`[^`]+`|\b[a-z_]\w*+|\*)"
     name = rf"{part}(?:\.{part})*+"
-    words = "all and as between by case desc distinct else end from group in is join left like limit not null on"
+    words = """all and as between by case desc distinct else end from group in is join left like
+               limit not null on"""
     keywords = {*words.split(), "order", "select", "then", "union", "when", "where", "with", "*"}
     with_names, aliases = re.findall(r"(\w+) as \(", text), re.findall(r"\bas (\w+)", text)
 
-    source = rf"\b(?:from|join)\s+({name})(?:\s+(?:as\s+)?(?!(?:{'|'.join(keywords - {'*'})})\b)(\w+))?"
+    no_keyword = rf"(?!(?:{'|'.join(keywords - {'*'})})\b)"
+    source = rf"\b(?:from|join)\s+({name})(?:\s+(?:as\s+)?{no_keyword}(\w+))?"
     owners = {}
     for found, alias in re.findall(source, text):
         if found not in with_names:
@@ -149,7 +174,10 @@ def test_the_given_history_against_plain_patterns(spark, medium_dir):
     for _, user, start, _, *column in expected:
         if column[2] is not None:
             uses[tuple(column)].append((start, user))
-    popularity = [(*column, len(use), len({user for _, user in use}), max(use)[0]) for column, use in uses.items()]
+    popularity = [
+        (*column, len(use), len({user for _, user in use}), max(use)[0])
+        for column, use in uses.items()
+    ]
     assert bag(statements.column_popularity(spark, medium_dir)) == ordered(popularity)
 
 
@@ -158,19 +186,47 @@ def test_loading_takes_only_newer_finished_selects(spark, outputs):
     first = [select(1, text), select(2, text, executed_by="bob"), select(3, None)]
     first += [select(4, text, statement_type="INSERT"), select(5, text, executed_by=None)]
     first += [select(6, text, end_time=None), select(7, text, start="1970-01-01")]
-    second = [*first, select(8, text), select(9, text, start="2024-03-02"), select(10, "SELECT b FROM t, u", "2024-03-02")]
-    loaded = [load_column_usage(table(spark, "query_history", rows), outputs) for rows in (first, second, second)]
+    second = [
+        *first,
+        select(8, text),
+        select(9, text, start="2024-03-02"),
+        select(10, "SELECT b FROM t, u", "2024-03-02"),
+    ]
+    loaded = [
+        load_column_usage(table(spark, "query_history", rows), outputs)
+        for rows in (first, second, second)
+    ]
     assert loaded == [2, 2, 0]
     popularity = column_popularity(outputs.table(SQL_COLUMNS_TABLE).read())
     assert values(popularity) == [(None, None, "t", "a", 3, 2, at("2024-03-02"))]
 
 
+def test_a_table_counts_once_per_statement_even_without_columns(spark):
+    texts = [
+        "SELECT count(*) FROM s.t",
+        "WITH w AS (SELECT * FROM S.T) SELECT * FROM w, s.t, (SELECT 1 FROM t)",
+    ]
+    history = [
+        select(1, texts[0]),
+        select(2, texts[0], executed_by="bob"),
+        select(3, texts[1], "2024-04-01"),
+    ]
+    assert bag(
+        table_popularity(table(spark, "query_history", [*history, select(4, "SELECT 1")]))
+    ) == [
+        (None, None, "t", 1, 1, at("2024-04-01")),
+        (None, "s", "t", 3, 2, at("2024-04-01")),
+    ]
+
+
 @pytest.fixture(scope="module")
 def resolution(spark):
     found = defaultdict(list)
     history = table(spark, "query_history", [select(text, text) for text in RESOLUTION])
     for text, used, _, _, table_name, column, hops, how in values(query_column_resolution(history)):
-        found[text].append(f"{used}>{table_name}:{column}/{hops}" + ("" if how == "text" else f"({how})"))
+        found[text].append(
+            f"{used}>{table_name}:{column}/{hops}" + ("" if how == "text" else f"({how})")
+        )
     return found
 
 

@@ -8,8 +8,41 @@ from costloom.sources import api_pages
 from tests.rows import bag, frame, ordered, page, table, values
 
 # Keys and values that are made up to be awkward.
-KEYS = ["a", "A", "a b", "a-b", "a_b", "a.b", "a.b.c", "a.b.d.e", "é", "名前", "_x_", "s", "t", "drop", "", "."]
-SCALARS = [None, True, False, 0, -7, 2**63 - 1, 2.5, -0.125, "", " \t ", " nan\n", "NaN", "12", "-", ' "ü"\n']
+KEYS = [
+    "a",
+    "A",
+    "a b",
+    "a-b",
+    "a_b",
+    "a.b",
+    "a.b.c",
+    "a.b.d.e",
+    "é",
+    "名前",
+    "_x_",
+    "s",
+    "t",
+    "drop",
+    "",
+    ".",
+]
+SCALARS = [
+    None,
+    True,
+    False,
+    0,
+    -7,
+    2**63 - 1,
+    2.5,
+    -0.125,
+    "",
+    " \t ",
+    " nan\n",
+    "NaN",
+    "12",
+    "-",
+    ' "ü"\n',
+]
 
 
 def random_value(luck, depth):
@@ -44,7 +77,9 @@ def flatten_by_hand(document, promote, exclude):
             claims += [(True, f"{key}.{child}", child, inner) for child, inner in value.items()]
         else:
             claims.append((False, key, key, value))
-    cells = {re.sub(r"[\W_]+", "_", key): cell_by_hand(value) for _, _, key, value in sorted(claims)}
+    cells = {
+        re.sub(r"[\W_]+", "_", key): cell_by_hand(value) for _, _, key, value in sorted(claims)
+    }
     return [(name, *cell) for name, cell in cells.items() if name not in exclude]
 
 
@@ -53,39 +88,54 @@ def as_rows(spark, texts):
 
 
 def flattened(spark, texts, **settings):
-    return documents.flatten_documents(documents.unwrap_documents(as_rows(spark, texts), "text"), **settings)
+    return documents.flatten_documents(
+        documents.unwrap_documents(as_rows(spark, texts), "text"), **settings
+    )
 
 
 def test_flattening_matches_plain_python_on_ragged_documents(spark):
     luck, settings = random.Random(7), {"promote": ["s", "t"], "exclude": ["drop"]}
-    ragged = [{key: random_value(luck, 1) for key in luck.sample(KEYS, luck.randint(0, 12))} for _ in range(500)]
-    cells = flattened(spark, map(json.dumps, ragged), **settings).selectExpr("number", documents.EACH_CELL)
-    expected = [(n, *cell) for n, each in enumerate(ragged) for cell in flatten_by_hand(each, **settings)]
+    ragged = [
+        {key: random_value(luck, 1) for key in luck.sample(KEYS, luck.randint(0, 12))}
+        for _ in range(500)
+    ]
+    cells = flattened(spark, map(json.dumps, ragged), **settings).selectExpr(
+        "number", documents.EACH_CELL
+    )
+    expected = [
+        (n, *cell) for n, each in enumerate(ragged) for cell in flatten_by_hand(each, **settings)
+    ]
     assert bag(cells) == ordered(expected)
 
 
 def test_numbers_are_written_plainly(spark):
     numbers = ["1e3", "1.50", "1.5E-7", "-2e21", "123456789012345678901234567890"]
-    cells = flattened(spark, [f'{{"n": {number}}}' for number in numbers]).selectExpr(documents.EACH_CELL)
+    cells = flattened(spark, [f'{{"n": {number}}}' for number in numbers]).selectExpr(
+        documents.EACH_CELL
+    )
     plain = ["1000", "1.5", "0.00000015", f"{Decimal('-2e21'):f}", numbers[-1]]
     assert values(cells, "value", "value_type") == [(text, "double") for text in plain]
 
 
 def test_keys_that_repeat_or_regroup_to_one_member_do_not_fail(spark):
-    cells = flattened(spark, ['{"k": 1, "k": 2, "a.b": 3, "a.b.": 4}']).selectExpr(documents.EACH_CELL)
+    cells = flattened(spark, ['{"k": 1, "k": 2, "a.b": 3, "a.b.": 4}']).selectExpr(
+        documents.EACH_CELL
+    )
     assert bag(cells, "column_name", "value") == [("a_b", '{"":4}'), ("k", "2")]
 
 
 def test_documents_become_a_typed_table(spark):
     texts = [
-        '{"s": {"a-b": true, "n": {"x": 1}}, "e": " ", "p.q.r": 2, "size": 1, "ticket": 1, "id": 1}',
+        '{"s": {"a-b": true, "n": {"x": 1}}, "e": " ", "p.q.r": 2,'
+        ' "size": 1, "ticket": 1, "id": 1}',
         '[{"size": 2.5, "ticket": "x", "number": "taken"}, 7, [{"id": 3}, [{"id": "too deep"}]]]',
         "not JSON",
         None,
     ]
     wide = documents.documents_to_table(as_rows(spark, texts), "text", promote=["s"])
     assert wide.schema.simpleString() == (
-        "struct<number:int,a_b:string,e:string,id:bigint,n:string,p_q:string,size:double,ticket:string>"
+        "struct<number:int,a_b:string,e:string,id:bigint,n:string,p_q:string,"
+        "size:double,ticket:string>"
     )
     assert values(wide) == [
         (0, "true", None, 1, '{"x":1}', '{"r":2}', 1.0, "1"),
@@ -100,7 +150,9 @@ def test_the_wide_table_holds_exactly_the_cells_of_the_saved_pages(spark, small_
     wide = documents.tabulate(flat.select(*api_pages.ITEM_KEY, "cells"))
     parse = {name: {"bigint": int, "double": float}.get(kind, str) for name, kind in wide.dtypes}
     cells = values(flat.selectExpr(*api_pages.ITEM_KEY, documents.EACH_CELL))
-    assert {(*item, name): parse[name](text) for *item, name, text, _ in cells if text is not None} == {
+    assert {
+        (*item, name): parse[name](text) for *item, name, text, _ in cells if text is not None
+    } == {
         (*row[:3], name): value
         for row in values(wide)
         for name, value in zip(wide.columns[3:], row[3:])
@@ -112,7 +164,9 @@ def test_names_that_differ_only_in_case_keep_their_own_columns_in_every_batch(sp
     both = documents.tabulate(flattened(spark, ['{"name": "lower", "Name": "upper", "": "empty"}']))
     column_of = {value: name for name, value in both.first().asDict().items()}
     assert column_of["lower"] == "name" and len({name.lower() for name in both.columns}) == 4
-    later = documents.tabulate(flattened(spark, ['{"Name": "upper"}']), existing_columns=both.columns)
+    later = documents.tabulate(
+        flattened(spark, ['{"Name": "upper"}']), existing_columns=both.columns
+    )
     assert later.columns == ["number", column_of["upper"]]
 
 
@@ -123,7 +177,9 @@ def test_declared_types_win_and_null_columns_can_be_dropped(spark):
 
 
 def test_members_beyond_the_column_limit_are_kept_in_a_map(spark):
-    wide = documents.tabulate(flattened(spark, ['{"a": 1, "id7": 2}', '{"a": 3, "id8": 4}']), max_columns=1)
+    wide = documents.tabulate(
+        flattened(spark, ['{"a": 1, "id7": 2}', '{"a": 3, "id8": 4}']), max_columns=1
+    )
     assert values(wide, "a", documents.OTHER_MEMBERS) == [(1, [("id7", "2")]), (3, [("id8", "4")])]
 
 
@@ -138,12 +194,37 @@ def test_the_profile_counts_documents_without_any_member(spark):
 def test_only_one_complete_json_object_with_status_200_is_usable(spark):
     listing = '{"jobs": [{"job_id": 1}]}'
     # The damaged bodies are made up for the test.
-    damaged = [listing[:-1], listing + "}", listing + " x", listing * 2, f"{listing},{listing}", f"[{listing}]"]
-    damaged += [listing.replace('"', "'"), listing.replace("1", "NaN"), listing.replace("1", "01"), "null", '""']
-    damaged += ['{"jobs": [{"job_id": 1}], "other": [1,]}', '{"other": tru, "jobs": [{"job_id": 1}]}', " "]
+    damaged = [
+        listing[:-1],
+        listing + "}",
+        listing + " x",
+        listing * 2,
+        f"{listing},{listing}",
+        f"[{listing}]",
+    ]
+    damaged += [
+        listing.replace('"', "'"),
+        listing.replace("1", "NaN"),
+        listing.replace("1", "01"),
+        "null",
+        '""',
+    ]
+    damaged += [
+        '{"jobs": [{"job_id": 1}], "other": [1,]}',
+        '{"other": tru, "jobs": [{"job_id": 1}]}',
+        " ",
+    ]
     pages = [page(body, page_id=100 + number) for number, body in enumerate(damaged)]
-    pages += [page(listing, status=503, page_id=1), page(listing, status=None, page_id=2), page(None, page_id=3)]
-    pages += [page(f"\n {listing} ", page_id=4), page('{"jobs": 5, "Jobs": [{}], "runs": null}'), page("{}")]
+    pages += [
+        page(listing, status=503, page_id=1),
+        page(listing, status=None, page_id=2),
+        page(None, page_id=3),
+    ]
+    pages += [
+        page(f"\n {listing} ", page_id=4),
+        page('{"jobs": 5, "Jobs": [{}], "runs": null}'),
+        page("{}"),
+    ]
     entries = api_pages.read_api_pages(table(spark, "api_pages", pages))
     assert values(api_pages.page_items(entries), "page_id") == [(4,)]
     assert bag(api_pages.problems(entries), "page_id", "reason") == [
@@ -155,8 +236,14 @@ def test_only_one_complete_json_object_with_status_200_is_usable(spark):
 
 
 def test_items_are_numbered_in_place_and_tagged_with_their_workspace(spark):
-    body = {"jobs": [0, {"n": 1}, [{"n": 2}, None, [{"n": 9}], {"n": 3}], "{}", {"n": 4}], "runs": [{"n": 1}]}
-    pages = [{**page(body), "endpoint_url": "https://adb-x.adb-42.adb-7.example.invalid"}, page(body, workspace=None)]
+    body = {
+        "jobs": [0, {"n": 1}, [{"n": 2}, None, [{"n": 9}], {"n": 3}], "{}", {"n": 4}],
+        "runs": [{"n": 1}],
+    }
+    pages = [
+        {**page(body), "endpoint_url": "https://adb-x.adb-42.adb-7.example.invalid"},
+        page(body, workspace=None),
+    ]
     items = api_pages.read_api_pages(table(spark, "api_pages", pages))
     found = bag(items.selectExpr("workspace_id", "items_key", "item_index", "int(document.n)"))
     numbered = [("jobs", n, n) for n in range(1, 5)] + [("runs", 1, 1)]

@@ -19,8 +19,12 @@ def test_the_forecast_recovers_a_trend_with_a_weekend_dip(spark):
     records = [usage(cost, str(day)) for cost, day in zip(costs, days)]
     records.append(usage(None, "2024-03-07", workspace_id="2"))
     model = SmallModel(spark, billing_usage=records, workspaces=[("1", "Main"), ("2", "Idle")])
-    found = bag(forecast.workspace_spend_forecast(model.cost_by_workspace, Period(days[0], days[20]), 7))
-    assert [row[:2] for row in found] == [(workspace, day) for workspace in "12" for day in days[21:]]
+    found = bag(
+        forecast.workspace_spend_forecast(model.cost_by_workspace, Period(days[0], days[20]), 7)
+    )
+    assert [row[:2] for row in found] == [
+        (workspace, day) for workspace in "12" for day in days[21:]
+    ]
     expected = [(2, cost, total) for cost, total in zip(costs[21:], np.cumsum(costs[21:]))]
     np.testing.assert_allclose([row[2:] for row in found], expected + [(0, 0, 0)] * 7)
 
@@ -28,7 +32,9 @@ def test_the_forecast_recovers_a_trend_with_a_weekend_dip(spark):
 def test_failure_risk_holds_up_on_later_runs(spark, large_dir):
     scored = workload.run_failure_risk(spark, large_dir).toArrow().to_pandas()
     runs = run_sql(sql.statement("job_runs_named"), large_dir).to_pandas()
-    runs = runs.dropna(subset=["result_state", "usage_date"]).assign(failed=runs.result_state == "FAILED")
+    runs = runs.dropna(subset=["result_state", "usage_date"]).assign(
+        failed=runs.result_state == "FAILED"
+    )
     past = runs[runs.usage_date < date(2024, 4, 17)]
     assert len(scored) == len(runs) - len(past) > 1_000
     assert scored.failure_risk.between(0, 1).all()
@@ -41,15 +47,26 @@ def test_failure_risk_holds_up_on_later_runs(spark, large_dir):
         return ((risk - known.failed) ** 2).mean()
 
     assert error(known.failure_risk) < error(rate)
-    assert error(known.failure_risk) <= 1.01 * error((known["sum"] + 8 * rate) / (known["size"] + 8))
+    assert error(known.failure_risk) <= 1.01 * error(
+        (known["sum"] + 8 * rate) / (known["size"] + 8)
+    )
 
 
 def test_risks_ignore_the_scored_results_and_cover_unseen_jobs(spark):
     def risks(later_result, first_scored_day):
         runs = [run(1, result_state="FAILED"), run(2), run(3), run(4), run(5, result_state=None)]
-        runs += [run(10 + n, job_id=n, result_state=later_result, start_time=millis("2024-04-01")) for n in (1, 2)]
+        runs += [
+            run(10 + n, job_id=n, result_state=later_result, start_time=millis("2024-04-01"))
+            for n in (1, 2)
+        ]
         model = SmallModel(spark, jobs=[job(1), job(2)], job_runs=runs)
-        return dict(values(failure_risk.run_failure_risk(model.runs(), first_scored_day), "run_id", "failure_risk"))
+        return dict(
+            values(
+                failure_risk.run_failure_risk(model.runs(), first_scored_day),
+                "run_id",
+                "failure_risk",
+            )
+        )
 
     found = risks("FAILED", date(2024, 4, 1))
     assert found == risks("SUCCESS", date(2024, 4, 1)) == {11: 0.25, 12: 0.25}
@@ -57,7 +74,9 @@ def test_risks_ignore_the_scored_results_and_cover_unseen_jobs(spark):
 
 
 def test_load_profiles_are_settled_and_tighter_than_cpu_quartiles(spark, medium_dir):
-    found = fleet.cluster_load_profiles(spark, medium_dir).toArrow().to_pandas().sort_values("cluster_id")
+    found = fleet.cluster_load_profiles(spark, medium_dir).toArrow().to_pandas().sort_values(
+        "cluster_id"
+    )
     readings = list(load_profiles.AXES.values())
     samples = run_sql("FROM node_timeline", medium_dir).to_pandas().dropna(subset=readings)
     points = samples.groupby("cluster_id")[readings].mean().to_numpy()
@@ -68,7 +87,9 @@ def test_load_profiles_are_settled_and_tighter_than_cpu_quartiles(spark, medium_
     np.testing.assert_allclose(found.distance, distances[np.arange(len(points)), found.profile])
     assert (distances.argmin(axis=1) == found.profile).mean() >= 0.98
     quartiles = np.array_split(points[points[:, 0].argsort(kind="stable")], 4)
-    assert (found.distance**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in quartiles)
+    assert (found.distance**2).sum() <= sum(
+        ((part - part.mean(axis=0)) ** 2).sum() for part in quartiles
+    )
 
 
 @pytest.mark.parametrize(
@@ -76,7 +97,9 @@ def test_load_profiles_are_settled_and_tighter_than_cpu_quartiles(spark, medium_
 )
 def test_load_profiles_of_very_few_clusters(spark, readings, expected):
     samples = [
-        sample(cluster_id=f"c{number}", cpu_user_percent=cpu, cpu_wait_percent=1, mem_used_percent=1)
+        sample(
+            cluster_id=f"c{number}", cpu_user_percent=cpu, cpu_wait_percent=1, mem_used_percent=1
+        )
         for number, cpu in enumerate([*readings, float("nan"), float("-inf"), None])
     ]
     found = load_profiles.cluster_load_profiles(table(spark, "node_timeline", samples))
@@ -86,13 +109,17 @@ def test_load_profiles_of_very_few_clusters(spark, readings, expected):
 def test_sketched_resource_counts_are_close_to_the_exact_ones(spark, large_dir, tmp_path):
     exact = run_sql(
         f"""SELECT coalesce(month, 'all'), count(*), count(DISTINCT cluster_id),
-                   count(DISTINCT usage_metadata.job_run_id), count(DISTINCT usage_metadata.notebook_id)
-            FROM (SELECT *, strftime(usage_date, '%Y-%m') AS month FROM ({sql.statement("priced_usage")}))
+                   count(DISTINCT usage_metadata.job_run_id),
+                   count(DISTINCT usage_metadata.notebook_id)
+            FROM (SELECT *, strftime(usage_date, '%Y-%m') AS month
+                  FROM ({sql.statement("priced_usage")}))
             GROUP BY ROLLUP (month) ORDER BY 1""",
         large_dir,
     )
     found = bag(checks.approx_billed_resources(spark, large_dir, str(tmp_path)))
-    for estimate, truth in zip(found, (tuple(row.values()) for row in exact.to_pylist()), strict=True):
+    for estimate, truth in zip(
+        found, (tuple(row.values()) for row in exact.to_pylist()), strict=True
+    ):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03)
 

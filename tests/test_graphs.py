@@ -20,7 +20,9 @@ def groups_by_merging_sets(uses):
             groups = [group for group in groups if not group & linked] + [linked.union(*touched)]
     for group in groups:
         clusters = {member for member in group if isinstance(member, str)}
-        yield from ((name, min(clusters), len(clusters), len(group - clusters)) for name in clusters)
+        yield from (
+            (name, min(clusters), len(clusters), len(group - clusters)) for name in clusters
+        )
 
 
 def test_groups_of_a_long_chain_a_hub_and_random_links(spark):
@@ -46,7 +48,9 @@ def chains_by_topological_order(attempts):
     times, named = defaultdict(Counter), defaultdict(set)
     for row in attempts:
         times[row["run_id"]][row["task_key"]] += max(row["execution_duration"] or 0, 0)
-        named[row["run_id"], row["task_key"]] |= {each["task_key"] for each in json.loads(row["depends_on"])}
+        named[row["run_id"], row["task_key"]] |= {
+            each["task_key"] for each in json.loads(row["depends_on"])
+        }
     for run_id, own in times.items():
         parents = {task: named[run_id, task] & own.keys() for task in own}
         path, length = {}, {}
@@ -60,7 +64,9 @@ def chains_by_topological_order(attempts):
         yield ("1", run_id, len(own), sum(own.values()), *longest)
 
 
-@pytest.mark.parametrize("max_gathered", [critical_path.MAX_GATHERED, 3], ids=["gathered", "contracted"])
+@pytest.mark.parametrize(
+    "max_gathered", [critical_path.MAX_GATHERED, 3], ids=["gathered", "contracted"]
+)
 def test_critical_paths_of_random_runs(spark, max_gathered):
     luck = random.Random(6)
     attempts = []
@@ -68,7 +74,9 @@ def test_critical_paths_of_random_runs(spark, max_gathered):
         size = luck.randint(1, 9)
         for task in range(size):
             # Every fifth run may name any task as a parent, and so hold cycles.
-            possible = [f"t{other}" for other in range(size if run_id % 5 == 0 else task)] + ["absent"]
+            possible = [f"t{other}" for other in range(size if run_id % 5 == 0 else task)] + [
+                "absent",
+            ]
             for number in range(luck.randint(1, 2)):
                 ms = luck.choice([None, -5, 0, luck.randrange(10**12), luck.randrange(100)])
                 parents = needs(*luck.choices(possible, k=luck.randint(0, 2)))
@@ -82,8 +90,18 @@ def test_critical_paths_of_random_runs(spark, max_gathered):
 
 def test_dependencies_that_are_not_a_json_array_of_objects_name_nobody(spark):
     # The broken JSON is made up for the test.
-    texts = [None, "", '[{"task_key": "a"}', '[{"task_key": "a"}] x', '{"task_key": "a"}', '["a"]', needs("A")]
-    attempts = [attempt(1, 10, "a")] + [attempt(1, 1, f"t{n}", depends_on=text) for n, text in enumerate(texts)]
+    texts = [
+        None,
+        "",
+        '[{"task_key": "a"}',
+        '[{"task_key": "a"}] x',
+        '{"task_key": "a"}',
+        '["a"]',
+        needs("A"),
+    ]
+    attempts = [attempt(1, 10, "a")] + [
+        attempt(1, 1, f"t{n}", depends_on=text) for n, text in enumerate(texts)
+    ]
     attempts += [attempt(2, 10, "a"), attempt(2, 1, "b", depends_on='[1, null, {"task_key": "a"}]')]
     model = SmallModel(spark, job_runs_tasks=attempts)
     large = critical_path.large_runs(model.table("job_runs_tasks"))

@@ -20,15 +20,22 @@ def batch_of(outputs, entity, pages):
 
 def test_an_archive_takes_only_rows_after_its_mark_and_gains_columns(spark, outputs):
     def archive_samples(source):
-        return archive.archive_tables(lambda _: source, outputs, {"samples": "start_time"}, ())["samples"]
+        return archive.archive_tables(lambda _: source, outputs, {"samples": "start_time"}, ())[
+            "samples"
+        ]
 
     early = [sample("2024-02-29 10:00")] * 2 + [sample("1900-01-01")]
-    late = [sample(start, disk_free_bytes=1) for start in ("2024-02-29 09:59", "2024-02-29 10:00", "2024-03-01")]
+    late = [
+        sample(start, disk_free_bytes=1)
+        for start in ("2024-02-29 09:59", "2024-02-29 10:00", "2024-03-01")
+    ]
     source = table(spark, "node_timeline", early + late)
     assert archive_samples(source.limit(0)) == 0
     assert archive_samples(table(spark, "node_timeline", early).drop("disk_free_bytes")) == 2
     assert [archive_samples(source), archive_samples(source), archive_samples(source)] == [1, 0, 0]
-    assert bag(archive_coverage(source, outputs.table("samples").read(), "start_time", "disk_free_bytes")) == [
+    assert bag(
+        archive_coverage(source, outputs.table("samples").read(), "start_time", "disk_free_bytes")
+    ) == [
         (date(1900, 1, 1), 0, 1, 0),
         (date(2024, 2, 29), 2, 2, 0),
         (date(2024, 3, 1), 1, 0, 1),
@@ -37,7 +44,9 @@ def test_an_archive_takes_only_rows_after_its_mark_and_gains_columns(spark, outp
 
 def test_a_missing_or_empty_table_has_a_null_mark(spark, tmp_path):
     write_file(tmp_path / "node_timeline.parquet", "node_timeline", [])
-    write_file(tmp_path / "job_runs.parquet", "job_runs", [run(1, start_time=1), run(2, start_time=None)])
+    write_file(
+        tmp_path / "job_runs.parquet", "job_runs", [run(1, start_time=1), run(2, start_time=None)]
+    )
     mark = at("1970-01-01 00:00:00.001")
     assert bag(high_water_marks(spark, str(tmp_path))) == [
         ("billing_usage", "table", None, None),
@@ -58,7 +67,11 @@ def test_new_rates_replace_the_old_ones(spark, outputs):
 
 def test_a_snapshot_replaces_rows_and_schema_unless_it_is_empty(outputs):
     failed = page("", status=500, page_id=0)
-    for listed in ([{"job_id": 1, "old": 1}], [{"job_id": "x", "name": "a", "settings": {"name": "b", "new": 1}}], []):
+    for listed in (
+        [{"job_id": 1, "old": 1}],
+        [{"job_id": "x", "name": "a", "settings": {"name": "b", "new": 1}}],
+        [],
+    ):
         with batch_of(outputs, JOBS, [page({"jobs": listed}), failed]) as batch:
             entities.snapshot_overwrite(batch, JOBS)
     jobs = outputs.table("jobs").read()
@@ -68,7 +81,13 @@ def test_a_snapshot_replaces_rows_and_schema_unless_it_is_empty(outputs):
 
 
 def fetched(run_id, start, result=None, **others):
-    return {"job_id": 1, "run_id": run_id, "start_time": start, "state": {"result_state": result}, **others}
+    return {
+        "job_id": 1,
+        "run_id": run_id,
+        "start_time": start,
+        "state": {"result_state": result},
+        **others,
+    }
 
 
 def listed_task(key, **others):
@@ -78,21 +97,44 @@ def listed_task(key, **others):
 @pytest.fixture
 def run_pages(spark, outputs, tmp_path):
     """Pages against a stored, unfinished run 1 that sets workspace 1's mark to 100."""
-    stored = [run(1, start_time=100, result_state=None), run(2, start_time=50, result_state="FAILED")]
+    stored = [
+        run(1, start_time=100, result_state=None),
+        run(2, start_time=50, result_state="FAILED"),
+    ]
     for entity, rows in [(RUNS, stored), (ATTEMPTS, [attempt(1, 5, "old")])]:
         write_file(tmp_path / f"{entity.table}.parquet", entity.table, rows)
         runs.adopt(Inputs(spark, str(tmp_path)), outputs, entity)
-    tasks = [listed_task("old"), 0, listed_task("new", extra=1), listed_task("new"), listed_task(" ")]
+    tasks = [
+        listed_task("old"),
+        0,
+        listed_task("new", extra=1),
+        listed_task("new"),
+        listed_task(" "),
+    ]
     return [
         page({"runs": [fetched(3, 100, "STALE"), fetched(4, 99), fetched(5, None)]}, page_id=9),
-        page({"runs": [fetched(3, 100, "FIRST"), fetched(3, 100, "LAST", run_type="JOB")]}, "2024-05-22", page_id=1),
-        page({"runs": [fetched(1, 100, "SUCCESS", tasks=tasks), fetched(2, 50, "SUCCESS"), fetched(6, 500)]}),
+        page(
+            {"runs": [fetched(3, 100, "FIRST"), fetched(3, 100, "LAST", run_type="JOB")]},
+            "2024-05-22",
+            page_id=1,
+        ),
+        page(
+            {
+                "runs": [
+                    fetched(1, 100, "SUCCESS", tasks=tasks),
+                    fetched(2, 50, "SUCCESS"),
+                    fetched(6, 500),
+                ],
+            }
+        ),
         page({"runs": [fetched(1, None, " nan "), fetched(1.5, 1)]}, workspace="2", page_id=2),
         page({"runs": [fetched(7, 500)]}, workspace=None, page_id=3),
     ]
 
 
-def test_runs_and_attempts_are_inserted_once_despite_a_stop_between_them(outputs, run_pages, monkeypatch):
+def test_runs_and_attempts_are_inserted_once_despite_a_stop_between_them(
+    outputs, run_pages, monkeypatch
+):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -113,7 +155,14 @@ def test_runs_and_attempts_are_inserted_once_despite_a_stop_between_them(outputs
         ("1_6", None, None, LATER),
         ("2_1", None, None, LATER),
     ]
-    assert bag(outputs.table("job_runs_tasks").read(), "task_id", "run_id", "task_index", "execution_duration", "extra") == [
+    assert bag(
+        outputs.table("job_runs_tasks").read(),
+        "task_id",
+        "run_id",
+        "task_index",
+        "execution_duration",
+        "extra",
+    ) == [
         ("1_1_new_0", 1, 3, None, 1),
         ("1_1_old_0", 1, 1, 5, None),
     ]
@@ -137,18 +186,27 @@ def test_an_upsert_finishes_running_runs_and_leaves_finished_ones(outputs, run_p
 
 
 def test_a_log_drops_equal_rows_within_a_batch_only(outputs):
-    listed = [{"run_id": 1}, {"run_id": 1, "remark": "", "tasks": [{}]}, {"run_id": 1, "unlisted": "x"}]
+    listed = [
+        {"run_id": 1},
+        {"run_id": 1, "remark": "", "tasks": [{}]},
+        {"run_id": 1, "unlisted": "x"},
+    ]
     log = outputs.table("log")
     with batch_of(outputs, RUNS, [page({"runs": listed})]) as batch:
         items = batch.items(RUNS).select("workspace_id", "document")
-        assert [entities.append_distinct(rows, RUNS, log, LATER) for rows in (items, items.limit(0), items)] == [2, 0, 2]
+        assert [
+            entities.append_distinct(rows, RUNS, log, LATER)
+            for rows in (items, items.limit(0), items)
+        ] == [2, 0, 2]
     assert log.read().columns == ["workspace_id", "snapshot_time", "run_id", "unlisted"]
 
 
 def test_objects_are_loaded_to_a_fixed_depth_and_then_by_modification_time(outputs):
     kept = ["/file", "/Shared/x", "/Users/ann/x", "/users/x", "/UsersX/x"]
     skipped = ["/Users/ann", "/Shared/x/y", "/Users/ann/x/y", "//x", "/Shared/", "relative/x", "/"]
-    first = [{"object_id": n, "path": path, "modified_at": 10} for n, path in enumerate(kept + skipped)]
+    first = [
+        {"object_id": n, "path": path, "modified_at": 10} for n, path in enumerate(kept + skipped)
+    ]
     first.append({"object_id": 20, "path": "/folder", "object_type": "DIRECTORY"})
     second = [
         {"object_id": 0, "path": "/renamed", "modified_at": 11},
@@ -156,10 +214,16 @@ def test_objects_are_loaded_to_a_fixed_depth_and_then_by_modification_time(outpu
         {"object_id": 22, "path": "/after the mark", "modified_at": 11, "language": None},
     ]
     pages = [page({"objects": first}), page({"objects": second}, "2024-05-26")]
-    pages.append(page({"objects": [{"object_id": 23, "path": "/no mark"}]}, "2024-05-26", workspace="2"))
+    pages.append(
+        page({"objects": [{"object_id": 23, "path": "/no mark"}]}, "2024-05-26", workspace="2")
+    )
     for expected_inserts in (7, 0):
         with batch_of(outputs, WORKSPACE_OBJECTS, pages) as batch:
             assert entities.ingest_workspace_objects(batch, [at("2024-05-26")]) == expected_inserts
     stored = outputs.table("workspace_objects").read()
     assert "language" not in stored.columns
-    assert dict(values(stored, "path", "load_number")) == {**dict.fromkeys(kept, 1), "/after the mark": 2, "/no mark": 2}
+    assert dict(values(stored, "path", "load_number")) == {
+        **dict.fromkeys(kept, 1),
+        "/after the mark": 2,
+        "/no mark": 2,
+    }

@@ -17,12 +17,16 @@ def test_prorating_is_exact_on_ties_near_ties_and_huge_values(spark):
     for _ in range(2_000):
         whole = luck.randint(1, 10 ** luck.randint(1, 18))
         cost = Decimal(luck.randint(0, 10 ** luck.randint(1, 27))).scaleb(-16)
-        cases.append((cost * luck.choice([1, -1]), luck.randint(-whole, whole), whole * luck.choice([1, -1])))
+        cases.append(
+            (cost * luck.choice([1, -1]), luck.randint(-whole, whole), whole * luck.choice([1, -1]))
+        )
         part, ratio = luck.randint(1, 10**12), luck.randint(1, 999)
         tie = (luck.randint(0, 10**9) + Decimal("0.5")).scaleb(-4) * ratio
         cases += [(tie + nudge * Decimal("1e-16"), part, part * ratio) for nudge in (-1, 0, 1)]
     rows = frame(spark, "cost decimal(38,16), part bigint, whole bigint", cases)
-    for cost, part, whole, found in values(rows.selectExpr("*", money.prorate("cost", "part", "whole"))):
+    for cost, part, whole, found in values(
+        rows.selectExpr("*", money.prorate("cost", "part", "whole"))
+    ):
         assert found == half_away(Fraction(cost) * part / whole, 4)
 
 
@@ -33,8 +37,17 @@ def test_a_zero_divisor_or_a_null_gives_null(spark):
 
 
 def test_shares_go_away_from_zero_on_ties(spark):
-    cases = [("1", "8"), ("-1", "8"), ("1", "-8"), ("0.999999999999", "8"), ("1.005", "1"), ("1", "0")]
-    rows = frame(spark, "a decimal(38,12), b decimal(38,12)", [tuple(map(Decimal, case)) for case in cases])
+    cases = [
+        ("1", "8"),
+        ("-1", "8"),
+        ("1", "-8"),
+        ("0.999999999999", "8"),
+        ("1.005", "1"),
+        ("1", "0"),
+    ]
+    rows = frame(
+        spark, "a decimal(38,12), b decimal(38,12)", [tuple(map(Decimal, case)) for case in cases]
+    )
     found = [str(share) for (share,) in values(rows.selectExpr(money.share("a", "b", 2)))]
     assert found == ["0.13", "-0.13", "-0.13", "0.12", "1.01", "None"]
 

@@ -11,7 +11,9 @@ from tests.rows import SmallModel, at, bag, ordered, price, usage, values, versi
 
 
 def test_rates_carry_forward_whatever_the_order_of_their_points(spark):
-    calendar = pricing.densify_monthly_rates(spark, {"02-2024": "0.2", "11-2023": "0.1"}, "discount")
+    calendar = pricing.densify_monthly_rates(
+        spark, {"02-2024": "0.2", "11-2023": "0.1"}, "discount"
+    )
     assert [(f"{month:%Y-%m-%d}", float(rate)) for month, rate in bag(calendar)] == [
         ("2023-11-01", 0.1),
         ("2023-12-01", 0.1),
@@ -22,7 +24,13 @@ def test_rates_carry_forward_whatever_the_order_of_their_points(spark):
 
 @pytest.mark.parametrize(
     "points",
-    [{}, {"2024-01": "0.1"}, {"01-2024": "0.12345"}, {"01-2024": "much"}, {"1-2024": "0", "01-2024": "1"}],
+    [
+        {},
+        {"2024-01": "0.1"},
+        {"01-2024": "0.12345"},
+        {"01-2024": "much"},
+        {"1-2024": "0", "01-2024": "1"},
+    ],
 )
 def test_a_faulty_schedule_is_refused(spark, points):
     with pytest.raises(ValueError):
@@ -61,9 +69,17 @@ def test_price_periods_and_the_audit_of_what_they_drop_or_repeat(spark):
             usage(None, "2023-12-31 23:00"),
         ],
     )
-    assert bag(model.priced_usage, "usage_quantity", "est_dbu_price") == [(1, 1), (4, 2), (8, 3), (8, 4)]
+    assert bag(model.priced_usage, "usage_quantity", "est_dbu_price") == [
+        (1, 1),
+        (4, 2),
+        (8, 3),
+        (8, 4),
+    ]
     audit = pricing.unpriced_usage_audit(
-        model.table("billing_usage"), model.table("list_prices"), model.discount_schedule, model.markup_schedule
+        model.table("billing_usage"),
+        model.table("list_prices"),
+        model.discount_schedule,
+        model.markup_schedule,
     )
     assert bag(audit, "status", "record_count", "usage_quantity") == [
         ("no_price", 1, 16),
@@ -75,8 +91,12 @@ def test_price_periods_and_the_audit_of_what_they_drop_or_repeat(spark):
 
 
 def test_an_unchanged_markup_gives_no_adjustment(spark):
-    model = SmallModel(spark, Rates(), billing_usage=[usage("12.3457"), usage("-0.0001", workspace_id=None)])
-    assert values(pricing.markup_true_up(model.priced_usage, model.markup_schedule), "adjustment") == [(0,), (0,)]
+    model = SmallModel(
+        spark, Rates(), billing_usage=[usage("12.3457"), usage("-0.0001", workspace_id=None)]
+    )
+    assert values(
+        pricing.markup_true_up(model.priced_usage, model.markup_schedule), "adjustment"
+    ) == [(0,), (0,)]
 
 
 def test_any_tag_can_name_the_business_unit(spark):
@@ -116,7 +136,9 @@ def test_scope_filters(three_workspaces, scope, expected):
 
 
 def test_tied_workspaces_share_a_rank_and_null_comes_last(three_workspaces):
-    monthly = spend.workspace_monthly_cost(three_workspaces.cost_by_workspace, Scope(cluster_prefix="none"))
+    monthly = spend.workspace_monthly_cost(
+        three_workspaces.cost_by_workspace, Scope(cluster_prefix="none")
+    )
     assert bag(monthly, "workspace_name", "usage_month", "cost_rank") == [
         ("Idle", "Mar 2024", 3),
         ("Lab", "Mar 2024", 1),
@@ -127,7 +149,9 @@ def test_tied_workspaces_share_a_rank_and_null_comes_last(three_workspaces):
 
 def test_the_burn_down_includes_both_ends_of_its_period(three_workspaces):
     period = Period(date(2024, 2, 29), date(2024, 3, 1))
-    burn = spend.commit_burn_down(three_workspaces.priced_usage, three_workspaces.workspaces, period)
+    burn = spend.commit_burn_down(
+        three_workspaces.priced_usage, three_workspaces.workspaces, period
+    )
     assert bag(burn, "est_dbu_cost", "est_dbu_cost_running_total") == [(1, 1), (3, 4)]
 
 
@@ -138,7 +162,9 @@ def test_usage_meets_the_version_in_force(spark):
         start = at("2024-03-01").replace(tzinfo=None)
         return [str(start + timedelta(hours=luck.randrange(24 * 20))) for _ in range(number)]
 
-    history = [version(luck.choice("aab"), luck.choice(["x", "y", None]), since) for since in moments(60)]
+    history = [
+        version(luck.choice("aab"), luck.choice(["x", "y", None]), since) for since in moments(60)
+    ]
     history += [{**row, "cluster_name": luck.choice(["z", None])} for row in history[:9]]
     records = [usage("1", start, cluster=luck.choice("abc")) for start in moments(900)]
 
@@ -154,4 +180,6 @@ def test_usage_meets_the_version_in_force(spark):
     model = SmallModel(spark, billing_usage=records, cluster_history=history)
     found = spend.cost_by_cluster_version(model.priced_usage, model.table("cluster_history"))
     expected = [(*key, number) for key, number in Counter(map(in_force, records)).items()]
-    assert bag(found, "cluster_id", "change_time", "cluster_name", "record_count") == ordered(expected)
+    assert bag(found, "cluster_id", "change_time", "cluster_name", "record_count") == ordered(
+        expected
+    )

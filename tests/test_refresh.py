@@ -40,7 +40,10 @@ def copied_inputs(small_dir, tmp_path):
 
 
 def test_a_stop_and_a_rerun_lose_and_repeat_no_row(spark, small_dir, refreshed):
-    expected = {table: run_sql(sql.statement(name), small_dir).num_rows for table, name in STATEMENTS.items()}
+    expected = {
+        table: run_sql(sql.statement(name), small_dir).num_rows
+        for table, name in STATEMENTS.items()
+    }
     for table in ("workspaces", *refresh.ARCHIVED_TABLES):
         expected[table] = run_sql(f"FROM {table}", small_dir).num_rows
     expected["sql_columns"] = statements.query_column_usage(spark, small_dir).count()
@@ -52,20 +55,27 @@ def test_reports_and_views_read_the_written_tables(spark, small_dir, refreshed,
     model = CostModel.open(spark, folder)
     for name, columns in INPUTS.items():
         pq.write_table(model.table(name).select(*columns).toArrow(), tmp_path / f"{name}.parquet")
-    assert assert_matches_sql(spark.table("v_job_weighted_cost"), sql.statement("job_weighted_cost"), tmp_path)
+    assert assert_matches_sql(
+        spark.table("v_job_weighted_cost"), sql.statement("job_weighted_cost"), tmp_path
+    )
     bills = chargeback.chargeback_by_creator(spark, folder)
     assert assert_matches_sql(bills, sql.statement("chargeback_by_creator"), tmp_path)
 
     day = run_sql("SELECT min(start_time)::DATE FROM node_timeline", small_dir)[0][0].as_py()
     for query, arguments in [(fleet.fleet_per_minute, [day]), (statements.column_popularity, [])]:
-        from_output, from_input = (query(spark, data, *arguments).toArrow() for data in (folder, small_dir))
+        from_output, from_input = (
+            query(spark, data, *arguments).toArrow() for data in (folder, small_dir)
+        )
         assert from_input.num_rows
         assert_same_rows(from_output, from_input)
 
 
 def test_faulty_inputs_are_all_named_before_anything_is_written(spark, copied_inputs):
     names = pq.read_table(copied_inputs / "workspaces.parquet")
-    pq.write_table(names.select([]).append_column("workspace_id", [range(len(names))]), copied_inputs / "workspaces.parquet")
+    pq.write_table(
+        names.select([]).append_column("workspace_id", [range(len(names))]),
+        copied_inputs / "workspaces.parquet",
+    )
     with pytest.raises(SchemaError) as error:
         refresh.refresh(spark, str(copied_inputs), str(copied_inputs / "output"), LOADED)
     assert str(error.value).split("; ") == [
@@ -76,7 +86,9 @@ def test_faulty_inputs_are_all_named_before_anything_is_written(spark, copied_in
     assert not (copied_inputs / "output").exists()
 
 
-def test_a_failed_stage_stops_the_later_ones_and_is_where_a_restart_begins(spark, small_dir, outputs, monkeypatch):
+def test_a_failed_stage_stops_the_later_ones_and_is_where_a_restart_begins(
+    spark, small_dir, outputs, monkeypatch
+):
     def fail(*_):
         raise OSError("made-up failure")
 
@@ -85,19 +97,33 @@ def test_a_failed_stage_stops_the_later_ones_and_is_where_a_restart_begins(spark
         refresh.refresh(spark, small_dir, outputs.path, LOADED)
     assert not outputs.table("jobs").exists()
     refresh.refresh(spark, small_dir, outputs.path, LOADED, stop_after="archives")
-    assert outputs.table("workspaces").manifest().loads == outputs.table("billing_usage").manifest().loads == [1]
+    assert outputs.table("workspaces").manifest().loads == outputs.table(
+        "billing_usage"
+    ).manifest().loads == [1]
 
 
 def test_a_view_that_fails_stops_no_other(spark, copied_inputs):
     spark.range(1).createOrReplaceTempView("v_usage_minute_matrix")
-    assert list(views.publish_views(CostModel(spark, str(copied_inputs)))) == ["v_usage_minute_matrix"]
+    assert list(views.publish_views(CostModel(spark, str(copied_inputs)))) == [
+        "v_usage_minute_matrix",
+    ]
     counts = dict(values(views.count_view_rows(spark, ["v_usage_minute_matrix", "v_peak_usage"])))
     assert counts["v_usage_minute_matrix"] is None and counts["v_peak_usage"] > 0
 
 
 def test_the_command_line_passes_options_to_a_query(spark, small_dir, tmp_path):
     period = f"2024-04-01..{defaults.REPORT_DAY}"
-    cli.main(["query", "commit_burn_down", small_dir, "--period", period, "--write", f"{tmp_path}/result"])
+    cli.main(
+        [
+            "query",
+            "commit_burn_down",
+            small_dir,
+            "--period",
+            period,
+            "--write",
+            f"{tmp_path}/result",
+        ]
+    )
     months = pq.read_table(tmp_path / "result")["usage_month"].to_pylist()
     assert sorted(months) == [date(2024, 4, 1), date(2024, 5, 1)]
     with pytest.raises(SystemExit, match="takes no period"):

@@ -19,7 +19,9 @@ def final_plan(result):
 
 
 def scans(plan, table):
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return [
+        line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line
+    ]
 
 
 @pytest.fixture(autouse=True)
@@ -36,7 +38,9 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, set_conf):
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 999) AS k", "hash(id) AS v")
+    facts = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id % 999) AS k", "hash(id) AS v"
+    )
     lookup = aggregate(spark.range(999).selectExpr("id % 999 AS k"), ["k"], n="count(*)")
     plain, splittable = facts.join(lookup, "k"), skew_join(facts, lookup, ["k"])
     assert "skew=true" not in final_plan(aggregate(plain, ["k"], total="sum(v * n)"))
@@ -56,7 +60,9 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, set_conf):
         (statements.column_popularity, []),
     ],
 )
-def test_large_tables_are_read_once_with_no_nested_loop_and_no_python(spark, small_dir, query, tables):
+def test_large_tables_are_read_once_with_no_nested_loop_and_no_python(
+    spark, small_dir, query, tables
+):
     plan = final_plan(query(spark, small_dir))
     assert [len(scans(plan, table)) for table in tables] == [1] * len(tables)
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
@@ -69,12 +75,16 @@ def test_a_period_and_the_needed_fields_reach_the_usage_scan(spark, small_dir):
 
 
 def test_a_day_reaches_the_sample_scan(spark, large_dir):
-    (scan,) = scans(final_plan(fleet.network_per_minute(spark, large_dir, date(2024, 3, 1))), "node_timeline")
+    (scan,) = scans(
+        final_plan(fleet.network_per_minute(spark, large_dir, date(2024, 3, 1))), "node_timeline"
+    )
     assert "GreaterThanOrEqual(start_time" in scan and "cpu_user_percent" not in scan
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert shared_root(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+    ) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -28,7 +28,7 @@ def deliver(spark, outputs, tmp_path):
 
 @pytest.fixture
 def crash_after_writing(deliver, monkeypatch):
-    """Deliver like `deliver`, but fail after the first upsert and before Spark records the batch."""
+    """Like `deliver`, but fail after the first upsert and before Spark records the batch."""
     upsert = KeyedTable.upsert
 
     def upsert_then_fail(table, changes):
@@ -36,7 +36,9 @@ def crash_after_writing(deliver, monkeypatch):
         raise OSError("made-up crash")
 
     def land_and_crash(*delivery):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="made-up crash"
+        ):
             patch.setattr(KeyedTable, "upsert", upsert_then_fail)
             deliver(*delivery)
 
@@ -45,19 +47,32 @@ def crash_after_writing(deliver, monkeypatch):
 
 def test_the_archive_takes_late_records_once(deliver, outputs):
     deliver(usage.archive_usage, "billing_usage", [rows.usage("1")])
-    deliver(usage.archive_usage, "billing_usage", [rows.usage(None, "2019-01-01", usage_metadata=None)], [])
+    deliver(
+        usage.archive_usage,
+        "billing_usage",
+        [rows.usage(None, "2019-01-01", usage_metadata=None)],
+        [],
+    )
     deliver(usage.archive_usage, "billing_usage")
     assert bag(usage.read_usage_archive(outputs), "usage_quantity") == [(None,), (1,)]
 
 
-def test_late_corrections_reach_their_own_day_despite_a_crash(spark, deliver, crash_after_writing, outputs):
+def test_late_corrections_reach_their_own_day_despite_a_crash(
+    spark, deliver, crash_after_writing, outputs
+):
     def job(*folders):
         return usage.workspace_daily_cost(*folders, SmallModel(spark))
 
-    deliver(job, "billing_usage", [rows.usage("10"), rows.usage(None, "2024-05-01"), rows.usage("1", workspace_id="9")])
+    deliver(
+        job,
+        "billing_usage",
+        [rows.usage("10"), rows.usage(None, "2024-05-01"), rows.usage("1", workspace_id="9")],
+    )
     crash_after_writing(job, "billing_usage", [rows.usage("-10"), rows.usage("7")])
     deliver(job, "billing_usage")
-    assert bag(usage.daily_cost_table(outputs).read(), "usage_date", "record_count", "est_total_cost") == [
+    assert bag(
+        usage.daily_cost_table(outputs).read(), "usage_date", "record_count", "est_total_cost"
+    ) == [
         (date(2024, 3, 1), 3, 7),
         (date(2024, 5, 1), 1, None),
     ]
@@ -66,7 +81,11 @@ def test_late_corrections_reach_their_own_day_despite_a_crash(spark, deliver, cr
 def test_redelivered_samples_count_once(deliver, crash_after_writing, outputs):
     first, blank = sample(cpu_user_percent=10, network_sent_bytes=1), sample("2024-01-01 00:59")
     deliver(nodes.cluster_hourly_load, "node_timeline", [first, first, blank])
-    crash_after_writing(nodes.cluster_hourly_load, "node_timeline", [first, blank, {**first, "cpu_user_percent": 30}])
+    crash_after_writing(
+        nodes.cluster_hourly_load,
+        "node_timeline",
+        [first, blank, {**first, "cpu_user_percent": 30}],
+    )
     deliver(nodes.cluster_hourly_load, "node_timeline", [])
     assert bag(nodes.hourly_load_table(outputs).read()) == [
         ("c", at("2024-01-01 00:00"), 1, None, None, None),
@@ -79,11 +98,15 @@ def sessions_by_scanning(samples):
     for cluster, own in groupby(in_order, lambda row: row["cluster_id"]):
         sessions = []
         for row in own:
-            if not sessions or row["start_time"] - sessions[-1][-1]["start_time"] > timedelta(minutes=10):
+            if not sessions or row["start_time"] - sessions[-1][-1]["start_time"] > timedelta(
+                minutes=10
+            ):
                 sessions.append([])
             sessions[-1].append(row)
         for spell in sessions:
-            end, in_lead_role = max(row["end_time"] for row in spell), sum(bool(row["driver"]) for row in spell)
+            end, in_lead_role = max(row["end_time"] for row in spell), sum(
+                bool(row["driver"]) for row in spell
+            )
             yield cluster, spell[0]["start_time"], end, len(spell), in_lead_role
 
 
@@ -91,7 +114,9 @@ def test_late_samples_extend_and_join_sessions(deliver, crash_after_writing, out
     luck = random.Random(9)
     samples = [
         sample(
-            at("2024-03-01 20:00") + timedelta(minutes=5 * luck.randrange(200), microseconds=luck.randrange(2)),
+            at("2024-03-01 20:00") + timedelta(
+                minutes=5 * luck.randrange(200), microseconds=luck.randrange(2)
+            ),
             cluster_id=luck.choice("ab"),
             driver=luck.choice([True, False, None]),
         )
@@ -107,11 +132,21 @@ def test_an_older_page_never_replaces_a_newer_state(deliver, crash_after_writing
     def state(name):
         return {"run_id": 7, "job_id": 1, "state": {"life_cycle_state": name}}
 
-    deliver(runs.run_states, "api_pages", [page({"runs": [state("RUNNING"), state("TERMINATED")]}, "2024-05-26")])
-    older = [page({"runs": [state("PENDING"), {"job_id": 1}]}, "2024-05-21"), page(None, status=503)]
+    deliver(
+        runs.run_states,
+        "api_pages",
+        [page({"runs": [state("RUNNING"), state("TERMINATED")]}, "2024-05-26")],
+    )
+    older = [
+        page({"runs": [state("PENDING"), {"job_id": 1}]}, "2024-05-21"),
+        page(None, status=503),
+    ]
     crash_after_writing(runs.run_states, "api_pages", older)
     deliver(runs.run_states, "api_pages")
     assert bag(runs.run_state_table(outputs).read()) == [
         ("1", 7, 1, "TERMINATED", None, None, 3, at("2024-05-21"), at("2024-05-26"))
     ]
-    assert bag(runs.rejects_table(outputs).read(), "reason") == [("no usable run_id",), ("status 503",)]
+    assert bag(runs.rejects_table(outputs).read(), "reason") == [
+        ("no usable run_id",),
+        ("status 503",),
+    ]

@@ -23,7 +23,9 @@ def test_new_columns_and_fields_extend_a_table_without_touching_old_files(spark,
     table = Outputs(spark, f"{tmp_path}/odd, name").table("t")
     assert table.append(frame(spark, "k int, s struct<a:int>", [(1, {"a": 1})])) == 1
     before = data_files(table)
-    table.append(frame(spark, "new string, s struct<b:int,a:int>, k int", [("x", {"a": 2, "b": 3}, 2)]))
+    table.append(
+        frame(spark, "new string, s struct<b:int,a:int>, k int", [("x", {"a": 2, "b": 3}, 2)])
+    )
     assert bag(table.read(), "k", "s.a", "s.b", "new") == [(1, 1, None, None), (2, 2, 3, "x")]
     assert before < data_files(table) and table.superseded() == []
 
@@ -42,7 +44,9 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, outputs, write):
     table = outputs.table("t")
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
-        getattr(table, write)(spark.range(8).selectExpr("IF(id < 7, id, raise_error('made-up failure')) AS id"))
+        getattr(table, write)(
+            spark.range(8).selectExpr("IF(id < 7, id, raise_error('made-up failure')) AS id")
+        )
     assert bag(table.read()) == [(0,), (1,)]
     table.append(spark.range(5, 6))
     assert bag(table.read()) == [(0,), (1,), (5,)]
@@ -54,7 +58,11 @@ def test_replacing_swaps_rows_and_schema_under_no_reader(spark, outputs):
     opened_earlier = table.read()
     table.replace(frame(spark, "new string", [("x",)]))
     table.replace(frame(spark, "other int", []), unless_empty=True)
-    assert (table.read().columns, values(table.read()), values(opened_earlier)) == (["new"], [("x",)], [(1,)])
+    assert (table.read().columns, values(table.read()), values(opened_earlier)) == (
+        ["new"],
+        [("x",)],
+        [(1,)],
+    )
     assert [Path(path).name for path in outputs.superseded()] == ["_load=00000001"]
 
 
@@ -66,7 +74,14 @@ def test_upserts_keep_one_row_per_key_through_compaction(spark, outputs):
     assert len(keyed.table.manifest().loads) == 2
 
 
-REPEATS = [(1, 1, "old"), (1, 2, "new"), (1, 2, "new"), (2, None, "only"), (None, 1, "x"), (None, 2, "y")]
+REPEATS = [
+    (1, 1, "old"),
+    (1, 2, "new"),
+    (1, 2, "new"),
+    (2, None, "only"),
+    (None, 1, "x"),
+    (None, 2, "y"),
+]
 
 
 def test_counting_and_listing_duplicates(spark):
@@ -87,7 +102,9 @@ def test_very_many_copies_are_numbered_without_a_gap(spark):
     assert numbers == [(number,) for number in range(2, copies + 1)]
 
 
-@pytest.mark.parametrize(("keep", "left"), [("first", ["new", "only", "x", "y"]), ("none", ["only", "x", "y"])])
+@pytest.mark.parametrize(
+    ("keep", "left"), [("first", ["new", "only", "x", "y"]), ("none", ["only", "x", "y"])]
+)
 def test_removing_duplicates_rewrites_a_table_once(spark, outputs, keep, left):
     table = outputs.table("t")
     table.replace(frame(spark, "k int, time int, v string", REPEATS))

@@ -14,7 +14,13 @@ def test_the_fleet_weighs_memory_by_capacity_and_counts_each_sample_once(spark):
         node_types=NODE_TYPES,
         node_timeline=[
             sample(mem_used_percent=50, network_sent_bytes=100),
-            sample(instance="j", workspace_id="2", node_type="large", mem_used_percent=100, network_sent_bytes=100),
+            sample(
+                instance="j",
+                workspace_id="2",
+                node_type="large",
+                mem_used_percent=100,
+                network_sent_bytes=100,
+            ),
             sample(instance="k", node_type="unlisted", mem_used_percent=1, network_sent_bytes=1),
         ],
     )
@@ -25,7 +31,11 @@ def test_the_fleet_weighs_memory_by_capacity_and_counts_each_sample_once(spark):
 
 
 def test_the_matrix_can_keep_gaps_or_narrow_to_a_day(spark):
-    samples = [sample("2024-03-01 23:59:30"), sample("2024-03-02 00:00"), sample("2024-03-02 00:02")]
+    samples = [
+        sample("2024-03-01 23:59:30"),
+        sample("2024-03-02 00:00"),
+        sample("2024-03-02 00:02"),
+    ]
     model = SmallModel(spark, node_types=NODE_TYPES, node_timeline=samples)
     with_gaps = bag(model.usage_minute_matrix(keep_gaps=True), "time_metric_minute", "instance_id")
     assert [(f"{minute:%H:%M}", instance) for minute, instance in with_gaps] == [
@@ -41,8 +51,15 @@ def test_the_matrix_can_keep_gaps_or_narrow_to_a_day(spark):
 
 def test_coverage_includes_the_minute_before_midnight_and_days_without_samples(spark):
     starts = ["2024-03-01 00:00", "2024-03-01 00:00:30", "2024-03-01 20:00", "2024-03-03 00:09"]
-    coverage = utilization.minute_spine_coverage(table(spark, "node_timeline", list(map(sample, starts))))
-    assert [row[2:] for row in bag(coverage)] == [(1, 0, 1), (1_440, 2, 1_199), (1_440, 0, 1_440), (10, 1, 9)]
+    coverage = utilization.minute_spine_coverage(
+        table(spark, "node_timeline", list(map(sample, starts)))
+    )
+    assert [row[2:] for row in bag(coverage)] == [
+        (1, 0, 1),
+        (1_440, 2, 1_199),
+        (1_440, 0, 1_440),
+        (10, 1, 9),
+    ]
 
 
 def test_tied_peaks_are_all_kept(spark):
@@ -59,7 +76,9 @@ def test_tied_peaks_are_all_kept(spark):
 def test_samples_appear_once_per_matching_name(spark):
     names = ["50%_a", "50%_a", "50%_b", "50x_c", None]
     history = table(spark, "cluster_history", [version("c", name) for name in names])
-    events = utilization.cluster_node_events(history, table(spark, "node_timeline", [sample()] * 2), "50%")
+    events = utilization.cluster_node_events(
+        history, table(spark, "node_timeline", [sample()] * 2), "50%"
+    )
     assert Counter(values(events, "cluster_name")) == {("50%_a",): 2, ("50%_b",): 2}
 
 
@@ -67,16 +86,24 @@ def test_concurrency_matches_a_count_of_every_tick(spark):
     luck, tick = random.Random(4), 600_000
     spans = [(luck.choice("aab"), luck.randrange(600), luck.randrange(9)) for _ in range(250)]
     spans += [("c", 100, 400), ("c", 500, 76), ("d", 0, 6), ("d", 6, 6)]
-    running = Counter((cluster, start + step) for cluster, start, ticks in spans for step in range(ticks))
+    running = Counter(
+        (cluster, start + step) for cluster, start, ticks in spans for step in range(ticks)
+    )
     days = defaultdict(list)
     for (cluster, moment), tasks in running.items():
         days[cluster, date(2024, 3, 1) + timedelta(days=moment // 144)].append(tasks)
 
     attempts = [
-        attempt(number, ticks * tick, cluster_id=cluster, start_time=millis("2024-03-01") + start * tick)
+        attempt(
+            number, ticks * tick, cluster_id=cluster, start_time=millis("2024-03-01") + start * tick
+        )
         for number, (cluster, start, ticks) in enumerate(spans)
     ]
     attempts += [attempt(-1, 5, start_time=0), attempt(-2, None), attempt(-3, 5, cluster_id=None)]
-    found = utilization.cluster_task_concurrency(SmallModel(spark, job_runs_tasks=attempts).attempts())
-    expected = [(*key, sum(tasks) * tick, len(tasks) * tick, max(tasks)) for key, tasks in days.items()]
+    found = utilization.cluster_task_concurrency(
+        SmallModel(spark, job_runs_tasks=attempts).attempts()
+    )
+    expected = [
+        (*key, sum(tasks) * tick, len(tasks) * tick, max(tasks)) for key, tasks in days.items()
+    ]
     assert bag(found) == ordered(expected)

@@ -69,7 +69,11 @@ def retried(spark):
     return SmallModel(
         spark,
         jobs=[job(1), job(2)],
-        job_runs=[run(1, start_time=1), run(2, start_time=None), run(4, job_id=2, start_time=10**12)],
+        job_runs=[
+            run(1, start_time=1),
+            run(2, start_time=None),
+            run(4, job_id=2, start_time=10**12),
+        ],
         job_runs_tasks=[
             attempt(1, 1, number=1, start_time=100),
             attempt(1, 1, number=2, start_time=900),
@@ -100,4 +104,6 @@ def test_the_run_log_starts_with_the_newest_run(retried):
 
 
 def test_no_active_jobs_is_still_a_count(spark):
-    assert values(reliability.active_jobs(SmallModel(spark).run_duration)) == [("all", None, None, 0)]
+    assert values(reliability.active_jobs(SmallModel(spark).run_duration)) == [
+        ("all", None, None, 0),
+    ]
