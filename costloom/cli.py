@@ -15,6 +15,7 @@ from costloom.jobs import refresh, views
 from costloom.model import CostModel
 from costloom.plans.catalog import QUERIES
 from costloom.session import build_session
+from costloom.sources.schemas import SchemaError
 from costloom.sources.table import Outputs
 from costloom.streaming import nodes, runs, usage
 from costloom.streaming.source import Landing
@@ -177,4 +178,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("costloom").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    args.run(args)
+    try:
+        args.run(args)
+    except SchemaError as error:
+        raise SystemExit(f"unusable input: {error}") from error

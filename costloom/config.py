@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Default rate points, month-year to rate. A rate holds until the next point.
@@ -50,8 +50,12 @@ class Period:
         first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
         return [date(index // 12, index % 12 + 1, 1) for index in range(first, last + 1)]
 
-    def contains(self, column: str = "usage_date") -> Column:
-        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")
+
+def within(rows: DataFrame, period: Period | None) -> DataFrame:
+    """The rows whose `usage_date` lies in the period; all rows without one."""
+    if period is None:
+        return rows
+    return rows.where(f"usage_date >= DATE '{period.first}' AND usage_date <= DATE '{period.last}'")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Quoting, for names and values that become part of a SQL expression."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def identifier(name: str) -> str:
@@ -11,6 +11,11 @@ def identifiers(names: Iterable[str]) -> str:
     return ", ".join(map(identifier, names))
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema."""
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+
+
 def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

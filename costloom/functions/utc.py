@@ -4,6 +4,8 @@ Task times must line up with billing dates, which are UTC. These expressions giv
 any session time zone, and spare the zone lookup that `date_trunc` makes for every row.
 """
 
+from datetime import date
+
 MS_PER_SECOND = 1_000
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
@@ -11,6 +13,10 @@ MS_PER_DAY = 86_400_000
 MINUTES_PER_DAY = 1_440
 
 
+def midnight_millis(day: date) -> int:
+    return (day - date(1970, 1, 1)).days * MS_PER_DAY
+
+
 def _cut(millis: str, step: int) -> str:
     return f"timestamp_millis({millis} - pmod({millis}, {step}))"
 

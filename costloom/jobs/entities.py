@@ -24,6 +24,8 @@ from costloom.sources.table import Table
 AT_ROOT = r"\A/[^/]+\z"
 IN_TOP_FOLDER_OR_HOME = r"\A/(?:(?!Users/)[^/]+|Users/[^/]+)/[^/]+\z"
 
+OBJECT_FIELDS = {"object_id": "bigint", **WORKSPACE_OBJECTS.columns}
+
 
 def flatten_entity(rows: DataFrame, entity: Entity, snapshot_time: datetime) -> DataFrame:
     return flatten_documents(stamp(rows, snapshot_time), entity.promote, entity.exclude)
@@ -38,9 +40,8 @@ def append_documents(flat: DataFrame, entity: Entity, table: Table) -> int:
     if flat.isEmpty():
         return 0
     existing = table.manifest().schema.names
-    return table.append(
-        tabulate(flat, entity.columns, drop_null_columns=True, existing_columns=existing)
-    )
+    rows = tabulate(flat, entity.columns, drop_null_columns=True, existing_columns=existing)
+    return table.append(rows)
 
 
 def snapshot_overwrite(batch: PageBatch, entity: Entity) -> int:
@@ -70,6 +71,23 @@ def split_by_fetch_time(items: DataFrame, cutoffs: Sequence[datetime]) -> list[D
     return spans
 
 
+def _objects_in_reach(batch: PageBatch) -> DataFrame:
+    fields = {name: member("document", name, kind) for name, kind in OBJECT_FIELDS.items()}
+    items = derive(batch.items(WORKSPACE_OBJECTS), **fields)
+    return batch.usable(items, "workspace_id", "object_id", "path").where(
+        f"""path RLIKE {literal(IN_TOP_FOLDER_OR_HOME)}
+            OR path RLIKE {literal(AT_ROOT)} AND object_type IS DISTINCT FROM 'DIRECTORY'"""
+    )
+
+
+def _new_objects(crawl: DataFrame, table: Table) -> DataFrame:
+    if not table.exists():
+        return latest_rows(crawl, ["object_id"], FETCH_ORDER)
+    stored = table.read({"workspace_id": "string", **OBJECT_FIELDS})
+    modified = rows_since_mark(crawl, stored, "modified_at", ["workspace_id"], inclusive=False)
+    return unseen_rows(latest_rows(modified, ["object_id"], FETCH_ORDER), stored, ["object_id"])
+
+
 def ingest_workspace_objects(batch: PageBatch, crawl_cutoffs: Sequence[datetime] = ()) -> int:
     """Insert the unseen objects that were modified after their workspace's latest stored one.
 
@@ -77,20 +95,10 @@ def ingest_workspace_objects(batch: PageBatch, crawl_cutoffs: Sequence[datetime]
     time; `crawl_cutoffs` are the times between them. `load_number` is a row's crawl.
     """
     table = batch.outputs.table(WORKSPACE_OBJECTS.table)
-    fields = {"object_id": "bigint", **WORKSPACE_OBJECTS.columns}
-    items = derive(
-        batch.items(WORKSPACE_OBJECTS),
-        **{name: member("document", name, kind) for name, kind in fields.items()},
-    )
-    in_reach = batch.usable(items, "workspace_id", "object_id", "path").where(
-        f"""path RLIKE {literal(IN_TOP_FOLDER_OR_HOME)}
-            OR path RLIKE {literal(AT_ROOT)} AND object_type IS DISTINCT FROM 'DIRECTORY'"""
-    )
+    crawls = split_by_fetch_time(checkpoint(_objects_in_reach(batch)), crawl_cutoffs)
     inserted = 0
-    for number, crawl in enumerate(split_by_fetch_time(in_reach, crawl_cutoffs), start=1):
-        stored = table.read({"workspace_id": "string", **fields})
-        modified = rows_since_mark(crawl, stored, "modified_at", ["workspace_id"], inclusive=False)
-        new = unseen_rows(latest_rows(modified, ["object_id"], FETCH_ORDER), stored, ["object_id"])
+    for number, crawl in enumerate(crawls, start=1):
+        new = _new_objects(crawl, table)
         rows = new.selectExpr("object_id", "workspace_id", f"{number} AS load_number", "document")
         flat = flatten_entity(rows, WORKSPACE_OBJECTS, batch.snapshot_time)
         inserted += append_documents(flat, WORKSPACE_OBJECTS, table)

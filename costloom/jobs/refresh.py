@@ -17,6 +17,7 @@ from costloom.session import side_by_side
 from costloom.sources import entities as api
 from costloom.sources.folder import Folder
 from costloom.sources.inputs import Inputs
+from costloom.sources.schemas import INPUTS
 from costloom.sources.table import Outputs
 
 log = logging.getLogger(__name__)
@@ -108,20 +109,17 @@ def refresh(
     resumes after its last finished stage; with a new one it starts over. Either way no row is lost
     or repeated, since every load is all or nothing and finds what is new from the table itself.
 
-    `more_event_tables` names further inputs to archive, such as audit logs, with their time
-    columns.
+    `more_event_tables` maps further inputs to archive, such as audit logs, to their time columns.
     """
     if stop_after not in (None, *WRITING_STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(WRITING_STAGES)}")
-    inputs = Inputs(spark, input_dir)
-    inputs.check(INPUT_TABLES)
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     event_tables = {**archive.EVENT_TABLES, **(more_event_tables or {})}
-    job = Refresh(
-        inputs, Outputs(spark, output_dir), rates, snapshot_time, crawl_cutoffs, event_tables
-    )
-    finished = Folder(
-        spark, f"{output_dir}/_finished/{snapshot_time.astimezone(UTC):%Y%m%dT%H%M%S%f}"
-    )
+    timed = {name: {time_column: "timestamp"} for name, time_column in event_tables.items()}
+    inputs.check(timed | {name: INPUTS[name] for name in INPUT_TABLES})
+    job = Refresh(inputs, outputs, rates, snapshot_time, crawl_cutoffs, event_tables)
+    label = f"{snapshot_time.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+    finished = Folder(spark, f"{output_dir}/_finished/{label}")
     for stage, write in WRITING_STAGES.items():
         if not finished.has(stage):
             log.info("stage %s begins", stage)

@@ -11,7 +11,7 @@ from costloom.operators import fetched_runs
 from costloom.operators.activity import current_attempts, current_runs
 from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import derive
-from costloom.operators.incremental import rows_since_mark, unseen_rows
+from costloom.operators.incremental import keys_of, rows_since_mark, unseen_rows
 from costloom.session import checkpoint
 from costloom.sources.api_pages import FETCH_ORDER
 from costloom.sources.entities import ATTEMPTS, RUNS, Entity
@@ -50,9 +50,8 @@ def _freshest_runs(batch: PageBatch) -> DataFrame:
 def runs_since_mark(batch: PageBatch) -> DataFrame:
     """The freshest item of each run that starts at or after its workspace's latest stored run."""
     stored = batch.outputs.table(RUNS.table).read(INPUTS[RUNS.table])
-    return rows_since_mark(
-        _freshest_runs(batch), stored, "start_time", ["workspace_id"], inclusive=True
-    )
+    runs = _freshest_runs(batch)
+    return checkpoint(rows_since_mark(runs, stored, "start_time", ["workspace_id"], inclusive=True))
 
 
 def insert_runs(batch: PageBatch, runs: DataFrame) -> int:
@@ -74,7 +73,7 @@ def insert_attempts(batch: PageBatch, runs: DataFrame) -> int:
 
 def ingest_runs_and_attempts(batch: PageBatch) -> None:
     """Attempts go first. The marks move with the runs, so a stop in between loses nothing."""
-    runs = checkpoint(runs_since_mark(batch))
+    runs = runs_since_mark(batch)
     insert_attempts(batch, runs)
     insert_runs(batch, runs)
 
@@ -86,11 +85,14 @@ def upsert_runs(batch: PageBatch) -> int:
     have one; `change_type` says which. Only these rows are written: `run_table` and all reports
     take each run's latest row.
     """
-    runs = run_table(batch.outputs)
-    stored = runs.read({"workspace_id": "string", "run_id": "bigint", "result_state": "string"})
+    runs, fetched = run_table(batch.outputs), checkpoint(_freshest_runs(batch))
+    stored = runs.read(
+        {"workspace_id": "string", "run_id": "bigint", "result_state": "string"},
+        matching=keys_of(fetched, RUN_KEY),
+    )
     progress = stored.selectExpr(*RUN_KEY, "result_state IS NOT NULL AS was_finished")
     compared = derive(
-        _freshest_runs(batch).join(progress, list(RUN_KEY), "left"),
+        fetched.join(progress, list(RUN_KEY), "left"),
         change_type="""CASE WHEN was_finished IS NULL THEN 'inserted'
                             WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated'
                        END""",

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.config import DEFAULT_RATES, Rates
+from costloom.config import DEFAULT_RATES, Period, Rates, within
 from costloom.operators import activity, apportion, clusters, pricing, spend, utilization
 from costloom.session import cached
 from costloom.sources.api_pages import entity_rows
@@ -23,19 +23,29 @@ ATTEMPT_BASICS = ("task_id", *RUN_BASICS, "attempt_number")
 
 
 class CostModel:
-    """Lazy DataFrames over an input folder. Money is exact, in decimals."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, rates: Rates = DEFAULT_RATES):
+    """Lazy DataFrames over an input folder. Money is exact, in decimals.
+
+    With a `period`, the model holds only the usage and task attempts of those days, and doesn't
+    work through the rest of the history.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        rates: Rates = DEFAULT_RATES,
+        period: Period | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.rates = rates
+        self.period = period
 
     @staticmethod
-    def open(spark: SparkSession, data_dir: str) -> "CostModel":
+    def open(spark: SparkSession, data_dir: str, period: Period | None = None) -> "CostModel":
         """The model of a folder that holds either input tables or the output of a refresh."""
-        if Folder(spark, data_dir).has("dbu_discounts"):
-            return RefreshedModel(spark, data_dir)
-        return CostModel(spark, data_dir)
+        kind = RefreshedModel if Folder(spark, data_dir).has("dbu_discounts") else CostModel
+        return kind(spark, data_dir, period=period)
 
     def table(self, name: str) -> DataFrame:
         return Inputs(self.spark, self.data_dir).read(name)
@@ -62,21 +72,23 @@ class CostModel:
     def jobs(self) -> DataFrame:
         return self.table("jobs")
 
-    def runs(self, *columns: str) -> DataFrame:
-        """The current runs of known jobs.
+    def runs(self, *columns: str, period: Period | None = None) -> DataFrame:
+        """The current runs of known jobs: those that started in `period`, or all.
 
         A plan that reads them in several branches should name the `columns` that it needs beyond
         `RUN_BASICS`. The branches then share one scan and one shuffle.
         """
-        stored = self.table("job_runs")
+        stored = activity.loads_for(self.table("job_runs"), period)
         stored = stored.select(*RUN_BASICS, *columns) if columns else stored
-        return activity.job_runs_named(activity.current_runs(stored, not columns), self.jobs)
+        current = activity.current_runs(stored, prunable=not columns)
+        return within(activity.job_runs_named(current, self.jobs), period)
 
     def attempts(self, *columns: str) -> DataFrame:
         """The current task attempts of known jobs. `columns` works as for `runs`."""
-        stored = self.table("job_runs_tasks")
+        stored = activity.loads_for(self.table("job_runs_tasks"), self.period)
         stored = stored.select(*ATTEMPT_BASICS, *columns) if columns else stored
-        return activity.run_tasks_named(activity.current_attempts(stored, not columns), self.jobs)
+        current = activity.current_attempts(stored, prunable=not columns)
+        return within(activity.run_tasks_named(current, self.jobs), self.period)
 
     @cached_property
     def job_runs_named(self) -> DataFrame:
@@ -126,7 +138,7 @@ class CostModel:
 
     @cached_property
     def priced_usage(self) -> DataFrame:
-        return self.price(self.table("billing_usage"))
+        return self.price(within(self.table("billing_usage"), self.period))
 
     @cached_property
     def usage_cost(self) -> DataFrame:

@@ -1 +1 @@
-"""Transformations from DataFrames to a DataFrame. None of them writes a table."""
+"""Transformations from DataFrames to a DataFrame. A few keep steps in the shared folder."""

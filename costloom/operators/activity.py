@@ -1,7 +1,9 @@
 """The current state of runs and task attempts, and the task time that weighs their cost."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from costloom.config import Period
 from costloom.functions import utc
 from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import aggregate, derive
@@ -15,6 +17,20 @@ CREATOR_GRAIN = ("workspace_id", "job_run_creator", *CLUSTER_DAY, *OUTCOME)
 JOB_GRAIN = (*JOB_KEY, "job_run_creator", *CLUSTER_DAY, *OUTCOME)
 
 
+def loads_for(stored: DataFrame, period: Period | None) -> DataFrame:
+    """The stored runs or attempts from the first load on that saw any start within the period.
+
+    A start can change between loads, so the period itself can't be applied before each key's latest
+    row is chosen. But no earlier load holds such a row or replaces one, and leaving those loads out
+    keeps a report on recent days from shuffling the whole history.
+    """
+    if period is None:
+        return stored
+    first, last = (utc.midnight_millis(day) for day in (period.first, period.last))
+    started = stored.where(f"start_time >= {first} AND start_time < {last + utc.MS_PER_DAY}")
+    return stored.where(F.col("snapshot_time") >= started.selectExpr("min(snapshot_time)").scalar())
+
+
 def current_runs(job_runs: DataFrame, prunable: bool = False) -> DataFrame:
     """Each run as its latest load saw it."""
     return latest_rows(job_runs, RUN_KEY, "snapshot_time", prunable)

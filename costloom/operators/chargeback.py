@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.config import EVERYTHING, Period, Scope
+from costloom.config import EVERYTHING, Period, Scope, within
 from costloom.functions import money
 from costloom.operators.apportion import WEIGHTED_COST
 from costloom.operators.frames import aggregate, derive
@@ -28,7 +28,7 @@ def creator_daily_share(creator_cost: DataFrame) -> DataFrame:
 
 def _chargeback(creator_cost: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
     """Cost to the cent per key, and the fraction which that bill is of the whole period's cost."""
-    sums = aggregate(creator_cost.where(period.contains()), keys, cost=f"sum({WEIGHTED_COST})")
+    sums = aggregate(within(creator_cost, period), keys, cost=f"sum({WEIGHTED_COST})")
     return with_total(sums, "cost", "period_cost").selectExpr(
         *keys,
         "round(period_cost, 2) AS total_cluster_cost",
@@ -76,20 +76,15 @@ def shared_cluster_job_cost(job_cost: DataFrame, scope: Scope = EVERYTHING) -> D
     return _monthly_cluster_cost(job_cost, scope, ["cluster_name", "job_name", "workspace_name"])
 
 
-def run_costs(run_cost: DataFrame, period: Period | None) -> DataFrame:
-    """The apportioned cost of runs of any result, narrowed to a period if there is one."""
-    return run_cost.where(period.contains()) if period else run_cost
-
-
 def cost_by_attempt_type(run_cost: DataFrame, period: Period) -> DataFrame:
     """Per job name, the cost of runs with retries and of those without."""
     keys = ["job_name", "attempt_type"]
-    return aggregate(run_costs(run_cost, period), keys, total_cost="sum(total_cost)")
+    return aggregate(within(run_cost, period), keys, total_cost="sum(total_cost)")
 
 
 def retry_cost(run_cost: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
     """The cost of retried runs per cluster name and job name, their first attempts included."""
-    retried = run_costs(run_cost, period).where("attempt_type = 'RETRY'")
+    retried = within(run_cost, period).where("attempt_type = 'RETRY'")
     return aggregate(retried, ["cluster_name", "job_name", *by], retry_cost="sum(total_cost)")
 
 
@@ -102,7 +97,7 @@ def failed_run_cost(run_cost: DataFrame, period: Period) -> DataFrame:
     """Per job with runs that ended other than in success: what they cost, most costly first."""
     failed = "FILTER (WHERE result_state != 'SUCCESS')"
     jobs = aggregate(
-        run_costs(run_cost, period),
+        within(run_cost, period),
         [*JOB_KEY, "job_name"],
         failed_runs=f"count(DISTINCT run_id) {failed}",
         failed_cost=f"sum(total_cost) {failed}",

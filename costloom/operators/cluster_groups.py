@@ -19,24 +19,31 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return derive(joined, **{column: f"coalesce(_leader, {column})"}).drop("_leader")
 
 
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the best connected of itself and its neighbours; a hash decides ties."""
+    around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    degrees = aggregate(around, ["neighbour"], degree="count(*)")
+    return aggregate(
+        skew_join(around, degrees, ["neighbour"]),
+        ["node"],
+        leader=f"max_by(neighbour, struct(degree, xxhash64(neighbour, {seed})))",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (a, b), the `leader` of each `node`'s component. A leader itself may be left out.
+    """For edges (a, b), the `leader` of each `node`'s component. Loops are ignored.
 
-    Each pass merges every node into the first of itself and its neighbours, and goes on with the
-    edges between the merged nodes. Taking the least node collapses hubs at once, and taking the
-    first by a fresh hash shrinks any graph by a constant factor, so the passes alternate and their
-    number is logarithmic. Neighbours are only ever aggregated, never collected or paired.
+    Each pass merges every node into its chosen leader, and goes on with the edges between the
+    merged nodes. A hub swallows its neighbours at once and a chain halves, so passes are few.
+    Neighbours are only ever aggregated, never collected or paired.
     """
     edges, edge_count = materialize(_simplified(edges))
     merges = []
     while edge_count:
-        order = f"xxhash64(neighbour, {len(merges)})" if len(merges) % 2 else "neighbour"
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        merge, _ = materialize(aggregate(around, ["node"], leader=f"min_by(neighbour, {order})"))
+        merge, _ = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(merge)
-        edges, edge_count = materialize(
-            _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
-        )
+        between_leaders = _relabel(_relabel(edges, "a", merge), "b", merge)
+        edges, edge_count = materialize(_simplified(between_leaders))
 
     leaders = edges.selectExpr("a AS node", "b AS leader")
     for merge in reversed(merges):

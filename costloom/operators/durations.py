@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.config import Period
+from costloom.config import Period, within
 from costloom.functions import utc
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import running_sum, skew_join
@@ -72,7 +72,7 @@ def _spread(histogram: DataFrame) -> DataFrame:
 
 def duration_variance(runs: DataFrame, period: Period, top_n: int = 10, skip: int = 0) -> DataFrame:
     """One page of the job names whose successful runs vary most, with exact quartiles."""
-    successful = runs.where("result_state = 'SUCCESS'").where(period.contains())
+    successful = within(runs.where("result_state = 'SUCCESS'"), period)
     histogram = aggregate(
         derive(successful, ms="execution_duration"), ["job_name", "ms"], runs="count(ms)"
     )
@@ -114,7 +114,7 @@ def approx_duration_quartiles(runs: DataFrame) -> DataFrame:
 
 def busiest_jobs_timeline(runs: DataFrame, period: Period, top_n: int = 50) -> DataFrame:
     """Mean seconds per start minute and result, for the jobs with the most runs in the period."""
-    recent = runs.where(period.contains())
+    recent = within(runs, period)
     busiest = (
         aggregate(recent, JOB_KEY, num_runs="count(*)")
         .orderBy(F.desc("num_runs"), "job_id", "workspace_id")

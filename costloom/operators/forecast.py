@@ -5,7 +5,7 @@ from datetime import timedelta
 import numpy as np
 from pyspark.sql import DataFrame
 
-from costloom.config import Period
+from costloom.config import Period, within
 from costloom.operators.frames import aggregate, derive
 
 # Days of the week count from Monday as 0, in Python and in Spark's weekday().
@@ -43,7 +43,7 @@ def workspace_spend_forecast(
         name: " + ".join(f"{weight:.17e}D * {moment}" for weight, moment in zip(row, moments))
         for name, row in zip(COEFFICIENTS, _inverse_gram_matrix(history))
     }
-    observed = workspace_cost.where(history.contains())
+    observed = within(workspace_cost, history)
     models = derive(aggregate(observed, ["workspace_id"], **moments), **solution)
 
     last_day = f"DATE '{history.last}'"

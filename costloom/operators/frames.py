@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.text import identifier, literal
+from costloom.functions.text import ddl, identifier, literal
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -69,5 +69,4 @@ def stamp(rows: DataFrame, snapshot_time: datetime) -> DataFrame:
 def local_rows(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]) -> DataFrame:
     """A few Python tuples as a DataFrame. Arrow hands them over without starting Python workers."""
     values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}
-    schema = ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
-    return spark.createDataFrame(pa.table(values), schema)
+    return spark.createDataFrame(pa.table(values), ddl(columns))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from costloom.functions import utc
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
+from costloom.session import materialize
 
 
 def high_water_mark(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +52,19 @@ def rows_since_mark(
     return marked.where(f"mark IS NULL OR {time} {'>=' if inclusive else '>'} mark").drop("mark")
 
 
+def keys_of(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch's keys, written out so that Spark knows their size.
+
+    An hour's keys are few enough to be broadcast, and a table that is narrowed by them is then only
+    scanned, never shuffled. Spark joins the keys of a large backfill by shuffle as usual.
+    """
+    return materialize(incoming.select(*keys))[0]
+
+
 def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key `stored` lacks. Only the key columns of `stored` are read."""
-    return incoming.join(stored.select(*keys), list(keys), "left_anti")
+    seen = stored.select(*keys).join(keys_of(incoming, keys), list(keys), "left_semi")
+    return incoming.join(seen, list(keys), "left_anti")
 
 
 def stalled_runs(runs: DataFrame) -> DataFrame:

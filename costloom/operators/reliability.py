@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.config import Period
+from costloom.config import Period, within
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
 from costloom.sources.schemas import JOB_KEY, RUN_KEY
@@ -18,7 +18,7 @@ ATTEMPT_IDENTITY = ("task_id", *JOB_KEY, "job_name", "run_id", "task_index", "ta
 
 
 def _runs_and_jobs(runs: DataFrame, period: Period, key: str) -> DataFrame:
-    return aggregate(runs.where(period.contains()), [key], job_runs="count(*)", jobs=DISTINCT_JOBS)
+    return aggregate(within(runs, period), [key], job_runs="count(*)", jobs=DISTINCT_JOBS)
 
 
 def runs_by_result(runs: DataFrame, period: Period) -> DataFrame:
@@ -36,7 +36,7 @@ def failure_messages(runs: DataFrame, period: Period) -> DataFrame:
 
 def failures_by_cluster(attempts: DataFrame, clusters: DataFrame, period: Period) -> DataFrame:
     """Failed attempts, and their runs and jobs, per cluster name and security mode."""
-    failed = attempts.where("result_state = 'FAILED'").where(period.contains())
+    failed = within(attempts.where("result_state = 'FAILED'"), period)
     keys = ["cluster_name", "data_security_mode"]
     return aggregate(
         skew_join(failed, clusters.select("cluster_id", *keys), ["cluster_id"]),

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.config import ALL, EVERYTHING, OWNER_TAG, Period, Scope
+from costloom.config import ALL, EVERYTHING, OWNER_TAG, Period, Scope, within
 from costloom.functions import money, utc
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join, with_total
@@ -99,7 +99,7 @@ def cluster_cost_total(cluster_cost: DataFrame, scope: Scope = EVERYTHING) -> Da
 
 def commit_burn_down(cost: DataFrame, workspaces: DataFrame, period: Period) -> DataFrame:
     """List and discounted spend of the named workspaces per month, with running totals."""
-    counted = cost.where(period.contains()).join(workspaces, "workspace_id", "left_semi")
+    counted = within(cost, period).join(workspaces, "workspace_id", "left_semi")
     monthly = aggregate(
         derive(counted, usage_month="trunc(usage_date, 'month')"),
         ["usage_month"],

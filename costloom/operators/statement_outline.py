@@ -4,7 +4,8 @@ There is no grammar here, so no statement can fail a job. A text is exploded int
 find each token's bracket depth and clause, and its neighbours decide its role. The windows run in
 the partitions that removed the repeated texts, so tokens are never shuffled.
 
-Places in a text are token positions. A `scope` is the position of a SELECT keyword.
+Places in a text are token positions. A `scope` is the position of a SELECT keyword, or -1 inside
+a bracket that holds no SELECT of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -74,27 +75,34 @@ def _with_context(tokens: DataFrame) -> DataFrame:
 
 
 def _role() -> str:
+    """What a token stands for; null if it is of no interest. The first rule that fits decides."""
     in_table_list = "(clause IN ('from', 'on', 'using') AND scope >= 0 OR clause = 'join')"
     ends_item = is_one_of("next", [",", ")", ";", *sql_text.CLAUSES])
     return f"""CASE
         WHEN token = ')' THEN
              IF({in_table_list} AND before.token IN ('from', 'join', ',', '(')
                 OR before.token = 'lateral', 'subquery', NULL)
+        -- The (a, b) of WITH w (a, b) AS, or of a lambda function.
         WHEN token LIKE '(_%' THEN 'alias'
+        -- A star that doesn't begin an item multiplies, or belongs to count(*).
         WHEN endswith(token, '*') THEN
              IF(clause = 'select' AND prev IN ('select', 'distinct', 'all', ','), 'star', NULL)
-        WHEN NOT {is_name('token')} THEN NULL
+        WHEN NOT {is_name("token")} THEN NULL
         WHEN clause = 'with' AND prev IN ('with', 'recursive', ',') THEN 'with_name'
+        -- A function, or a named window.
         WHEN next = '(' OR next = 'as' AND next2 = '(' THEN NULL
         WHEN {in_table_list} AND prev IN ('from', 'join', ',', '(') AND prev2 != 'distinct'
              THEN 'table'
         WHEN next = '->' OR clause IN ('aliases', 'lateral') THEN 'alias'
-        WHEN {is_one_of('prev', ['as', *sql_text.OPERAND_ENDS])} OR {is_name('prev')} THEN
+        -- No column follows an operand: this is an alias, a type, or a word such as NULLS or LEFT.
+        WHEN {is_one_of("prev", ["as", *sql_text.OPERAND_ENDS])} OR {is_name("prev")} THEN
              IF(clause = 'select' AND {ends_item} AND prev2 != 'interval', 'alias', NULL)
+        -- The first word of INTERVAL 1, PARTITION BY, CURRENT ROW and their like.
         WHEN next IN ('', 'by') OR prev = '(' AND prev2 = 'over'
              OR {is_one_of("token || ' ' || next", sql_text.PHRASES)} THEN NULL
-        WHEN prev = '(' AND {is_one_of('prev2', sql_text.UNIT_FUNCTIONS)}
-             AND {is_one_of('token', sql_text.TIME_UNITS)} THEN NULL
+        -- The unit in extract(YEAR FROM day).
+        WHEN prev = '(' AND {is_one_of("prev2", sql_text.UNIT_FUNCTIONS)}
+             AND {is_one_of("token", sql_text.TIME_UNITS)} THEN NULL
         ELSE 'column' END"""
 
 

@@ -33,9 +33,7 @@ def run_weighted_cost(
     spark: SparkSession, data_dir: str, period: Period | None = None
 ) -> DataFrame:
     """Each run's share of its clusters' daily cost."""
-    return as_doubles(
-        chargeback.run_costs(CostModel.open(spark, data_dir).run_weighted_cost, period)
-    )
+    return as_doubles(CostModel.open(spark, data_dir, period).run_weighted_cost)
 
 
 def run_costs(
@@ -65,7 +63,7 @@ def chargeback_by_creator(
     spark: SparkSession, data_dir: str, period: Period = defaults.CHARGEBACK_PERIOD
 ) -> DataFrame:
     """What each person owes for the cluster cost that their runs caused in a period."""
-    costs = CostModel.open(spark, data_dir).creator_weighted_cost
+    costs = CostModel.open(spark, data_dir, period).creator_weighted_cost
     return as_doubles(chargeback.chargeback_by_creator(costs, period))
 
 
@@ -73,7 +71,7 @@ def chargeback_by_creator_day(
     spark: SparkSession, data_dir: str, period: Period = defaults.DAILY_CHARGEBACK_PERIOD
 ) -> DataFrame:
     """A period's charge-back by person and day."""
-    costs = CostModel.open(spark, data_dir).creator_weighted_cost
+    costs = CostModel.open(spark, data_dir, period).creator_weighted_cost
     return as_doubles(chargeback.chargeback_by_creator_day(costs, period))
 
 
@@ -81,7 +79,7 @@ def chargeback_month_pivot(
     spark: SparkSession, data_dir: str, period: Period = defaults.DAILY_CHARGEBACK_PERIOD
 ) -> DataFrame:
     """A period's charge-back as a matrix of people by month."""
-    costs = CostModel.open(spark, data_dir).creator_weighted_cost
+    costs = CostModel.open(spark, data_dir, period).creator_weighted_cost
     return as_doubles(chargeback.chargeback_month_pivot(costs, period))
 
 
@@ -103,7 +101,7 @@ def cost_by_attempt_type(
     spark: SparkSession, data_dir: str, period: Period = defaults.RUN_COST_PERIOD
 ) -> DataFrame:
     """Per job name, the cost of runs with retries against that of runs without."""
-    costs = CostModel.open(spark, data_dir).run_weighted_cost
+    costs = CostModel.open(spark, data_dir, period).run_weighted_cost
     return as_doubles(chargeback.cost_by_attempt_type(costs, period))
 
 
@@ -112,7 +110,7 @@ def retry_cost(
 ) -> DataFrame:
     """The cost of retried runs per cluster name and job name."""
     return as_doubles(
-        chargeback.retry_cost(CostModel.open(spark, data_dir).run_weighted_cost, period)
+        chargeback.retry_cost(CostModel.open(spark, data_dir, period).run_weighted_cost, period)
     )
 
 
@@ -120,7 +118,7 @@ def retry_cost_by_error(
     spark: SparkSession, data_dir: str, period: Period = defaults.RETRY_PERIOD
 ) -> DataFrame:
     """The cost of retried runs by day, final result and error message."""
-    costs = CostModel.open(spark, data_dir).run_weighted_cost
+    costs = CostModel.open(spark, data_dir, period).run_weighted_cost
     return as_doubles(chargeback.retry_cost_by_error(costs, period))
 
 
@@ -139,7 +137,7 @@ def failed_run_cost(
     spark: SparkSession, data_dir: str, period: Period = defaults.RUN_COST_PERIOD
 ) -> DataFrame:
     """What each job spent on runs that failed, timed out or were cancelled."""
-    costs = CostModel.open(spark, data_dir).run_weighted_cost
+    costs = CostModel.open(spark, data_dir, period).run_weighted_cost
     return as_doubles(chargeback.failed_run_cost(costs, period))
 
 

@@ -53,16 +53,10 @@ def init_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rates: Rates = DEFAULT_RATES
 ) -> DataFrame:
     """Write the workspace lookup and the monthly rate tables, and list all their entries."""
-    outputs = Outputs.at(spark, output_dir)
-    lookups.init_lookups(
-        Inputs(spark, data_dir).read("workspaces"), rates, outputs, datetime.now(UTC)
-    )
-    names = outputs.table("workspaces").read()
-    entries = [
-        names.selectExpr(
-            "'workspaces' AS lookup_name", "workspace_id AS entry_key", "workspace_name"
-        ),
-    ]
+    inputs, outputs = Inputs(spark, data_dir), Outputs.at(spark, output_dir)
+    lookups.init_lookups(inputs.read("workspaces"), rates, outputs, datetime.now(UTC))
+    columns = ["'workspaces' AS lookup_name", "workspace_id AS entry_key", "workspace_name"]
+    entries = [outputs.table("workspaces").read().selectExpr(*columns)]
     for table, rate in lookups.RATE_COLUMNS.items():
         columns = [
             f"'{table}' AS lookup_name",
@@ -189,9 +183,8 @@ def append_distinct_runs(
         for number, items in enumerate(fetches, start=1):
             rows = items.selectExpr(f"{number} AS batch_number", "workspace_id", "document")
             entities.append_distinct(rows, api.RUNS, log, batch.snapshot_time)
-    return log.read({"batch_number": "int", "workspace_id": "string", **api.RUNS.columns}).drop(
-        "end_time"
-    )
+    columns = {"batch_number": "int", "workspace_id": "string", **api.RUNS.columns}
+    return log.read(columns).drop("end_time")
 
 
 def ingest_workspace_objects(

@@ -30,7 +30,8 @@ def duration_variance(
     skip: int = 0,
 ) -> DataFrame:
     """The jobs whose successful runs vary most in duration, with their quartiles."""
-    return durations.duration_variance(CostModel.open(spark, data_dir).runs(), period, top_n, skip)
+    runs = CostModel.open(spark, data_dir).runs(period=period)
+    return durations.duration_variance(runs, period, top_n, skip)
 
 
 def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def busiest_jobs_timeline(
     spark: SparkSession, data_dir: str, period: Period = defaults.TIMELINE_PERIOD, top_n: int = 50
 ) -> DataFrame:
     """Run durations over time, for the jobs with the most runs."""
-    runs = CostModel.open(spark, data_dir).runs("result_state", "execution_duration")
+    runs = CostModel.open(spark, data_dir).runs("result_state", "execution_duration", period=period)
     return durations.busiest_jobs_timeline(runs, period, top_n)
 
 
@@ -50,21 +51,23 @@ def runs_by_result(
     spark: SparkSession, data_dir: str, period: Period = defaults.FAILURE_PERIOD
 ) -> DataFrame:
     """The runs and jobs of a period, per result."""
-    return reliability.runs_by_result(CostModel.open(spark, data_dir).runs(), period)
+    runs = CostModel.open(spark, data_dir).runs(period=period)
+    return reliability.runs_by_result(runs, period)
 
 
 def failure_messages(
     spark: SparkSession, data_dir: str, period: Period = defaults.FAILURE_PERIOD
 ) -> DataFrame:
     """The failed runs and affected jobs of a period, per error message."""
-    return reliability.failure_messages(CostModel.open(spark, data_dir).runs(), period)
+    runs = CostModel.open(spark, data_dir).runs(period=period)
+    return reliability.failure_messages(runs, period)
 
 
 def failures_by_cluster(
     spark: SparkSession, data_dir: str, period: Period = defaults.FAILURE_PERIOD
 ) -> DataFrame:
     """Where tasks fail, by cluster name and security mode."""
-    model = CostModel.open(spark, data_dir)
+    model = CostModel.open(spark, data_dir, period)
     return reliability.failures_by_cluster(model.attempts(), model.clusters_latest, period)
 
 

@@ -1,12 +1,13 @@
 """The input folder: one Parquet file or directory named `<table>.parquet` for each table."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from costloom.functions.text import ddl
 from costloom.operators.frames import conform
 from costloom.session import side_by_side
 from costloom.sources import schemas
@@ -20,7 +21,8 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The table's declared columns. No file is opened until a query runs."""
-        return self.spark.read.schema(schemas.ddl(table)).parquet(f"{self.path}/{table}.parquet")
+        reader = self.spark.read.schema(ddl(schemas.INPUTS[table]))
+        return reader.parquet(f"{self.path}/{table}.parquet")
 
     def read_whole(self, table: str) -> DataFrame:
         """All columns that the table has, declared or not."""
@@ -34,14 +36,15 @@ class Inputs:
     def has(self, table: str) -> bool:
         return Folder(self.spark, self.path).has(f"{table}.parquet")
 
-    def check(self, tables: Iterable[str]) -> None:
-        """Raise one SchemaError that lists all differences between the tables and their schemas."""
-        found = side_by_side(self.spark, [partial(self._mismatches, table) for table in tables])
-        if any(found):
-            raise schemas.SchemaError("; ".join(problem for some in found for problem in some))
+    def check(self, tables: Mapping[str, Mapping[str, str]]) -> None:
+        """Raise one SchemaError that lists all that the tables lack of the given columns."""
+        checks = [partial(self._mismatches, table, columns) for table, columns in tables.items()]
+        problems = [problem for found in side_by_side(self.spark, checks) for problem in found]
+        if problems:
+            raise schemas.SchemaError("; ".join(problems))
 
-    def _mismatches(self, table: str) -> list[str]:
+    def _mismatches(self, table: str, columns: Mapping[str, str]) -> list[str]:
         if not self.has(table):
             return [f"{table} is missing"]
-        declared = StructType.fromDDL(schemas.ddl(table))
+        declared = StructType.fromDDL(ddl(columns))
         return schemas.mismatches(table, declared, self.read_whole(table).schema)

@@ -148,10 +148,6 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or holds it in another type."""
 
 
-def ddl(table: str) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in INPUTS[table].items())
-
-
 def mismatches(name: str, declared: DataType, found: DataType) -> list[str]:
     """How `found` falls short of `declared`, in words. Extra columns and fields are welcome."""
     if not (isinstance(declared, StructType) and isinstance(found, StructType)):

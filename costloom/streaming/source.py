@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from costloom.sources import schemas
+from costloom.functions.text import ddl
+from costloom.sources.schemas import INPUTS
 from costloom.sources.table import KeyedTable, Outputs
 
 
@@ -23,7 +24,7 @@ class Landing:
     poll_every: str | None = None
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.ddl(table))
+        reader = self.spark.readStream.schema(ddl(INPUTS[table]))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def start(self, writer: DataStreamWriter, outputs: Outputs, name: str) -> StreamingQuery:

@@ -6,9 +6,10 @@ Corrections come weeks late and must still count, so these jobs set no watermark
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from costloom.functions.text import ddl
 from costloom.model import CostModel
 from costloom.operators.frames import aggregate, derive
-from costloom.sources import schemas
+from costloom.sources.schemas import INPUTS
 from costloom.sources.table import KeyedTable, Outputs
 from costloom.streaming.source import Landing, upserting
 
@@ -26,7 +27,7 @@ def archive_usage(landing: Landing, outputs: Outputs) -> StreamingQuery:
 
 
 def read_usage_archive(outputs: Outputs) -> DataFrame:
-    reader = outputs.spark.read.schema(f"{schemas.ddl('billing_usage')}, usage_month date")
+    reader = outputs.spark.read.schema(ddl({**INPUTS["billing_usage"], "usage_month": "date"}))
     return reader.parquet(f"{outputs.path}/{USAGE_ARCHIVE}")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from costloom import CostModel, Rates
-from costloom.sources import schemas
+from costloom.functions.text import ddl
+from costloom.sources.schemas import INPUTS
 
 _ids = count(1)
 
@@ -32,25 +33,25 @@ LOADED = at("2024-06-01")
 NOON = "2024-03-01 12:00"
 
 
-def arrow_table(ddl, rows):
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
+def arrow_table(columns, rows):
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     return pa.Table.from_pylist(
         [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
     )
 
 
-def frame(spark, ddl, rows):
-    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
+def frame(spark, columns, rows):
+    return spark.createDataFrame(arrow_table(columns, rows), columns)
 
 
 def table(spark, name, rows):
     """An input table; the columns that a row leaves out are null."""
-    return frame(spark, schemas.ddl(name), rows)
+    return frame(spark, ddl(INPUTS[name]), rows)
 
 
 def write_file(path, name, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schemas.ddl(name), rows), path)
+    pq.write_table(arrow_table(ddl(INPUTS[name]), rows), path)
 
 
 def values(result, *columns):

@@ -93,6 +93,22 @@ def test_a_cluster_goes_by_its_latest_name(spark):
     assert values(latest, "cluster_name", "data_security_mode") == [("a", "")]
 
 
+def test_a_cluster_that_a_snapshot_lists_twice_is_charged_once(spark):
+    pinned = [
+        {"cluster_id": "c", "data_security_mode": mode, "last_activity_time": time}
+        for mode, time in [("OLD", None), ("NEW", 2), ("NEW", 2)]
+    ]
+    model = SmallModel(
+        spark,
+        clusters_pinned=pinned,
+        billing_usage=[usage("1")],
+        job_runs=[run(1)],
+        job_runs_tasks=[attempt(1, 5)],
+    )
+    costs = values(model.job_weighted_cost, "cluster_data_security_mode", WEIGHTED_COST)
+    assert costs == [("NEW", 1)]
+
+
 def test_the_reconciliation_accounts_for_the_whole_bill(spark):
     model = SmallModel(
         spark,

@@ -76,9 +76,11 @@ def test_faulty_inputs_are_all_named_before_anything_is_written(spark, copied_in
         names.select([]).append_column("workspace_id", [range(len(names))]),
         copied_inputs / "workspaces.parquet",
     )
+    folders = str(copied_inputs), str(copied_inputs / "output")
     with pytest.raises(SchemaError) as error:
-        refresh.refresh(spark, str(copied_inputs), str(copied_inputs / "output"), LOADED)
+        refresh.refresh(spark, *folders, LOADED, more_event_tables={"jobs": "created_time"})
     assert str(error.value).split("; ") == [
+        "jobs.created_time is bigint, not timestamp",
         "workspaces.workspace_id is bigint, not string",
         "workspaces.workspace_name is missing",
         "node_types is missing",

@@ -7,10 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from costloom.operators.frames import aggregate
+from costloom.operators.incremental import unseen_rows
 from costloom.operators.skew import skew_join
 from costloom.plans import api, chargeback, fleet, spend, statements, workload
 from costloom.session import shared_root
 
+FIRST_LOAD_SCHEMA = "struct<start_time:bigint,snapshot_time:timestamp>"
+
 
 def final_plan(result):
     """The plan that ran, after adaptive execution, without the plans that it replaced."""
@@ -19,9 +22,9 @@ def final_plan(result):
 
 
 def scans(plan, table):
-    return [
-        line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line
-    ]
+    """The scans of a table, apart from the two-column look for a period's first load."""
+    found = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
+    return [line for line in found if not line.endswith(FIRST_LOAD_SCHEMA)]
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +54,7 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, set_conf):
     ("query", "tables"),
     [
         (chargeback.creator_daily_share, ["job_runs_tasks", "job_runs", "billing_usage"]),
+        (chargeback.retry_cost, ["job_runs_tasks", "job_runs", "billing_usage"]),
         (chargeback.cost_reconciliation, ["job_runs_tasks", "billing_usage"]),
         (spend.tag_daily_share, ["billing_usage"]),
         (spend.cost_by_cluster_version, ["billing_usage"]),
@@ -81,6 +85,16 @@ def test_a_day_reaches_the_sample_scan(spark, large_dir):
     assert "GreaterThanOrEqual(start_time" in scan and "cpu_user_percent" not in scan
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_stored_keys(spark):
+    stored = spark.range(5_000_000).selectExpr("string(id) AS k")
+    incoming = aggregate(spark.range(5_000_000).selectExpr("string(id % 3 - 1) AS k"), ["k"], n="1")
+    new = unseen_rows(incoming, stored, ["k"])
+    assert re.search(
+        "BroadcastHashJoin .*LeftSemi", new._jdf.queryExecution().sparkPlan().toString()
+    )
+    assert [row.k for row in new.collect()] == ["-1"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(

@@ -6,7 +6,8 @@ import pytest
 
 from costloom import Period
 from costloom.operators import durations, reliability
-from tests.rows import SmallModel, attempt, bag, job, run, values
+from costloom.operators.activity import loads_for
+from tests.rows import SmallModel, at, attempt, bag, job, millis, run, values
 
 MARCH = Period(date(2024, 3, 1), date(2024, 3, 31))
 
@@ -103,6 +104,25 @@ def test_the_run_log_starts_with_the_newest_run(retried):
     assert days == [(date(2001, 9, 9),), (date(1970, 1, 1),), (None,)]
 
 
+def test_a_period_skips_older_loads_yet_goes_by_each_runs_latest_start(spark):
+    def seen(run_id, start, loaded):
+        return run(run_id, start_time=start and millis(start), snapshot_time=at(loaded))
+
+    model = SmallModel(
+        spark,
+        job_runs=[
+            seen(1, "2024-02-01", "2024-02-02"),
+            seen(2, None, "2024-02-28"),
+            seen(2, "2024-03-01", "2024-03-02"),
+            seen(3, "2024-03-05", "2024-03-06"),
+            seen(3, "2024-04-01", "2024-04-02"),
+            seen(4, "2024-03-31 23:59:59.999", "2024-05-01"),
+        ],
+    )
+    assert bag(loads_for(model.table("job_runs"), MARCH), "run_id") == [(2,), (3,), (3,), (4,)]
+    assert bag(model.runs(period=MARCH), "run_id") == [(2,), (4,)]
+
+
 def test_no_active_jobs_is_still_a_count(spark):
     assert values(reliability.active_jobs(SmallModel(spark).run_duration)) == [
         ("all", None, None, 0),
