@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch, metavar="N")
     stream.add_argument("--poll-every", metavar="INTERVAL", help='keep running, such as "1 minute"')
 
-    unused = commands.add_parser("superseded", help="list the folders that no table reads any more")
+    unused = commands.add_parser("superseded", help="list the paths that no table reads any more")
     unused.set_defaults(run=_superseded)
     unused.add_argument("output_dir")
     return parser

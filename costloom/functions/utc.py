@@ -51,6 +51,11 @@ def minute_start(timestamp: str) -> str:
     return _cut(f"unix_millis({timestamp})", MS_PER_MINUTE)
 
 
+def hour_number(timestamp: str) -> str:
+    """Whole hours since 1970."""
+    return f"floor(unix_millis({timestamp}) / {MS_PER_HOUR})"
+
+
 def minute_number(timestamp: str) -> str:
     """Whole minutes since 1970."""
     return f"floor(unix_millis({timestamp}) / {MS_PER_MINUTE})"

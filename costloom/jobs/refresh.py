@@ -12,7 +12,7 @@ from costloom.config import DEFAULT_RATES, Rates
 from costloom.jobs import archive, entities, lookups, runs, statements, views
 from costloom.jobs.page_batch import page_batch
 from costloom.model import RefreshedModel
-from costloom.operators.frames import union_all
+from costloom.operators.frames import aggregate, by_table
 from costloom.session import side_by_side
 from costloom.sources import entities as api
 from costloom.sources.folder import Folder
@@ -133,10 +133,7 @@ def refresh(
 
 def count_table_rows(outputs: Outputs) -> DataFrame:
     """The rows of each table that a refresh writes; 0 for one that isn't there."""
-
-    def count(name: str) -> DataFrame:
-        return outputs.table(name).read().selectExpr(
-            f"'{name}' AS table_name", "count(1) AS row_count"
-        )
-
-    return union_all(side_by_side(outputs.spark, [partial(count, name) for name in OUTPUT_TABLES]))
+    tables = {name: outputs.table(name).read() for name in OUTPUT_TABLES}
+    return by_table(
+        {name: aggregate(rows, [], row_count="count(1)") for name, rows in tables.items()}
+    )

@@ -1,4 +1,8 @@
-"""Shorthand for DataFrame steps whose columns are SQL expressions."""
+"""Shorthand for DataFrame steps whose columns are SQL expressions.
+
+The library joins, groups and filters through the DataFrame API, and writes each column as SQL. That
+gives the same plan as a tree of Column objects, for one call into the JVM instead of one per node.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -28,12 +32,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a part of a scan that has too few splits, before costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def by_table(results: Mapping[str, DataFrame]) -> DataFrame:

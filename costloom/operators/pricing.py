@@ -104,10 +104,9 @@ def unpriced_usage_audit(
     rated_months = discounts.join(markups, "month_date", "left_semi").selectExpr(
         "month_date AS usage_month", "true AS has_rate"
     )
+    dated = derive(matched, usage_month=utc.month_of("usage_start_time"))
     judged = derive(
-        derive(matched, usage_month=utc.month_of("usage_start_time")).join(
-            F.broadcast(rated_months), "usage_month", "left"
-        ),
+        dated.join(F.broadcast(rated_months), "usage_month", "left"),
         status="""CASE WHEN has_rate IS NULL THEN 'no_rate'
                        WHEN containing = 1 THEN 'priced'
                        WHEN containing > 1 THEN 'several_prices'

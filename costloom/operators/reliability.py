@@ -166,9 +166,9 @@ def latest_attempt_detail(
     Runs that are tied for the latest start are all shown.
     """
     numbered = attempts.where(F.col("attempt_number") == attempt)
-    candidates = (_of_job(numbered, job) if job else numbered).select(
-        *JOB_KEY, "run_id", "start_time"
-    )
+    if job:
+        numbered = _of_job(numbered, job)
+    candidates = numbered.select(*JOB_KEY, "run_id", "start_time")
     latest = aggregate(candidates, JOB_KEY, start_time="max(start_time)")
     chosen = skew_join(candidates, latest, [*JOB_KEY, "start_time"]).select(*RUN_KEY).distinct()
     return skew_join(attempts, chosen, RUN_KEY).selectExpr(

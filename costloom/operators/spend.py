@@ -124,18 +124,12 @@ def cost_by_cluster_version(cost: DataFrame, history: DataFrame) -> DataFrame:
     are laid on one timeline. A window per cluster and day carries the version forward within the
     day, and a second one carries it over midnights, with at most two rows for each day.
     """
+    usage_starts = cost.where("cluster_id IS NOT NULL").selectExpr(
+        "cluster_id", "usage_start_time AS time", "1 AS records", "est_total_cost AS cost"
+    )
+    changes = history.selectExpr("cluster_id", "change_time AS time", "change_time")
     timeline = aggregate(
-        union_all(
-            [
-                cost.where("cluster_id IS NOT NULL").selectExpr(
-                    "cluster_id",
-                    "usage_start_time AS time",
-                    "1 AS records",
-                    "est_total_cost AS cost",
-                ),
-                history.selectExpr("cluster_id", "change_time AS time", "change_time"),
-            ]
-        ),
+        union_all([usage_starts, changes]),
         ["cluster_id", "time"],
         records="sum(records)",
         cost="sum(cost)",

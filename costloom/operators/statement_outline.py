@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from costloom.functions import sql_text
 from costloom.functions.sql_text import is_name, is_one_of
 from costloom.functions.text import let
-from costloom.operators.frames import aggregate, derive
+from costloom.operators.frames import aggregate, derive, spread
 
 END_OF_TEXT = 2**31 - 1
 
@@ -24,7 +24,8 @@ def with_text_id(statements: DataFrame) -> DataFrame:
 
 def _tokens_with_neighbours(statements: DataFrame) -> DataFrame:
     """The brackets, commas, stars and words of each text. Past its ends stands a ';'."""
-    texts = aggregate(with_text_id(statements), ["text_id"], text="first(statement_text)")
+    identified = spread(with_text_id(statements), "text_id")
+    texts = aggregate(identified, ["text_id"], text="first(statement_text)")
     offsets = {"prev2": -2, "prev": -1, "next": 1, "next2": 2}
     neighbours = (
         f"coalesce(get(tokens, pos + {by}), ';') AS {name}" for name, by in offsets.items()

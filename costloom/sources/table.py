@@ -72,6 +72,10 @@ def _casts(found: StructType, wanted: StructType) -> dict[str, str]:
     }
 
 
+def _manifest_name(load: int) -> str:
+    return f"{MANIFEST}{load:08d}.json"
+
+
 @dataclass(frozen=True)
 class Manifest:
     loads: list[int] = field(default_factory=list)
@@ -87,7 +91,7 @@ class Table:
         self.partition_by = partition_by
 
     def manifest(self) -> Manifest:
-        written = [name for name in self.folder.names() if name.startswith(MANIFEST)]
+        written = self._manifests()
         if not written:
             return Manifest()
         newest = json.loads(self.folder.read_text(written[-1]))
@@ -136,11 +140,16 @@ class Table:
         return count
 
     def superseded(self) -> list[str]:
-        """The folders of replaced, empty and failed loads that are older than the newest load."""
+        """Old manifests, and the replaced, empty and failed loads from before the newest one."""
         current = self.manifest().loads
         newest = max(current, default=0)
         unused = {load for load in self._started_loads() if load < newest}.difference(current)
-        return [self._load_path(load) for load in sorted(unused)]
+        outdated = [name for name in self._manifests() if name < _manifest_name(newest)]
+        loads = [self._load_path(load) for load in sorted(unused)]
+        return loads + [f"{self.folder.path}/{name}" for name in outdated]
+
+    def _manifests(self) -> list[str]:
+        return [name for name in self.folder.names() if name.startswith(MANIFEST)]
 
     def _scan(self, manifest: Manifest) -> DataFrame:
         if not manifest.loads:
@@ -162,7 +171,7 @@ class Table:
 
     def _commit(self, manifest: Manifest) -> None:
         content = json.dumps({"loads": manifest.loads, "schema": manifest.schema.jsonValue()})
-        self.folder.write_text(f"{MANIFEST}{manifest.loads[-1]:08d}.json", content)
+        self.folder.write_text(_manifest_name(manifest.loads[-1]), content)
 
 
 class KeyedTable:
@@ -215,6 +224,6 @@ class Outputs:
         return Table(self.spark, f"{self.path}/{name}", partition_by)
 
     def superseded(self) -> list[str]:
-        """The superseded folders of all tables."""
+        """What is superseded in any of the tables."""
         names = Folder(self.spark, self.path).names()
         return [path for name in names for path in self.table(name).superseded()]

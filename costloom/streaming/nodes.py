@@ -12,7 +12,7 @@ from costloom.functions import utc
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
 from costloom.session import cached
-from costloom.sources.table import KeyedTable, Outputs, Table
+from costloom.sources.table import KeyedTable, Outputs
 from costloom.streaming.source import Landing
 
 HOURLY_LOAD = "cluster_hourly_load"
@@ -36,14 +36,14 @@ def hourly_load_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.table(HOURLY_LOAD), CLUSTER_HOUR)
 
 
-def _stored_samples_of(touched: DataFrame, seen: Table) -> DataFrame:
-    """The stored samples of these cluster-hours. Only the files of their days are read."""
-    days = touched.selectExpr(f"collect_set({utc.date_of('hour_start')})").first()[0]
-    months = {day.replace(day=1) for day in days}
-    same_days = seen.read().where(
-        F.col("event_month").isin(months) & F.col("event_date").isin(days)
-    )
-    return skew_join(same_days, touched, CLUSTER_HOUR)
+def _samples_sharing_an_hour(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The stored samples of a batch's hours. As literals, these let whole files be skipped."""
+    hours = arrived.select("event_month", "hour_number").distinct().collect()
+    if not hours:
+        return seen.limit(0)
+    months = ", ".join({f"DATE '{hour.event_month}'" for hour in hours})
+    numbers = ", ".join(str(hour.hour_number) for hour in hours)
+    return seen.where(f"event_month IN ({months}) AND hour_number IN ({numbers})")
 
 
 def update_hourly_load(batch: DataFrame, outputs: Outputs) -> None:
@@ -53,16 +53,18 @@ def update_hourly_load(batch: DataFrame, outputs: Outputs) -> None:
     """
     seen = outputs.table(f"{HOURLY_LOAD}_samples", partition_by="event_month")
     arrived = derive(
-        batch,
-        hour_start=utc.hour_start("start_time"),
-        event_date=utc.date_of("start_time"),
-        event_month=utc.month_of("start_time"),
+        batch, hour_number=utc.hour_number("start_time"), event_month=utc.month_of("start_time")
     )
     seen.append(arrived)
-    # Once cached, the keys have a measured size, and Spark broadcasts them if they are few.
-    with cached(arrived.select(*CLUSTER_HOUR).distinct()) as touched:
+    # Hashed and counted in the cache, the keys are small and of a known size, so Spark can mostly
+    # broadcast them. A collision only works out one more cluster-hour.
+    key = "xxhash64(cluster_id, hour_number)"
+    with cached(arrived.selectExpr(f"{key} AS key").distinct()) as touched:
+        touched.count()
+        stored = _samples_sharing_an_hour(arrived, seen.read())
+        keyed = derive(stored, key=key, hour_start=utc.hour_start("start_time"))
         hours = aggregate(
-            _stored_samples_of(touched, seen).distinct(),
+            skew_join(keyed, touched, ["key"]).drop("key", "hour_number", "event_month").distinct(),
             CLUSTER_HOUR,
             sample_count="count(*)",
             avg_cpu_user_percent="avg(cpu_user_percent)",

@@ -5,12 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costloom.operators.fetched_runs import with_run_fields
 from costloom.operators.frames import aggregate, derive
-from costloom.session import cached
 from costloom.sources import api_pages
 from costloom.sources.entities import RUNS
 from costloom.sources.schemas import RUN_KEY
 from costloom.sources.table import KeyedTable, Outputs
-from costloom.streaming.source import Landing
+from costloom.streaming.source import Landing, on_change
 
 RUN_STATES = "run_states"
 STATE_FIELDS = "job_id, life_cycle_state, result_state, execution_duration"
@@ -43,13 +42,11 @@ def run_states(landing: Landing, outputs: Outputs) -> StreamingQuery:
         last_seen="max(fetched_at)",
     )
 
-    def write(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            runs = changed.where("reject IS NULL")
-            run_state_table(outputs).upsert(
-                runs.select(*RUN_KEY, "state.*", "times_seen", "first_seen", "last_seen")
-            )
-            rejects_table(outputs).upsert(changed.where("reject IS NOT NULL").select("reject.*"))
+    def write(changed: DataFrame) -> None:
+        runs = changed.where("reject IS NULL")
+        run_state_table(outputs).upsert(
+            runs.select(*RUN_KEY, "state.*", "times_seen", "first_seen", "last_seen")
+        )
+        rejects_table(outputs).upsert(changed.where("reject IS NOT NULL").select("reject.*"))
 
-    writer = sightings.writeStream.outputMode("update").foreachBatch(write)
-    return landing.start(writer, outputs, RUN_STATES)
+    return landing.start(on_change(sightings, write), outputs, RUN_STATES)

@@ -1,13 +1,17 @@
 """A landing folder as a stream, and how a job follows it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from costloom.functions.text import ddl
+from costloom.session import cached
 from costloom.sources.schemas import INPUTS
-from costloom.sources.table import KeyedTable, Outputs
+from costloom.sources.table import Outputs
+
+ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,15 @@ class Landing:
         return writer.trigger(availableNow=True).start()
 
 
-def upserting(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Write the rows of a streaming aggregate that each batch changes. A replay changes nothing."""
-    return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+def on_change(totals: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Hand `write` the rows of a streaming aggregate that each batch changes.
+
+    Stateful streams run without adaptive execution, so the rows are gathered by their count here;
+    otherwise every partition of the state would write a tiny file.
+    """
+
+    def write_batch(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            write(changed.coalesce(1 + changed.count() // ROWS_PER_FILE))
+
+    return totals.writeStream.outputMode("update").foreachBatch(write_batch)

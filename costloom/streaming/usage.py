@@ -11,7 +11,7 @@ from costloom.model import CostModel
 from costloom.operators.frames import aggregate, derive
 from costloom.sources.schemas import INPUTS
 from costloom.sources.table import KeyedTable, Outputs
-from costloom.streaming.source import Landing, upserting
+from costloom.streaming.source import Landing, on_change
 
 USAGE_ARCHIVE = "billing_usage_stream"
 DAILY_COST = "workspace_daily_cost"
@@ -55,4 +55,4 @@ def workspace_daily_cost(landing: Landing, outputs: Outputs, model: CostModel) -
         "est_dbu_cost",
         "est_total_cost",
     )
-    return landing.start(upserting(named, daily_cost_table(outputs)), outputs, DAILY_COST)
+    return landing.start(on_change(named, daily_cost_table(outputs).upsert), outputs, DAILY_COST)

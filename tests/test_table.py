@@ -27,7 +27,8 @@ def test_new_columns_and_fields_extend_a_table_without_touching_old_files(spark,
         frame(spark, "new string, s struct<b:int,a:int>, k int", [("x", {"a": 2, "b": 3}, 2)])
     )
     assert bag(table.read(), "k", "s.a", "s.b", "new") == [(1, 1, None, None), (2, 2, 3, "x")]
-    assert before < data_files(table) and table.superseded() == []
+    assert before < data_files(table)
+    assert [Path(path).name for path in table.superseded()] == ["_manifest-00000001.json"]
 
 
 def test_a_column_widens_when_it_must(spark, outputs):
@@ -63,7 +64,8 @@ def test_replacing_swaps_rows_and_schema_under_no_reader(spark, outputs):
         [("x",)],
         [(1,)],
     )
-    assert [Path(path).name for path in outputs.superseded()] == ["_load=00000001"]
+    superseded = [Path(path).name for path in outputs.superseded()]
+    assert superseded == ["_load=00000001", "_manifest-00000001.json"]
 
 
 def test_upserts_keep_one_row_per_key_through_compaction(spark, outputs):
