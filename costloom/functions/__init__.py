@@ -1 +1 @@
-"""SQL expression builders. Each takes the SQL text of its operands and returns SQL text."""
+"""Column functions. All but `chains` take the SQL text of their operands and return SQL text."""

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.config import DEFAULT_RATES, Rates
 from costloom.jobs import archive, entities, lookups, runs, statements, views
-from costloom.jobs.page_batch import page_batch
+from costloom.jobs.page_batch import PageBatch, page_batch
 from costloom.model import RefreshedModel
 from costloom.operators.frames import aggregate, by_table
 from costloom.session import side_by_side
@@ -64,12 +65,11 @@ class Refresh:
     def write_core(self) -> None:
         with self._pages(*CORE_SNAPSHOTS, api.RUNS) as batch:
             loads = [partial(entities.snapshot_overwrite, batch, kind) for kind in CORE_SNAPSHOTS]
-            loads += [
-                partial(runs.adopt, self.inputs, self.outputs, kind)
-                for kind in (api.RUNS, api.ATTEMPTS)
-            ]
-            side_by_side(self.inputs.spark, loads)
-            runs.ingest_runs_and_attempts(batch)
+            side_by_side(self.inputs.spark, [*loads, partial(self._load_runs, batch)])
+
+    def _load_runs(self, batch: PageBatch) -> None:
+        runs.adopt(self.inputs, self.outputs, api.RUNS, api.ATTEMPTS)
+        runs.ingest_runs_and_attempts(batch)
 
     def write_extras(self) -> None:
         with self._pages(*EXTRA_SNAPSHOTS, api.WORKSPACE_OBJECTS) as batch:
@@ -80,7 +80,7 @@ class Refresh:
     def write_statements(self) -> None:
         statements.load_column_usage(self.inputs.read("query_history"), self.outputs)
 
-    def _pages(self, *kinds: api.Entity):
+    def _pages(self, *kinds: api.Entity) -> AbstractContextManager[PageBatch]:
         return page_batch(self.inputs.read("api_pages"), kinds, self.outputs, self.snapshot_time)
 
 

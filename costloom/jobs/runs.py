@@ -3,6 +3,8 @@
 Keys and times are read from each item first. Only the items that turn out to be new are flattened.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from costloom.jobs.entities import append_documents, flatten_entity
@@ -12,7 +14,7 @@ from costloom.operators.activity import current_attempts, current_runs
 from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import derive
 from costloom.operators.incremental import keys_of, rows_since_mark, unseen_rows
-from costloom.session import checkpoint
+from costloom.session import checkpoint, side_by_side
 from costloom.sources.api_pages import FETCH_ORDER
 from costloom.sources.entities import ATTEMPTS, RUNS, Entity
 from costloom.sources.inputs import Inputs
@@ -34,12 +36,16 @@ def run_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.table(RUNS.table), RUN_KEY)
 
 
-def adopt(inputs: Inputs, outputs: Outputs, entity: Entity) -> None:
+def adopt(inputs: Inputs, outputs: Outputs, *entities: Entity) -> None:
     """Start the run or task table, unless it exists, from the latest state in earlier loads."""
-    table = outputs.table(entity.table)
-    if not table.exists():
-        latest_state = current_runs if entity is RUNS else current_attempts
-        table.replace(latest_state(inputs.read_whole(entity.table)))
+
+    def start(entity: Entity) -> None:
+        table = outputs.table(entity.table)
+        if not table.exists():
+            latest_state = current_runs if entity is RUNS else current_attempts
+            table.replace(latest_state(inputs.read_whole(entity.table)))
+
+    side_by_side(inputs.spark, [partial(start, entity) for entity in entities])
 
 
 def _freshest_runs(batch: PageBatch) -> DataFrame:

@@ -6,13 +6,11 @@ its graph is contracted by joins until only the answer is left. Both ways are ex
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions import documents
+from costloom.functions import chains, documents
 from costloom.operators.documents import allow_repeated_keys
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
@@ -20,65 +18,44 @@ from costloom.session import materialize
 from costloom.sources.schemas import RUN_KEY
 
 # The most attempts and dependencies, together, that are gathered into one row.
-MAX_GATHERED = 20_000
+MAX_GATHERED = 100_000
 
 PARENT_KEYS = f"""coalesce(array_compact(transform(
     {documents.as_array(documents.parse_whole("depends_on", "variant"))},
     parent -> try_variant_get(parent, '$.task_key', 'string'))), array())"""
 
-TASK = (*RUN_KEY, "task")
+# Every parent is a JSON object, so counting braces bounds their number without parsing.
+STORED_SIZE = """count(*)
+    + coalesce(sum(octet_length(depends_on) - octet_length(replace(depends_on, '{'))), 0)"""
 
+TASK = (*RUN_KEY, "task")
 
-def _walk_gathered(attempts: DataFrame) -> DataFrame:
-    # Defined here so that it is sent to the executors by value.
-    @F.arrow_udf("task_count bigint, critical_path_ms bigint, chain_length int")
-    def longest_chains(runs: pa.Array) -> pa.Array:
-        """Walk a batch of runs as one graph, level by level from the tasks without parents."""
-        items, run_of_item = pc.list_flatten(runs), pc.list_parent_indices(runs).to_numpy()
-        item_of_link = pc.list_parent_indices(items.field("parents")).to_numpy()
-        names = pa.concat_arrays([items.field("task"), pc.list_flatten(items.field("parents"))])
-        run_of_name = np.concatenate([run_of_item, run_of_item[item_of_link]])
-        keys = run_of_name << 32 | names.dictionary_encode().indices.to_numpy()
-        tasks, task_of_item = np.unique(keys[: len(items)], return_inverse=True)
-        is_task = np.isin(keys[len(items) :], tasks)
-        parent = np.searchsorted(tasks, keys[len(items) :][is_task])
-        child = task_of_item[item_of_link[is_task]]
-
-        own = np.tile([0, 1], (len(tasks), 1))
-        np.add.at(own[:, 0], task_of_item, items.field("ms").to_numpy())
-        longest, waiting = own.copy(), np.bincount(child, minlength=len(tasks))
-        while (ready := waiting[parent] == 0).any():
-            np.maximum.at(longest, child[ready], longest[parent[ready]] + own[child[ready]])
-            np.subtract.at(waiting, child[ready], 1)
-            parent, child = parent[~ready], child[~ready]
-
-        counts = np.bincount(tasks >> 32)
-        ms, length = np.maximum.reduceat(longest, counts.cumsum() - counts).T
-        cyclic = np.bincount(tasks[child] >> 32, minlength=len(runs)) > 0
-        columns = [
-            pa.array(counts),
-            pa.array(ms, mask=cyclic),
-            pa.array(length, pa.int32(), cyclic),
-        ]
-        return pa.StructArray.from_arrays(
-            columns, ["task_count", "critical_path_ms", "chain_length"]
-        )
 
+def _walk_gathered(items: DataFrame) -> DataFrame:
+    # Sent by value, the function also runs on executors that don't have this package.
+    cloudpickle.register_pickle_by_value(chains)
+    longest_chains = F.arrow_udf(chains.longest_chains, chains.RESULT_TYPE)
     runs = aggregate(
-        attempts, RUN_KEY, total_task_ms="sum(ms)", items="collect_list(struct(task, ms, parents))"
-    )
-    return runs.withColumn("chains", longest_chains("items")).select(
-        *RUN_KEY, "total_task_ms", "chains.*"
+        items, RUN_KEY, total_task_ms="sum(ms)", items="collect_list(struct(task, ms, parents))"
     )
+    walked = runs.withColumn("longest", longest_chains("items"))
+    return walked.select(*RUN_KEY, "total_task_ms", "longest.*")
+
+
+def _without_repeats(items: DataFrame) -> DataFrame:
+    """One item for each task's time and one for each parent, however many attempts it had."""
+    single = items.selectExpr(*TASK, "ms", "explode(array_append(parents, NULL)) AS parent")
+    summed = aggregate(single, [*TASK, "parent"], ms="sum(IF(parent IS NULL, ms, 0))")
+    return summed.selectExpr(*TASK, "ms", "array_compact(array(parent)) AS parents")
 
 
 def _longest_links(links: DataFrame) -> DataFrame:
     return aggregate(links, [*RUN_KEY, "parent", "child"], ms="max(ms)", tasks="max(tasks)")
 
 
-def _initial_links(attempts: DataFrame, tasks: DataFrame) -> DataFrame:
+def _initial_links(items: DataFrame, tasks: DataFrame) -> DataFrame:
     """Links from parent to child, weighted by the child. Null is a run's start, or its end."""
-    named = attempts.selectExpr(*RUN_KEY, "task AS child", "explode(parents) AS task").distinct()
+    named = items.selectExpr(*RUN_KEY, "task AS child", "explode(parents) AS task")
     real = skew_join(named, tasks.select(*TASK), TASK).selectExpr(
         *RUN_KEY, "task AS parent", "child AS task"
     )
@@ -130,54 +107,53 @@ def _bypass(links: DataFrame, removed: DataFrame) -> DataFrame:
     return _longest_links(union_all([untouched, through]))
 
 
-def _contract(attempts: DataFrame) -> DataFrame:
+def _contract(items: DataFrame) -> DataFrame:
     """Remove tasks until one link from start to end is left. Only a cycle can't be removed."""
-    tasks, _ = materialize(aggregate(attempts, TASK, ms="sum(ms)"))
-    links, _ = materialize(_initial_links(attempts, tasks))
+    tasks, _ = materialize(aggregate(items, TASK, ms="sum(ms)"))
+    links, _ = materialize(_initial_links(items, tasks))
     for step in count():
         removed, removed_count = materialize(_removable_tasks(links, step))
         if not removed_count:
             break
         links, _ = materialize(_bypass(links, removed))
-    chains = aggregate(
+    longest = aggregate(
         links,
         RUN_KEY,
         critical_path_ms="IF(count(*) = 1, max(ms), NULL)",
         chain_length="IF(count(*) = 1, max(tasks), NULL)",
     )
     totals = aggregate(tasks, RUN_KEY, task_count="count(*)", total_task_ms="sum(ms)")
-    return totals.join(chains, list(RUN_KEY))
-
+    return totals.join(longest, list(RUN_KEY))
 
-def large_runs(job_runs_tasks: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
-    """The runs that may be too large to gather, judged cheaply from the rows as they are stored.
 
-    Every parent is a JSON object, so counting braces bounds their number without parsing.
-    """
-    size = "sum(1 + coalesce(octet_length(depends_on) - octet_length(replace(depends_on, '{')), 0))"
-    sizes = aggregate(job_runs_tasks, RUN_KEY, size=size)
-    return sizes.where(f"size > {max_gathered:d}").select(*RUN_KEY)
+def _runs_above(rows: DataFrame, size: str, limit: int) -> tuple[DataFrame, int]:
+    return materialize(aggregate(rows, RUN_KEY, size=size).where(f"size > {limit:d}").drop("size"))
 
 
-def task_critical_path(attempts: DataFrame, large: DataFrame) -> DataFrame:
+def task_critical_path(
+    attempts: DataFrame, job_runs_tasks: DataFrame, max_gathered: int = MAX_GATHERED
+) -> DataFrame:
     """Per run: its tasks, their total time, and the most time and most tasks along any chain.
 
     A task's time is that of all its attempts. Parents that aren't tasks of the run are ignored. The
-    two chain measures are null for a run whose tasks form a cycle. `large` is from `large_runs`.
+    two chain measures are null for a run whose tasks form a cycle. `job_runs_tasks` is the stored
+    table behind `attempts`, from which the sizes of the runs can be bounded cheaply.
     """
     allow_repeated_keys(attempts)
-    graph = attempts.selectExpr(
+    items = attempts.selectExpr(
         *RUN_KEY,
         "task_key AS task",
         "greatest(execution_duration, 0) AS ms",
         f"{PARENT_KEYS} AS parents",
     )
-    large, large_count = materialize(large)
-    if not large_count:
-        chains = _walk_gathered(graph)
-    else:
-        chains = _walk_gathered(skew_join(graph, large, RUN_KEY, "left_anti"))
-        chains = chains.unionByName(_contract(skew_join(graph, large, RUN_KEY)))
-    return chains.select(
-        *RUN_KEY, "task_count", "total_task_ms", "critical_path_ms", "chain_length"
-    )
+    contracted = []
+    bulky_runs, bulky_count = _runs_above(job_runs_tasks, STORED_SIZE, max_gathered)
+    if bulky_count:
+        bulky, _ = materialize(_without_repeats(skew_join(items, bulky_runs, RUN_KEY)))
+        large_runs, large_count = _runs_above(bulky, "count(*)", max_gathered)
+        ordinary = skew_join(items, bulky_runs, RUN_KEY, "left_anti")
+        items = ordinary.unionByName(skew_join(bulky, large_runs, RUN_KEY, "left_anti"))
+        if large_count:
+            contracted.append(_contract(skew_join(bulky, large_runs, RUN_KEY)))
+    runs = union_all([_walk_gathered(items), *contracted])
+    return runs.select(*RUN_KEY, "task_count", "total_task_ms", "critical_path_ms", "chain_length")

@@ -148,8 +148,7 @@ def ingest_run_tasks(
     """Insert the unseen attempts of newly fetched runs into the task table, and mark them."""
     inputs = Inputs(spark, data_dir)
     with _pages(inputs, output_dir, api.RUNS) as batch:
-        for entity in (api.RUNS, api.ATTEMPTS):
-            runs.adopt(inputs, batch.outputs, entity)
+        runs.adopt(inputs, batch.outputs, api.RUNS, api.ATTEMPTS)
         runs.insert_attempts(batch, runs.runs_since_mark(batch))
     identity = ["task_id", *JOB_KEY, "run_id", "task_key", "task_index", "attempt_number"]
     course = ["cluster_id", "start_time", "execution_duration", "result_state", "state_message"]

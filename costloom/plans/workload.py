@@ -154,5 +154,4 @@ def shared_cluster_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest chain of dependent tasks in each run."""
     model = CostModel.open(spark, data_dir)
-    large = critical_path.large_runs(model.table("job_runs_tasks"))
-    return critical_path.task_critical_path(model.attempts(), large)
+    return critical_path.task_critical_path(model.attempts(), model.table("job_runs_tasks"))

@@ -65,7 +65,7 @@ def chains_by_topological_order(attempts):
 
 
 @pytest.mark.parametrize(
-    "max_gathered", [critical_path.MAX_GATHERED, 3], ids=["gathered", "contracted"]
+    "max_gathered", [critical_path.MAX_GATHERED, 12, 0], ids=["gathered", "mixed", "contracted"]
 )
 def test_critical_paths_of_random_runs(spark, max_gathered):
     luck = random.Random(6)
@@ -82,10 +82,10 @@ def test_critical_paths_of_random_runs(spark, max_gathered):
                 parents = needs(*luck.choices(possible, k=luck.randint(0, 2)))
                 attempts.append(attempt(run_id, ms, f"t{task}", number, depends_on=parents))
     model = SmallModel(spark, job_runs_tasks=attempts)
-    large = critical_path.large_runs(model.table("job_runs_tasks"), max_gathered)
+    stored = model.table("job_runs_tasks")
     expected = ordered(chains_by_topological_order(attempts))
     assert {None, 1, 4} <= {row[-1] for row in expected}
-    assert bag(critical_path.task_critical_path(model.attempts(), large)) == expected
+    assert bag(critical_path.task_critical_path(model.attempts(), stored, max_gathered)) == expected
 
 
 def test_dependencies_that_are_not_a_json_array_of_objects_name_nobody(spark):
@@ -104,6 +104,5 @@ def test_dependencies_that_are_not_a_json_array_of_objects_name_nobody(spark):
     ]
     attempts += [attempt(2, 10, "a"), attempt(2, 1, "b", depends_on='[1, null, {"task_key": "a"}]')]
     model = SmallModel(spark, job_runs_tasks=attempts)
-    large = critical_path.large_runs(model.table("job_runs_tasks"))
-    found = critical_path.task_critical_path(model.attempts(), large)
+    found = critical_path.task_critical_path(model.attempts(), model.table("job_runs_tasks"))
     assert bag(found, "critical_path_ms", "chain_length") == [(10, 1), (11, 2)]
