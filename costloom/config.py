@@ -52,10 +52,13 @@ class Period:
 
 
 def within(rows: DataFrame, period: Period | None) -> DataFrame:
-    """The rows whose `usage_date` lies in the period; all rows without one."""
+    """The rows whose `usage_date` lies in the period, or all. Prunes an archive's months."""
     if period is None:
         return rows
-    return rows.where(f"usage_date >= DATE '{period.first}' AND usage_date <= DATE '{period.last}'")
+    first, last = f"DATE '{period.first}'", f"DATE '{period.last}'"
+    if "event_month" in rows.columns:
+        rows = rows.where(f"event_month >= trunc({first}, 'month') AND event_month <= {last}")
+    return rows.where(f"usage_date >= {first} AND usage_date <= {last}")
 
 
 @dataclass(frozen=True)

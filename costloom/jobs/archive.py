@@ -15,8 +15,8 @@ from costloom.sources.table import Outputs, Table
 EVENT_TABLES = {"billing_usage": "usage_start_time", "node_timeline": "start_time"}
 SNAPSHOT_TABLES = ("list_prices", "cluster_history", "node_types")
 
-# An archive is partitioned by the UTC month of its time column. Within a month, each load covers a
-# later stretch of time than the one before, so Parquet statistics narrow a read further.
+# An archive is partitioned by month: that of `usage_date`, which reports filter on, or else of
+# the time column. Each load is a later stretch of time, so Parquet statistics do the rest.
 EVENT_MONTH = "event_month"
 
 # 1900-01-01 UTC, the mark of an empty archive.
@@ -41,7 +41,8 @@ def archive_increment(source: DataFrame, archive: Table, time_column: str) -> in
     """
     mark = latest_micros(archive, time_column, EARLIEST_MICROS)
     rows = source.where(f"{time_column} > timestamp_micros({mark})")
-    return archive.append(derive(rows, **{EVENT_MONTH: utc.month_of(time_column)}))
+    day = "usage_date" if "usage_date" in rows.columns else utc.date_of(time_column)
+    return archive.append(derive(rows, **{EVENT_MONTH: f"trunc({day}, 'month')"}))
 
 
 def archive_tables(

@@ -83,12 +83,16 @@ class CostModel:
         current = activity.current_runs(stored, prunable=not columns)
         return within(activity.job_runs_named(current, self.jobs), period)
 
-    def attempts(self, *columns: str) -> DataFrame:
-        """The current task attempts of known jobs. `columns` works as for `runs`."""
+    def current_attempts(self, *columns: str) -> DataFrame:
+        """Each task attempt in its latest state. `columns` works as for `runs`."""
         stored = activity.loads_for(self.table("job_runs_tasks"), self.period)
         stored = stored.select(*ATTEMPT_BASICS, *columns) if columns else stored
         current = activity.current_attempts(stored, prunable=not columns)
-        return within(activity.run_tasks_named(current, self.jobs), self.period)
+        return activity.started_in(current, self.period)
+
+    def attempts(self, *columns: str) -> DataFrame:
+        """The current attempts of known jobs."""
+        return activity.run_tasks_named(self.current_attempts(*columns), self.jobs)
 
     @cached_property
     def job_runs_named(self) -> DataFrame:
@@ -238,12 +242,16 @@ class RefreshedModel(CostModel):
         return Outputs(self.spark, self.data_dir).table(name).read(columns)
 
     def table(self, name: str) -> DataFrame:
-        partition = {"event_month": "date"} if name == "node_timeline" else {}
+        partition = {"event_month": "date"} if name in ("billing_usage", "node_timeline") else {}
         return self._written(name, {**INPUTS[name], **partition})
 
     def table_or_empty(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def current_attempts(self, *columns: str) -> DataFrame:
+        """A refresh stores each attempt once, which spares every report its largest shuffle."""
+        return activity.started_in(self.table("job_runs_tasks"), self.period)
+
     def entity(self, entity: Entity) -> DataFrame:
         return self._written(entity.table, {"workspace_id": "string", **entity.columns})
 

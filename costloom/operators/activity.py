@@ -17,6 +17,14 @@ CREATOR_GRAIN = ("workspace_id", "job_run_creator", *CLUSTER_DAY, *OUTCOME)
 JOB_GRAIN = (*JOB_KEY, "job_run_creator", *CLUSTER_DAY, *OUTCOME)
 
 
+def started_in(stored: DataFrame, period: Period | None) -> DataFrame:
+    """The rows whose `start_time` lies in the period, as a filter that reaches the scan."""
+    if period is None:
+        return stored
+    first, last = (utc.midnight_millis(day) for day in (period.first, period.last))
+    return stored.where(f"start_time >= {first} AND start_time < {last + utc.MS_PER_DAY}")
+
+
 def loads_for(stored: DataFrame, period: Period | None) -> DataFrame:
     """The stored runs or attempts from the first load on that saw any start within the period.
 
@@ -26,9 +34,8 @@ def loads_for(stored: DataFrame, period: Period | None) -> DataFrame:
     """
     if period is None:
         return stored
-    first, last = (utc.midnight_millis(day) for day in (period.first, period.last))
-    started = stored.where(f"start_time >= {first} AND start_time < {last + utc.MS_PER_DAY}")
-    return stored.where(F.col("snapshot_time") >= started.selectExpr("min(snapshot_time)").scalar())
+    first_load = started_in(stored, period).selectExpr("min(snapshot_time)")
+    return stored.where(F.col("snapshot_time") >= first_load.scalar())
 
 
 def current_runs(job_runs: DataFrame, prunable: bool = False) -> DataFrame:

@@ -119,7 +119,7 @@ def workspace_spend_forecast(
     horizon_days: int = 30,
 ) -> DataFrame:
     """Each workspace's expected daily spend after the period, by its trend within it."""
-    daily = CostModel.open(spark, data_dir).cost_by_workspace
+    daily = CostModel.open(spark, data_dir, period).cost_by_workspace
     return forecast.workspace_spend_forecast(daily, period, horizon_days)
 
 

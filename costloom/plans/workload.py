@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.config import Period
 from costloom.model import CostModel
 from costloom.operators import cluster_groups, critical_path, durations, failure_risk, reliability
-from costloom.operators.activity import current_attempts
 from costloom.operators.reliability import Job
 from costloom.plans import defaults
 
@@ -120,8 +119,7 @@ def job_result_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retries_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many retries reach each attempt number. Those of unknown jobs count too."""
-    stored = CostModel.open(spark, data_dir).table("job_runs_tasks")
-    return reliability.retries_by_attempt(current_attempts(stored))
+    return reliability.retries_by_attempt(CostModel.open(spark, data_dir).current_attempts())
 
 
 def retried_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

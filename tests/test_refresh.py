@@ -1,3 +1,4 @@
+import re
 import shutil
 from datetime import date
 
@@ -6,6 +7,7 @@ import pytest
 
 from costloom import CostModel, cli
 from costloom.jobs import archive, refresh, views
+from costloom.operators.duplicates import count_duplicates
 from costloom.plans import chargeback, defaults, fleet, loads, sql, statements
 from costloom.sources.schemas import INPUTS, SchemaError
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -70,6 +72,21 @@ def test_reports_and_views_read_the_written_tables(spark, small_dir, refreshed,
         assert_same_rows(from_output, from_input)
 
 
+def test_written_attempts_are_read_without_a_shuffle(spark, refreshed, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    model = CostModel.open(spark, refreshed[0], defaults.RETRY_PERIOD)
+    assert count_duplicates(model.table("job_runs_tasks"), ["task_id"]).first().surplus_rows == 0
+    plan = model.current_attempts()._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(start_time" in plan and "Exchange" not in plan
+
+
+def test_a_period_prunes_the_months_of_the_usage_archive(spark, refreshed, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    usage = CostModel.open(spark, refreshed[0], defaults.RETRY_PERIOD).usage_cost
+    plan = usage._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: [^]]*event_month#\d+ >= 2024-05-01", plan)
+
+
 def test_faulty_inputs_are_all_named_before_anything_is_written(spark, copied_inputs):
     names = pq.read_table(copied_inputs / "workspaces.parquet")
     pq.write_table(
