@@ -1,7 +1,7 @@
 WITH listed AS (
     SELECT workspace_id, job_id, run_id, task.key::INTEGER + 1 AS task_index,
            [IF(regexp_full_match(text, '[\s\pZ]*(nan)?[\s\pZ]*'), NULL, text)
-            FOR text IN json_extract_string(task.value, [
+            FOR text IN json_extract_string(json_normalize(task.value), [
                 '$.task_key', '$.attempt_number', '$.cluster_instance.cluster_id', '$.start_time',
                 '$.execution_duration', '$.state.result_state', '$.state.state_message'])] AS f
     FROM freshest_runs, json_each(item, '$.tasks') AS task
