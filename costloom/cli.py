@@ -60,6 +60,10 @@ QUERY_OPTIONS = {
     "top_n": (int, "N"),
     "skip": (int, "N"),
     "horizon_days": (int, "N"),
+    "trailing_days": (int, "N"),
+    "target_percent": (int, "N"),
+    "profiles": (int, "N"),
+    "size": (int, "N"),
     "prefix": (str, "TEXT"),
     "tag": (str, "KEY"),
     "output_dir": (str, "FOLDER"),

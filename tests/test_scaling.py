@@ -50,6 +50,11 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, set_conf):
     assert "skew=true" in final_plan(aggregate(splittable, ["k"], total="sum(v * n)"))
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="id"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize(
     ("query", "tables"),
     [
