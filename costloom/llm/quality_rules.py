@@ -34,67 +34,86 @@ class Rule(NamedTuple):
         return f"CASE WHEN {self.against} THEN -1 WHEN {self.in_favour} THEN 1 ELSE 0 END"
 
 
+# Votes count as independent evidence, so only one rule speaks in favour for each aspect of a text:
+# its characters, its sentences and its words.
 RULES = (
-    Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
-    Rule("punctuation", "n_punctuation > 0.15 * word_chars", "n_punctuation < 0.1 * word_chars"),
     Rule("letters", "n_letters < 0.75 * word_chars", "n_letters > 0.88 * word_chars"),
+    Rule("symbols", "n_symbols > 0.1 * n_words"),
+    Rule("punctuation", "n_punctuation > 0.6 * n_words"),
     Rule("capitals", "n_capitals > 0.5 * n_letters"),
     Rule("digits", "n_digits > 0.3 * word_chars"),
-    Rule("exclamations", "n_exclamations > 0.2 * n_words"),
     Rule(
         "sentences",
         "n_sentence_ends > 0.5 * n_words OR n_words > 100 * (n_sentence_ends + 1)",
         "n_words BETWEEN 4 * n_sentence_ends + 1 AND 40 * n_sentence_ends",
     ),
-    Rule("separators", "n_punctuation - n_sentence_ends > 0.6 * n_words"),
+    Rule("exclamations", "n_exclamations > 0.2 * n_words"),
+    Rule("top_word", "n_top_word > 0.25 * n_words + 2", "n_top_word < 0.15 * n_words"),
+    Rule("lettered_words", "n_lettered_words < 0.8 * n_words"),
     Rule("word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
-    Rule("top_word", "n_top_word > 0.25 * n_words + 2"),
     Rule("vocabulary", "n_distinct_words * n_distinct_words < n_words"),
-    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repetition", "n_dup_lines > 0.3 * n_lines OR n_repeat_words > 0.2 * n_words"),
 )
 MAX_RULES = 12
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
-# Before any data, a rule is believed to be right this often, with the weight of so many votes.
-PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 10
-ACCURACY_RANGE = 0.5, 0.99
+# Imagined votes of each rule (against, none, in favour) on bad and on good documents. They start
+# the estimate, and say which class is which.
+PRIOR_VOTES = np.array([[4.0, 5.0, 1.0], [0.2, 5.0, 4.8]])[:, None, :]
 MAX_ITERATIONS, TOLERANCE = 500, 1e-9
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule the chance that a vote of it is right."""
+    """The `shares` of bad and good documents, and by class and rule the `chances` of each vote.
 
-    good_share: float
-    accuracies: np.ndarray
+    Junk comes in kinds, and a rule sees only some of them. So a rule's accuracy is estimated for
+    either class apart: it may miss most bad documents and still be right whenever it objects.
+    """
+
+    shares: np.ndarray
+    chances: np.ndarray
+
+    @classmethod
+    def from_tallies(cls, documents: np.ndarray, votes: np.ndarray) -> "LabelModel":
+        documents, votes = documents + 1, votes + PRIOR_VOTES
+        return cls(documents / documents.sum(), votes / votes.sum(axis=2, keepdims=True))
+
+    @property
+    def accuracies(self) -> np.ndarray:
+        """For each rule, the chance that a vote which it casts is right."""
+        bad, good = self.shares[:, None, None] * self.chances
+        return (bad[:, 0] + good[:, 2]) / (1 - bad[:, 1] - good[:, 1])
 
     @property
-    def log_odds(self) -> np.ndarray:
-        """Those of a document without votes, followed by what each rule's vote adds to them."""
-        chances = np.array([self.good_share, *self.accuracies])
-        return np.log(chances / (1 - chances))
+    def prior(self) -> float:
+        return float(np.log(self.shares[1] / self.shares[0]))
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.log_odds[0] - votes @ self.log_odds[1:]))
+    @property
+    def evidence(self) -> np.ndarray:
+        """By rule and vote, what it adds to the log odds. Only a vote against can lower them."""
+        log_ratios = np.log(self.chances[1] / self.chances[0])
+        return log_ratios.clip([-np.inf, 0, 0], [0, np.inf, np.inf])
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """From the distinct rows of votes, and the number of documents with each."""
-        model, cast = cls(0.5, np.full(votes.shape[1], PRIOR_ACCURACY)), counts @ (votes != 0)
+        cast = votes[:, :, None] == [-1, 0, 1]
+        model = cls.from_tallies(np.zeros(2), np.zeros((2, *cast.shape[1:])))
         for _ in range(MAX_ITERATIONS):
-            good = counts * model.posterior(votes)
-            right = good @ (votes > 0) + (counts - good) @ (votes < 0)
-            accuracies = (right + PRIOR_ACCURACY * PRIOR_VOTES) / (cast + PRIOR_VOTES)
-            share, earlier = (good.sum() + 1) / (counts.sum() + 2), model
-            model = cls(share, accuracies.clip(*ACCURACY_RANGE))
-            if np.abs(model.log_odds - earlier.log_odds).max() < TOLERANCE:
+            good = 1 / (1 + np.exp(-model.prior - np.tensordot(cast, model.evidence)))
+            expected, earlier = counts * np.stack([1 - good, good]), model
+            model = cls.from_tallies(expected.sum(axis=1), np.tensordot(expected, cast, 1))
+            if np.abs(model.chances - earlier.chances).max() < TOLERANCE:
                 break
         return model
 
     def posterior_sql(self) -> str:
-        prior, *weights = self.log_odds.tolist()
-        weighted = "".join(f" + {weight!r}D * votes[{rule}]" for rule, weight in enumerate(weights))
-        return f"1 / (1 + exp(-({prior!r}D{weighted})))"
+        evidence = "".join(
+            f" + array({against}D, {silent}D, {in_favour}D)[votes[{rule}] + 1]"
+            for rule, (against, silent, in_favour) in enumerate(self.evidence.tolist())
+        )
+        return f"1 / (1 + exp(-({self.prior}D{evidence})))"
 
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

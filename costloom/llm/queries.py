@@ -93,14 +93,15 @@ WITH texts AS (
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS content
+           unnest([words[i:i + 7] FOR i IN range(1, len(words) - 6)]) AS content
     FROM texts),
 repeats AS (
     SELECT doc_id, count(DISTINCT start + shift) AS covered
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(8) s(shift)
     GROUP BY doc_id),
 counted AS (
-    SELECT *, [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    SELECT *, [line FOR line IN string_split(text, chr(10))
+               IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM texts LEFT JOIN repeats USING (doc_id))
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

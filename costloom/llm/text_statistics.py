@@ -37,6 +37,7 @@ CHARACTER_COUNTS = {
 STATISTICS = [
     "n_words",
     *CHARACTER_COUNTS,
+    "n_lettered_words",
     "n_lines",
     "n_dup_lines",
     "n_repeat_words",
@@ -73,14 +74,18 @@ def _repeat_words(words: Ragged) -> np.ndarray:
     return words.sums(covered)
 
 
-def measure(texts: pa.Array) -> Columns:
-    """The `STATISTICS`. Words end at ASCII white space, and lines count if they hold a word."""
+def _character_counts(texts: pa.Array) -> Columns:
     points = code_points(texts)
     classes = map_characters(points.values, _classes, np.uint8)
-    characters = {
-        name: points.sums((classes >> bit) & 1, np.int32) for bit, name in enumerate(CHARACTER_COUNTS)
-    }
+    counted = {name: classes & (1 << bit) != 0 for bit, name in enumerate(CHARACTER_COUNTS)}
+    starts, _ = find_runs(points, counted["word_chars"])
+    has_letter = np.logical_or.reduceat(counted["n_letters"], starts.values)
+    counts = {name: points.sums(flags, np.int32) for name, flags in counted.items()}
+    return {**counts, "n_lettered_words": starts.sums(has_letter)}
 
+
+def measure(texts: pa.Array) -> Columns:
+    """The `STATISTICS`. Words end at ASCII white space, and lines count if they hold a word."""
     data = Ragged.from_binary(texts)
     starts, lengths = find_runs(data, ~is_blank(data.values))
     words = Ragged(span_hashes(data.values, starts.values, lengths), starts.offsets)
@@ -94,7 +99,7 @@ def measure(texts: pa.Array) -> Columns:
     line_hashes = span_hashes(data.values, line_starts.values, line_lengths)
     lines = Ragged(line_hashes, line_starts.offsets).where(has_word)
     return {
-        **characters,
+        **_character_counts(texts),
         "n_words": words.lengths,
         "n_lines": lines.lengths,
         "n_dup_lines": lines.lengths - _frequencies(lines).lengths,

@@ -13,7 +13,7 @@ def test_accuracies_are_recovered_without_labels():
     votes *= generator.random(votes.shape) < 0.7
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(accuracies, abs=0.01)
-    assert model.good_share == pytest.approx(0.7, abs=0.01)
+    assert model.shares == pytest.approx([0.3, 0.7], abs=0.01)
 
 
 def test_counts_worked_by_hand(spark):
