@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import GOLDEN, Ragged, changes, find_runs, mix, span_hashes
+from costloom.llm.arrays import GOLDEN, Ragged, changes, eight_bytes_at, find_runs, mix, span_hashes
 from costloom.llm.batches import (
     BATCH_BYTES,
     DOC_ID,
@@ -32,7 +32,7 @@ from costloom.session import materialize
 
 FEATURE_BITS = 22
 BIAS = 1 << FEATURE_BITS
-STEM_BYTES = 6
+STEM_BYTES = range(4, 9)
 PAIR_DISTANCES = (1, 2, 3)
 
 
@@ -42,10 +42,14 @@ def hashed_features(texts: pa.Array) -> Ragged:
     in_word = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
     starts, lengths = find_runs(data, in_word.take(data.values))
     words = span_hashes(data.values, starts.values, lengths)
-    stems = span_hashes(data.values, starts.values, np.minimum(lengths, STEM_BYTES))
+    beginnings = eight_bytes_at(data.values)[starts.values]
     owners = starts.owners().astype(np.uint64) << np.uint64(FEATURE_BITS)
     spare_bits = np.uint64(64 - FEATURE_BITS)
-    keys = [owners | (words >> spare_bits), owners | (stems >> spare_bits)]
+    keys = [owners | (words >> spare_bits)]
+    for length in STEM_BYTES:
+        long_enough = np.flatnonzero(lengths >= length)
+        stems = mix(beginnings[long_enough] << np.uint64(64 - 8 * length))
+        keys.append(owners[long_enough] | (stems >> spare_bits))
     for distance in PAIR_DISTANCES:
         pairs = mix(words[:-distance] * GOLDEN + words[distance:] + np.uint64(distance))
         same_text = owners[:-distance] == owners[distance:]
@@ -108,7 +112,7 @@ class Ftrl:
         z, root_n, l1 = np.zeros(len(features)), np.zeros(len(features)), penalty
         shuffler = np.random.default_rng(0)
         for epoch in range(1, self.epochs + 1):
-            # The noise in z grows with the root of the number of updates, so the threshold does too.
+            # The noise in z grows with the root of the number of updates, and so does l1.
             l1 = penalty * math.sqrt(epoch)
             for example in shuffler.permutation(len(examples)):
                 slots = examples[example].astype(np.intp)
@@ -158,8 +162,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> T
     examples, _ = materialize(corpus(docs).join(F.broadcast(sample), "doc_id"))
     text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(text_bytes / ftrl.shard_bytes))
-    dealt = examples.repartitionById(shards, F.hash("doc_id")).sortWithinPartitions("doc_id", "text")
-    learned = map_partitions(dealt, ftrl.learn_shard, "feature int, weight double")
+    dealt = examples.repartitionById(shards, F.hash("doc_id"))
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
+    learned = map_partitions(ordered, ftrl.learn_shard, "feature int, weight double")
     mixed = aggregate(learned, ["feature"], weight=f"sum(weight) / {shards}").toArrow()
     return ToxicityModel(mixed["feature"].to_numpy(), mixed["weight"].to_numpy().astype(np.float32))
 

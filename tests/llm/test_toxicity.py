@@ -17,7 +17,7 @@ def remark(n: int) -> tuple[str, int]:
 def test_features_do_not_depend_on_neighbouring_texts():
     texts = ["a b c d", "", "e", "Ünder, LONGERWORD"]
     together = hashed_features(pa.array(texts))
-    assert together.lengths.tolist() == [4 + 3 + 2 + 1, 0, 1, 2 + 1 + 1]
+    assert together.lengths.tolist() == [4 + 3 + 2 + 1, 0, 1, 2 + 3 + 5 + 1]
     for features, text in zip(together, texts):
         assert features.tolist() == hashed_features(pa.array([text.lower()])).values.tolist()
 
