@@ -2,21 +2,23 @@
 
 The search raises the sum of the bins' squared fills. An exchange does that whenever it moves weight
 into the fuller of two bins, so free space collects in ever fewer bins, until one of them is empty.
+When a sweep empties none, the underfull bins and as many full ones are dealt anew to get unstuck.
 """
 
+import random
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 Bin = list[int]
 
 
-def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
-    """Put each item, longest first, into the bin that it leaves the least room in."""
+def _best_fit(items: Iterable[int], lengths: Sequence[int], capacity: int) -> list[Bin]:
+    """Put each item into the bin that it leaves the least room in."""
     bins: list[Bin] = []
     with_room: dict[int, list[Bin]] = defaultdict(list)
     rooms = 0  # Bit n is set while some bin has exactly n free places.
-    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
+    for item in items:
         if fitting := rooms >> lengths[item]:
             room = lengths[item] + (fitting & -fitting).bit_length() - 1
             chosen = with_room[room].pop()
@@ -31,6 +33,11 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
     return bins
 
 
+def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
+    longest_first = sorted(range(len(lengths)), key=lambda item: -lengths[item])
+    return _best_fit(longest_first, lengths, capacity)
+
+
 class _Sweep:
     """One pass over the underfull bins, fullest first. Each tops itself up from the later ones.
 
@@ -77,9 +84,8 @@ class _Sweep:
             if gain := ((self.offered_weights >> (weight + 1)) & within_room).bit_length():
                 yield gain, weight + gain, given
 
-    def run(self) -> int:
-        """Change the bins in place, and return the number of exchanges."""
-        exchanges = 0
+    def run(self) -> None:
+        """Change the bins in place."""
         for receiver, items in enumerate(self.bins):
             self._withdraw(receiver)
             while items and (best := max(self._exchanges(items), default=None)):
@@ -91,15 +97,29 @@ class _Sweep:
                 items[:] = [*(item for item in items if item not in given), *taken]
                 self.bins[donor][:] = [*(x for x in self.bins[donor] if x not in taken), *given]
                 self._offer(donor)
-                exchanges += 1
-        return exchanges
 
 
 def improve(bins: list[Bin], lengths: Sequence[int], capacity: int, max_sweeps: int) -> list[Bin]:
-    """Move and swap items until no exchange helps, or no packing could need fewer bins."""
-    bins, fewest = [list(items) for items in bins], -(-sum(lengths) // capacity)
+    """The best packing that the search meets. It ends early if none could need fewer bins."""
+
+    def fill(items: Bin) -> int:
+        return sum(lengths[item] for item in items)
+
+    best, best_squares = bins, sum(fill(items) ** 2 for items in bins)
+    fewest, shuffler = -(-sum(lengths) // capacity), random.Random(0)
     for _ in range(max_sweeps):
-        if len(bins) == fewest or not _Sweep(bins, lengths, capacity).run():
+        if len(best) == fewest:
             break
-        bins = [items for items in bins if items]
-    return bins
+        swept = [list(items) for items in bins]
+        _Sweep(swept, lengths, capacity).run()
+        bins = [items for items in swept if items]
+        squares = sum(fill(items) ** 2 for items in bins)
+        if squares > best_squares and len(bins) <= len(best):
+            best, best_squares = bins, squares
+        if len(bins) == len(swept):
+            bins = sorted(bins, key=lambda items: (fill(items) == capacity, shuffler.random()))
+            opened = 2 * sum(fill(items) < capacity for items in bins)
+            loose = [item for items in bins[:opened] for item in items]
+            shuffler.shuffle(loose)
+            bins[:opened] = _best_fit(loose, lengths, capacity)
+    return best
