@@ -52,7 +52,8 @@ def _map_groups(
         if done:
             yield {name: [row[name] for row in done] for name in done[0]}
 
-    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), stream, schema)
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return map_partitions(ordered, stream, schema)
 
 
 def text_messages(conversations: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def format_conversations(
     """One row per segment: `conv_id`, `segment`, `n_turns`, `text`, `loss_spans`, `attachments`.
 
     `messages` has `conv_id`, `turn`, `role` and `parts`; other columns are ignored. A part is a
-    struct with a `type` and that type's fields (see `chat_template`). Sorted by `segment`, the texts
+    struct with a `type` and its fields (see `chat_template`). Sorted by `segment`, the texts
     make up the conversation. The loss spans cover the assistant's text and nothing else. Each
     attachment has its placeholder's position and the tokens that it expands to.
 

@@ -83,7 +83,7 @@ def _densified(registers: np.ndarray) -> np.ndarray:
 def band_width(threshold: float, miss_chance: float) -> int:
     """The most registers per band with which a pair at `threshold` is missed that rarely."""
     widths = range(1, BUCKETS + 1)
-    safe = (width for width in widths if (1 - threshold**width) ** (BUCKETS // width) <= miss_chance)
+    safe = (n for n in widths if (1 - threshold**n) ** (BUCKETS // n) <= miss_chance)
     return max(safe, default=1)
 
 

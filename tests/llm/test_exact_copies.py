@@ -23,7 +23,8 @@ def test_few_unique_rows_are_suspected(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_text(spark):
-    docs = documents(spark, ["a", "A", "b", "b", "c", "C", "d", None], [1, 2, 3, 3, None, 4, None, 5])
+    texts = ["a", "A", "b", "b", "c", "C", "d", None]
+    docs = documents(spark, texts, [1, 2, 3, 3, None, 4, None, 5])
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
     texts = {doc_id: row["text"] for doc_id, row in by_id(kept).items()}

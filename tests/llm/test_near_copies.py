@@ -94,8 +94,8 @@ def test_the_corrected_estimate_is_unbiased(shared):
     for _ in range(1_500):
         hashes = generator.integers(0, 2**64, 4_000 - shared, np.uint64)
         both = np.concatenate([np.sort(hashes[:2_000]), np.sort(hashes[-2_000:])])
-        registers = hyperminhash.sketch(Ragged.from_lengths(both, [2_000, 2_000]))
-        found, _ = hyperminhash.estimate_jaccard(registers[0], 2_000, registers[1:], np.array([2_000]))
+        one, other = hyperminhash.sketch(Ragged.from_lengths(both, [2_000, 2_000]))
+        found, _ = hyperminhash.estimate_jaccard(one, 2_000, other[None], np.array([2_000]))
         errors.append(found[0] - shared / len(hashes))
     assert abs(np.mean(errors)) < 3 * np.std(errors) / len(errors) ** 0.5
 

@@ -38,7 +38,7 @@ def test_files_are_read_counted_and_searched(spark, tmp_path, ids_of):
     assert [(r.doc_id, r.start, r.ids) for r in found] == list(zip(doc_ids, starts, expected))
     assert dict(shards.count([2, 13, 7]).collect()) == {n: (stream == n).sum() for n in (2, 13, 7)}
     ends = [(r.doc_id, r.offset, r.position) for r in shards.find(2).orderBy("position").collect()]
-    assert ends == [(d, len(own) - 1, end - 1) for d, own, end in zip(doc_ids, expected, starts[1:])]
+    assert ends == [(d, len(own) - 1, n - 1) for d, own, n in zip(doc_ids, expected, starts[1:])]
     excerpt = shards.excerpt(doc_ids[9], start=100, length=5).collect()
     assert dict(excerpt) == {offset: expected[9][offset] for offset in range(100, 105)}
 
