@@ -26,7 +26,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a similarity of 0.8 on 5-word shingles."""
-    return near_copies.drop_near_copies(docs, near_copies.Similarity(shingle_words=5, threshold=0.8))
+    similarity = near_copies.Similarity(shingle_words=5, threshold=0.8)
+    return near_copies.drop_near_copies(docs, similarity)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
