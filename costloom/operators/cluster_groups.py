@@ -30,8 +30,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (a, b), the `leader` of each `node`'s component. Loops are ignored.
+def contract(edges: DataFrame, max_edges: int = 0) -> tuple[DataFrame, list[DataFrame]]:
+    """Shrink a graph of edges (a, b) to at most `max_edges`. Returns those and each pass's merges.
 
     Each pass merges every node into its chosen leader, and goes on with the edges between the
     merged nodes. A hub swallows its neighbours at once and a chain halves, so passes are few.
@@ -39,18 +39,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, edge_count = materialize(_simplified(edges))
     merges = []
-    while edge_count:
+    while edge_count > max_edges:
         merge, _ = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(merge)
         between_leaders = _relabel(_relabel(edges, "a", merge), "b", merge)
         edges, edge_count = materialize(_simplified(between_leaders))
+    return edges, merges
+
 
-    leaders = edges.selectExpr("a AS node", "b AS leader")
+def expand(leaders: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Carry the `leader` of each `node` of a contracted graph back to the nodes merged into it."""
     for merge in reversed(merges):
         leaders = _relabel(merge, "leader", leaders)
     return leaders
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges (a, b), the `leader` of each `node`'s component. Loops are ignored."""
+    no_edges, merges = contract(edges)
+    return expand(no_edges.toDF("node", "leader"), merges)
+
+
 def shared_cluster_groups(attempts: DataFrame) -> DataFrame:
     """Each cluster's group, named after its least cluster id, with the group's clusters and jobs.
 
