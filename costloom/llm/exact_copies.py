@@ -10,75 +10,20 @@ equal texts the largest `doc_id` stays; a null `doc_id` ranks below all others.
 """
 
 import hashlib
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import Ragged, run_offsets
-from costloom.llm.batches import (
-    Columns,
-    corpus,
-    map_partitions,
-    map_texts,
-    shuffle_partitions,
-)
+from costloom.llm.arrays import Ragged
+from costloom.llm.batches import Columns, corpus, map_texts
+from costloom.llm.bloom import MAX_FILTER_BYTES, bloom_filter
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import skew_join
 from costloom.session import materialize
 
-CELLS_PER_ROW = 10
-MAX_FILTER_BYTES = 128 << 20
-MAX_SEGMENT_CELLS = 1 << 24
-CELL_COUNT = np.dtype([("cell", "<u4"), ("count", "u1")])
-
-
-@dataclass(frozen=True)
-class BloomLayout:
-    """A filter cut into segments that are counted by separate tasks."""
-
-    segments: int
-    segment_cells: int
-    probes: int
-
-    @classmethod
-    def fit(cls, rows: int, max_bytes: int, tasks: int) -> "BloomLayout":
-        size = max(1, min(max_bytes, math.ceil(rows * CELLS_PER_ROW / 8)))
-        segments = max(min(tasks, size), math.ceil(size * 8 / MAX_SEGMENT_CELLS))
-        probes = max(1, round(size * 8 / max(rows, 1) / 2))
-        return cls(segments, size // segments * 8, probes)
-
-    def cells(self, digests: pa.Array) -> np.ndarray:
-        """One row of cells for each digest, by double hashing."""
-        words = Ragged.from_binary(digests, "<u8").values.reshape(-1, 4)
-        probed = words[:, :1] + words[:, 1:2] * np.arange(self.probes, dtype=np.uint64)
-        return (probed % np.uint64(self.segments * self.segment_cells)).astype(np.int64)
-
-    def count_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each batch's own filter in sparse form, one row for each segment that it touches."""
-        for batch in batches:
-            cells, counts = np.unique(self.cells(batch["digest"]), return_counts=True)
-            segments, cells = np.divmod(cells, self.segment_cells)
-            records = np.rec.fromarrays([cells, np.minimum(counts, 2)], dtype=CELL_COUNT)
-            offsets = run_offsets(segments)
-            yield {"segment": segments[offsets[:-1]], "cells": Ragged(records, offsets).to_binary()}
-
-    def merge_segment(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The bitmap of one segment's cells that were raised at least twice."""
-        counts, segment = np.zeros(self.segment_cells, np.uint8), None
-        for batch in batches:
-            segment = batch["segment"][:1]
-            records = Ragged.from_binary(batch["cells"], CELL_COUNT).values
-            cells, raised = np.unique(records["cell"].repeat(records["count"]), return_counts=True)
-            counts[cells] = np.minimum(counts[cells] + raised, 2)
-        if segment is not None:
-            yield {"segment": segment, "bits": [np.packbits(counts == 2).tobytes()]}
-
 
 def _digests(texts: pa.Array) -> pa.Array:
     lowered = Ragged.from_binary(pc.ascii_lower(texts))
@@ -89,24 +34,9 @@ def _first_pass(
     docs: DataFrame, max_filter_bytes: int
 ) -> tuple[DataFrame, Callable[[pa.Array], pa.Array]]:
     """The written digests of `docs`, and a test for tasks of whether digests may be repeated."""
-    spark = docs.sparkSession
     hashed = map_texts(corpus(docs), lambda texts: {"digest": _digests(texts)}, "digest binary")
     digests, rows = materialize(hashed)
-    layout = BloomLayout.fit(rows, max_filter_bytes, shuffle_partitions(spark))
-    raised = map_partitions(
-        digests.select("digest"), layout.count_cells, "segment int, cells binary"
-    ).repartitionById(layout.segments, "segment")
-    merged = map_partitions(raised, layout.merge_segment, "segment int, bits binary").toArrow()
-    bitmap = np.zeros((layout.segments, layout.segment_cells // 8), np.uint8)
-    for segment, bits in zip(merged["segment"].to_pylist(), Ragged.from_binary(merged["bits"])):
-        bitmap[segment] = bits
-    twice = spark.sparkContext.broadcast(bitmap.ravel())
-
-    def may_repeat(digests: pa.Array) -> pa.Array:
-        cells = layout.cells(digests)
-        return pa.array((twice.value[cells >> 3] & (0x80 >> (cells & 7))).all(axis=1))
-
-    return digests, may_repeat
+    return digests, bloom_filter(digests.select("digest"), rows, 2, max_filter_bytes)
 
 
 def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -117,7 +47,7 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     alarms, and so a larger shuffle of digests, but the same result.
     """
     digests, may_repeat = _first_pass(docs, max_filter_bytes)
-    suspect: Column = F.arrow_udf(may_repeat, "boolean")("digest")
+    suspect = F.arrow_udf(may_repeat, "boolean")("digest")
     single = derive(digests.where(~suspect), keep_id="doc_id", group_size="1L")
     suspects = digests.where(suspect)
     groups = aggregate(suspects, ["digest"], keep_id="max(doc_id)", group_size="count(*)")
