@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.sources.folder import Folder
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -34,6 +37,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them; speed does."""
@@ -81,11 +86,27 @@ def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
     Loops use this in place of `checkpoint`, which hands on the size estimate of its input. Each
     pass's joins would multiply that estimate again, until planning takes longer than the work.
     """
-    path = new_shared_folder(rows.sparkSession, "step")
+    temporary = _temporary_folder.get()
+    path = new_shared_folder(rows.sparkSession, f"{temporary}/step" if temporary else "step")
     count = write_new(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, what `materialize` wrote within it.
+
+    That is safe for a block that writes its results, since no DataFrame of it is used afterwards.
+    """
+    name = f"steps-{uuid.uuid4().hex}"
+    outer = _temporary_folder.set(name)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        Folder(spark, shared_root(spark)).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block that reads them more than once."""
@@ -102,5 +123,6 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     Waits for all of them, then returns their results in order or raises the first one's error.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]

@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark reads: HDFS, object store or local."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,11 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -39,12 +45,18 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = self._at(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def remove(self, name: str) -> None:
+        self._files.delete(self._at(name), True)

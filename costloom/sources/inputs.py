@@ -1,7 +1,7 @@
 """The input folder: one Parquet file or directory named `<table>.parquet` for each table."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from costloom.sources.folder import Folder
 class Inputs:
     spark: SparkSession
     path: str
+    _whole: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, table: str) -> DataFrame:
         """The table's declared columns. No file is opened until a query runs."""
@@ -25,8 +26,13 @@ class Inputs:
         return reader.parquet(f"{self.path}/{table}.parquet")
 
     def read_whole(self, table: str) -> DataFrame:
-        """All columns that the table has, declared or not."""
-        return self.spark.read.parquet(f"{self.path}/{table}.parquet", mergeSchema=True)
+        """All columns that the table has, declared or not. The footers are read only once."""
+        if table not in self._whole:
+            self._whole[table] = self._inferred(table, every_file=True)
+        return self._whole[table]
+
+    def _inferred(self, table: str, every_file: bool) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{table}.parquet", mergeSchema=every_file)
 
     def read_or_empty(self, table: str) -> DataFrame:
         if self.has(table):
@@ -36,15 +42,22 @@ class Inputs:
     def has(self, table: str) -> bool:
         return Folder(self.spark, self.path).has(f"{table}.parquet")
 
-    def check(self, tables: Mapping[str, Mapping[str, str]]) -> None:
-        """Raise one SchemaError that lists all that the tables lack of the given columns."""
-        checks = [partial(self._mismatches, table, columns) for table, columns in tables.items()]
+    def check(self, tables: Mapping[str, Mapping[str, str]], whole: Collection[str] = ()) -> None:
+        """Raise one SchemaError that lists all that the tables lack of the given columns.
+
+        One file stands for a table, unless it is among those that will be read `whole` anyway.
+        """
+        checks = [
+            partial(self._mismatches, table, columns, table in whole)
+            for table, columns in tables.items()
+        ]
         problems = [problem for found in side_by_side(self.spark, checks) for problem in found]
         if problems:
             raise schemas.SchemaError("; ".join(problems))
 
-    def _mismatches(self, table: str, columns: Mapping[str, str]) -> list[str]:
+    def _mismatches(self, table: str, columns: Mapping[str, str], whole: bool) -> list[str]:
         if not self.has(table):
             return [f"{table} is missing"]
         declared = StructType.fromDDL(ddl(columns))
-        return schemas.mismatches(table, declared, self.read_whole(table).schema)
+        found = self.read_whole(table) if whole else self._inferred(table, every_file=False)
+        return schemas.mismatches(table, declared, found.schema)

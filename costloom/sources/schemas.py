@@ -136,6 +136,15 @@ INPUTS: Mapping[str, Mapping[str, str]] = {
         "status_code": "int",
         "body": "string",
     },
+    "column_catalog": {
+        "catalog_name": "string",
+        "schema_name": "string",
+        "table_name": "string",
+        "column_name": "string",
+        "ordinal_position": "int",
+        "data_type": "string",
+    },
+    "json_payloads": {"payload_id": "bigint", "body": "string"},
 }
 
 # Job and run ids are unique only within a workspace. Cluster ids are global.

@@ -3,19 +3,21 @@
 Spark's own append can leave half a batch behind, and its overwrite deletes the old rows before the
 new ones exist. So each load is written to a new subfolder, and only then named in a small manifest:
 
-    jobs/_load=00000001/part-....parquet
-    jobs/_load=00000002/part-....parquet
-    jobs/_manifest-00000002.json          the current loads and their common schema
+    jobs/__load=00000001/part-....parquet
+    jobs/__load=00000002/part-....parquet
+    jobs/_manifests/00000002.json         the current loads and their common schema
 
 Readers follow the newest manifest, so a load that fails changes nothing. No file is ever changed or
 deleted; `superseded` lists what a retention policy may remove. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
     DataType,
@@ -27,17 +29,22 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from costloom.functions.text import identifier
-from costloom.operators.duplicates import latest_rows
+from costloom.functions.text import identifier, identifiers
 from costloom.operators.frames import conform, derive, union_all
 from costloom.session import new_shared_folder, write_new
 from costloom.sources.folder import Folder
 from costloom.sources.schemas import SchemaError
 
-LOAD = "_load"
-MANIFEST = "_manifest-"
+# No flattened JSON member has this name, since those never hold two underscores in a row.
+LOAD = "__load"
+MANIFESTS = "_manifests"
 NUMBER_TYPES = [IntegerType(), LongType(), DoubleType()]
 
+# A load is left alone if it has this many times the rows of all later ones.
+MERGE_RATIO = 4
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def evolve_schema(stored: StructType, incoming: StructType, nested: bool = False) -> StructType:
     """A schema that holds both: the stored columns, widened where needed, then the new ones."""
@@ -56,30 +63,66 @@ def _wider_type(name: str, stored: DataType, incoming: DataType, nested: bool) -
         return evolve_schema(stored, incoming, nested=True)
     if not nested and isinstance(stored, AtomicType) and isinstance(incoming, AtomicType):
         if stored in NUMBER_TYPES and incoming in NUMBER_TYPES:
-            return max(stored, incoming, key=NUMBER_TYPES.index)
+            narrow, wide = sorted([stored, incoming], key=NUMBER_TYPES.index)
+            # A double would lose the last digits of a large bigint.
+            return wide if narrow == IntegerType() else StringType()
         if StringType() in (stored, incoming):
             return StringType()
     raise SchemaError(f"{name} is stored as {stored.simpleString()}, not {incoming.simpleString()}")
 
 
-def _casts(found: StructType, wanted: StructType) -> dict[str, str]:
-    """The casts that give `found`'s plain columns the types that they have in `wanted`."""
+def _narrower(found: StructType, wanted: StructType) -> dict[str, str]:
+    """The names and types of `found`'s plain columns that have another type in `wanted`."""
     types = {column.name.lower(): column.dataType for column in wanted}
     return {
-        column.name: f"CAST({identifier(column.name)} AS {kind.simpleString()})"
+        column.name: column.dataType.simpleString()
         for column in found
         if isinstance(kind := types[column.name.lower()], AtomicType) and kind != column.dataType
     }
 
 
-def _manifest_name(load: int) -> str:
-    return f"{MANIFEST}{load:08d}.json"
+def _widened(rows: DataFrame, names: Iterable[str], schema: StructType) -> DataFrame:
+    types = {column.name.lower(): column.dataType.simpleString() for column in schema}
+    casts = {name: f"CAST({identifier(name)} AS {types[name.lower()]})" for name in names}
+    return derive(rows, **casts) if casts else rows
+
+
+@dataclass(frozen=True)
+class Load:
+    """`stored_types` has the columns that the table has widened since this load was written."""
+
+    number: int
+    rows: int
+    is_upsert: bool = False
+    stored_types: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    loads: list[int] = field(default_factory=list)
+    """`keys` are those that upserts go by, and `batch_id` is the last stream batch applied."""
+
+    entries: list[Load] = field(default_factory=list)
     schema: StructType = field(default_factory=StructType)
+    keys: Sequence[str] = ()
+    batch_id: int | None = None
+
+    @property
+    def loads(self) -> list[int]:
+        return [load.number for load in self.entries]
+
+    @property
+    def file_name(self) -> str:
+        return f"{max(self.loads, default=0):08d}.json"
+
+    def to_json(self) -> str:
+        entries = [asdict(load) for load in self.entries]
+        return json.dumps({**vars(self), "entries": entries, "schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Manifest":
+        content = json.loads(text)
+        entries = [Load(**load) for load in content.pop("entries")]
+        return cls(entries, StructType.fromJson(content.pop("schema")), **content)
 
 
 class Table:
@@ -88,75 +131,121 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.manifests = self.folder.subfolder(MANIFESTS)
         self.partition_by = partition_by
 
     def manifest(self) -> Manifest:
-        written = self._manifests()
-        if not written:
-            return Manifest()
-        newest = json.loads(self.folder.read_text(written[-1]))
-        return Manifest(newest["loads"], StructType.fromJson(newest["schema"]))
+        written = self._manifest_names()
+        return Manifest.from_json(self.manifests.read_text(written[-1])) if written else Manifest()
 
     def exists(self) -> bool:
         return bool(self.manifest().loads)
 
-    def read(self, columns: Mapping[str, str] | None = None) -> DataFrame:
+    def read(
+        self, columns: Mapping[str, str] | None = None, narrow: Narrowing | None = None
+    ) -> DataFrame:
         """The rows as they are now; later loads don't change what the DataFrame holds.
 
         `columns` asks for exactly these names and types, which also works before the first load.
-        Among them may be `_load`, the number of the load that wrote the row.
+        `narrow` filters the rows before those that an upsert replaced are taken out. So it must
+        keep a key's later rows whenever it keeps an earlier one.
         """
-        manifest = self.manifest()
-        rows = self._scan(manifest)
-        if columns is not None:
-            return conform(rows, columns)
-        return rows.selectExpr(*map(identifier, manifest.schema.names))
+        return self._rows(self.manifest(), columns, narrow)
+
+    def read_loads(self, loads: Sequence[int], columns: Mapping[str, str]) -> DataFrame:
+        """The rows of some of the current loads. The others' folders aren't opened."""
+        manifest, wanted = self.manifest(), set(loads)
+        entries = [load for load in manifest.entries if load.number in wanted]
+        return self._rows(replace(manifest, entries=entries), columns)
 
     def read_last_load(self, columns: Mapping[str, str]) -> DataFrame:
-        manifest = self.manifest()
-        return conform(self._scan(Manifest(manifest.loads[-1:], manifest.schema)), columns)
+        return self.read_loads(self.manifest().loads[-1:], columns)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number. New columns extend the table; older rows read null.
+    def append(
+        self, rows: DataFrame, replacing: Sequence[str] = (), batch_id: int | None = None
+    ) -> int:
+        """Add rows and return their number. They replace those with the same `replacing` keys.
 
-        Only a column that outgrows its stored type makes the older rows be written again.
+        Stored files are never touched. New columns extend the table, and older rows read null
+        there. A column that outgrows its type is cast when the older rows are read.
         """
         before = self.manifest()
         schema = evolve_schema(before.schema, rows.schema)
-        rows = derive(rows, **_casts(rows.schema, schema))
-        if widened := _casts(before.schema, schema):
-            stored = derive(self.read(), **widened)
-            return self.replace(union_all([stored, rows])) - stored.count()
-        load, count = self._write(rows)
-        if count or not before.loads:
-            self._commit(Manifest([*before.loads, load], schema))
-        return count
+        load = self._write(_widened(rows, _narrower(rows.schema, schema), schema), bool(replacing))
+        outgrown = _narrower(before.schema, schema)
+        older = [replace(old, stored_types=outgrown | old.stored_types) for old in before.entries]
+        if load.rows or not older:
+            self.commit(Manifest([*older, load], schema, replacing or before.keys, batch_id))
+        return load.rows
 
     def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
         """Replace rows and schema, and return the number of rows. `rows` may read this table."""
-        load, count = self._write(rows)
-        if count or not unless_empty:
-            self._commit(Manifest([load], rows.schema))
-        return count
+        load = self._write(rows)
+        if load.rows or not unless_empty:
+            self.commit(Manifest([load], rows.schema))
+        return load.rows
+
+    def merge_recent_loads(self) -> None:
+        """Write the last loads as one, back to a load that is far larger than they are together.
+
+        A row is thus written again only a few times, however long the table keeps growing.
+        """
+        manifest = self.manifest()
+        older, recent = manifest.entries[:-2], manifest.entries[-2:]
+        while older and older[-1].rows <= MERGE_RATIO * sum(load.rows for load in recent):
+            recent.insert(0, older.pop())
+        is_upsert = any(load.is_upsert for load in recent)
+        merged = self._write(self._rows(replace(manifest, entries=recent)), is_upsert)
+        self.commit(replace(manifest, entries=[*older, merged]))
+
+    def commit(self, manifest: Manifest) -> None:
+        self.manifests.write_text(manifest.file_name, manifest.to_json())
 
     def superseded(self) -> list[str]:
         """Old manifests, and the replaced, empty and failed loads from before the newest one."""
-        current = self.manifest().loads
-        newest = max(current, default=0)
-        unused = {load for load in self._started_loads() if load < newest}.difference(current)
-        outdated = [name for name in self._manifests() if name < _manifest_name(newest)]
+        current = self.manifest()
+        newest = max(current.loads, default=0)
+        unused = {load for load in self._started_loads() if load < newest}.difference(current.loads)
+        outdated = [name for name in self._manifest_names() if name < current.file_name]
         loads = [self._load_path(load) for load in sorted(unused)]
-        return loads + [f"{self.folder.path}/{name}" for name in outdated]
+        return loads + [f"{self.manifests.path}/{name}" for name in outdated]
+
+    def _manifest_names(self) -> list[str]:
+        return [name for name in self.manifests.names() if name.endswith(".json")]
 
-    def _manifests(self) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith(MANIFEST)]
+    def _rows(
+        self,
+        manifest: Manifest,
+        columns: Mapping[str, str] | None = None,
+        narrow: Narrowing | None = None,
+    ) -> DataFrame:
+        rows = self._scan(manifest)
+        if narrow and manifest.entries:
+            rows = narrow(rows)
+        if upserts := [load.number for load in manifest.entries[1:] if load.is_upsert]:
+            # Upserts are mostly small enough for Spark to broadcast, and the rest isn't shuffled.
+            key = f"struct({identifiers(manifest.keys)})"
+            changed = rows.where(F.col(LOAD).isin(upserts))
+            newer = changed.selectExpr(f"{key} AS __key", f"{LOAD} AS __upsert")
+            rows = rows.join(newer, F.expr(f"{key} = __key AND {LOAD} < __upsert"), "left_anti")
+        if columns is not None:
+            return conform(rows, columns)
+        return rows.selectExpr(*map(identifier, manifest.schema.names))
 
     def _scan(self, manifest: Manifest) -> DataFrame:
-        if not manifest.loads:
-            return self.spark.range(0).select().limit(0)
-        schema = StructType([*manifest.schema, StructField(LOAD, IntegerType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self._load_path, manifest.loads))
+        """All stored rows with their `LOAD`. Loads of equal types share one scan."""
+        alike = defaultdict(list)
+        for load in manifest.entries:
+            alike[frozenset(load.stored_types.items())].append(self._load_path(load.number))
+        current = {column.name: column.dataType for column in manifest.schema}
+        scans = []
+        for stored_types, paths in alike.items():
+            outgrown = {name: DataType.fromDDL(kind) for name, kind in stored_types}
+            types = current | outgrown | {LOAD: IntegerType()}
+            reader = self.spark.read.schema(StructType([StructField(*x) for x in types.items()]))
+            stored = reader.option("basePath", self.folder.path).parquet(*paths)
+            scans.append(_widened(stored, outgrown, manifest.schema))
+        return union_all(scans) if scans else self.spark.range(0).select().limit(0)
 
     def _load_path(self, load: int) -> str:
         return f"{self.folder.path}/{LOAD}={load:08d}"
@@ -165,20 +254,15 @@ class Table:
         entries = (name.partition("=") for name in self.folder.names())
         return [int(number) for prefix, _, number in entries if prefix == LOAD]
 
-    def _write(self, rows: DataFrame) -> tuple[int, int]:
-        load = max(self._started_loads(), default=0) + 1
-        return load, write_new(rows, self._load_path(load), self.partition_by)
-
-    def _commit(self, manifest: Manifest) -> None:
-        content = json.dumps({"loads": manifest.loads, "schema": manifest.schema.jsonValue()})
-        self.folder.write_text(_manifest_name(manifest.loads[-1]), content)
+    def _write(self, rows: DataFrame, is_upsert: bool = False) -> Load:
+        number = max(self._started_loads(), default=0) + 1
+        return Load(number, write_new(rows, self._load_path(number), self.partition_by), is_upsert)
 
 
 class KeyedTable:
-    """A table with one current row per key, which an upsert changes without rewriting the others.
+    """A table with one row per key, which an upsert changes without rewriting the others.
 
-    An upsert is appended, and readers take each key's row from its newest load. So repeating an
-    upsert is harmless. Past `max_loads` the current rows are written out as one load again.
+    Repeating an upsert is harmless. Past `max_loads` the recent loads are merged.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], max_loads: int = 48):
@@ -187,24 +271,31 @@ class KeyedTable:
         self.max_loads = max_loads
 
     def read(
-        self, columns: Mapping[str, str] | None = None, matching: DataFrame | None = None
+        self,
+        columns: Mapping[str, str] | None = None,
+        matching: DataFrame | None = None,
+        where: str = "true",
     ) -> DataFrame:
-        """The current rows. `matching` holds values of key columns; other rows aren't resolved."""
-        if columns is None:
-            columns = {
-                column.name: column.dataType.simpleString()
-                for column in self.table.manifest().schema
-            }
-        versions = self.table.read({**columns, LOAD: "int"})
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        return latest_rows(versions, self.keys, LOAD).selectExpr(*map(identifier, columns))
-
-    def upsert(self, rows: DataFrame) -> int:
+        """The current rows whose keys are among those in `matching`, and for which `where` holds.
+
+        Both reach the scan. Once `where` holds for a key, it must hold after every later upsert.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows.where(where)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        return self.table.read(columns, narrow)
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether the last upsert came from this stream batch, which is then being replayed."""
+        return self.table.manifest().batch_id == batch_id
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Insert or replace `rows`, which hold each key at most once, and return their number."""
-        count = self.table.append(rows)
+        count = self.table.append(rows, self.keys, batch_id)
         if len(self.table.manifest().loads) > self.max_loads:
-            self.table.replace(self.read())
+            self.table.merge_recent_loads()
         return count
 
 

@@ -28,7 +28,7 @@ def test_new_columns_and_fields_extend_a_table_without_touching_old_files(spark,
     )
     assert bag(table.read(), "k", "s.a", "s.b", "new") == [(1, 1, None, None), (2, 2, 3, "x")]
     assert before < data_files(table)
-    assert [Path(path).name for path in table.superseded()] == ["_manifest-00000001.json"]
+    assert [Path(path).name for path in table.superseded()] == ["00000001.json"]
 
 
 def test_a_column_widens_when_it_must(spark, outputs):
@@ -40,6 +40,26 @@ def test_a_column_widens_when_it_must(spark, outputs):
         table.append(frame(spark, "ticket array<int>", [([4],)]))
 
 
+def test_widening_leaves_the_stored_files_and_their_digits_alone(spark, outputs):
+    table = outputs.table("t")
+    table.append(frame(spark, "trace bigint, n int", [(9007199254740993, 1)]))
+    first_files = set(table.read().inputFiles())
+    table.append(frame(spark, "trace double, n bigint", [(1.5, 2**40)]))
+    table.append(frame(spark, "n string", [("x",)]))
+    assert bag(table.read()) == [(None, "x"), ("1.5", str(2**40)), ("9007199254740993", "1")]
+    assert first_files < set(table.read().inputFiles())
+
+
+def test_merging_recent_upserts_leaves_a_large_load_alone(spark, outputs):
+    keyed = KeyedTable(outputs.table("t"), ["id"], max_loads=3)
+    keyed.upsert(spark.range(1_000).selectExpr("id", "0 AS v"))
+    for version in range(1, 5):
+        keyed.upsert(spark.range(version, 5).selectExpr("id", f"{version} AS v"), batch_id=version)
+    assert keyed.table.manifest().loads == [1, 5, 6] and keyed.has_applied(4)
+    assert keyed.table.read().count() == 1_000
+    assert bag(keyed.table.read().where("v > 0")) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_failed_load_leaves_the_table_as_it_was(spark, outputs, write):
     table = outputs.table("t")
@@ -65,7 +85,7 @@ def test_replacing_swaps_rows_and_schema_under_no_reader(spark, outputs):
         [(1,)],
     )
     superseded = [Path(path).name for path in outputs.superseded()]
-    assert superseded == ["_load=00000001", "_manifest-00000001.json"]
+    assert superseded == ["__load=00000001", "00000001.json"]
 
 
 def test_upserts_keep_one_row_per_key_through_compaction(spark, outputs):
