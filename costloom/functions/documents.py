@@ -98,12 +98,14 @@ def normalize_value(name: str, value: str, text: str) -> str:
         return f"struct({name} AS column_name, {content} AS value, {kind} AS value_type)"
 
     plain = f"format_number(try_variant_get({value}, '$', 'double'), '{PLAIN_NUMBER}')"
+    # Spark parses both fractions and integers beyond 64 bits as decimals.
+    decimal_kind = f"IF(length({text}) > 18 AND NOT contains({text}, '.'), 'bigint', 'double')"
     return f"""CASE
         WHEN {text} >= '-' AND {text} < ':' THEN CASE schema_of_variant({value})
             WHEN 'BIGINT' THEN {cell(text, "'bigint'")}
             WHEN 'STRING' THEN {cell(text, "'string'")}
             WHEN 'DOUBLE' THEN {cell(plain, "'double'")}
-            ELSE {cell(text, "'double'")} END
+            ELSE {cell(text, decimal_kind)} END
         WHEN {text} NOT RLIKE {literal(BLANK_TEXT)} THEN {cell(text, "'string'")}
         ELSE {cell("string(NULL)", "string(NULL)")} END"""
 

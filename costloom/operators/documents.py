@@ -8,23 +8,22 @@ import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costloom.functions import documents
 from costloom.functions.text import identifier, let, literal, literals
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import with_total
+from costloom.session import checkpoint
 
 # The types of values, from the narrowest to the widest.
 VALUE_TYPES = ("bigint", "double", "string")
 
-# Documents that use ids as keys have no end of columns. Past this many, the least filled ones are
-# kept together in one map column.
-MAX_COLUMNS = 1_000
-OTHER_MEMBERS = "__other_members"
+# A double holds every integer up to this size.
+LARGEST_EXACT_DOUBLE = 2**53
 
 # On the bare column, the optimizer would add a size filter that flattens each document again.
 EACH_CELL = "inline(array_compact(cells))"
+CELL_MAP = "map_from_arrays(cells.column_name, cells.value)"
 
 
 def allow_repeated_keys(rows: DataFrame) -> None:
@@ -36,13 +35,18 @@ def text_array(texts: Iterable[str]) -> str:
     return f"CAST(array({literals(texts)}) AS array<string>)"
 
 
-def unwrap_documents(rows: DataFrame, json_column: str) -> DataFrame:
-    """One row per `document` in JSON text that holds an object, a list, or a list of lists."""
+def unwrap_documents(rows: DataFrame, json_column: str, index: str | None = None) -> DataFrame:
+    """One row per `document` in JSON text that holds an object, a list, or a list of lists.
+
+    A column named `index` numbers the documents of each text from 1.
+    """
     allow_repeated_keys(rows)
     value = documents.parse_whole(identifier(json_column), "variant")
     elements = let("_value", value, f"coalesce({documents.as_array('_value')}, array(_value))")
     others = (identifier(name) for name in rows.columns if name != json_column)
-    return rows.selectExpr(*others, f"explode({documents.documents_in(elements)}) AS document")
+    listed = f"posexplode({documents.documents_in(elements)}) AS (_place, document)"
+    numbered = {index: "_place + 1"} if index else {}
+    return derive(rows.selectExpr(*others, listed), **numbered).drop("_place")
 
 
 def flatten_documents(
@@ -56,8 +60,8 @@ def flatten_documents(
     return derive(rows, cells=cells).drop("document")
 
 
-def widen_types(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From one row per cell: each column's widest type and number of values."""
+def widen_types(cells: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
+    """From one row per cell: each column's widest type, number of values, and other `measures`."""
     types = text_array(VALUE_TYPES)
     return aggregate(
         cells,
@@ -65,6 +69,7 @@ def widen_types(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         column_type=f"element_at({types}, int(max(array_position({types}, value_type))))",
         cell_count="count(*)",
         non_null_count="count(value_type)",
+        **measures,
     )
 
 
@@ -84,12 +89,15 @@ def profile_documents(flat: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _distinct_spellings(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+def _distinct_spellings(
+    names: Iterable[str], taken: Iterable[str], reserved: Sequence[str]
+) -> dict[str, str]:
     """A column name for each name. Spark ignores case, so a second spelling gets a suffix.
 
     The suffix depends on the spelling alone, so a name lands in the same column in every batch.
+    A `reserved` name gets one too.
     """
-    owners = {name.lower(): name for name in taken}
+    owners = {name.lower(): name for name in taken} | {name.lower(): None for name in reserved}
     columns = {}
     for name in sorted(names, reverse=True):
         is_free = name and owners.setdefault(name.lower(), name) == name
@@ -99,11 +107,27 @@ def _distinct_spellings(names: Iterable[str], taken: Iterable[str]) -> dict[str,
 
 def cells_by_name(flat: DataFrame) -> DataFrame:
     """Turn `cells` into a map from name to value, for `cell_value` to read."""
-    return derive(flat, cells="map_from_arrays(cells.column_name, cells.value)")
+    return derive(flat, cells=CELL_MAP)
+
 
+def cell_value(name: str, kind: str, cells: str = "cells") -> str:
+    return f"try_cast(try_element_at({cells}, {literal(name)}) AS {kind})"
 
-def cell_value(name: str, kind: str) -> str:
-    return f"try_cast(try_element_at(cells, {literal(name)}) AS {kind})"
+
+def _column_types(flat: DataFrame, drop_null_columns: bool) -> dict[str, str]:
+    """Each name's widest type, or text where that type would lose digits of an integer."""
+    integer = "try_cast(value AS BIGINT)"
+    exact = f"{integer} BETWEEN -{LARGEST_EXACT_DOUBLE} AND {LARGEST_EXACT_DOUBLE}"
+    profile = widen_types(
+        flat.selectExpr(EACH_CELL),
+        beyond_bigint=f"bool_or(value_type = 'bigint' AND {integer} IS NULL)",
+        beyond_double=f"bool_or(value_type = 'bigint' AND NOT {exact})",
+    )
+    if drop_null_columns:
+        profile = profile.where("non_null_count > 0")
+    loses_digits = "beyond_bigint OR beyond_double AND column_type = 'double'"
+    chosen = f"IF({loses_digits} OR column_type IS NULL, 'string', column_type)"
+    return dict(profile.selectExpr("column_name", chosen).collect())
 
 
 def tabulate(
@@ -111,41 +135,39 @@ def tabulate(
     types: Mapping[str, str] | None = None,
     drop_null_columns: bool = False,
     existing_columns: Sequence[str] = (),
-    max_columns: int = MAX_COLUMNS,
+    keep_namesakes: bool = False,
 ) -> DataFrame:
     """Replace `cells` by one column for each name, of the widest type among its values.
 
     The columns in `types` have that type whatever the batch holds, and values that don't fit it are
-    null. The other columns of `flat` stay, and beat a cell of the same name. `existing_columns` are
-    those of the table that the rows will join. This reads `flat` once; cache it if it is costly.
+    null. The other columns of `flat` stay. They replace a cell of the same name, unless
+    `keep_namesakes` gives that a column with a suffix. `existing_columns` are those of the table
+    that the rows will join. This reads `flat` once; cache it if it is costly.
     """
     kept = [name for name in flat.columns if name != "cells"]
-    profile = widen_types(flat.selectExpr(EACH_CELL))
-    if drop_null_columns:
-        profile = profile.where("non_null_count > 0")
-    fullest = profile.orderBy(F.desc("non_null_count"), "column_name").take(max_columns + 1)
-    overflows = len(fullest) > max_columns
-
-    found = {row.column_name: row.column_type or "string" for row in fullest[:max_columns]}
+    found = _column_types(flat, drop_null_columns)
     for name, kind in (types or {}).items():
-        if name in found or overflows or not drop_null_columns:
+        if name in found or not drop_null_columns:
             found[name] = kind
-    taken = [*existing_columns, *(types or {}), *kept]
+    names = found.keys() if keep_namesakes else found.keys() - set(kept)
+    spellings = _distinct_spellings(names, [*existing_columns, *(types or {})], kept)
     columns = [
         f"{cell_value(name, found[name])} AS {identifier(column)}"
-        for name, column in sorted(_distinct_spellings(found.keys() - set(kept), taken).items())
+        for name, column in sorted(spellings.items())
     ]
-    if overflows:
-        rest = f"map_filter(cells, (name, value) -> name NOT IN ({literals([*found, *kept])}))"
-        columns.append(f"{rest} AS {OTHER_MEMBERS}")
     return cells_by_name(flat).selectExpr(*map(identifier, kept), *columns)
 
 
 def documents_to_table(
-    rows: DataFrame, json_column: str, promote: Sequence[str] = (), exclude: Sequence[str] = ()
+    rows: DataFrame,
+    json_column: str,
+    promote: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    index: str | None = None,
 ) -> DataFrame:
     """One row per document in a column of JSON text, with the union of their keys as columns."""
-    return tabulate(flatten_documents(unwrap_documents(rows, json_column), promote, exclude))
+    flat = flatten_documents(unwrap_documents(rows, json_column, index), promote, exclude)
+    return tabulate(checkpoint(flat), keep_namesakes=True)
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

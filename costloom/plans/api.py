@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.jobs.page_batch import REJECTS_TABLE, report_problems
 from costloom.operators import documents
+from costloom.operators.frames import spread
 from costloom.session import checkpoint
 from costloom.sources import api_pages
 from costloom.sources.api_pages import ITEM_KEY
@@ -58,4 +59,12 @@ def documents_to_table(
 ) -> DataFrame:
     """All items as one wide, typed table with the union of their keys as columns."""
     flat = _flat_items(spark, data_dir, entities).select(*ITEM_KEY, "workspace_id", "cells")
-    return documents.tabulate(checkpoint(flat))
+    return documents.tabulate(checkpoint(flat), keep_namesakes=True)
+
+
+def payloads_to_table(
+    spark: SparkSession, data_dir: str, promote: Sequence[str] = ("settings", "state")
+) -> DataFrame:
+    """The objects in saved JSON texts of any shape, as one wide table with all their keys."""
+    payloads = spread(Inputs(spark, data_dir).read("json_payloads"))
+    return documents.documents_to_table(payloads, "body", promote, index="item_index")

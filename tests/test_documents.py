@@ -114,7 +114,7 @@ def test_numbers_are_written_plainly(spark):
         documents.EACH_CELL
     )
     plain = ["1000", "1.5", "0.00000015", f"{Decimal('-2e21'):f}", numbers[-1]]
-    assert values(cells, "value", "value_type") == [(text, "double") for text in plain]
+    assert values(cells, "value", "value_type") == list(zip(plain, ["double"] * 4 + ["bigint"]))
 
 
 def test_keys_that_repeat_or_regroup_to_one_member_do_not_fail(spark):
@@ -134,13 +134,13 @@ def test_documents_become_a_typed_table(spark):
     ]
     wide = documents.documents_to_table(as_rows(spark, texts), "text", promote=["s"])
     assert wide.schema.simpleString() == (
-        "struct<number:int,a_b:string,e:string,id:bigint,n:string,p_q:string,"
-        "size:double,ticket:string>"
+        "struct<number:int,a_b:string,e:string,id:bigint,n:string,"
+        "number__96901f54:string,p_q:string,size:double,ticket:string>"
     )
     assert values(wide) == [
-        (0, "true", None, 1, '{"x":1}', '{"r":2}', 1.0, "1"),
-        (1, None, None, None, None, None, 2.5, "x"),
-        (1, None, None, 3, None, None, None, None),
+        (0, "true", None, 1, '{"x":1}', None, '{"r":2}', 1.0, "1"),
+        (1, None, None, None, None, "taken", None, 2.5, "x"),
+        (1, None, None, 3, None, None, None, None, None),
     ]
 
 
@@ -176,11 +176,19 @@ def test_declared_types_win_and_null_columns_can_be_dropped(spark):
     assert (wide.columns, values(wide, "n")) == (["number", "n"], [(None,), (2,), (None,)])
 
 
-def test_members_beyond_the_column_limit_are_kept_in_a_map(spark):
-    wide = documents.tabulate(
-        flattened(spark, ['{"a": 1, "id7": 2}', '{"a": 3, "id8": 4}']), max_columns=1
-    )
-    assert values(wide, "a", documents.OTHER_MEMBERS) == [(1, [("id7", "2")]), (3, [("id8", "4")])]
+def test_integers_never_lose_digits_to_their_column_type(spark):
+    huge, large = 10**25 + 1, 2**53 + 1
+    texts = [{"huge": huge, "mixed": large, "whole": large}, {"huge": 1, "mixed": 0.5}]
+    flat = flattened(spark, map(json.dumps, texts))
+    assert ("huge", str(huge), "bigint") in values(flat.selectExpr(documents.EACH_CELL))
+    wide = documents.tabulate(flat)
+    assert bag(wide) == [(0, str(huge), str(large), large), (1, "1", "0.5", None)]
+
+
+def test_members_named_like_a_rows_own_columns_get_their_own(spark):
+    rows = frame(spark, "id int, body string", [(1, '[{"id": "a", "ID": "b", "n": "c"}, 0, {}]')])
+    wide = documents.documents_to_table(rows, "body", index="n")
+    assert bag(wide) == [(1, 1, "b", "a", "c"), (1, 2, None, None, None)]
 
 
 def test_the_profile_counts_documents_without_any_member(spark):
