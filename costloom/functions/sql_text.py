@@ -39,29 +39,68 @@ TIME_UNITS = """
 
 _QUOTED_NAME = r"`(?:[^`]++|``)*+`"
 _PART = rf"(?:\w++|{_QUOTED_NAME})"
-_FLAT_COMMENT = r"/\*.*?(?:\*/|\z)"
-_NESTING_COMMENT = rf"/\*(?:[^*/]++|\*(?!/)|/(?!\*)|{_FLAT_COMMENT})*+\*/"
-
-# Group 1 is a name in backticks, which stays. Groups 2 and 3 leave one quote for a text literal.
+_NO_DELIMITER = r"(?:[^*/]++|\*(?!/)|/(?!\*))*+"
+_PLAIN_COMMENT = rf"/\*{_NO_DELIMITER}\*/"
+_SHALLOW_COMMENT = rf"/\*{_NO_DELIMITER}(?:{_PLAIN_COMMENT}{_NO_DELIMITER})*+\*/"
+_UNBALANCED_COMMENT = r"/\*.*?(?:\*/|\z)"
+_LINE_COMMENT = r"--[^\n\r]*+"
+_RAW_TEXT = r"""(?<!\w)r(?:'[^']*+'?|"[^"]*+"?)"""
+_TEXT = rf"""'(?:[^'\\]++|\\.|'')*+'?|"(?:[^"\\]++|\\.|"")*+"?|{_RAW_TEXT}"""
+
+# Group 1 is a name in backticks, which stays. Group 2 leaves one quote for a text literal.
 _QUOTED_OR_COMMENT = (
-    rf"""(?s)({_QUOTED_NAME})|(')(?:[^'\\]++|\\.|'')*+'?|(")(?:[^"\\]++|\\.|"")*+"?"""
-    rf"|--[^\n\r]*+|{_NESTING_COMMENT}|{_FLAT_COMMENT}"
+    rf"""(?s)({_QUOTED_NAME})|(?=r?(['"]))(?:{_TEXT})"""
+    rf"|{_LINE_COMMENT}|{_SHALLOW_COMMENT}|{_UNBALANCED_COMMENT}"
+)
+
+# Group 1 is all that precedes an innermost comment of the first one that nests more deeply.
+_DEEP_COMMENT = (
+    rf"(?s)\A((?:{_QUOTED_NAME}|{_TEXT}|{_LINE_COMMENT}|{_SHALLOW_COMMENT}|[^/]|/(?!\*))*+"
+    rf"(?:/\*{_NO_DELIMITER}(?=/\*))++){_PLAIN_COMMENT}"
 )
 
 _CONSTANT = r"""(?:['"]|(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?(?:bd|[dflsy])?(?!\w))"""
 _CONSTANT_LIST = rf"(?<=\()\s*+{_CONSTANT}(?:\s*+,\s*+{_CONSTANT})*+"
+_SIGNED_INTERVAL = rf"interval\s*+[+-]\s*+{_CONSTANT}\s*+(?:{'|'.join(TIME_UNITS)})s?\b"
+_TYPE_ARGUMENTS = rf"(?:(?!(?:and|from|or|then|where)\b){_PART}|[\s<:,']|\([\d\s,]*+\))*+>"
+_NESTED_TYPE = rf"(?:array|map|struct)\s*+<(?!>){_TYPE_ARGUMENTS}(?:\s*+(?:>|,{_TYPE_ARGUMENTS}))*+"
 _NAME = rf"{_PART}(?:\s*+\.\s*+(?!\d++\b)(?:{_PART}|\*))*+"
 _DECLARED_NAMES = rf"\(\s*+{_PART}(?:\s*+,\s*+{_PART})*+\s*+\)(?=\s*+(?:as\s*+\(|->))"
-_TOKEN = rf"(?U){_CONSTANT_LIST}|{_CONSTANT}|({_NAME}|{_DECLARED_NAMES}|->|\S)"
+
+# What may stand between a table and its alias: a sample, or an earlier version.
+_BRACKETED = r"\((?:[^()]++|\([^()]*+\))*+\)"
+_TABLE_SUFFIX = (
+    rf"\s++(?:(?:tablesample|repeatable)\s*+{_BRACKETED}"
+    r"|(?:for\s++)?(?:version|timestamp|system_version|system_time)\s++as\s++of\s*+"
+    rf"(?:(?:date|timestamp)?\s*+{_CONSTANT}|\w*+\s*+{_BRACKETED}|\w++))"
+)
+_TOKEN = (
+    rf"(?U){_CONSTANT_LIST}|(?=\S)(?:{_CONSTANT}|{_SIGNED_INTERVAL}|{_NESTED_TYPE}"
+    rf"|({_NAME}|{_DECLARED_NAMES}|->|\S)(?:{_TABLE_SUFFIX})*+)"
+)
+
+
+def _with_shallow_comments(text: str) -> str:
+    """`text` with inner comments taken out, one at a time, until none is nested three deep."""
+    has_nesting, deep = literal(rf"/\*{_NO_DELIMITER}/\*"), literal(_DEEP_COMMENT)
+    peeled = f"""aggregate(
+        sequence(1, regexp_count({text}, '/[*]')),
+        struct({text} AS text, true AS is_deep),
+        (_sql, _) -> IF(_sql.is_deep,
+                        struct(regexp_replace(_sql.text, {deep}, '$1 ') AS text,
+                               _sql.text RLIKE {deep} AS is_deep),
+                        _sql)).text"""
+    return f"IF({text} RLIKE {has_nesting}, {peeled}, {text})"
 
 
 def tokens(text: str) -> str:
-    """The lower-case tokens of a statement, without its comments.
+    """The tokens of a statement in lower case, without its comments.
 
     A dotted name is one token, and so is the bracketed list of names that a WITH clause or a lambda
-    function declares. A constant, or a list of them, is the empty token.
+    function declares. A constant, a list of them or a type with arguments is the empty token.
     """
-    visible = f"regexp_replace(lower({text}), {literal(_QUOTED_OR_COMMENT)}, '$1$2$3 ')"
+    shallow = _with_shallow_comments(text)
+    visible = f"regexp_replace({shallow}, {literal(_QUOTED_OR_COMMENT)}, '$1$2 ')"
     return f"regexp_extract_all({visible}, {literal(_TOKEN)}, 1)"
 
 

@@ -2,7 +2,7 @@
 
 Each text gives links from a SELECT to what it reads, and joins follow them one hop per pass. What a
 text leaves open (which of two tables has a column, what a star stands for) is settled by a
-catalogue of columns. By default that is learnt from the history: every column that any text ties to
+catalogue of columns. Without one, it is learnt from the history: every column that any text ties to
 a table.
 """
 
@@ -11,83 +11,55 @@ from pyspark.sql import DataFrame
 from costloom.operators.column_usage import TABLE_NAME, per_execution
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
-from costloom.operators.statement_outline import bind, encloses, outline_statements, table_of
+from costloom.operators.statement_outline import Outline, table_of, with_text_id, within_extents
 from costloom.session import materialize
 
-BASE_COLUMN = (*TABLE_NAME, "base_column_name")
+COLUMN = (*TABLE_NAME, "column_name")
 
-# How a column's table was settled, from the surest to the least sure.
-RESOLUTIONS = ("text", "catalogue", "star", "ambiguous")
+# How a statement asks for a column, from the surest way to the least sure.
+RESOLUTIONS = ("named", "star", "ambiguous")
 
 # A column as the text uses it, and the name now sought for it in one source, or all, of a SELECT.
 # `guessed_in` is the first SELECT on the way in which several sources could have had that name.
-TRACE = ("text_id", "column_name", "scope", "source", "name", "guessed_in")
-
-
-def _select_around(token: str) -> str:
-    return f"array_max(filter(selects, _select -> {encloses('_select', token)})).scope"
-
-
-def _with_uses(outlines: DataFrame) -> DataFrame:
-    """Add `uses`: each column and star, with the SELECT and the source in which to look for it."""
-    bound = f"struct(token, {bind('token')} AS bound)"
-    use = f"""struct(
-        each.token.pos AS pos, each.token.depth AS depth, each.bound.column_name AS name,
-        coalesce(nullif(each.bound.source.scope, -1), {_select_around("each.token")}) AS scope,
-        each.bound.source.pos AS source)"""
-    uses = f"transform(transform(concat(columns, stars), token -> {bound}), each -> {use})"
-    is_own_alias = """exists(aliases, alias -> array_contains(alias.parts, use.name)
-        AND alias.scope IN (use.scope, -1) AND alias.pos < use.pos)"""
-    kept = f"filter({uses}, use -> use.source IS NOT NULL OR NOT {is_own_alias})"
-    return derive(outlines, uses=kept).drop("columns", "stars", "aliases")
-
-
-def _sources(outlines: DataFrame) -> DataFrame:
-    """One row per `input` of a SELECT, with the `body` of a subquery or WITH name; else null."""
-    known_from = "IF(array_contains(with_names.recursive, true), named.first, named.last)"
-    with_body = f"""array_max(filter(with_names,
-        named -> array(named.name) = input.parts AND {known_from} < input.pos))"""
-    subquery = """struct(input.first AS first, input.pos AS last,
-                         '' AS name, NULL AS declared, false AS recursive)"""
-    return derive(
-        derive(outlines, input="explode(sources)"),
-        scope=_select_around("input"),
-        body=f"IF(size(input.parts) = 0, {subquery}, {with_body})",
-    )
+TRACE = ("text_id", "used_as", "scope", "source", "name", "guessed_in")
 
 
-def _outputs(sources: DataFrame) -> DataFrame:
-    """One row per name that a body has `offered` and `use` that feeds it; null if none does.
+def _outputs(outline: Outline, uses: DataFrame) -> DataFrame:
+    """One row per name that a source's body has `offered` and `use` that feeds it, if any does.
 
     The branches of a union line up by position, under the declared names or the first branch's.
     """
-    inside = "filter(items, item -> item.scope > body.first AND item.scope < body.last)"
-    own_items = "sort_array(filter(items, item -> item.depth = own_depth))"
-    bodies = derive(derive(sources, items=inside), own_depth="array_min(items.depth)")
-    items = derive(bodies, items=own_items).selectExpr("*", "posexplode_outer(items) AS (n, item)")
-    place = "int(n + 1 - array_position(items.scope, item.scope))"
-    return derive(
-        items,
-        offered=f"""IF(array_contains(items.name, '*'), item.name,
-                       get(coalesce(body.declared, items.name), {place}))""",
-        use="""explode_outer(filter(uses,
-            use -> use.pos > item.first AND use.pos < item.last AND use.depth >= item.depth))""",
+    bodies = outline.sources.where("body IS NOT NULL").selectExpr(
+        "text_id", "scope", "pos AS offered_by", "body.*"
+    )
+    inside = within_extents(outline.items.withColumnRenamed("scope", "branch"), bodies)
+    body = "PARTITION BY text_id, offered_by"
+    own = derive(inside, own_depth=f"min(depth) OVER ({body})").where("depth = own_depth")
+    placed = derive(
+        own,
+        has_star=f"bool_or(name = '*') OVER ({body})",
+        place=f"row_number() OVER ({body}, branch ORDER BY pos)",
     )
+    offered = f"""CASE WHEN has_star THEN name
+                       WHEN declared IS NOT NULL THEN try_element_at(declared, place)
+                       ELSE first(name) OVER ({body}, place ORDER BY pos) END"""
+    extents = outline.items.selectExpr("text_id", "pos AS first", "item_end AS last")
+    feeding = within_extents(uses, extents).selectExpr(
+        "text_id", "first AS pos", "struct(scope, source, name) AS use"
+    )
+    return derive(placed, offered=offered).join(feeding, ["text_id", "pos"], "left")
 
 
-def _links(outlines: DataFrame) -> DataFrame:
+def _links(outline: Outline, uses: DataFrame) -> DataFrame:
     """The names that each source offers, and where they lead. A base table offers any name."""
-    sources = _sources(outlines)
-    tables = derive(sources.where("body IS NULL"), offered="'*'", table=table_of("input"))
-    return union_all([tables, _outputs(sources.where("body IS NOT NULL"))]).selectExpr(
-        "text_id",
-        "scope",
-        "input.pos AS offered_by",
-        "offered",
-        "use",
-        "table",
-        "size(selects) AS select_count",
+    tables = derive(
+        outline.sources.where("body IS NULL"),
+        offered_by="pos",
+        offered="'*'",
+        table=table_of("parts"),
     )
+    links = union_all([tables, _outputs(outline, uses)])
+    return links.select("text_id", "scope", "offered_by", "offered", "use", "table")
 
 
 def _follow(traces: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,7 +73,7 @@ def _follow(traces: DataFrame, links: DataFrame) -> DataFrame:
     is_guess = f"name != '*' AND min(offered_by) {per_trace} < max(offered_by) {per_trace}"
     return chosen.selectExpr(
         "text_id",
-        "column_name",
+        "used_as",
         "use.scope",
         "use.source",
         "IF(offered = '*', name, use.name) AS name",
@@ -110,58 +82,117 @@ def _follow(traces: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _trace_texts(outlines: DataFrame) -> DataFrame:
+def _trace_texts(outline: Outline) -> DataFrame:
     """Follow each use to its base tables. An inner star counts only for what is taken from it."""
-    outlines, _ = materialize(_with_uses(outlines))
-    links, _ = materialize(_links(outlines))
-    uses = outlines.selectExpr("text_id", "array_min(selects.depth) AS outermost", "inline(uses)")
-    traces = derive(
-        uses.where("name != '*' OR depth = outermost"), column_name="name", guessed_in="int(NULL)"
-    )
-    arrivals = []
-    while not arrivals or not traces.isEmpty():
-        # A shortest path enters no SELECT twice, which also ends the walk through a recursive one.
-        reachable = links.where(f"select_count > {len(arrivals)}")
-        moved, _ = materialize(_follow(traces.select(*TRACE).distinct(), reachable))
+    uses, _ = materialize(outline.uses)
+    links, _ = materialize(_links(outline, uses))
+    outermost = aggregate(outline.items, ["text_id"], outermost="min(depth)")
+    wanted = uses.join(outermost, "text_id").where("name != '*' OR depth = outermost")
+    found = derive(wanted, used_as="name", guessed_in="int(NULL)")
+    arrivals, followed = [], []
+    while not arrivals or not found.isEmpty():
+        traces = found.select(*TRACE).distinct()
+        if followed:
+            # No trace is followed twice, which ends the walk through a recursive WITH clause.
+            traces = skew_join(traces, union_all(followed), TRACE, "left_anti", nulls_match=True)
+        followed.append(found.select(*TRACE))
+        moved, _ = materialize(_follow(traces, links))
         arrivals.append(derive(moved.where("table IS NOT NULL"), hops=str(len(arrivals))))
-        traces = moved.where("scope IS NOT NULL")
+        found = moved.where("scope IS NOT NULL")
     return union_all(arrivals).selectExpr(
-        "text_id", "column_name", "table.*", "name AS base_column_name", "hops", "guessed_in"
+        "text_id", "used_as", "table.*", "name AS column_name", "hops", "guessed_in"
     )
 
 
+def known_columns(catalogue: DataFrame) -> DataFrame:
+    """A catalogue's distinct columns, with all four names in lower case."""
+    return catalogue.selectExpr(*(f"lower({name}) AS {name}" for name in COLUMN)).distinct()
+
+
+def _under_short_names(columns: DataFrame) -> DataFrame:
+    """Each column again without its catalog, and without both catalog and schema."""
+    return derive(
+        derive(columns, _given="explode(array(3, 2, 1))"),
+        catalog_name="IF(_given > 2, catalog_name, NULL)",
+        schema_name="IF(_given > 1, schema_name, NULL)",
+    ).drop("_given")
+
+
 def _settle_guesses(guesses: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Keep the candidate tables that are known to have the column, or all if none is."""
     known = derive(catalogue, is_known="true")
     checked = derive(
-        skew_join(guesses, known, BASE_COLUMN, "left", nulls_match=True),
+        skew_join(guesses, known, COLUMN, "left", nulls_match=True),
         holders=f"""size(collect_set(IF(is_known, struct({", ".join(TABLE_NAME)}), NULL))
-                         OVER (PARTITION BY text_id, column_name, guessed_in))""",
+                         OVER (PARTITION BY text_id, used_as, guessed_in))""",
     )
     likely = checked.where("is_known OR holders = 0")
-    return derive(likely, resolution="IF(holders = 1, 'catalogue', 'ambiguous')")
+    return derive(likely, resolution="IF(holders = 1, 'named', 'ambiguous')")
 
 
-def query_column_resolution(statements: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """One row per statement, `column_name` as used, and base column that it comes from.
+def _resolve_texts(statements: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    traces = _trace_texts(Outline.of(statements))
+    named = traces.where("column_name != '*'")
+    certain = derive(named.where("guessed_in IS NULL"), resolution="'named'")
+    known = certain if catalogue is None else _under_short_names(known_columns(catalogue))
+    known = known.select(*COLUMN).distinct()
 
-    `hops` counts the WITH clauses and subqueries in between. `resolution` is one of `RESOLUTIONS`;
-    an ambiguous column has a row for each candidate. A star over a table with no known column has a
-    null `base_column_name`. `catalogue` has the columns of `BASE_COLUMN`, in lower case.
-    """
-    traces = _trace_texts(outline_statements(statements))
-    named = traces.where("base_column_name != '*'")
-    certain = derive(named.where("guessed_in IS NULL"), resolution="'text'")
-    catalogue = (certain if catalogue is None else catalogue).select(*BASE_COLUMN).distinct()
-
-    settled = _settle_guesses(named.where("guessed_in IS NOT NULL"), catalogue)
-    stars = traces.where("base_column_name = '*'").drop("base_column_name")
-    expanded = skew_join(stars, catalogue, TABLE_NAME, "left", nulls_match=True)
+    settled = _settle_guesses(named.where("guessed_in IS NOT NULL"), known)
+    stars = traces.where("column_name = '*'").drop("column_name")
+    expanded = skew_join(stars, known, TABLE_NAME, "left", nulls_match=True)
     sureness = f"find_in_set(resolution, '{','.join(RESOLUTIONS)}')"
-    per_text = aggregate(
+    return aggregate(
         union_all([certain, settled, derive(expanded, resolution="'star'")]),
-        ["text_id", "column_name", *BASE_COLUMN],
+        ["text_id", "used_as", *COLUMN],
         hops="min(hops)",
         resolution=f"min_by(resolution, {sureness})",
+        by_catalogue="bool_and(guessed_in IS NOT NULL OR resolution = 'star')",
+    )
+
+
+def query_column_resolution(statements: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """One row per statement, name that it `used_as` a column, and base column that this is from.
+
+    `hops` counts the WITH clauses and subqueries in between. `resolution` is one of `RESOLUTIONS`,
+    and `by_catalogue` tells that the text alone left it open. An ambiguous column has a row for
+    each candidate. A star over a table with no known column has a null `column_name`. Tables keep
+    the name that the text gives them; a short one stands for all that it could mean in `catalogue`.
+    """
+    return per_execution(_resolve_texts(statements, catalogue), statements, "statement_id")
+
+
+def unused_columns(statements: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The catalogued columns that no statement certainly asks for by name.
+
+    A touch is certain if the text gives the table's full name and the column isn't ambiguous.
+    `usage_status` is 'star_only' for a certain touch by a star, 'uncertain' for any other touch,
+    and 'unused' for none. `table_unused` tells that no column of the table is touched at all.
+    """
+    latest = aggregate(with_text_id(statements), ["text_id"], last_run="max(start_time)")
+    is_certain = "catalog_name IS NOT NULL AND resolution"
+    touches = aggregate(
+        skew_join(_resolve_texts(statements, catalogue), latest, ["text_id"]),
+        COLUMN,
+        sureness=f"max(CASE WHEN {is_certain} = 'named' THEN 3 WHEN {is_certain} = 'star' THEN 2"
+        " ELSE 1 END)",
+        last_touched="max(last_run)",
+    )
+    spellings = _under_short_names(derive(known_columns(catalogue), listed="struct(*)"))
+    touched = skew_join(spellings, touches, COLUMN, "left", nulls_match=True)
+    columns = aggregate(
+        touched.select("listed.*", "sureness", "last_touched"),
+        COLUMN,
+        sureness="coalesce(max(sureness), 0)",
+        last_touched="max(last_touched)",
+    )
+    whole_table = f"max(sureness) OVER (PARTITION BY {', '.join(TABLE_NAME)})"
+    return (
+        derive(columns, table_unused=f"{whole_table} = 0")
+        .where("sureness < 3")
+        .selectExpr(
+            *COLUMN,
+            "array('unused', 'uncertain', 'star_only')[sureness] AS usage_status",
+            "last_touched",
+            "table_unused",
+        )
     )
-    return per_execution(per_text, statements, "statement_id")

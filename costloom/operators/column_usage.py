@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from costloom.functions.text import let
-from costloom.operators.frames import aggregate
+from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import skew_join
-from costloom.operators.statement_outline import bind, outline_statements, table_of, with_text_id
+from costloom.operators.statement_outline import Outline, table_of, with_text_id
 
 STATEMENT_COLUMNS = ("statement_id", "executed_by", "start_time", "end_time")
 TABLE_NAME = ("catalog_name", "schema_name", "table_name")
@@ -28,49 +27,48 @@ def per_execution(per_text: DataFrame, statements: DataFrame, *columns: str) ->
     return skew_join(executions, per_text, ["text_id"]).drop("text_id")
 
 
-def _is_table(source: str) -> str:
-    """Whether a source is neither a subquery nor a WITH name."""
-    is_with_name = f"array_contains(with_names.name, {source}.parts[0])"
-    return f"(size({source}.parts) > 1 OR size({source}.parts) = 1 AND NOT {is_with_name})"
-
-
-def _distinct_tables() -> str:
-    tables = f"filter(sources, _source -> {_is_table('_source')})"
-    return f"array_distinct(transform({tables}, _source -> {table_of('_source')}))"
-
-
-def _usage(column: str, tables: str) -> str:
-    """A name's table and column, or null if it is an alias.
-
-    An alias can be used after it is given, and in the query around the one that gives it.
-    """
-    is_alias = f"""exists(aliases, _alias -> array_contains(_alias.parts, _bound.column_name)
-                      AND (_alias.pos < {column}.pos OR _alias.depth > {column}.depth))"""
-
-    def of(table: str) -> str:
-        return f"struct({table} AS table, _bound.column_name AS column_name)"
-
-    return let(
-        "_bound",
-        bind(column),
-        f"""CASE WHEN {_is_table("_bound.source")} THEN {of(table_of("_bound.source"))}
-                 WHEN NOT {is_alias} THEN {of(f"IF(size({tables}) = 1, {tables}[0], NULL)")} END""",
-    )
+def _tables(outline: Outline) -> DataFrame:
+    return outline.sources.where("is_table").selectExpr("text_id", f"{table_of('parts')} AS table")
 
 
 def query_column_usage(statements: DataFrame) -> DataFrame:
     """One row per statement and distinct column that its text names.
 
     The reading is lexical. A column belongs to the table that qualifies it, or else to the
-    statement's only table; with several tables its own is left null. Stars are not expanded:
-    `query_column_resolution` does that, and follows nested scopes.
+    statement's only table; with several tables its own is left null. A name is no column if it is
+    read from a subquery or WITH clause that, or an earlier one, gave it as an alias. Stars are not
+    expanded: `query_column_resolution` does that, and follows nested scopes.
     """
-    found = f"array_compact(transform(columns, _column -> {_usage('_column', '_tables')}))"
-    usages = let("_tables", _distinct_tables(), f"IF(size(_tables) > 0, {found}, NULL)")
-    outlines = outline_statements(statements)
-    per_text = outlines.selectExpr("text_id", f"inline(array_distinct({usages}))")
-    flat = per_text.select("text_id", "table.*", "column_name")
-    return per_execution(flat, statements, *STATEMENT_COLUMNS)
+    outline = Outline.of(statements)
+    # A use looks in one source, or in all of its SELECT. The whole text is place -1.
+    places = aggregate(
+        derive(
+            outline.sources,
+            table=f"IF(is_table, {table_of('parts')}, NULL)",
+            place="explode(array(pos, scope, -1))",
+        ),
+        ["text_id", "place"],
+        has_table="bool_or(is_table)",
+        table="IF(min(table) = max(table), min(table), NULL)",
+        reads_up_to="max(body.last)",
+    )
+    texts = places.where("place = -1 AND has_table").selectExpr("text_id", "table AS only_table")
+    passed_on = aggregate(
+        outline.aliases.where("role != 'parameter'"),
+        ["text_id", "name"],
+        alias_from="min(IF(role = 'declared', pos, bracket_end))",
+    )
+    per_text = (
+        derive(outline.uses.where("name != '*'"), place="coalesce(source, scope)")
+        .join(places, ["text_id", "place"], "left")
+        .join(passed_on, ["text_id", "name"], "left")
+        .where("(alias_from <= reads_up_to) IS NOT TRUE")
+        .join(texts, "text_id")
+        .selectExpr("*", "IF(source IS NOT NULL AND has_table, table, only_table) AS owner")
+        .selectExpr("text_id", "owner.*", "name AS column_name")
+        .distinct()
+    )
+    return per_execution(per_text, statements, *STATEMENT_COLUMNS)
 
 
 def _popularity(uses: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,5 +88,5 @@ def column_popularity(usage: DataFrame) -> DataFrame:
 
 def table_popularity(statements: DataFrame) -> DataFrame:
     """The same for tables. It also sees statements that name no column, such as `SELECT *`."""
-    tables = outline_statements(statements).selectExpr("text_id", f"inline({_distinct_tables()})")
+    tables = _tables(Outline.of(statements)).select("text_id", "table.*").distinct()
     return _popularity(per_execution(tables, statements, "executed_by", "start_time"), TABLE_NAME)

@@ -4,18 +4,27 @@ There is no grammar here, so no statement can fail a job. A text is exploded int
 find each token's bracket depth and clause, and its neighbours decide its role. The windows run in
 the partitions that removed the repeated texts, so tokens are never shuffled.
 
-Places in a text are token positions. A `scope` is the position of a SELECT keyword, or -1 inside
-a bracket that holds no SELECT of its own.
+Places in a text are token positions, and a `scope` is the position of a SELECT keyword. Everything
+stays a row of its own and meets the rest by joins, so the work grows in step with a text's length.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.functions import sql_text
 from costloom.functions.sql_text import is_name, is_one_of
-from costloom.functions.text import let
-from costloom.operators.frames import aggregate, derive, spread
+from costloom.operators.frames import aggregate, derive, spread, union_all
+from costloom.session import materialize
+
+# Positions meet extents in stretches of this many tokens.
+STRETCH_TOKENS = 256
 
-END_OF_TEXT = 2**31 - 1
+# The clauses that can use an alias from the select list of their own SELECT.
+ALIAS_CLAUSES = ["by", "having", "order", "qualify", "select"]
 
 
 def with_text_id(statements: DataFrame) -> DataFrame:
@@ -25,7 +34,7 @@ def with_text_id(statements: DataFrame) -> DataFrame:
 def _tokens_with_neighbours(statements: DataFrame) -> DataFrame:
     """The brackets, commas, stars and words of each text. Past its ends stands a ';'."""
     identified = spread(with_text_id(statements), "text_id")
-    texts = aggregate(identified, ["text_id"], text="first(statement_text)")
+    texts = aggregate(identified, ["text_id"], text="lower(first(statement_text))")
     offsets = {"prev2": -2, "prev": -1, "next": 1, "next2": 2}
     neighbours = (
         f"coalesce(get(tokens, pos + {by}), ';') AS {name}" for name, by in offsets.items()
@@ -34,7 +43,7 @@ def _tokens_with_neighbours(statements: DataFrame) -> DataFrame:
     return (
         texts.selectExpr("text_id", f"{sql_text.tokens('text')} AS tokens")
         .selectExpr("*", "posexplode_outer(tokens) AS (pos, token)")
-        .selectExpr("text_id", "pos", "token", *neighbours)
+        .selectExpr("text_id", "pos", "token", "size(tokens) AS text_end", *neighbours)
         .where(f"{is_one_of('token', structure)} OR token LIKE '(%' OR {is_name('token')}")
     )
 
@@ -42,12 +51,14 @@ def _tokens_with_neighbours(statements: DataFrame) -> DataFrame:
 def _with_context(tokens: DataFrame) -> DataFrame:
     """Add each token's depth, and what came before and comes after it at that depth.
 
-    An opening bracket counts as inside and starts its level afresh; a closing one is outside again.
+    An opening bracket counts as inside and starts its level afresh; a closing one is outside again,
+    and leaves an empty token as the last one inside. `scope` is -1 in a bracket without a SELECT.
     """
     depth = """sum(CASE token WHEN '(' THEN 1 WHEN ')' THEN -1 ELSE 0 END)
                OVER (PARTITION BY text_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"""
     opens_clause = f"""CASE
         WHEN token = 'from' AND prev = 'distinct' THEN NULL
+        WHEN token = 'by' AND prev IN ('order', 'sort') THEN 'order'
         WHEN {is_one_of('token', sql_text.CLAUSES)} THEN token
         WHEN token != '(' THEN NULL
         WHEN prev = 'join' OR prev = 'from'
@@ -63,18 +74,36 @@ def _with_context(tokens: DataFrame) -> DataFrame:
     def upcoming(value: str) -> str:
         return f"lead({value}) IGNORE NULLS OVER ({level})"
 
-    ends_scope = "IF(token IN ('select', '('), pos, NULL)"
-    ends_item = "IF(token = ',' OR opens IS NOT NULL, struct(pos, prev), NULL)"
+    ends_item = "IF(token IN (',', '') OR opens IS NOT NULL, struct(pos, prev), NULL)"
+    sides = derive(derive(tokens, depth=depth), inner="explode(sequence(0, int(token = ')')))")
+    both = derive(sides, depth="depth + inner", token="IF(inner = 1, '', token)")
     return derive(
-        derive(tokens, depth=depth, opens=opens_clause),
+        derive(both, opens=opens_clause),
         clause=latest("opens"),
         scope=latest("CASE token WHEN 'select' THEN pos WHEN '(' THEN -1 END"),
-        scope_end=f"coalesce({upcoming(ends_scope)}, {END_OF_TEXT})",
+        bracket=f"""coalesce({latest("IF(token = '(', pos, NULL)")}, -1)""",
+        bracket_end=f"""coalesce({upcoming("IF(token = '', pos, NULL)")}, text_end)""",
+        scope_end=f"""coalesce({upcoming("IF(token IN ('select', ''), pos, NULL)")}, text_end)""",
         item_end=upcoming(ends_item),
         before=f"lag(struct(pos, token)) OVER ({level})",
+        follows=f"lag(IF(token IN ('select', '('), token, NULL)) IGNORE NULLS OVER ({level})",
     )
 
 
+def _with_home(tokens: DataFrame) -> DataFrame:
+    """Add the `home` of each token: the SELECT and clause around it, however many brackets deep.
+
+    `nesting` counts the SELECTs around a token, so a subquery is a level of its own.
+    """
+    step = """CASE WHEN token = 'select' AND follows IS DISTINCT FROM 'select' THEN 1
+                   WHEN token = '' AND scope >= 0 THEN -1 ELSE 0 END"""
+    so_far = "ORDER BY pos, token ROWS UNBOUNDED PRECEDING"
+    nested = derive(tokens, nesting=f"sum({step}) OVER (PARTITION BY text_id {so_far})")
+    own = "IF(scope >= 0, struct(scope, scope_end, clause, bracket, bracket_end), NULL)"
+    home = f"last({own}, true) OVER (PARTITION BY text_id, nesting {so_far})"
+    return derive(nested.where("token != ''"), home=home)
+
+
 def _role() -> str:
     """What a token stands for; null if it is of no interest. The first rule that fits decides."""
     in_table_list = "(clause IN ('from', 'on', 'using') AND scope >= 0 OR clause = 'join')"
@@ -84,7 +113,7 @@ def _role() -> str:
              IF({in_table_list} AND before.token IN ('from', 'join', ',', '(')
                 OR before.token = 'lateral', 'subquery', NULL)
         -- The (a, b) of WITH w (a, b) AS, or of a lambda function.
-        WHEN token LIKE '(_%' THEN 'alias'
+        WHEN token LIKE '(_%' THEN IF(next = '->', 'parameter', 'declared')
         -- A star that doesn't begin an item multiplies, or belongs to count(*).
         WHEN endswith(token, '*') THEN
              IF(clause = 'select' AND prev IN ('select', 'distinct', 'all', ','), 'star', NULL)
@@ -94,7 +123,8 @@ def _role() -> str:
         WHEN next = '(' OR next = 'as' AND next2 = '(' THEN NULL
         WHEN {in_table_list} AND prev IN ('from', 'join', ',', '(') AND prev2 != 'distinct'
              THEN 'table'
-        WHEN next = '->' OR clause IN ('aliases', 'lateral') THEN 'alias'
+        WHEN next = '->' THEN 'parameter'
+        WHEN clause IN ('aliases', 'lateral') THEN 'source_alias'
         -- No column follows an operand: this is an alias, a type, or a word such as NULLS or LEFT.
         WHEN {is_one_of("prev", ["as", *sql_text.OPERAND_ENDS])} OR {is_name("prev")} THEN
              IF(clause = 'select' AND {ends_item} AND prev2 != 'interval', 'alias', NULL)
@@ -107,102 +137,156 @@ def _role() -> str:
         ELSE 'column' END"""
 
 
-def outline_statements(statements: DataFrame) -> DataFrame:
-    """One row per `text_id`, with arrays of what its text holds. None is longer than the text.
+def within_extents(points: DataFrame, extents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Join each `pos` to the extents of its text from `first` to `last`, both left out.
 
-    - `selects`: the extent of each SELECT.
-    - `items`: the extent of each item of a select list, and the name that it ends in.
-    - `with_names`: each WITH name, the extent of its body, and the column names it declares.
-    - `sources`: what each SELECT reads, by name (`parts`) or as the extent of a subquery.
-    - `aliases`: the names that the text gives to expressions, and from where on they hold.
-    - `columns` and `stars`: the names that it uses, split at their dots.
+    Only those in the same stretch of the text are compared.
     """
-    alias = f"CASE WHEN next = 'as' THEN next2 WHEN {is_name('next')} THEN next END"
-    labelled = derive(
-        _with_context(_tokens_with_neighbours(statements)),
-        role=_role(),
-        starts_item="clause = 'select' AND token IN ('select', ',')",
-    ).where("role IS NOT NULL OR starts_item")
-    parts = f"{sql_text.parts('token')} AS parts"
-    last_word = f"IF(item_end.prev = '*' OR {is_name('item_end.prev')}, item_end.prev, NULL)"
-
-    def collect(condition: str, *fields: str) -> str:
-        return f"collect_list(IF({condition}, struct({', '.join(fields)}), NULL))"
-
-    return aggregate(
-        labelled,
-        ["text_id"],
-        selects=collect("token = 'select'", "scope", "scope_end", "depth"),
-        items=collect(
-            "starts_item",
-            "scope",
-            "pos AS first",
-            f"coalesce(item_end.pos, {END_OF_TEXT}) AS last",
-            "depth",
-            f"try_element_at({sql_text.parts(last_word)}, -1) AS name",
-        ),
-        with_names=collect(
-            "role = 'with_name'",
-            "pos AS first",
-            "item_end.pos AS last",
-            f"get({sql_text.parts('token')}, 0) AS name",
-            f"IF(next LIKE '(_%', {sql_text.parts('next')}, NULL) AS declared",
-            "prev = 'recursive' AS recursive",
-        ),
-        sources=collect(
-            "role IN ('table', 'subquery')",
+    covered = f"sequence(first div {STRETCH_TOKENS}, last div {STRETCH_TOKENS})"
+    return (
+        derive(points, _stretch=f"pos div {STRETCH_TOKENS}")
+        .join(derive(extents, _stretch=f"explode({covered})"), ["text_id", "_stretch", *keys])
+        .where("pos > first AND pos < last")
+        .drop("_stretch")
+    )
+
+
+def table_of(parts: str) -> str:
+    """A source's name as a struct of catalog, schema and table. Missing parts are null."""
+    return f"""struct(try_element_at({parts}, -3) AS catalog_name,
+                      try_element_at({parts}, -2) AS schema_name,
+                      try_element_at({parts}, -1) AS table_name)"""
+
+
+@dataclass(frozen=True)
+class Outline:
+    """The tokens that matter in each `text_id`, by their `role`."""
+
+    tokens: DataFrame
+
+    @classmethod
+    def of(cls, statements: DataFrame) -> "Outline":
+        labelled = derive(
+            _with_context(_tokens_with_neighbours(statements)),
+            role=f"IF(clause = 'select' AND token IN ('select', ','), 'item', {_role()})",
+        )
+        frames_a_select = "scope >= 0 AND (token = '' OR opens IS NOT NULL)"
+        placed = _with_home(labelled.where(f"role IS NOT NULL OR {frames_a_select}"))
+        label = f"""CASE
+            WHEN role = 'item' THEN
+                 IF(item_end.prev = '*' OR {is_name("item_end.prev")}, item_end.prev, NULL)
+            WHEN role = 'with_name' THEN IF(next LIKE '(_%', next, NULL)
+            WHEN role IN ('table', 'subquery') THEN
+                 CASE WHEN next = 'as' THEN next2 WHEN {is_name("next")} THEN next END END"""
+        rows = derive(placed.where("role IS NOT NULL"), label=label).selectExpr(
+            "text_id",
+            "role",
             "pos",
-            "scope",
-            "scope_end",
-            "depth",
-            "before.pos AS first",
-            parts,
-            f"get({sql_text.parts(alias)}, 0) AS alias",
-        ),
-        aliases=collect(
-            "role = 'alias'",
-            "IF(clause = 'lateral', scope, pos) AS pos",
-            "IF(clause = 'with', pos, scope) AS scope",
             "depth",
-            parts,
-        ),
-        columns=collect("role = 'column'", "pos", "depth", parts),
-        stars=collect("role = 'star'", "pos", "depth", parts),
-    )
+            "home.*",
+            "bracket_end AS own_bracket_end",
+            "coalesce(item_end.pos, text_end) AS item_end",
+            "before.pos AS before",
+            "prev = 'recursive' AS is_recursive",
+            f"IF(role = 'item', NULL, {sql_text.parts('token')}) AS parts",
+            f"{sql_text.parts('label')} AS label",
+        )
+        return cls(materialize(rows)[0])
 
+    def _with_role(self, *roles: str) -> DataFrame:
+        return self.tokens.where(is_one_of("role", list(roles)))
 
-def encloses(select: str, name: str) -> str:
-    """Whether the name stands in that SELECT, or in the SELECT of that source, at any depth."""
-    within = f"{name}.pos > {select}.scope AND {name}.pos < {select}.scope_end"
-    return f"({within} AND {name}.depth >= {select}.depth)"
+    @property
+    def items(self) -> DataFrame:
+        """Each item of a select list: its `scope`, its extent, and the `name` that it ends in."""
+        return self._with_role("item").selectExpr(
+            "text_id", "scope", "depth", "pos", "item_end", "try_element_at(label, -1) AS name"
+        )
 
+    @cached_property
+    def sources(self) -> DataFrame:
+        """What each SELECT reads: a name's `parts` or a subquery, with its `alias`.
 
-def table_of(source: str) -> str:
-    """A source's name as a struct of catalog, schema and table. Missing parts are null."""
-    return f"""struct(try_element_at({source}.parts, -3) AS catalog_name,
-                      try_element_at({source}.parts, -2) AS schema_name,
-                      try_element_at({source}.parts, -1) AS table_name)"""
+        `body` is null for a base table. Else it has the extent of the subquery or of the WITH
+        clause in force, and the column names `declared` there.
+        """
+        defined = aggregate(
+            self._with_role("with_name"),
+            ["text_id", "parts"],
+            bodies="collect_list(struct(pos AS first, item_end AS last, label AS declared))",
+            may_recur="bool_or(is_recursive)",
+        )
+        body = """IF(
+            role = 'subquery', struct(before AS first, pos AS last, NULL AS declared),
+            array_max(filter(bodies, body -> IF(may_recur, body.first, body.last) < pos)))"""
+        named = self._with_role("table", "subquery").join(defined, ["text_id", "parts"], "left")
+        return named.selectExpr(
+            "text_id",
+            "scope",
+            "pos",
+            "parts",
+            "role = 'table' AND bodies IS NULL AS is_table",
+            f"{body} AS body",
+        )
 
+    @property
+    def aliases(self) -> DataFrame:
+        """Each `name` that a text gives to an expression, with the token that gives it."""
+        given = self._with_role("alias", "source_alias", "declared", "parameter")
+        return derive(given, name="explode(parts)")
 
-def bind(name: str) -> str:
-    """A dotted name as `struct<source, column_name>`, by the `sources` of its outline.
+    def _qualified(self, names: DataFrame) -> DataFrame:
+        """The source that each dotted name starts with, by alias or by the end of its own name.
 
-    The source is the one that the leading parts name, by alias or by the end of its own name. Where
-    several match, the nearest enclosing SELECT decides. Without any, the name starts with its
-    column and the source is null. Parts after the column are fields within it.
-    """
-    is_alias = f"(_source.alias <=> {name}.parts[0])"
-    table_place = f"int(array_position({name}.parts, try_element_at(_source.parts, -1)))"
-    length = f"IF({is_alias}, 1, {table_place})"
-    agrees = f"slice({name}.parts, 1, {length}) = slice(_source.parts, -{length}, {length})"
-    matches = f"""transform(
-        filter(sources, _source -> {is_alias} OR nullif({table_place}, 0) < size({name}.parts)),
-        _source -> struct({encloses("_source", name)} AS visible, _source.scope AS scope,
-                          {is_alias} OR {agrees} AND _source.alias IS NULL AS exact,
-                          {length} AS length, _source AS source))"""
-    return let(
-        "_match",
-        f"IF(size({name}.parts) > 1, array_max({matches}), NULL)",
-        f"""struct(_match.source AS source,
-                   get({name}.parts, coalesce(_match.length, 0)) AS column_name)""",
-    )
+        Where several match, the nearest enclosing SELECT decides.
+        """
+        sources = self._with_role("table", "subquery").selectExpr(
+            "text_id",
+            "scope AS first",
+            "scope_end AS last",
+            "pos AS source",
+            "parts AS source_parts",
+            "get(label, 0) AS alias",
+            "posexplode(array(try_element_at(parts, -1), get(label, 0))) AS (by_alias, qualifier)",
+        )
+        leading = names.where("size(parts) > 1").selectExpr(
+            "text_id",
+            "pos",
+            "parts",
+            "posexplode(slice(parts, 1, size(parts) - 1)) AS (n, qualifier)",
+        )
+        agrees = "alias IS NULL AND slice(parts, 1, n + 1) = slice(source_parts, -n - 1, n + 1)"
+        return aggregate(
+            within_extents(leading, sources, ["qualifier"]).where("by_alias = 0 OR n = 0"),
+            ["text_id", "pos"],
+            bound=f"max(struct(first AS scope, by_alias = 1 OR {agrees} AS exact, n, source))",
+        )
+
+    @cached_property
+    def uses(self) -> DataFrame:
+        """Each column or star `name`, with its `scope` and, if it names one, its `source`.
+
+        Parts after the column are fields within it. The aliases of a name's own SELECT are left
+        out where they are in force; ORDER BY also sees those of the other branches of a union.
+        """
+        names = self._with_role("column", "star")
+        bound = names.join(self._qualified(names), ["text_id", "pos"], "left").selectExpr(
+            "text_id",
+            "pos",
+            "depth",
+            "clause",
+            "get(parts, coalesce(bound.n + 1, 0)) AS name",
+            "coalesce(bound.scope, scope) AS scope",
+            "bound.source",
+            "IF(clause = 'order', bracket, scope) AS owner",
+        )
+        own = self.aliases.where("role != 'declared'").selectExpr(
+            "struct(text_id, name, role, pos, own_bracket_end) AS alias",
+            "explode(array(scope, bracket)) AS alias_owner",
+        )
+        hides = f"""text_id = alias.text_id AND name = alias.name AND owner = alias_owner
+            AND source IS NULL AND CASE alias.role
+                WHEN 'alias' THEN pos > alias.pos AND {is_one_of("clause", ALIAS_CLAUSES)}
+                WHEN 'parameter' THEN pos BETWEEN alias.pos AND alias.own_bracket_end
+                ELSE true END"""
+        return bound.join(own, F.expr(hides), "left_anti").drop("clause", "owner")

@@ -8,8 +8,12 @@ from costloom.sources.inputs import Inputs
 from costloom.sources.table import Outputs
 
 
+def _with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).read("query_history").where("statement_text IS NOT NULL")
+
+
 def _selects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_usage.finished_selects(Inputs(spark, data_dir).read("query_history"))
+    return _with_text(spark, data_dir).where("statement_type = 'SELECT'")
 
 
 def query_column_usage(
@@ -24,17 +28,25 @@ def query_column_usage(
 def column_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, by how many people and how recently each column is queried."""
     loaded = Outputs(spark, data_dir).table(SQL_COLUMNS_TABLE)
-    usage = loaded.read() if loaded.exists() else column_usage.query_column_usage(
-        _selects(spark, data_dir)
-    )
-    return column_usage.column_popularity(usage)
+    if loaded.exists():
+        return column_usage.column_popularity(loaded.read())
+    finished = column_usage.finished_selects(_selects(spark, data_dir))
+    return column_usage.column_popularity(column_usage.query_column_usage(finished))
 
 
 def query_column_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column that a SELECT statement uses, traced back to its base table."""
-    return column_resolution.query_column_resolution(_selects(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    catalogue = inputs.read("column_catalog") if inputs.has("column_catalog") else None
+    return column_resolution.query_column_resolution(_selects(spark, data_dir), catalogue)
+
+
+def unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued columns and tables that no SELECT statement is known to ask for."""
+    catalogue = Inputs(spark, data_dir).read("column_catalog")
+    return column_resolution.unused_columns(_selects(spark, data_dir), catalogue)
 
 
 def table_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, by how many people and how recently each table is read."""
-    return column_usage.table_popularity(_selects(spark, data_dir))
+    """How often, by how many people and how recently statements of any type read each table."""
+    return column_usage.table_popularity(_with_text(spark, data_dir))

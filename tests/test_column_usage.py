@@ -9,7 +9,7 @@ from costloom.operators.column_resolution import query_column_resolution
 from costloom.operators.column_usage import column_popularity, query_column_usage, table_popularity
 from costloom.plans import statements
 from tests.compare import run_sql
-from tests.rows import at, bag, frame, ordered, select, table, values
+from tests.rows import at, bag, frame, ordered, select, table, values, write_file
 
 # Each statement with its columns, as [[catalog.]schema.]table:column. An unknown table is empty.
 USAGE = {
@@ -57,6 +57,24 @@ USAGE = {
     "SELECT transform(a, x -> x + b), zip_with(a, c, (y, z) -> y + z) FROM t": "t:a t:b t:c",
     "SELECT item FROM t LATERAL VIEW explode(a) e AS item": "t:a",
     "SELECT 1e5, .5, 10L, 2024_total FROM t;": "t:2024_total",
+    "SELECT CAST(a AS map<string,int>), CAST(b AS struct<x: array<int>, y: char(2)>) FROM t": (
+        "t:a t:b"
+    ),
+    "SELECT a FROM t WHERE map < b AND c > 1": "t:a t:map t:b t:c",
+    "SELECT a FROM t WHERE d > now() + INTERVAL -1 DAY": "t:a t:d",
+    "SELECT interval - 1 FROM t": "t:interval",
+    "SELECT a FROM t TABLESAMPLE (10 PERCENT) s WHERE s.b = 1": "t:a t:b",
+    "SELECT a FROM t VERSION AS OF 3 v WHERE v.b = 1": "t:a t:b",
+    "SELECT v.a FROM t FOR TIMESTAMP AS OF date_sub(now(), 1) AS v, u": "t:a",
+    "SELECT x AS name FROM t UNION ALL SELECT name FROM t": "t:x t:name",
+    "SELECT x AS name FROM t UNION ALL SELECT y FROM t ORDER BY name": "t:x t:y",
+    "SELECT upper(x) AS region FROM t WHERE (lower(region) = 'EU')": "t:x t:region",
+    "SELECT upper(x) AS region FROM t GROUP BY region HAVING (max(region) > '')": "t:x",
+    "SELECT amount FROM t WHERE b > (SELECT avg(c) AS amount FROM t)": "t:amount t:b t:c",
+    "SELECT sum(a) AS a FROM (SELECT * FROM t)": "t:a",
+    "SELECT filter(a, x -> x > 1), x FROM t": "t:a t:x",
+    "SELECT a FROM t /*1/*2/*3*/x*/,y*/ WHERE b = '/*' /*/*/*/*'*/,c*/,d*/,e*/ OR f": "t:a t:b t:f",
+    "SELECT a FROM t WHERE b = r'\\' AND c = 1": "t:a t:b t:c",
     "SELECT a": "",
     "SELECT count(*) FROM t": "",
     "<hidden>": "",
@@ -128,7 +146,7 @@ def test_long_texts_are_read_to_their_end_and_nonsense_fails_nothing(spark):
         spark, "query_history", [select(number, text) for number, text in enumerate(nonsense)]
     )
     assert query_column_resolution(history).where(
-        "column_name IS NULL OR table_name IS NULL"
+        "used_as IS NULL OR table_name IS NULL"
     ).isEmpty()
 
 
@@ -223,9 +241,11 @@ def test_a_table_counts_once_per_statement_even_without_columns(spark):
 def resolution(spark):
     found = defaultdict(list)
     history = table(spark, "query_history", [select(text, text) for text in RESOLUTION])
-    for text, used, _, _, table_name, column, hops, how in values(query_column_resolution(history)):
-        found[text].append(
-            f"{used}>{table_name}:{column}/{hops}" + ("" if how == "text" else f"({how})")
+    for row in query_column_resolution(history).collect():
+        how = row.resolution.replace("named", "catalogue")
+        found[row.statement_id].append(
+            f"{row.used_as}>{row.table_name}:{row.column_name}/{row.hops}"
+            + (f"({how})" if row.by_catalogue else "")
         )
     return found
 
@@ -238,8 +258,43 @@ def test_columns_are_traced_to_their_base_tables(resolution, text):
 def test_a_given_catalogue_expands_stars(spark):
     catalogue = frame(
         spark,
-        "catalog_name string, schema_name string, table_name string, base_column_name string",
+        "catalog_name string, schema_name string, table_name string, column_name string",
         [(None, "s", "t", "x"), (None, "s", "t", "y"), (None, "other", "t", "z")],
     )
     history = table(spark, "query_history", [select(1, "SELECT * FROM s.t")])
-    assert bag(query_column_resolution(history, catalogue), "base_column_name") == [("x",), ("y",)]
+    assert bag(query_column_resolution(history, catalogue), "column_name") == [("x",), ("y",)]
+
+
+def test_a_union_of_thousands_of_branches_and_a_very_deep_comment(spark):
+    union = " UNION ALL ".join(f"SELECT p.a, p.c{n} AS x FROM t{n} p" for n in range(2_000))
+    deep = f"SELECT a FROM t {'/* b ' * 300}{'*/ , c ' * 299}*/ WHERE d"
+    found = usage_of(spark, [union, deep])
+    assert set(found[union]) == {f"t{n}:{name}" for n in range(2_000) for name in ("a", f"c{n}")}
+    assert sorted(found[deep]) == ["t:a", "t:d"]
+
+
+def test_the_queries_leave_out_no_statement_that_reads(spark, tmp_path):
+    history = [
+        select(1, "SELECT a FROM c.s.t", executed_by=None, end_time=None),
+        select(2, "INSERT INTO w SELECT b FROM c.s.t", statement_type="INSERT"),
+        select(3, "SELECT * FROM c.s.starred", "2024-04-01"),
+        select(4, "SELECT short FROM t", "2024-04-02"),
+        select(5, "SELECT k, own FROM c.s.t JOIN c.s.u", "2024-04-03"),
+    ]
+    listed = {"t": "a A b short k", "starred": "x", "u": "k own", "idle": "x"}
+    columns = [("C", "s", name, column) for name, own in listed.items() for column in own.split()]
+    write_file(tmp_path / "query_history.parquet", "query_history", history)
+    write_file(tmp_path / "column_catalog.parquet", "column_catalog", columns)
+
+    resolved = statements.query_column_resolution(spark, str(tmp_path))
+    assert ("1", "t", "a") in bag(resolved, "statement_id", "table_name", "column_name")
+    read = statements.table_popularity(spark, str(tmp_path))
+    assert ("s", "t", 3) in bag(read, "schema_name", "table_name", "statement_count")
+    assert [row[2:] for row in bag(statements.unused_columns(spark, str(tmp_path)))] == [
+        ("idle", "x", "unused", None, True),
+        ("starred", "x", "star_only", at("2024-04-01"), False),
+        ("t", "b", "unused", None, False),
+        ("t", "k", "uncertain", at("2024-04-03"), False),
+        ("t", "short", "uncertain", at("2024-04-02"), False),
+        ("u", "k", "uncertain", at("2024-04-03"), False),
+    ]
