@@ -17,6 +17,20 @@ WORKSPACE_IN_URL = "adb-([0-9]+)"
 FETCH_ORDER = "struct(fetched_at, page_id, item_index)"
 ITEM_KEY = ("page_id", "items_key", "item_index")
 
+# The column in which snapshot tables keep that order. No flattened member can have its name.
+FETCH = "__fetch"
+FETCH_COLUMN = {FETCH: "struct<fetched_at: timestamp, page_id: bigint, item_index: int>"}
+
+ENTRY_COLUMNS = {
+    "page_id": "bigint",
+    "fetched_at": "timestamp",
+    "workspace_id": "string",
+    "problem": "string",
+    "items_key": "string",
+    "item_index": "int",
+    "document": documents.DOCUMENT_TYPE,
+}
+
 # Where a problem lies, as far down as that applies, and what it is.
 PROBLEM_COLUMNS = {
     "page_id": "bigint",
@@ -47,11 +61,13 @@ def _items_under(page: str, items_key: str) -> str:
     return f"transform({documents.documents_in(elements)}, (_document, _index) -> {item})"
 
 
-def read_api_pages(pages: DataFrame, entities: Sequence[Entity] = LISTED) -> DataFrame:
+def read_api_pages(
+    pages: DataFrame, entities: Sequence[Entity] = LISTED, keep_empty: bool = False
+) -> DataFrame:
     """One row per item of these entities, and one that states the `problem` of each unusable page.
 
     Every body is parsed once, and the arrays of other entities are only skipped over. `pages` may
-    be a stream.
+    be a stream. With `keep_empty`, a usable page that lists nothing gives a row without an item.
     """
     allow_repeated_keys(pages)
     problem = """CASE WHEN status_code IS NULL THEN 'no status'
@@ -66,7 +82,7 @@ def read_api_pages(pages: DataFrame, entities: Sequence[Entity] = LISTED) -> Dat
         f"IF(_page IS NULL, array({_entry(problem)}), concat({items}))",
     )
     return tag_workspace(spread(pages)).selectExpr(
-        "page_id", "fetched_at", "workspace_id", f"inline({entries})"
+        "page_id", "fetched_at", "workspace_id", f"inline{'_outer' * keep_empty}({entries})"
     )
 
 
@@ -104,7 +120,7 @@ def flatten_items(items: DataFrame, entities: Sequence[Entity] = LISTED) -> Data
 
 
 def entity_rows(pages: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's declared columns straight from the pages, with no pass to find the others."""
+    """The entity's declared columns and `FETCH` straight from the pages, without the others."""
     flat = flatten_items(page_items(read_api_pages(pages, [entity])), [entity])
     columns = (f"{cell_value(name, kind)} AS {name}" for name, kind in entity.columns.items())
-    return cells_by_name(flat).selectExpr("workspace_id", *columns)
+    return cells_by_name(flat).selectExpr("workspace_id", *columns, f"{FETCH_ORDER} AS {FETCH}")

@@ -10,7 +10,8 @@ class Entity:
 
     `promote` names the nested objects whose members become columns, and `exclude` the members that
     are left out. `columns` fixes the types of the members that readers rely on. Any other member
-    becomes a column too, of the type that its values need.
+    becomes a column too, of the type that its values need. `id_column` tells the objects of a
+    snapshot apart within their workspace.
     """
 
     table: str
@@ -18,11 +19,13 @@ class Entity:
     columns: Mapping[str, str]
     promote: tuple[str, ...] = ()
     exclude: tuple[str, ...] = ()
+    id_column: str | None = None
 
 
 JOBS = Entity(
     table="jobs",
     items_key="jobs",
+    id_column="job_id",
     promote=("settings", "schedule", "deployment", "email_notifications"),
     columns={
         "job_id": "bigint",
@@ -67,6 +70,7 @@ ATTEMPTS = Entity(
 PINNED_CLUSTERS = Entity(
     table="clusters_pinned",
     items_key="clusters",
+    id_column="cluster_id",
     promote=("azure_attributes",),
     columns={
         "cluster_id": "string",
@@ -90,6 +94,7 @@ PINNED_CLUSTERS = Entity(
 MANAGED_FLOWS = Entity(
     table="managed_flows",
     items_key="statuses",
+    id_column="pipeline_id",
     columns={
         "pipeline_id": "string",
         "name": "string",
@@ -102,6 +107,7 @@ MANAGED_FLOWS = Entity(
 INSTANCE_POOLS = Entity(
     table="instance_pools",
     items_key="instance_pools",
+    id_column="instance_pool_id",
     columns={
         "instance_pool_id": "string",
         "instance_pool_name": "string",
@@ -116,6 +122,7 @@ INSTANCE_POOLS = Entity(
 DASHBOARDS = Entity(
     table="dashboards",
     items_key="results",
+    id_column="id",
     promote=("options",),
     columns={
         "id": "string",
@@ -132,6 +139,7 @@ DASHBOARDS = Entity(
 WAREHOUSES = Entity(
     table="warehouses",
     items_key="warehouses",
+    id_column="id",
     columns={
         "id": "string",
         "name": "string",
