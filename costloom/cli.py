@@ -108,6 +108,9 @@ def _refresh(args: argparse.Namespace) -> None:
         args.crawl_cutoff,
         dict(args.archive),
         args.stop_after,
+        args.close_gaps,
+        args.latest_fetch_only,
+        args.publish_to,
     )
 
 
@@ -162,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
         "--archive", nargs=2, action="append", default=[], metavar=("TABLE", "TIME_COLUMN")
     )
     load.add_argument("--stop-after", choices=refresh.WRITING_STAGES)
+    load.add_argument("--close-gaps", action="store_true", help="finish runs stored unfinished")
+    load.add_argument("--latest-fetch-only", action="store_true", help="drop deleted objects")
+    load.add_argument("--publish-to", metavar="SCHEMA", help="define the views in the catalog")
 
     stream = commands.add_parser("stream", help="follow a landing folder")
     stream.set_defaults(run=_stream)

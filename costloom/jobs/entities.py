@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from costloom.functions.documents import member
 from costloom.functions.text import literal
 from costloom.jobs.page_batch import PageBatch
-from costloom.operators.documents import flatten_documents, tabulate
-from costloom.operators.duplicates import latest_rows
+from costloom.operators.documents import CELL_MAP, cell_value, flatten_documents, tabulate
+from costloom.operators.duplicates import has_key, latest_rows
 from costloom.operators.frames import aggregate, derive, stamp
 from costloom.operators.incremental import rows_since_mark, unseen_rows
 from costloom.session import cached, checkpoint
-from costloom.sources.api_pages import FETCH_ORDER
+from costloom.sources.api_pages import FETCH, FETCH_COLUMN, FETCH_ORDER
 from costloom.sources.entities import WORKSPACE_OBJECTS, Entity
 from costloom.sources.table import Table
 
@@ -24,6 +24,9 @@ from costloom.sources.table import Table
 AT_ROOT = r"\A/[^/]+\z"
 IN_TOP_FOLDER_OR_HOME = r"\A/(?:(?!Users/)[^/]+|Users/[^/]+)/[^/]+\z"
 
+# The pages of one fetch are saved within this time.
+FETCH_DURATION = "INTERVAL 1 HOUR"
+
 OBJECT_FIELDS = {"object_id": "bigint", **WORKSPACE_OBJECTS.columns}
 
 
@@ -31,7 +34,9 @@ def flatten_entity(rows: DataFrame, entity: Entity, snapshot_time: datetime) ->
     return flatten_documents(stamp(rows, snapshot_time), entity.promote, entity.exclude)
 
 
-def append_documents(flat: DataFrame, entity: Entity, table: Table) -> int:
+def append_documents(
+    flat: DataFrame, entity: Entity, table: Table, replacing: Sequence[str] = ()
+) -> int:
     """Append flattened documents with a column for each member, and return their number.
 
     Members that are null throughout are left out, so that they don't fix a column's type.
@@ -41,15 +46,57 @@ def append_documents(flat: DataFrame, entity: Entity, table: Table) -> int:
         return 0
     existing = table.manifest().schema.names
     rows = tabulate(flat, entity.columns, drop_null_columns=True, existing_columns=existing)
-    return table.append(rows)
+    return table.append(rows, replacing)
+
+
+def _snapshot_rows(items: DataFrame, content: str) -> DataFrame:
+    return items.selectExpr("workspace_id", f"{FETCH_ORDER} AS {FETCH}", content)
+
+
+def _replace_with(flat: DataFrame, entity: Entity, table: Table) -> int:
+    with cached(flat):
+        return table.replace(tabulate(flat, entity.columns), unless_empty=True)
 
 
 def snapshot_overwrite(batch: PageBatch, entity: Entity) -> int:
     """Replace the entity's table, rows and schema, with the batch's items, if there are any."""
-    items = batch.items(entity).select("workspace_id", "document")
-    with cached(flatten_entity(items, entity, batch.snapshot_time)) as flat:
-        table = batch.outputs.table(entity.table)
-        return table.replace(tabulate(flat, entity.columns), unless_empty=True)
+    items = _snapshot_rows(batch.items(entity), "document")
+    flat = flatten_entity(items, entity, batch.snapshot_time)
+    return _replace_with(flat, entity, batch.outputs.table(entity.table))
+
+
+def snapshot_extend(batch: PageBatch, entity: Entity) -> int:
+    """Add the items of the pages that the entity's table doesn't hold yet."""
+    table = batch.outputs.table(entity.table)
+    if not table.exists():
+        return snapshot_overwrite(batch, entity)
+    loaded = table.read(FETCH_COLUMN).select(f"{FETCH}.page_id")
+    items = _snapshot_rows(unseen_rows(batch.items(entity), loaded, ["page_id"]), "document")
+    return append_documents(flatten_entity(items, entity, batch.snapshot_time), entity, table)
+
+
+def snapshot_latest_fetch(batch: PageBatch, entity: Entity) -> int:
+    """Replace the entity's table with one row per object of the batch's latest fetch, if any.
+
+    That fetch is what was fetched less than an hour before the newest item with an id. Objects
+    that it no longer lists are gone, and older fetches bring none back.
+    """
+    key = ["workspace_id", entity.id_column]
+    flat = flatten_documents(batch.items(entity), entity.promote, entity.exclude)
+    object_id = cell_value(entity.id_column, entity.columns[entity.id_column], CELL_MAP)
+    items = batch.usable(checkpoint(derive(flat, **{entity.id_column: object_id})), *key)
+    fetch_start = items.selectExpr(f"max(fetched_at) - {FETCH_DURATION}").scalar()
+    winners = latest_rows(items.where(F.col("fetched_at") > fetch_start), key, FETCH_ORDER)
+    rows = stamp(_snapshot_rows(winners, "cells"), batch.snapshot_time)
+    return _replace_with(rows, entity, batch.outputs.table(entity.table))
+
+
+def since_stored_fetch(entries: DataFrame, entity: Entity, table: Table) -> DataFrame:
+    """The entries that can belong to the fetch that the entity's table holds, or to a later one."""
+    key = {"workspace_id": "string", entity.id_column: "string"}
+    stored = table.read(key | FETCH_COLUMN).where(has_key(list(key)))
+    start = stored.selectExpr(f"unix_micros(max({FETCH}.fetched_at) - {FETCH_DURATION})").first()[0]
+    return entries if start is None else entries.where(f"fetched_at > timestamp_micros({start})")
 
 
 def append_distinct(items: DataFrame, entity: Entity, log: Table, snapshot_time: datetime) -> int:

@@ -42,13 +42,22 @@ def report_problems(problems: DataFrame, rejects: Table, snapshot_time: datetime
     return rejects.append(stamp(problems, snapshot_time).hint("rebalance"))
 
 
+@contextmanager
+def entry_batch(
+    entries: DataFrame, outputs: Outputs, snapshot_time: datetime
+) -> Iterator[PageBatch]:
+    """Open a batch. When it closes, all that couldn't be loaded goes to `rejected_api_items`."""
+    batch = PageBatch(entries, outputs, snapshot_time)
+    yield batch
+    problems = union_all([api_pages.problems(entries), *batch.skipped])
+    report_problems(problems, outputs.table(REJECTS_TABLE), snapshot_time)
+
+
 @contextmanager
 def page_batch(
     pages: DataFrame, entities: Sequence[Entity], outputs: Outputs, snapshot_time: datetime
 ) -> Iterator[PageBatch]:
-    """Open a batch. When it closes, all that couldn't be loaded goes to `rejected_api_items`."""
+    """An `entry_batch` straight from saved pages."""
     with cached(api_pages.read_api_pages(pages, entities)) as entries:
-        batch = PageBatch(entries, outputs, snapshot_time)
-        yield batch
-        problems = union_all([api_pages.problems(entries), *batch.skipped])
-        report_problems(problems, outputs.table(REJECTS_TABLE), snapshot_time)
+        with entry_batch(entries, outputs, snapshot_time) as batch:
+            yield batch

@@ -1,21 +1,22 @@
 """The scheduled refresh: from raw telemetry and saved API pages to tables and views."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.config import DEFAULT_RATES, Rates
-from costloom.jobs import archive, entities, lookups, runs, statements, views
-from costloom.jobs.page_batch import PageBatch, page_batch
+from costloom.jobs import archive, entities, lookups, report_schema, runs, statements, views
+from costloom.jobs.page_batch import PageBatch
+from costloom.jobs.page_log import PageLog
 from costloom.model import RefreshedModel
 from costloom.operators.frames import aggregate, by_table
-from costloom.session import side_by_side
+from costloom.session import side_by_side, temporary_steps
 from costloom.sources import entities as api
+from costloom.sources.api_pages import ENTRY_COLUMNS
 from costloom.sources.folder import Folder
 from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import INPUTS
@@ -54,6 +55,8 @@ class Refresh:
     snapshot_time: datetime
     crawl_cutoffs: Sequence[datetime]
     event_tables: Mapping[str, str]
+    close_gaps: bool
+    latest_fetch_only: bool
 
     def write_lookups(self) -> None:
         workspaces = self.inputs.read("workspaces")
@@ -63,25 +66,38 @@ class Refresh:
         archive.archive_tables(self.inputs.read_whole, self.outputs, self.event_tables)
 
     def write_core(self) -> None:
-        with self._pages(*CORE_SNAPSHOTS, api.RUNS) as batch:
-            loads = [partial(entities.snapshot_overwrite, batch, kind) for kind in CORE_SNAPSHOTS]
-            side_by_side(self.inputs.spark, [*loads, partial(self._load_runs, batch)])
-
-    def _load_runs(self, batch: PageBatch) -> None:
         runs.adopt(self.inputs, self.outputs, api.RUNS, api.ATTEMPTS)
-        runs.ingest_runs_and_attempts(batch)
+        PageLog(self.outputs).add(self.inputs.read("api_pages"))
+        load_runs = runs.close_gaps if self.close_gaps else runs.ingest_runs_and_attempts
+        self._load_new_pages("core" + "-gaps" * self.close_gaps, CORE_SNAPSHOTS, load_runs)
 
     def write_extras(self) -> None:
-        with self._pages(*EXTRA_SNAPSHOTS, api.WORKSPACE_OBJECTS) as batch:
-            loads = [partial(entities.snapshot_overwrite, batch, kind) for kind in EXTRA_SNAPSHOTS]
-            loads.append(partial(entities.ingest_workspace_objects, batch, self.crawl_cutoffs))
-            side_by_side(self.inputs.spark, loads)
+        load_objects = partial(entities.ingest_workspace_objects, crawl_cutoffs=self.crawl_cutoffs)
+        self._load_new_pages("extras", EXTRA_SNAPSHOTS, load_objects)
 
     def write_statements(self) -> None:
         statements.load_column_usage(self.inputs.read("query_history"), self.outputs)
 
-    def _pages(self, *kinds: api.Entity) -> AbstractContextManager[PageBatch]:
-        return page_batch(self.inputs.read("api_pages"), kinds, self.outputs, self.snapshot_time)
+    def _load_new_pages(
+        self, reader: str, snapshots: Sequence[api.Entity], other: Callable[[PageBatch], object]
+    ) -> None:
+        """The reader's name holds the options, so turning one on goes over the old items once."""
+
+        def load(batch: PageBatch) -> None:
+            loads = [partial(self._load_snapshot, batch, entity) for entity in snapshots]
+            side_by_side(self.inputs.spark, [*loads, partial(other, batch)])
+
+        reader += "-latest" * self.latest_fetch_only
+        PageLog(self.outputs).catch_up(reader, self.snapshot_time, load)
+
+    def _load_snapshot(self, batch: PageBatch, entity: api.Entity) -> None:
+        if not self.latest_fetch_only:
+            entities.snapshot_extend(batch, entity)
+        elif not batch.items(entity).isEmpty():
+            # An earlier refresh may have seen the first pages of the same fetch.
+            logged = PageLog(self.outputs).table.read(ENTRY_COLUMNS)
+            recent = entities.since_stored_fetch(logged, entity, self.outputs.table(entity.table))
+            entities.snapshot_latest_fetch(replace(batch, entries=recent), entity)
 
 
 WRITING_STAGES = {
@@ -102,6 +118,9 @@ def refresh(
     crawl_cutoffs: Sequence[datetime] = (),
     more_event_tables: Mapping[str, str] | None = None,
     stop_after: str | None = None,
+    close_gaps: bool = False,
+    latest_fetch_only: bool = False,
+    publish_to: str | None = None,
 ) -> None:
     """Check the inputs, run the `WRITING_STAGES` in order, and define the views over their tables.
 
@@ -110,24 +129,32 @@ def refresh(
     or repeated, since every load is all or nothing and finds what is new from the table itself.
 
     `more_event_tables` maps further inputs to archive, such as audit logs, to their time columns.
+    `close_gaps` upserts runs and attempts instead of only inserting those past the marks.
+    `latest_fetch_only` keeps just the latest fetch in the six API snapshots instead of all.
+    `publish_to` names a catalog schema in which the views are defined as well.
     """
     if stop_after not in (None, *WRITING_STAGES):
         raise ValueError(f"stop_after must be one of {', '.join(WRITING_STAGES)}")
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     event_tables = {**archive.EVENT_TABLES, **(more_event_tables or {})}
     timed = {name: {time_column: "timestamp"} for name, time_column in event_tables.items()}
-    inputs.check(timed | {name: INPUTS[name] for name in INPUT_TABLES})
-    job = Refresh(inputs, outputs, rates, snapshot_time, crawl_cutoffs, event_tables)
+    inputs.check(timed | {name: INPUTS[name] for name in INPUT_TABLES}, whole=event_tables)
+    options = crawl_cutoffs, event_tables, close_gaps, latest_fetch_only
+    job = Refresh(inputs, outputs, rates, snapshot_time, *options)
     label = f"{snapshot_time.astimezone(UTC):%Y%m%dT%H%M%S%f}"
     finished = Folder(spark, f"{output_dir}/_finished/{label}")
     for stage, write in WRITING_STAGES.items():
         if not finished.has(stage):
             log.info("stage %s begins", stage)
-            write(job)
+            with temporary_steps(spark):
+                write(job)
             finished.write_text(stage, "")
         if stage == stop_after:
             return
-    if failures := views.publish_views(RefreshedModel(spark, output_dir)):
+    failures = views.publish_views(RefreshedModel(spark, output_dir))
+    if publish_to:
+        failures |= report_schema.publish(outputs, publish_to)
+    if failures:
         raise RuntimeError(f"these views could not be defined: {', '.join(failures)}")
 
 

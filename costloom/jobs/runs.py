@@ -3,6 +3,7 @@
 Keys and times are read from each item first. Only the items that turn out to be new are flattened.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,8 @@ ATTEMPT_COLUMNS = (
     "document",
 )
 
-
-def run_table(outputs: Outputs) -> KeyedTable:
-    return KeyedTable(outputs.table(RUNS.table), RUN_KEY)
+# Whether an upsert inserted or updated a row. No flattened member can have this name.
+CHANGE_TYPE = "__change_type"
 
 
 def adopt(inputs: Inputs, outputs: Outputs, *entities: Entity) -> None:
@@ -53,6 +53,11 @@ def _freshest_runs(batch: PageBatch) -> DataFrame:
     return latest_rows(items, RUN_KEY, FETCH_ORDER)
 
 
+def fetched_runs_of(batch: PageBatch) -> DataFrame:
+    """The freshest item of every run in the batch."""
+    return checkpoint(_freshest_runs(batch))
+
+
 def runs_since_mark(batch: PageBatch) -> DataFrame:
     """The freshest item of each run that starts at or after its workspace's latest stored run."""
     stored = batch.outputs.table(RUNS.table).read(INPUTS[RUNS.table])
@@ -67,13 +72,17 @@ def insert_runs(batch: PageBatch, runs: DataFrame) -> int:
     return append_documents(flatten_entity(new, RUNS, batch.snapshot_time), RUNS, table)
 
 
+def _attempts_of(batch: PageBatch, runs: DataFrame) -> DataFrame:
+    """The usable attempts of these runs. Of one that is listed twice, the first counts."""
+    attempts = checkpoint(fetched_runs.attempts_of(runs))
+    listed = batch.usable(attempts, "job_id", "task_key", "attempt_number")
+    return latest_rows(listed.select(*ATTEMPT_COLUMNS), ATTEMPT_KEY, "-task_index")
+
+
 def insert_attempts(batch: PageBatch, runs: DataFrame) -> int:
     """Insert the attempts of these runs that the table lacks, also where the run is stored."""
     table = batch.outputs.table(ATTEMPTS.table)
-    attempts = checkpoint(fetched_runs.attempts_of(runs))
-    listed = batch.usable(attempts, "job_id", "task_key", "attempt_number")
-    first_listed = latest_rows(listed.select(*ATTEMPT_COLUMNS), ATTEMPT_KEY, "-task_index")
-    new = unseen_rows(first_listed, table.read(INPUTS[ATTEMPTS.table]), ATTEMPT_KEY)
+    new = unseen_rows(_attempts_of(batch, runs), table.read(INPUTS[ATTEMPTS.table]), ATTEMPT_KEY)
     return append_documents(flatten_entity(new, ATTEMPTS, batch.snapshot_time), ATTEMPTS, table)
 
 
@@ -84,24 +93,34 @@ def ingest_runs_and_attempts(batch: PageBatch) -> None:
     insert_runs(batch, runs)
 
 
-def upsert_runs(batch: PageBatch) -> int:
-    """Close the gaps of insert-only loading, and return the number of changed runs.
+def _upsert(batch: PageBatch, entity: Entity, keys: Sequence[str], fetched: DataFrame) -> int:
+    """Insert unseen keys, and replace the rows stored without a result that now have one."""
+    table = KeyedTable(batch.outputs.table(entity.table), keys)
+    stored = table.read(INPUTS[entity.table], matching=keys_of(fetched, keys))
+    progress = stored.selectExpr(*keys, "result_state IS NOT NULL AS was_finished")
+    change = """CASE WHEN was_finished IS NULL THEN 'inserted'
+                     WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated' END"""
+    compared = derive(fetched.join(progress, list(keys), "left"), **{CHANGE_TYPE: change})
+    changes = compared.where(f"{CHANGE_TYPE} IS NOT NULL").drop("was_finished")
+    flat = flatten_entity(changes, entity, batch.snapshot_time)
+    return append_documents(flat, entity, table.table, replacing=keys)
+
 
-    Runs that a mark skipped are inserted, and runs stored without a result are replaced once they
-    have one; `change_type` says which. Only these rows are written: `run_table` and all reports
-    take each run's latest row.
+def upsert_runs(batch: PageBatch, runs: DataFrame) -> int:
+    """Add the runs that a mark skipped, and finish those that were stored while still running.
+
+    Only the changed rows are written, and their number is returned.
     """
-    runs, fetched = run_table(batch.outputs), checkpoint(_freshest_runs(batch))
-    stored = runs.read(
-        {"workspace_id": "string", "run_id": "bigint", "result_state": "string"},
-        matching=keys_of(fetched, RUN_KEY),
-    )
-    progress = stored.selectExpr(*RUN_KEY, "result_state IS NOT NULL AS was_finished")
-    compared = derive(
-        fetched.join(progress, list(RUN_KEY), "left"),
-        change_type="""CASE WHEN was_finished IS NULL THEN 'inserted'
-                            WHEN NOT was_finished AND result_state IS NOT NULL THEN 'updated'
-                       END""",
-    )
-    changes = compared.where("change_type IS NOT NULL").select("change_type", *RUN_COLUMNS)
-    return append_documents(flatten_entity(changes, RUNS, batch.snapshot_time), RUNS, runs.table)
+    return _upsert(batch, RUNS, RUN_KEY, runs.select(*RUN_COLUMNS))
+
+
+def upsert_attempts(batch: PageBatch, runs: DataFrame) -> int:
+    """The same for the attempts of these runs, whose time then reaches the charge-back."""
+    return _upsert(batch, ATTEMPTS, ATTEMPT_KEY, _attempts_of(batch, runs))
+
+
+def close_gaps(batch: PageBatch) -> None:
+    """Both upserts. Each compares with its own table, so a stop in between loses nothing."""
+    runs = fetched_runs_of(batch)
+    upsert_attempts(batch, runs)
+    upsert_runs(batch, runs)

@@ -12,6 +12,7 @@ from costloom.model import CostModel
 from costloom.operators import chargeback, clusters, spend, utilization
 from costloom.operators.frames import as_doubles, local_rows
 from costloom.session import side_by_side
+from costloom.sources.api_pages import FETCH
 from costloom.sources.entities import DASHBOARDS, MANAGED_FLOWS
 
 log = logging.getLogger(__name__)
@@ -20,8 +21,8 @@ log = logging.getLogger(__name__)
 VIEWS: Mapping[str, Callable[[CostModel], DataFrame]] = {
     "v_jobs": lambda model: model.jobs,
     "v_workspaces": lambda model: model.workspaces,
-    "v_managed_flows": lambda model: model.entity(MANAGED_FLOWS),
-    "v_dashboards": lambda model: model.entity(DASHBOARDS),
+    "v_managed_flows": lambda model: model.entity(MANAGED_FLOWS).drop(FETCH),
+    "v_dashboards": lambda model: model.entity(DASHBOARDS).drop(FETCH),
     "v_job_runs_named": lambda model: model.job_runs_named,
     "v_run_tasks_named": lambda model: model.run_tasks_named,
     "v_clusters_all": lambda model: model.clusters_all,

@@ -1,6 +1,6 @@
 """The reporting layer: how the operators fit together over one set of tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.config import DEFAULT_RATES, Period, Rates, within
 from costloom.operators import activity, apportion, clusters, pricing, spend, utilization
+from costloom.operators.duplicates import latest_rows
+from costloom.operators.incremental import keys_of
 from costloom.session import cached
-from costloom.sources.api_pages import entity_rows
+from costloom.sources.api_pages import FETCH, FETCH_COLUMN, entity_rows
 from costloom.sources.entities import Entity
 from costloom.sources.folder import Folder
 from costloom.sources.inputs import Inputs
@@ -54,8 +56,13 @@ class CostModel:
         return Inputs(self.spark, self.data_dir).read_or_empty(name)
 
     def entity(self, entity: Entity) -> DataFrame:
+        """The declared columns of every fetched item, with its `FETCH`."""
         return entity_rows(self.table("api_pages"), entity)
 
+    def current(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """A snapshot table in which rows with the same keys agree."""
+        return self.table(name)
+
     @cached_property
     def discount_schedule(self) -> DataFrame:
         return pricing.densify_monthly_rates(self.spark, self.rates.discounts, "discount")
@@ -72,6 +79,14 @@ class CostModel:
     def jobs(self) -> DataFrame:
         return self.table("jobs")
 
+    @cached_property
+    def current_jobs(self) -> DataFrame:
+        return self.current("jobs", JOB_KEY)
+
+    @cached_property
+    def pinned_clusters(self) -> DataFrame:
+        return self.current("clusters_pinned", ["cluster_id"])
+
     def runs(self, *columns: str, period: Period | None = None) -> DataFrame:
         """The current runs of known jobs: those that started in `period`, or all.
 
@@ -81,7 +96,18 @@ class CostModel:
         stored = activity.loads_for(self.table("job_runs"), period)
         stored = stored.select(*RUN_BASICS, *columns) if columns else stored
         current = activity.current_runs(stored, prunable=not columns)
-        return within(activity.job_runs_named(current, self.jobs), period)
+        return within(activity.job_runs_named(current, self.current_jobs), period)
+
+    @cached_property
+    def runs_of_attempts(self) -> DataFrame:
+        """The current runs that the period's attempts belong to, whenever those runs began."""
+        stored = self.table("job_runs")
+        if self.period:
+            started = activity.started_in(self.table("job_runs_tasks"), self.period)
+            keys = keys_of(started.select(*RUN_KEY).distinct(), RUN_KEY)
+            stored = stored.join(keys, list(RUN_KEY), "left_semi")
+        current = activity.current_runs(stored, prunable=True)
+        return activity.job_runs_named(current, self.current_jobs)
 
     def current_attempts(self, *columns: str) -> DataFrame:
         """Each task attempt in its latest state. `columns` works as for `runs`."""
@@ -92,7 +118,7 @@ class CostModel:
 
     def attempts(self, *columns: str) -> DataFrame:
         """The current attempts of known jobs."""
-        return activity.run_tasks_named(self.current_attempts(*columns), self.jobs)
+        return activity.run_tasks_named(self.current_attempts(*columns), self.current_jobs)
 
     @cached_property
     def job_runs_named(self) -> DataFrame:
@@ -127,13 +153,11 @@ class CostModel:
 
     @cached_property
     def clusters_all(self) -> DataFrame:
-        return clusters.clusters_all(self.table("cluster_history"), self.table("clusters_pinned"))
+        return clusters.clusters_all(self.table("cluster_history"), self.pinned_clusters)
 
     @cached_property
     def clusters_latest(self) -> DataFrame:
-        return clusters.clusters_latest(
-            self.table("cluster_history"), self.table("clusters_pinned")
-        )
+        return clusters.clusters_latest(self.table("cluster_history"), self.pinned_clusters)
 
     def price(self, usage: DataFrame) -> DataFrame:
         """Price usage records, which may be a stream, with this model's prices and rates."""
@@ -176,7 +200,7 @@ class CostModel:
 
     @cached_property
     def run_duration(self) -> DataFrame:
-        return activity.run_duration(self.task_time, self.runs(), self.workspaces)
+        return activity.run_duration(self.task_time, self.runs_of_attempts, self.workspaces)
 
     @cached_property
     def job_duration(self) -> DataFrame:
@@ -207,7 +231,7 @@ class CostModel:
         """Like `run_weighted_cost`, but task time counts on the day on which it was spent."""
         pieces = activity.split_at_midnight(self.task_time)
         return apportion.run_weighted_cost(
-            activity.run_duration(pieces, self.runs(), self.workspaces),
+            activity.run_duration(pieces, self.runs_of_attempts, self.workspaces),
             apportion.cluster_day_cost(self.priced_usage, pieces, self.clusters_latest),
         )
 
@@ -235,6 +259,19 @@ class CostModel:
         )
 
 
+class RestatedModel(CostModel):
+    """A model over an input folder, but with the runs and attempts that jobs wrote to `outputs`."""
+
+    def __init__(self, data_dir: str, outputs: Outputs):
+        super().__init__(outputs.spark, data_dir)
+        self.outputs = outputs
+
+    def table(self, name: str) -> DataFrame:
+        if name in ("job_runs", "job_runs_tasks"):
+            return self.outputs.table(name).read(INPUTS[name])
+        return super().table(name)
+
+
 class RefreshedModel(CostModel):
     """The same model over the tables that a refresh wrote, with the rates stored there."""
 
@@ -253,7 +290,13 @@ class RefreshedModel(CostModel):
         return activity.started_in(self.table("job_runs_tasks"), self.period)
 
     def entity(self, entity: Entity) -> DataFrame:
-        return self._written(entity.table, {"workspace_id": "string", **entity.columns})
+        columns = {"workspace_id": "string", **entity.columns, **FETCH_COLUMN}
+        return self._written(entity.table, columns)
+
+    def current(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """A written snapshot may hold several fetches of an object. The freshest counts."""
+        fetches = self._written(name, {**INPUTS[name], **FETCH_COLUMN})
+        return latest_rows(fetches, keys, f"struct({FETCH})", prunable=True).drop(FETCH)
 
     @cached_property
     def discount_schedule(self) -> DataFrame:

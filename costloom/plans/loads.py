@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 from costloom.config import DEFAULT_RATES, Rates
 from costloom.jobs import entities, lookups, refresh, runs, views
 from costloom.jobs.page_batch import PageBatch, page_batch
-from costloom.model import CostModel
-from costloom.operators.frames import union_all
+from costloom.jobs.page_log import PageLog
+from costloom.model import CostModel, RestatedModel
+from costloom.operators import changes
+from costloom.operators.frames import as_doubles, by_table, union_all
 from costloom.plans import defaults
+from costloom.session import side_by_side
 from costloom.sources import entities as api
+from costloom.sources.api_pages import ENTRY_COLUMNS
 from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import INPUTS, JOB_KEY, RUN_KEY
 from costloom.sources.table import Outputs
 
+ATTEMPT_COLUMNS = (
+    *("task_id", *JOB_KEY, "run_id", "task_key", "task_index", "attempt_number"),
+    *("cluster_id", "start_time", "execution_duration", "result_state", "state_message"),
+)
+
 
 def hourly_refresh(
     spark: SparkSession,
@@ -150,9 +159,13 @@ def ingest_run_tasks(
     with _pages(inputs, output_dir, api.RUNS) as batch:
         runs.adopt(inputs, batch.outputs, api.RUNS, api.ATTEMPTS)
         runs.insert_attempts(batch, runs.runs_since_mark(batch))
-    identity = ["task_id", *JOB_KEY, "run_id", "task_key", "task_index", "attempt_number"]
-    course = ["cluster_id", "start_time", "execution_duration", "result_state", "state_message"]
-    return _marking_new(batch, "job_runs_tasks", [*identity, *course])
+    return _marking_new(batch, "job_runs_tasks", ATTEMPT_COLUMNS)
+
+
+def _marking_changes(batch: PageBatch, table: str, columns: Sequence[str]) -> DataFrame:
+    rows = batch.outputs.table(table).read({**INPUTS[table], runs.CHANGE_TYPE: "string"})
+    changed_now = F.when(F.col("snapshot_time") == batch.snapshot_time, F.col(runs.CHANGE_TYPE))
+    return rows.select(*columns, changed_now.otherwise("kept").alias("change_type"))
 
 
 def upsert_job_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,13 +173,58 @@ def upsert_job_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs = Inputs(spark, data_dir)
     with _pages(inputs, output_dir, api.RUNS) as batch:
         runs.adopt(inputs, batch.outputs, api.RUNS)
-        runs.upsert_runs(batch)
-    changed_now = F.when(F.col("snapshot_time") == batch.snapshot_time, F.col("change_type"))
+        runs.upsert_runs(batch, runs.fetched_runs_of(batch))
     course = ["start_time", "end_time", "execution_duration", "result_state", "state_message"]
-    merged = runs.run_table(batch.outputs).read({**INPUTS["job_runs"], "change_type": "string"})
-    return merged.select(
-        *RUN_KEY, "job_id", *course, changed_now.otherwise("kept").alias("change_type")
-    )
+    return _marking_changes(batch, "job_runs", [*RUN_KEY, "job_id", *course])
+
+
+def upsert_run_tasks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Finish the attempts that were stored while running, and add those that the marks skipped."""
+    inputs = Inputs(spark, data_dir)
+    with _pages(inputs, output_dir, api.RUNS) as batch:
+        runs.adopt(inputs, batch.outputs, api.ATTEMPTS)
+        runs.upsert_attempts(batch, runs.fetched_runs_of(batch))
+    return _marking_changes(batch, "job_runs_tasks", ATTEMPT_COLUMNS)
+
+
+def close_load_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run both upserts through a stop, a restart and a rerun, and show whose cost they change."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs.at(spark, output_dir)
+    runs.adopt(inputs, outputs, api.RUNS, api.ATTEMPTS)
+    pages = PageLog(outputs)
+    pages.add(inputs.read("api_pages"))
+    # A job that stops after its first merge has recorded no progress.
+    stopped = PageBatch(pages.table.read(ENTRY_COLUMNS), outputs, datetime.now(UTC))
+    runs.upsert_attempts(stopped, runs.fetched_runs_of(stopped))
+    for _ in ("restart", "rerun"):
+        pages.add(inputs.read("api_pages"))
+        pages.catch_up("gaps", datetime.now(UTC), runs.close_gaps)
+    models = CostModel(spark, data_dir), RestatedModel(data_dir, outputs)
+    return as_doubles(changes.restated_charges(*(model.creator_weighted_cost for model in models)))
+
+
+def sync_current_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored jobs and clusters by the latest fetch alone, and list what changed."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs.at(spark, output_dir)
+    kinds = api.JOBS, api.PINNED_CLUSTERS
+
+    def sync(batch: PageBatch, entity: api.Entity, name: str) -> tuple[str, DataFrame]:
+        table, columns = outputs.table(entity.table), INPUTS[entity.table]
+        if not table.exists():
+            stored = inputs.read_whole(entity.table)
+            table.replace(stored.dropDuplicates(["workspace_id", entity.id_column]))
+        before = table.read(columns)
+        entities.snapshot_latest_fetch(batch, entity)
+        after = table.read(columns)
+        return entity.table, changes.snapshot_changes(before, after, entity.id_column, name)
+
+    with page_batch(inputs.read("api_pages"), kinds, outputs, datetime.now(UTC)) as batch:
+        jobs = [partial(sync, batch, *each) for each in zip(kinds, ["name", "cluster_name"])]
+        return by_table(dict(side_by_side(spark, jobs)))
 
 
 def append_distinct_runs(

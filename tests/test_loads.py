@@ -176,8 +176,8 @@ def test_runs_and_attempts_are_inserted_once_despite_a_stop_between_them(
 def test_an_upsert_finishes_running_runs_and_leaves_finished_ones(outputs, run_pages):
     for expected_changes in (6, 0):
         with batch_of(outputs, RUNS, run_pages) as batch:
-            assert runs.upsert_runs(batch) == expected_changes
-    assert bag(runs.run_table(outputs).read(), "id", "result_state", "change_type") == [
+            assert runs.upsert_runs(batch, runs.fetched_runs_of(batch)) == expected_changes
+    assert bag(outputs.table("job_runs").read(), "id", "result_state", runs.CHANGE_TYPE) == [
         ("1_1", "SUCCESS", "updated"),
         ("1_2", "FAILED", None),
         ("1_3", "LAST", "inserted"),
@@ -227,3 +227,18 @@ def test_objects_are_loaded_to_a_fixed_depth_and_then_by_modification_time(outpu
         "/after the mark": 2,
         "/no mark": 2,
     }
+
+
+def test_every_one_of_very_many_members_is_a_typed_column(outputs):
+    members = {f"k{n}": n for n in range(1_500)}
+    with batch_of(outputs, JOBS, [page({"jobs": [{**members, "% load": 77}]})]) as batch:
+        entities.snapshot_overwrite(batch, JOBS)
+    stored = outputs.table("jobs").read().first().asDict()
+    assert stored.items() >= (members | {"_load": 77}).items()
+
+    log = outputs.table("log")
+    for half in (list(members)[:1_100], list(members)[400:]):
+        with batch_of(outputs, RUNS, [page({"runs": [{k: members[k] for k in half}]})]) as batch:
+            entities.append_distinct(batch.items(RUNS).select("document"), RUNS, log, LATER)
+    assert dict(log.read().dtypes).items() >= dict.fromkeys(members, "bigint").items()
+    assert bag(log.read(), "k0", "k1004", "k1499") == [(None, 1004, 1499), (0, 1004, None)]

@@ -1,15 +1,18 @@
 import re
 import shutil
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from costloom import CostModel, cli
-from costloom.jobs import archive, refresh, views
+from costloom.jobs import archive, refresh, report_schema, views
 from costloom.operators.duplicates import count_duplicates
 from costloom.plans import chargeback, defaults, fleet, loads, sql, statements
+from costloom.session import side_by_side
 from costloom.sources.schemas import INPUTS, SchemaError
+from costloom.sources.table import Outputs
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.rows import LOADED, values
 
@@ -72,6 +75,24 @@ def test_reports_and_views_read_the_written_tables(spark, small_dir, refreshed,
         assert_same_rows(from_output, from_input)
 
 
+def test_catalog_views_give_a_later_session_the_rows_of_the_session_views(spark, refreshed):
+    assert not views.publish_views(CostModel.open(spark, refreshed[0]))
+    assert not report_schema.publish(Outputs(spark, refreshed[0]), "compared")
+    later = spark.newSession()
+    assert {view.name for view in later.catalog.listTables("compared")} == {
+        *views.VIEWS,
+        "priced_usage",
+    }
+
+    def compare(view):
+        assert_same_rows(later.table(f"compared.{view}").toArrow(), spark.table(view).toArrow())
+
+    side_by_side(spark, [partial(compare, view) for view in views.VIEWS])
+    assert {*INPUTS["billing_usage"], *spark.table("v_usage_cost").columns} == set(
+        later.table("compared.priced_usage").columns
+    )
+
+
 def test_written_attempts_are_read_without_a_shuffle(spark, refreshed, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "2000"})
     model = CostModel.open(spark, refreshed[0], defaults.RETRY_PERIOD)
