@@ -5,7 +5,6 @@ keep their state in tables instead, and each batch revisits only the part that i
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.functions import utc
@@ -26,7 +25,7 @@ SESSION_COLUMNS = {
     "sample_count": "bigint",
     "driver_samples": "bigint",
 }
-SESSION_STATE = {**SESSION_COLUMNS, "last_start": "timestamp", "batch_id": "bigint"}
+SESSION_STATE = {**SESSION_COLUMNS, "last_start": "timestamp"}
 
 # Samples that start at most ten minutes apart belong to one session.
 SESSION_GAP_MICROS = 600_000_000
@@ -36,14 +35,22 @@ def hourly_load_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.table(HOURLY_LOAD), CLUSTER_HOUR)
 
 
-def _samples_sharing_an_hour(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The stored samples of a batch's hours. As literals, these let whole files be skipped."""
-    hours = arrived.select("event_month", "hour_number").distinct().collect()
-    if not hours:
-        return seen.limit(0)
-    months = ", ".join({f"DATE '{hour.event_month}'" for hour in hours})
-    numbers = ", ".join(str(hour.hour_number) for hour in hours)
-    return seen.where(f"event_month IN ({months}) AND hour_number IN ({numbers})")
+def _with_earlier_samples(arrived: DataFrame, folder: str) -> DataFrame:
+    """Store the samples by day, and read back those of the same days and hours, old and new.
+
+    Only the folders of these days are opened. Copies count once, so a plain append will do even
+    though it may stop halfway and be repeated.
+    """
+    days, first, last = arrived.selectExpr(
+        "collect_set(day_number)", "min(hour_number)", "max(hour_number)"
+    ).first()
+    if not days:
+        return arrived
+    by_day = arrived.hint("rebalance", "day_number")
+    by_day.write.parquet(folder, mode="append", partitionBy="day_number")
+    reader = arrived.sparkSession.read.schema(arrived.schema).option("basePath", folder)
+    stored = reader.parquet(*(f"{folder}/day_number={day}" for day in days))
+    return stored.where(stored.hour_number.between(first, last))
 
 
 def update_hourly_load(batch: DataFrame, outputs: Outputs) -> None:
@@ -51,20 +58,17 @@ def update_hourly_load(batch: DataFrame, outputs: Outputs) -> None:
 
     A replayed batch is just more redelivered rows.
     """
-    seen = outputs.table(f"{HOURLY_LOAD}_samples", partition_by="event_month")
-    arrived = derive(
-        batch, hour_number=utc.hour_number("start_time"), event_month=utc.month_of("start_time")
-    )
-    seen.append(arrived)
+    hour = utc.hour_number("start_time")
+    arrived = derive(batch, hour_number=hour, day_number=f"floor({hour} / 24)")
+    stored = _with_earlier_samples(arrived, f"{outputs.path}/{HOURLY_LOAD}_samples")
     # Hashed and counted in the cache, the keys are small and of a known size, so Spark can mostly
     # broadcast them. A collision only works out one more cluster-hour.
     key = "xxhash64(cluster_id, hour_number)"
     with cached(arrived.selectExpr(f"{key} AS key").distinct()) as touched:
         touched.count()
-        stored = _samples_sharing_an_hour(arrived, seen.read())
         keyed = derive(stored, key=key, hour_start=utc.hour_start("start_time"))
         hours = aggregate(
-            skew_join(keyed, touched, ["key"]).drop("key", "hour_number", "event_month").distinct(),
+            skew_join(keyed, touched, ["key"]).drop("key", "hour_number", "day_number").distinct(),
             CLUSTER_HOUR,
             sample_count="count(*)",
             avg_cpu_user_percent="avg(cpu_user_percent)",
@@ -115,13 +119,12 @@ def update_sessions(batch: DataFrame, batch_id: int, outputs: Outputs) -> None:
     """Merge a batch into its clusters' sessions, which late samples may extend or join.
 
     Samples in the same ten minutes of the clock always share a session, so they are summed first.
-    What is put in order is then at most 144 rows per cluster and day, however large the cluster.
+    What is put in order is then at most 144 rows per cluster and day, however large the cluster,
+    and only the stored sessions that reach into the batch's time range take part.
     """
     table = _session_table(outputs)
-    if table.table.exists():
-        applied = table.table.read_last_load({"batch_id": "bigint"})
-        if not applied.where(F.col("batch_id") == batch_id).isEmpty():
-            return
+    if table.has_applied(batch_id):
+        return
     spells = aggregate(
         derive(batch, slot=f"floor(unix_micros(start_time) / {SESSION_GAP_MICROS})"),
         ["cluster_id", "slot"],
@@ -132,11 +135,21 @@ def update_sessions(batch: DataFrame, batch_id: int, outputs: Outputs) -> None:
         driver_samples="count_if(driver)",
         is_new="true",
     )
-    stored = table.read(SESSION_STATE, matching=batch.select("cluster_id").distinct())
-    changes = _merge_spells(
-        union_all([spells, derive(stored.where("sample_count > 0"), is_new="false")])
-    )
-    table.upsert(derive(changes, batch_id=f"{batch_id}L").select(*SESSION_STATE))
+    with cached(spells):
+        first, last = spells.selectExpr(
+            f"coalesce(unix_micros(min(session_start)), 0) - {SESSION_GAP_MICROS}",
+            f"coalesce(unix_micros(max(last_start)), 0) + {SESSION_GAP_MICROS}",
+        ).first()
+        stored = table.read(
+            SESSION_STATE,
+            matching=spells.select("cluster_id"),
+            where=f"last_start >= timestamp_micros({first})"
+            f" AND session_start <= timestamp_micros({last})",
+        )
+        changes = _merge_spells(
+            union_all([spells, derive(stored.where("sample_count > 0"), is_new="false")])
+        )
+        table.upsert(changes.select(*SESSION_STATE), batch_id)
 
 
 def cluster_sessions(landing: Landing, outputs: Outputs) -> StreamingQuery:

@@ -1,15 +1,19 @@
 """Following saved API pages as they land, to know the latest state of every run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from costloom.operators.fetched_runs import with_run_fields
 from costloom.operators.frames import aggregate, derive
+from costloom.session import cached, materialize, temporary_steps
 from costloom.sources import api_pages
+from costloom.sources.api_pages import FETCH, FETCH_ORDER
 from costloom.sources.entities import RUNS
 from costloom.sources.schemas import RUN_KEY
 from costloom.sources.table import KeyedTable, Outputs
-from costloom.streaming.source import Landing, on_change
+from costloom.streaming.source import Landing
 
 RUN_STATES = "run_states"
 STATE_FIELDS = "job_id, life_cycle_state, result_state, execution_duration"
@@ -23,30 +27,47 @@ def rejects_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.table(f"{RUN_STATES}_rejected"), api_pages.ITEM_KEY)
 
 
+def _merged(sightings: DataFrame) -> DataFrame:
+    """One row per run. Merging merged rows gives the same as merging all at once."""
+    return aggregate(
+        sightings,
+        RUN_KEY,
+        state=f"max_by(struct({STATE_FIELDS}), {FETCH})",
+        times_seen="sum(times_seen)",
+        first_seen="min(first_seen)",
+        **{FETCH: f"max({FETCH})"},
+    ).select(*RUN_KEY, "state.*", "times_seen", "first_seen", FETCH)
+
+
+def update_run_states(pages: DataFrame, batch_id: int, outputs: Outputs) -> None:
+    """Merge a batch with the stored rows of its own runs. A replayed batch changes nothing."""
+    states = run_state_table(outputs)
+    if states.has_applied(batch_id):
+        return
+    entries = api_pages.read_api_pages(pages, [RUNS])
+    judged = api_pages.require(with_run_fields(entries), *RUN_KEY).drop("document")
+    with cached(judged), temporary_steps(outputs.spark):
+        rejects = api_pages.problems(judged).drop("task_index")
+        rejects_table(outputs).upsert(rejects.hint("rebalance"))
+        sightings = judged.where("problem IS NULL").selectExpr(
+            "*", "1L AS times_seen", "fetched_at AS first_seen", f"{FETCH_ORDER} AS {FETCH}"
+        )
+        arrived, _ = materialize(_merged(sightings))
+        stored = states.read(dict(arrived.dtypes), matching=arrived.select(*RUN_KEY))
+        states.upsert(_merged(arrived.unionByName(stored)), batch_id)
+
+
+def read_run_states(outputs: Outputs) -> DataFrame:
+    """Each run's latest known state, and how often and between which times it was seen."""
+    return derive(run_state_table(outputs).read(), last_seen=f"{FETCH}.fetched_at").drop(FETCH)
+
+
 def run_states(landing: Landing, outputs: Outputs) -> StreamingQuery:
     """Upsert the runs that each batch mentions, and report the pages and items that are unusable.
 
     The freshest item decides a run's state, so a page that lands out of order can't undo a newer
-    one.
+    one. The table is the only state, so nothing grows in Spark's state store.
     """
-    entries = api_pages.read_api_pages(landing.read("api_pages"), [RUNS])
-    judged = api_pages.require(with_run_fields(entries), *RUN_KEY)
-    # Each reject passes through the aggregate as a group of its own, so pages are parsed once.
-    reject = f"struct({', '.join(api_pages.ITEM_KEY)}, problem AS reason)"
-    sightings = aggregate(
-        derive(judged, reject=f"IF(problem IS NULL, NULL, {reject})"),
-        [*RUN_KEY, "reject"],
-        state=f"max_by(struct({STATE_FIELDS}), {api_pages.FETCH_ORDER})",
-        times_seen="count(*)",
-        first_seen="min(fetched_at)",
-        last_seen="max(fetched_at)",
-    )
-
-    def write(changed: DataFrame) -> None:
-        runs = changed.where("reject IS NULL")
-        run_state_table(outputs).upsert(
-            runs.select(*RUN_KEY, "state.*", "times_seen", "first_seen", "last_seen")
-        )
-        rejects_table(outputs).upsert(changed.where("reject IS NOT NULL").select("reject.*"))
-
-    return landing.start(on_change(sightings, write), outputs, RUN_STATES)
+    writer = landing.read("api_pages").writeStream
+    writer = writer.foreachBatch(partial(update_run_states, outputs=outputs))
+    return landing.start(writer, outputs, RUN_STATES)

@@ -28,12 +28,13 @@ def deliver(spark, outputs, tmp_path):
 
 @pytest.fixture
 def crash_after_writing(deliver, monkeypatch):
-    """Like `deliver`, but fail after the first upsert and before Spark records the batch."""
+    """Like `deliver`, but fail between upserting the result and Spark's record of the batch."""
     upsert = KeyedTable.upsert
 
-    def upsert_then_fail(table, changes):
-        upsert(table, changes)
-        raise OSError("made-up crash")
+    def upsert_then_fail(table, *changes):
+        upsert(table, *changes)
+        if not table.table.folder.path.endswith("_rejected"):
+            raise OSError("made-up crash")
 
     def land_and_crash(*delivery):
         with monkeypatch.context() as patch, pytest.raises(
@@ -93,6 +94,19 @@ def test_redelivered_samples_count_once(deliver, crash_after_writing, outputs):
     ]
 
 
+def test_a_batch_opens_only_the_samples_of_its_own_days(spark, outputs):
+    def load(*starts):
+        nodes.update_hourly_load(rows.table(spark, "node_timeline", map(sample, starts)), outputs)
+
+    load("2024-03-01 10:00", "2024-03-02 10:00")
+    load("2024-03-02 10:01", "2024-03-03 10:00")
+    _, middle_day, _ = sorted(Path(outputs.path).glob("*_samples/day_number=*"))
+    for file in middle_day.glob("*.parquet"):
+        file.write_text("made-up damage, which fails any reader")
+    load("2024-03-01 10:30", "2024-03-03 10:30")
+    assert bag(nodes.hourly_load_table(outputs).read(), "sample_count") == [(2,)] * 3
+
+
 def sessions_by_scanning(samples):
     in_order = sorted(samples, key=lambda row: (row["cluster_id"], row["start_time"]))
     for cluster, own in groupby(in_order, lambda row: row["cluster_id"]):
@@ -143,7 +157,7 @@ def test_an_older_page_never_replaces_a_newer_state(deliver, crash_after_writing
     ]
     crash_after_writing(runs.run_states, "api_pages", older)
     deliver(runs.run_states, "api_pages")
-    assert bag(runs.run_state_table(outputs).read()) == [
+    assert bag(runs.read_run_states(outputs)) == [
         ("1", 7, 1, "TERMINATED", None, None, 3, at("2024-05-21"), at("2024-05-26"))
     ]
     assert bag(runs.rejects_table(outputs).read(), "reason") == [
