@@ -1,5 +1,6 @@
 """The parameters that reports and jobs share: rate schedules, periods and dashboard filters."""
 
+from calendar import monthrange
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -73,6 +74,14 @@ class Scope:
     cluster_prefix: str = ALL
     month: date | str = ALL
 
+    @property
+    def period(self) -> Period | None:
+        """The days of `month`. A model over just these doesn't read the rest of the history."""
+        if self.month == ALL:
+            return None
+        day = date.fromisoformat(self.month) if isinstance(self.month, str) else self.month
+        return Period(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
     def narrow(self, costs: DataFrame) -> DataFrame:
         if self.workspaces != ALL:
             wanted = F.split(F.lower(F.lit(self.workspaces)), ";")

@@ -9,6 +9,7 @@ from costloom.functions import utc
 from costloom.operators.activity import CLUSTER_DAY, split_at_midnight
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
+from costloom.session import checkpoint
 
 ROLE = "IF(driver, 'driver', 'worker')"
 CPU_MODES = ("user", "system", "wait")
@@ -101,8 +102,8 @@ def minute_spine_coverage(timeline: DataFrame) -> DataFrame:
 
     Gaps are the distances between active minutes, so the spine itself is never generated.
     """
-    minutes = _sample_minutes(timeline)
-    active = derive(minutes.distinct(), day=f"floor(minute / {utc.MINUTES_PER_DAY})")
+    minutes = _sample_minutes(timeline).distinct()
+    active = derive(minutes, day=f"floor(minute / {utc.MINUTES_PER_DAY})")
     gap = "minute - lag(minute) OVER (PARTITION BY workspace_id, day ORDER BY minute) - 1"
     active_days = aggregate(
         derive(active, gap=gap),
@@ -113,7 +114,9 @@ def minute_spine_coverage(timeline: DataFrame) -> DataFrame:
         inner_gap="max(gap)",
     )
     longest_gap = "greatest(first_active - first_minute, inner_gap, last_minute - last_active)"
-    days = _spine_days(minutes).join(active_days, ["workspace_id", "day"], "left")
+    active_days = checkpoint(active_days)
+    edges = active_days.selectExpr("workspace_id", "stack(2, first_active, last_active) AS minute")
+    days = _spine_days(edges).join(active_days, ["workspace_id", "day"], "left")
     return days.selectExpr(
         "workspace_id",
         f"{utc.date_of_day_number('day')} AS metric_date",
@@ -220,11 +223,8 @@ def memory_used_per_minute(matrix: DataFrame) -> DataFrame:
 
 def fleet_per_minute(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
     """The four series above, side by side."""
-    load = _per_minute(
-        usage_minute_matrix(timeline, node_types), **CPU_WAIT, **MEMORY_USED, **NETWORK
-    )
-    minute = ["metric_date", "metric_hour", "metric_minute"]
-    return instances_per_minute(timeline, node_types).join(load, minute)
+    matrix, machines = usage_minute_matrix(timeline, node_types), "count(DISTINCT instance_id)"
+    return _per_minute(matrix, num_instances=machines, **CPU_WAIT, **MEMORY_USED, **NETWORK)
 
 
 def cluster_node_events(history: DataFrame, timeline: DataFrame, prefix: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.config import EVERYTHING, Period, Scope
 from costloom.model import CostModel
-from costloom.operators import apportion, chargeback
+from costloom.operators import apportion, chargeback, resources
 from costloom.operators.frames import as_doubles
 from costloom.plans import defaults
+from costloom.sources.inputs import Inputs
 
 
 def run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def chargeback_month_pivot(
 
 def shared_cluster_cost(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The cost that reaches jobs, per cluster name, month and security mode."""
-    costs = CostModel.open(spark, data_dir).job_weighted_cost
+    costs = CostModel.open(spark, data_dir, scope.period).job_weighted_cost
     return as_doubles(chargeback.shared_cluster_cost(costs, scope))
 
 
@@ -93,7 +94,7 @@ def shared_cluster_job_cost(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """What each job costs on each cluster, per workspace and month."""
-    costs = CostModel.open(spark, data_dir).job_weighted_cost
+    costs = CostModel.open(spark, data_dir, scope.period).job_weighted_cost
     return as_doubles(chargeback.shared_cluster_job_cost(costs, scope))
 
 
@@ -144,3 +145,10 @@ def failed_run_cost(
 def run_cost_by_day_worked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's share of cluster cost, with tasks that pass midnight paying on each day."""
     return as_doubles(CostModel.open(spark, data_dir).run_cost_by_day_worked)
+
+
+def warehouse_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workspace's daily SQL warehouse cost, split over people by statement time."""
+    history = Inputs(spark, data_dir).read("query_history")
+    cost = CostModel.open(spark, data_dir).priced_usage
+    return as_doubles(resources.warehouse_chargeback(cost, history))

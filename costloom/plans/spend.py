@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.config import EVERYTHING, INFRA_MARKUPS, OWNER_TAG, Period, Scope
 from costloom.jobs.lookups import write_rates
-from costloom.model import CostModel
-from costloom.operators import forecast, pricing, spend, spend_watch
+from costloom.model import CostModel, RefreshedModel
+from costloom.operators import forecast, pricing, resources, spend, spend_watch
+from costloom.operators.duplicates import latest_rows
 from costloom.operators.frames import as_doubles
-from costloom.plans import defaults
+from costloom.plans import defaults, loads
+from costloom.sources import entities as api
+from costloom.sources.api_pages import FETCH
 from costloom.sources.table import Outputs
 
 # The markup points after the true-up against the infrastructure bill.
@@ -64,6 +67,21 @@ def cost_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(CostModel.open(spark, data_dir).cost_by_cluster)
 
 
+def cost_by_resource(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost of each SQL warehouse, pool, managed flow and notebook, with name and owner."""
+    model = CostModel.open(spark, data_dir)
+    fetched = {"warehouse": api.WAREHOUSES, "pool": api.INSTANCE_POOLS, "flow": api.MANAGED_FLOWS}
+    listings = {
+        kind: latest_rows(model.entity(entity), [entity.id_column], FETCH, prunable=True)
+        for kind, entity in fetched.items()
+    }
+    if isinstance(model, RefreshedModel):
+        listings["notebook"] = model.entity(api.WORKSPACE_OBJECTS)
+    else:
+        listings["notebook"] = loads.ingest_workspace_objects(spark, data_dir)
+    return as_doubles(resources.cost_by_resource(model.priced_usage, listings))
+
+
 def cost_by_cluster_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost per version of each cluster's settings."""
     model = CostModel.open(spark, data_dir)
@@ -76,7 +94,7 @@ def workspace_monthly_cost(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Monthly cost and overall rank of each workspace name."""
-    daily = CostModel.open(spark, data_dir).cost_by_workspace
+    daily = CostModel.open(spark, data_dir, scope.period).cost_by_workspace
     return as_doubles(spend.workspace_monthly_cost(daily, scope))
 
 
@@ -84,7 +102,7 @@ def workspace_cost_ranking(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Workspace names by their DBU cost over all months."""
-    daily = CostModel.open(spark, data_dir).cost_by_workspace
+    daily = CostModel.open(spark, data_dir, scope.period).cost_by_workspace
     return as_doubles(spend.workspace_cost_ranking(daily, scope))
 
 
@@ -92,16 +110,14 @@ def cluster_monthly_cost(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Monthly and overall cost of each cluster name."""
-    return as_doubles(
-        spend.cluster_monthly_cost(CostModel.open(spark, data_dir).cost_by_cluster, scope)
-    )
+    daily = CostModel.open(spark, data_dir, scope.period).cost_by_cluster
+    return as_doubles(spend.cluster_monthly_cost(daily, scope))
 
 
 def cluster_cost_total(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Cluster names by their DBU cost over all months."""
-    return as_doubles(
-        spend.cluster_cost_total(CostModel.open(spark, data_dir).cost_by_cluster, scope)
-    )
+    daily = CostModel.open(spark, data_dir, scope.period).cost_by_cluster
+    return as_doubles(spend.cluster_cost_total(daily, scope))
 
 
 def commit_burn_down(

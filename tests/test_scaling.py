@@ -2,15 +2,18 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from costloom import Scope
 from costloom.operators.frames import aggregate
 from costloom.operators.incremental import unseen_rows
 from costloom.operators.skew import skew_join
 from costloom.plans import api, chargeback, fleet, spend, statements, workload
-from costloom.session import shared_root
+from costloom.session import materialize, shared_root, side_by_side, temporary_steps
 
 FIRST_LOAD_SCHEMA = "struct<start_time:bigint,snapshot_time:timestamp>"
 
@@ -67,6 +70,7 @@ def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
         (workload.latest_attempt_detail, ["job_runs_tasks"]),
         (api.profile_api_columns, ["api_pages"]),
         (statements.column_popularity, []),
+        (fleet.fleet_per_minute, ["node_timeline"]),
     ],
 )
 def test_large_tables_are_read_once_with_no_nested_loop_and_no_python(
@@ -83,6 +87,20 @@ def test_a_period_and_the_needed_fields_reach_the_usage_scan(spark, small_dir):
     assert "usage_metadata:struct<cluster_id:string>" in scan and "custom_tags" not in scan
 
 
+def test_a_month_narrows_usage_tasks_and_runs_before_their_shuffles(spark, small_dir):
+    result = chargeback.shared_cluster_cost(spark, small_dir, Scope(month=date(2024, 4, 9)))
+    plan = final_plan(result)
+    assert "GreaterThanOrEqual(usage_date,2024-04-01)" in scans(plan, "billing_usage")[0]
+    assert "GreaterThanOrEqual(snapshot_time" in scans(plan, "job_runs_tasks")[0]
+    above_runs = plan[: plan.index(scans(plan, "job_runs")[0])].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_runs)
+
+
+def test_the_coverage_of_the_spine_comes_from_one_pass_over_the_samples(spark, small_dir):
+    """That pass is checkpointed, so the rest of the plan has no scan left."""
+    assert not scans(final_plan(fleet.minute_spine_coverage(spark, small_dir)), "node_timeline")
+
+
 def test_a_day_reaches_the_sample_scan(spark, large_dir):
     (scan,) = scans(
         final_plan(fleet.network_per_minute(spark, large_dir, date(2024, 3, 1))), "node_timeline"
@@ -107,3 +125,14 @@ def test_a_cluster_must_name_its_shared_folder():
     ) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_steps_of_a_block_are_removed_at_its_end(spark):
+    def step_file():
+        return Path(urlparse(materialize(spark.range(1))[0].inputFiles()[0]).path)
+
+    lasting = step_file()
+    with temporary_steps(spark):
+        files = [lasting, step_file(), *side_by_side(spark, [step_file])]
+        assert all(file.exists() for file in files)
+    assert [file.exists() for file in files] == [True, False, False]
