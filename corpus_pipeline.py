@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costloom.llm import exact_copies, language_id, near_copies, packing, repeated_passages
 from costloom.llm.queries import read_documents
-from costloom.session import materialize
+from costloom.session import new_shared_folder, temporary_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each is written to the shared folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs, _ = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_shared_folder(spark, name)
+        with temporary_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
