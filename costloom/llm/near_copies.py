@@ -6,10 +6,11 @@ of candidates is never expanded into its pairs:
 
 1. Documents with equal sets join one representative, which alone goes on.
 2. Representatives that agree in a band of registers share a bucket. The member that collides most
-   often is the bucket's pivot, and every member is compared with it. That settles nearly all.
-3. Where a pivot's neighbours remain in different groups, links among them may be missing. Those
-   that share too few shingles with other groups are ruled out by counting. Of the rest, each that
-   is outside the largest group is compared with all, in tiles of bounded size.
+   often is the bucket's pivot. Its neighbours are dealt into tiles of bounded size. In each tile
+   they are compared with the pivot, and then with those that they aren't yet connected to.
+3. Where the neighbours took several tiles and remain in different groups, links may be missing.
+   Documents that share too few shingles with other groups are ruled out by counting. Of the rest,
+   each that is outside the largest group is compared with all, again in tiles.
 
 A comparison first estimates the similarity from the registers, and then confirms it on the sets.
 """
@@ -26,16 +27,27 @@ from pyspark.sql import DataFrame
 
 from costloom.llm import hyperminhash
 from costloom.llm.arrays import Ragged, number_distinct
-from costloom.llm.batches import Columns, corpus, map_partitions, map_texts, sorted_groups
-from costloom.operators.cluster_groups import connected_components
+from costloom.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    bounded,
+    corpus,
+    map_partitions,
+    map_texts,
+    sorted_groups,
+)
+from costloom.llm.bloom import bloom_filter
+from costloom.llm.components import least_connected
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import skew_join
 from costloom.session import checkpoint, materialize
 
 ESTIMATE_MARGIN_SIGMAS = 6
-PIVOT_TILE_SHARE = 8
 LINKS_PER_BATCH = 1 << 16
 
+# What a document takes up in a tile, in shingles.
+LOAD = f"n_shingles + {hyperminhash.BUCKETS}"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,7 +60,7 @@ class Similarity:
     shingle_words: int = 5
     threshold: float = 0.8
     miss_chance: float = 1e-8
-    tile_shingles: int = 1 << 18
+    tile_shingles: int = 1 << 17
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -69,22 +81,15 @@ class Similarity:
             "bands": pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1]),
         }
 
-    def full_sets(self, texts: pa.Array) -> Columns:
-        sets = hyperminhash.shingle_sets(texts, self.shingle_words)
-        return {
-            "registers": [registers.tobytes() for registers in hyperminhash.sketch(sets)],
-            "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
-        }
-
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         links = chain.from_iterable(map(self._links_in, sorted_groups(batches, "tile")))
         for part in batched(links, LINKS_PER_BATCH):
             yield {"a": [a for a, _ in part], "b": [b for _, b in part]}
 
     def _links_in(self, tile: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        """Compare the tile's probes with its other rows, and name the components that this joins."""
+        """Compare the tile's probes with its targets, and name the components that this joins."""
         components, groups = tile["component"].to_pylist(), tile["component"].to_numpy().copy()
-        is_probe = tile["is_probe"].to_numpy(zero_copy_only=False)
+        is_probe, is_target = np.array(tile["is_probe"]), np.array(tile["is_target"])
         registers = Ragged.from_binary(tile["registers"], np.uint16).values.reshape(len(tile), -1)
         hashes = Ragged.from_lists(tile["shingles"])
         numbers, distinct = number_distinct(hashes.values)
@@ -92,7 +97,9 @@ class Similarity:
         in_probe = np.zeros(len(distinct), bool)
         numerator, denominator = self.ratio
         for probe in np.flatnonzero(is_probe):
-            others = np.flatnonzero(~is_probe & (groups != groups[probe]))
+            is_target[probe] = False
+            if not len(others := np.flatnonzero(is_target & (groups != groups[probe]))):
+                continue
             estimates, buckets = hyperminhash.estimate_jaccard(
                 registers[probe], sizes[probe], registers[others], sizes[others]
             )
@@ -137,56 +144,76 @@ def _neighbourhoods(colliding: DataFrame) -> DataFrame:
     return skew_join(banded, pivots, ["band"]).select("pivot", "doc_id", "n_shingles").distinct()
 
 
-def _compare(
-    neighbours: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int
-) -> DataFrame:
-    """The components (a, b) that links join between a pivot's probes and its targets.
+def _full_sets(rows: DataFrame, wanted: DataFrame, count: int, shingle_words: int) -> DataFrame:
+    """The registers and shingles of the wanted ids, and of a few more. No text is shuffled."""
+    may_be_wanted = bloom_filter(wanted.select("doc_id"), count)
 
-    Both kinds are dealt into blocks, and each pair of blocks is a tile. So a neighbourhood of any
-    size is spread over many tasks, and no task holds more than two blocks.
-    """
-    load = f"n_shingles + {hyperminhash.BUCKETS}"
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        chosen = (batch.filter(may_be_wanted(batch["doc_id"])) for batch in batches)
+        for batch in bounded(chosen, BATCH_BYTES):
+            sets = hyperminhash.shingle_sets(batch["text"], shingle_words)
+            yield {
+                "doc_id": batch["doc_id"],
+                "registers": [registers.tobytes() for registers in hyperminhash.sketch(sets)],
+                "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
+            }
+
+    sets = map_partitions(rows, work, "doc_id long, registers binary, shingles array<long>")
+    return sets.where("size(shingles) > 0")
+
+
+def _links(places: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components (a, b) that links join, among the documents placed in the same `tile`."""
+    tiles = skew_join(places, sets, ["doc_id"]).repartition("tile")
+    ordered = tiles.sortWithinPartitions("tile", "is_target", "doc_id")
+    return map_partitions(ordered, similarity.link_tiles, "a long, b long")
+
+
+def _around_pivots(neighbours: DataFrame) -> DataFrame:
+    """Place each neighbour in one of its pivot's `tiles`, and the pivot in all of them."""
+    numbers = "IF(doc_id = pivot, sequence(0L, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))"
+    return derive(neighbours, number=f"explode({numbers})").selectExpr(
+        "doc_id",
+        "doc_id AS component",
+        "xxhash64(pivot, number) AS tile",
+        "true AS is_probe",
+        "doc_id != pivot AS is_target",
+    )
+
+
+def _outsiders_against_all(divided: DataFrame, tile_shingles: int) -> DataFrame:
+    """Deal a pivot's outsiders, and all its neighbours, into blocks. Each such pair is a tile."""
     blocks = aggregate(
-        neighbours,
+        divided,
         ["pivot"],
-        probe_blocks=f"ceil(sum(if(is_probe, {load}, 0)) / {tile_shingles})",
-        target_blocks=f"ceil(sum(if(is_target, {load}, 0)) / {tile_shingles})",
-    ).where("probe_blocks > 0 AND target_blocks > 0")
-    probe_block = "pmod(xxhash64(doc_id), probe_blocks)"
-    target_block = "pmod(xxhash64(doc_id), target_blocks)"
-    as_probe = f"""transform(sequence(0L, target_blocks - 1),
-        block -> (xxhash64(pivot, {probe_block}, block) AS tile, true AS is_probe))"""
-    as_target = f"""transform(sequence(0L, probe_blocks - 1),
-        block -> (xxhash64(pivot, block, {target_block}) AS tile, false AS is_probe))"""
-    places = skew_join(neighbours, blocks, ["pivot"]).selectExpr(
-        "doc_id",
-        "component",
-        f"inline(if(is_probe, {as_probe}, array()) || if(is_target, {as_target}, array()))",
+        probe_blocks=f"ceil(sum(IF(is_outsider, {LOAD}, 0)) / {tile_shingles})",
+        target_blocks=f"ceil(sum({LOAD}) / {tile_shingles})",
     )
-    tiles = skew_join(places, sets, ["doc_id"]).repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", "doc_id")
-    return map_partitions(ordered, similarity.link_tiles, "a long, b long")
+    as_probe = """transform(sequence(0L, target_blocks - 1), block -> (
+        xxhash64(pivot, pmod(xxhash64(doc_id), probe_blocks), block) AS tile, true AS is_probe))"""
+    as_target = """transform(sequence(0L, probe_blocks - 1), block -> (
+        xxhash64(pivot, block, pmod(xxhash64(doc_id), target_blocks)) AS tile, false AS is_probe)
+    )"""
+    places = skew_join(divided, blocks, ["pivot"]).selectExpr(
+        "doc_id", "component", f"inline(IF(is_outsider, {as_probe}, array()) || {as_target})"
+    )
+    return derive(places, is_target="NOT is_probe")
 
 
-def _in_components(rows: DataFrame, node: str, leaders: DataFrame) -> DataFrame:
-    """Set `component` to the leader of the column `node`, or to that node if it has none."""
-    joined = skew_join(rows, leaders.withColumnRenamed("node", node), [node], "left")
-    return derive(joined, component=f"coalesce(leader, {node})").drop("leader")
+def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each document's `component`. One without links is its own."""
+    joined = skew_join(rows, components, ["doc_id"], "left")
+    return derive(joined, component="coalesce(component, doc_id)")
 
 
 def _divided(neighbours: DataFrame) -> DataFrame:
-    """The neighbourhoods that hold several groups. Rows outside the largest become probes."""
+    """The neighbourhoods that hold several groups, marking the rows outside the largest."""
     groups = aggregate(neighbours, ["pivot", "component"], members="count(*)")
     largest = aggregate(
         groups, ["pivot"], groups="count(*)", largest="max_by(component, (members, component))"
     ).where("groups > 1")
     return skew_join(neighbours, largest, ["pivot"]).selectExpr(
-        "pivot",
-        "doc_id",
-        "n_shingles",
-        "component",
-        "component != largest AS is_probe",
-        "true AS is_target",
+        "pivot", "doc_id", "n_shingles", "component", "component != largest AS is_outsider"
     )
 
 
@@ -209,34 +236,27 @@ def _may_link_across(divided: DataFrame, sets: DataFrame, similarity: Similarity
 
 
 def _components(rows: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id` and an arbitrary `component` number, at least for each document with a link."""
+    """The `component` of each `doc_id` that has a link."""
     linkable = checkpoint(_equal_sets(profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")))
-    colliding, _ = materialize(_colliding(linkable.where("doc_id = representative")))
-    neighbours, _ = materialize(_neighbourhoods(colliding))
-    sets = checkpoint(
-        map_texts(
-            rows.join(colliding, "doc_id", "left_semi"),
-            similarity.full_sets,
-            "registers binary, shingles array<long>",
-        ).where("size(shingles) > 0")
-    )
-
-    stars = derive(
-        neighbours, component="doc_id", is_probe="doc_id = pivot", is_target="doc_id != pivot"
-    )
-    links = _compare(stars, sets, similarity, max(similarity.tile_shingles // PIVOT_TILE_SHARE, 1))
-    leaders = connected_components(links.union(linkable.select("doc_id", "representative")))
-    nodes = colliding.select("doc_id").union(leaders.select("node")).distinct()
-    members, _ = materialize(_in_components(nodes, "doc_id", leaders))
-
-    divided, count = materialize(_divided(neighbours.join(members, "doc_id")))
+    colliding, count = materialize(_colliding(linkable.where("doc_id = representative")))
+    sets = checkpoint(_full_sets(rows, colliding, count, similarity.shingle_words))
+
+    neighbours = _neighbourhoods(colliding)
+    tiles = f"ceil(sum({LOAD}) / {similarity.tile_shingles})"
+    sizes = aggregate(neighbours, ["pivot"], tiles=tiles)
+    neighbours, _ = materialize(skew_join(neighbours, sizes, ["pivot"]))
+    links = _links(_around_pivots(neighbours), sets, similarity)
+    components = least_connected(links.union(linkable.select("doc_id", "representative")))
+
+    crowded = _in_components(neighbours.where("tiles > 1"), components)
+    divided, count = materialize(_divided(crowded))
     if count:
         hopeful = divided.join(_may_link_across(divided, sets, similarity), "doc_id", "left_semi")
-        divided, count = materialize(_divided(checkpoint(hopeful)))
+        divided, count = materialize(_divided(materialize(hopeful)[0]))
     if not count:
-        return members
-    links = _compare(divided, sets, similarity, similarity.tile_shingles)
-    return _in_components(members, "component", connected_components(links))
+        return components
+    links = _links(_outsiders_against_all(divided, similarity.tile_shingles), sets, similarity)
+    return least_connected(links.union(components))
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -250,14 +270,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     profiles = checkpoint(
         map_texts(rows, similarity.profile, "n_shingles long, set_key binary, bands array<long>")
     )
-    members = _components(rows, profiles, similarity)
-    names = aggregate(members, ["component"], component_id="min(doc_id)")
-    named = skew_join(members, names, ["component"])
-    return skew_join(profiles.select("doc_id", "n_shingles"), named, ["doc_id"], "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(component_id = doc_id, true) AS kept",
+    components = _components(rows, profiles, similarity)
+    return _in_components(profiles.select("doc_id", "n_shingles"), components).selectExpr(
+        "doc_id", "n_shingles", "component AS component_id", "component <=> doc_id AS kept"
     )
 
 

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +8,9 @@ import pytest
 
 from costloom.llm import hyperminhash, queries
 from costloom.llm.arrays import Ragged
+from costloom.llm.components import least_connected
 from costloom.llm.near_copies import Similarity, find_near_copies
+from costloom.operators.frames import local_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 
 
@@ -58,7 +60,8 @@ def test_chains_crowds_boilerplate_and_odd_texts(spark):
     assert groups_of(found) == brute_force(dict(enumerate(texts)), 3, 85)
 
 
-def test_links_that_no_pivot_takes_part_in(spark):
+@pytest.mark.parametrize("tile_shingles", [700, 100_000])
+def test_links_that_no_pivot_takes_part_in(spark, tile_shingles):
     """Pairs that differ within, and whose common part is near that of a more central text."""
     core = [f"core{n}" for n in range(400)]
     texts = [core + [f"hub{n}" for n in range(38)]]
@@ -67,7 +70,8 @@ def test_links_that_no_pivot_takes_part_in(spark):
     texts = [" ".join(text) for text in texts]
     expected = brute_force(dict(enumerate(texts)), 1, 85)
     assert expected[10][1] == 9 and expected[9][1] != expected[0][1]
-    assert groups_of(find_near_copies(documents(spark, texts), Similarity(1, 0.85))) == expected
+    similarity = Similarity(1, 0.85, tile_shingles=tile_shingles)
+    assert groups_of(find_near_copies(documents(spark, texts), similarity)) == expected
 
 
 def test_the_threshold_itself_links_and_odd_ids_are_reported(spark):
@@ -84,6 +88,15 @@ def test_the_threshold_itself_links_and_odd_ids_are_reported(spark):
     ]
 
 
+@pytest.mark.parametrize("task_edges", [300, 10_000])
+def test_components_of_a_chain_and_a_star_however_far_joins_contract_them(spark, task_edges):
+    chain = random.Random(0).sample(range(1_000), 1_000)
+    edges = [*pairwise(chain), *((5_000, leaf) for leaf in range(2_000, 2_500)), (-1, -2)]
+    found = least_connected(local_rows(spark, edges, {"a": "bigint", "b": "bigint"}), task_edges)
+    star = dict.fromkeys([*range(2_000, 2_500), 5_000], 2_000)
+    assert dict(found.collect()) == dict.fromkeys(chain, 0) | star | {-1: -2, -2: -2}
+
+
 def test_an_empty_table(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
 
