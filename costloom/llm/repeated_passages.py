@@ -21,12 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from costloom.llm.arrays import Ragged, number_distinct, ranges, run_offsets
+from costloom.llm.arrays import Ragged, mix, number_distinct, ranges, run_offsets
 from costloom.llm.batches import (
     Columns,
     bounded,
@@ -68,6 +69,18 @@ def _open_block(content: pa.Scalar) -> tuple[pa.RecordBatch, Ragged]:
     return rows, Ragged.from_binary(rows["text"])
 
 
+def _compress(rows: Ragged) -> list[bytes]:
+    """Spark's own shuffle compression leaves short pieces of prose twice as large."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(row) for row in rows]
+
+
+def _decompress(column: pa.Array) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    rows = (decompressor.decompress(row) for row in column.to_pylist() if row)
+    return np.frombuffer(b"".join(rows), np.uint8)
+
+
 def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """True for the members of a group that also has a member with a smaller `doc_id`."""
     earliest = np.full(groups.max(initial=0) + 1, NO_DOC_ID)
@@ -207,13 +220,14 @@ class _Search:
                 "shard": shards[by_shard[:-1]],
                 "block": np.full(len(by_shard) - 1, name),
                 "heads": Ragged(heads, by_shard).to_binary(),
-                "bytes": Ragged(content.values, content.offsets[by_shard]).to_binary(),
+                "bytes": _compress(Ragged(content.values, content.offsets[by_shard])),
                 "spans": pa.nulls(len(by_shard) - 1),
             }
         if len(spans := np.concatenate(settled)):
             lengths = spans["end"] - spans["start"]
             repeats = _spans_by_block(np.full(len(spans), name), spans["start"], lengths)
-            yield {**repeats, "shard": [hash((name,)) % self.shards], "heads": [b""], "bytes": [b""]}
+            any_shard = self._shard_of(mix(np.array([name], np.uint64)))
+            yield {**repeats, "shard": any_shard, "heads": [b""], "bytes": [b""]}
 
     def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The spans, by block, that the suffixes of one shard show to be repeats."""
@@ -237,7 +251,7 @@ class _Search:
     @staticmethod
     def _received(batch: pa.RecordBatch) -> pa.Table:
         heads = Ragged.from_binary(batch["heads"], HEAD)
-        content = Ragged.from_binary(batch["bytes"]).values
+        content = _decompress(batch["bytes"])
         return pa.table(
             {
                 **{name: heads.values[name].copy() for name in HEAD.names},
@@ -270,9 +284,9 @@ class _Search:
         spans = Ragged.from_binary(repeats["spans"], SPAN).values
         starts, ends = spans["start"].astype(np.int64), spans["end"].astype(np.int64)
         if self.whole_characters:
-            continues_character = np.append(texts.values >> 6 == 0b10, False)
+            mid_character = np.append(texts.values >> 6 == 0b10, False)
             for _ in range(3):
-                starts, ends = starts - continues_character[starts], ends + continues_character[ends]
+                starts, ends = starts - mid_character[starts], ends + mid_character[ends]
         owners, starts, ends = _merge_spans(texts.owners_of(starts), starts, ends)
         edges = np.concatenate([[0], np.stack([starts, ends], 1).ravel(), [len(texts.values)]])
         stays = (np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))
@@ -357,4 +371,5 @@ def cut_repeated_passages(
     rows = rows.withColumn("row", F.col("row").withField("text", F.expr("left(row.text, 0)")))
     cut = _without_repeats(rows, min_bytes, True, block_bytes)
     restored = F.col("row").withField("text", F.expr("row.text || CAST(kept AS STRING)"))
-    return cut.where("n_bytes = 0 OR length(kept) > 0").select(restored.alias("row")).select("row.*")
+    left = cut.where("n_bytes = 0 OR length(kept) > 0")
+    return left.select(restored.alias("row")).select("row.*")
