@@ -5,6 +5,7 @@ equal windows have equal anchors wherever they stand. Neighbouring windows mostl
 anchor, and travel together as one fragment.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,12 @@ class Fragments(NamedTuple):
     windows: np.ndarray
     routes: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "Fragments":
+    def take(self, chosen: np.ndarray | slice) -> "Fragments":
         return self._make(column[chosen] for column in self)
 
+    def in_parts(self, size: int) -> Iterator["Fragments"]:
+        return (self.take(slice(first, first + size)) for first in range(0, len(self.starts), size))
+
 
 def anchor_bytes(width: int) -> int:
     """Half a window: rarely repeated by chance, yet shared by a long run of windows."""

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from costloom.llm.arrays import Ragged, mix, number_distinct, ranges, run_offsets
+from costloom.llm.arrays import Ragged, find_runs, mix, number_distinct, ranges, run_offsets
 from costloom.llm.batches import (
     Columns,
     bounded,
@@ -47,8 +47,12 @@ FRAGMENTS_AT_ONCE = 1 << 14
 
 ALONE, SHARED, CROWDED = range(3)
 NO_DOC_ID = np.iinfo(np.int64).max
-HEAD = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("length", "<u2"), ("lane", "u1")])
-SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
+HEAD = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("windows", "<u2"), ("lane", "u1")])
+
+# A run of a block's windows that are repeats: for `CERTAIN`, or wherever those at `twin` are.
+RUN = np.dtype([("start", "<u4"), ("windows", "<u4"), ("twin", "<u4")])
+CERTAIN = np.iinfo(np.uint32).max
+
 MAX_MIN_BYTES = 1 << 15
 RESULTS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -89,32 +93,57 @@ def _is_later(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _merge_spans(
-    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_overlap: int = 0
+    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The maximal runs that the spans of each owner cover, in order."""
     owners = owners.astype(np.int64) << 32
     starts, ends = np.sort(owners + starts), np.sort(owners + ends)
     opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] + min_overlap > ends[:-1]
+    opens[1:] = starts[1:] > ends[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
-def _spans_by_block(blocks: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> Columns:
-    """Spans that only touch stay apart here, since they may lie in different texts."""
+def _runs_by_block(blocks: np.ndarray, starts: np.ndarray, windows: np.ndarray | int) -> Columns:
     numbers, names = number_distinct(blocks)
-    numbers, starts, ends = _merge_spans(numbers, starts, starts + lengths, min_overlap=1)
+    numbers, starts, ends = _merge_spans(numbers, starts, starts + windows)
+    runs = np.rec.fromarrays([starts, ends - starts, np.full(len(starts), CERTAIN)], dtype=RUN)
     offsets = run_offsets(numbers)
-    spans = Ragged(np.rec.fromarrays([starts, ends], dtype=SPAN), offsets)
-    return {"block": names.take(numbers[offsets[:-1]]), "spans": spans.to_binary()}
+    return {"block": names.take(numbers[offsets[:-1]]), "runs": Ragged(runs, offsets).to_binary()}
 
 
 def _collapse_copies(fragments: pa.Table) -> tuple[pa.Table, Columns]:
-    """Take out the fragments that an earlier document holds whole, and return them as spans."""
+    """Take out the fragments that an earlier document holds whole, and return them as runs."""
     numbers, _ = number_distinct(fragments["bytes"])
     later = _is_later(numbers, fragments["doc_id"].to_numpy())
-    places = (fragments[name].to_numpy()[later] for name in ("block", "start", "length"))
-    return fragments.filter(~later), _spans_by_block(*places)
+    places = (fragments[name].to_numpy()[later] for name in ("block", "start", "windows"))
+    return fragments.filter(~later), _runs_by_block(*places)
+
+
+def _distinct_in_block(fragments: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One of each of a block's fragments, and runs for the others.
+
+    A fragment that its own document repeats shares the fate of the twin that is sent.
+    """
+    fragments, certain = _collapse_copies(fragments)
+    numbers, distinct = number_distinct(fragments["bytes"])
+    starts, sent = fragments["start"].to_numpy(), np.empty(len(distinct), np.int64)
+    sent[numbers] = starts
+    runs = np.rec.fromarrays([starts, fragments["windows"].to_numpy(), sent[numbers]], dtype=RUN)
+    others = [Ragged.from_binary(certain["runs"], RUN).values, runs[runs.twin != starts]]
+    return fragments.filter(runs.twin == starts), np.concatenate(others)
+
+
+def _repeated_windows(runs: np.ndarray, size: int) -> np.ndarray:
+    """For each byte of a block, whether the window that starts at it is a repeat."""
+    certain, twins = runs[runs["twin"] == CERTAIN], runs[runs["twin"] != CERTAIN]
+    repeated = np.zeros(size, bool)
+    repeated[ranges(certain["start"], certain["windows"])] = True
+    own, theirs = (ranges(twins[place], twins["windows"]) for place in ("start", "twin"))
+    # A twin may itself have been split into windows that have twins.
+    for _ in range(2):
+        repeated[own] = repeated[theirs]
+    return repeated
 
 
 @dataclass(frozen=True)
@@ -183,58 +212,62 @@ class _Search:
                 "block": np.full(len(lengths), block),
                 "doc_id": doc_ids[texts.owners_of(fragments.starts)],
                 "start": fragments.starts,
-                "length": lengths,
+                "windows": fragments.windows,
                 "route": fragments.routes,
                 "lane": fragments.routes.astype(np.uint8),
                 "bytes": content.to_binary(),
             }
         )
 
-    def _travellers(self, texts: Ragged, answers: pa.Table) -> Iterator[Fragments]:
-        """The fragments that must be compared with others, a bounded number at a time."""
-        fragments, offsets = self._by_anchor(texts)
-        states = Ragged.from_binary(answers.sort_by("shard")["states"]).values
-        states = states.repeat(np.diff(offsets))
-        shared, crowded = np.flatnonzero(states == SHARED), np.flatnonzero(states == CROWDED)
-        for part in np.array_split(shared, len(shared) // FRAGMENTS_AT_ONCE + 1):
-            yield fragments.take(part)
-        windows = int(fragments.windows[crowded].sum())
-        for part in np.array_split(crowded, windows // FRAGMENTS_AT_ONCE + 1):
-            yield single_windows(texts.values, fragments.take(part), self.width)
+    def _to_shards(self, fragments: pa.Table) -> Columns:
+        fragments = fragments.take(np.argsort(fragments["route"].to_numpy()))
+        shards = self._shard_of(fragments["route"].to_numpy())
+        by_shard = run_offsets(shards)
+        heads = np.rec.fromarrays([fragments[name].to_numpy() for name in HEAD.names], dtype=HEAD)
+        content = Ragged.from_binary(fragments["bytes"])
+        return {
+            "shard": shards[by_shard[:-1]],
+            "block": fragments["block"].take(by_shard[:-1]),
+            "heads": Ragged(heads, by_shard).to_binary(),
+            "bytes": _compress(Ragged(content.values, content.offsets[by_shard])),
+            "runs": pa.nulls(len(by_shard) - 1),
+        }
 
     def send_fragments(self, block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
-        """A block's fragments by shard. Repeats that show within the block go along as spans."""
+        """A block's distinct fragments by shard. What shows within the block goes along as runs."""
         name = block["block"][0].as_py()
         rows, texts = _open_block(block["content"][0])
-        doc_ids = rows["doc_id"].fill_null(NO_DOC_ID).to_numpy()
-        settled = []
-        for part in self._travellers(texts, answers):
-            fragments, repeats = _collapse_copies(self._with_bytes(name, doc_ids, texts, part))
-            settled.append(Ragged.from_binary(repeats["spans"], SPAN).values)
-            fragments = fragments.take(np.argsort(fragments["route"].to_numpy()))
-            shards = self._shard_of(fragments["route"].to_numpy())
-            by_shard = run_offsets(shards)
-            heads = np.rec.fromarrays([fragments[key].to_numpy() for key in HEAD.names], dtype=HEAD)
-            content = Ragged.from_binary(fragments["bytes"])
-            yield {
-                "shard": shards[by_shard[:-1]],
-                "block": np.full(len(by_shard) - 1, name),
-                "heads": Ragged(heads, by_shard).to_binary(),
-                "bytes": _compress(Ragged(content.values, content.offsets[by_shard])),
-                "spans": pa.nulls(len(by_shard) - 1),
-            }
-        if len(spans := np.concatenate(settled)):
-            lengths = spans["end"] - spans["start"]
-            repeats = _spans_by_block(np.full(len(spans), name), spans["start"], lengths)
-            any_shard = self._shard_of(mix(np.array([name], np.uint64)))
-            yield {**repeats, "shard": any_shard, "heads": [b""], "bytes": [b""]}
+        doc_ids, settled = rows["doc_id"].fill_null(NO_DOC_ID).to_numpy(), []
+
+        def distinct(fragments: Fragments) -> pa.Table:
+            left, runs = _distinct_in_block(self._with_bytes(name, doc_ids, texts, fragments))
+            settled.append(runs.tobytes())
+            return left
+
+        fragments, offsets = self._by_anchor(texts)
+        states = Ragged.from_binary(answers.sort_by("shard")["states"]).values
+        states = states.repeat(np.diff(offsets))
+        for part in fragments.take(states == SHARED).in_parts(FRAGMENTS_AT_ONCE):
+            yield self._to_shards(distinct(part))
+        for part in fragments.take(states == CROWDED).in_parts(FRAGMENTS_AT_ONCE):
+            left = distinct(part).select(["start", "windows", "route"])
+            crowded = Fragments._make(column.to_numpy() for column in left.columns)
+            for few in crowded.in_parts(FRAGMENTS_AT_ONCE // windows_per_anchor(self.width) + 1):
+                yield self._to_shards(distinct(single_windows(texts.values, few, self.width)))
+        yield {
+            "shard": self._shard_of(mix(np.array([name], np.uint64))),
+            "block": [name],
+            "heads": [b""],
+            "bytes": [b""],
+            "runs": [b"".join(settled)],
+        }
 
     def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The spans, by block, that the suffixes of one shard show to be repeats."""
+        """The runs, by block, that the suffixes of one shard show to be repeats."""
         waiting, waiting_bytes, limit = [], 0, SHARD_BYTES
         for batch in batches:
-            settled = batch.filter(batch["spans"].is_valid())
-            yield {"block": settled["block"], "spans": settled["spans"]}
+            settled = batch.filter(batch["runs"].is_valid())
+            yield {"block": settled["block"], "runs": settled["runs"]}
             waiting.append(self._received(batch))
             waiting_bytes += waiting[-1].nbytes
             if waiting_bytes > limit:
@@ -248,15 +281,14 @@ class _Search:
             yield repeats
             yield self._search_suffixes(fragments)
 
-    @staticmethod
-    def _received(batch: pa.RecordBatch) -> pa.Table:
+    def _received(self, batch: pa.RecordBatch) -> pa.Table:
         heads = Ragged.from_binary(batch["heads"], HEAD)
-        content = _decompress(batch["bytes"])
+        lengths = heads.values["windows"].astype(np.int64) + self.width - 1
         return pa.table(
             {
                 **{name: heads.values[name].copy() for name in HEAD.names},
                 "block": batch["block"].to_numpy().repeat(heads.lengths),
-                "bytes": Ragged.from_lengths(content, heads.values["length"]).to_binary(),
+                "bytes": Ragged.from_lengths(_decompress(batch["bytes"]), lengths).to_binary(),
             }
         )
 
@@ -277,12 +309,13 @@ class _Search:
         repeats = np.concatenate(repeats)
         rows = content.owners_of(repeats)
         starts = fragments["start"].to_numpy()[rows] + repeats - content.offsets[rows]
-        return _spans_by_block(fragments["block"].to_numpy()[rows], starts, self.width)
+        return _runs_by_block(fragments["block"].to_numpy()[rows], starts, 1)
 
     def cut_repeats(self, block: pa.Table, repeats: pa.Table) -> Iterator[Columns]:
         rows, texts = _open_block(block["content"][0])
-        spans = Ragged.from_binary(repeats["spans"], SPAN).values
-        starts, ends = spans["start"].astype(np.int64), spans["end"].astype(np.int64)
+        runs = Ragged.from_binary(repeats["runs"], RUN).values
+        starts, windows = find_runs(texts, _repeated_windows(runs, len(texts.values)))
+        starts, ends = starts.values, starts.values + windows + self.width - 1
         if self.whole_characters:
             mid_character = np.append(texts.values >> 6 == 0b10, False)
             for _ in range(3):
@@ -296,7 +329,7 @@ class _Search:
             "n_bytes": texts.lengths,
             "spans": pa.ListArray.from_arrays(
                 np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32),
-                pa.StructArray.from_arrays(within_text, SPAN.names),
+                pa.StructArray.from_arrays(within_text, ["start", "end"]),
             ),
             "kept": texts.where(stays).to_binary(),
         }
@@ -336,10 +369,10 @@ def _without_repeats(
         blocks, search.list_anchors, "shard int, block long, anchors binary, counts binary"
     ).repartitionById(shards, "shard")
     answers = map_partitions(anchors, search.count_anchors, "block long, shard int, states binary")
-    sent = StructType.fromDDL("shard int, block long, heads binary, bytes binary, spans binary")
+    sent = StructType.fromDDL("shard int, block long, heads binary, bytes binary, runs binary")
     fragments = _at_blocks(blocks, answers, search.send_fragments, sent)
     repeats = map_partitions(
-        fragments.repartitionById(shards, "shard"), search.find_repeats, "block long, spans binary"
+        fragments.repartitionById(shards, "shard"), search.find_repeats, "block long, runs binary"
     )
     result = StructType([*rows.drop("text").schema, *StructType.fromDDL(RESULTS)])
     return _at_blocks(blocks, repeats, search.cut_repeats, result)

@@ -65,6 +65,13 @@ def test_other_widths_on_a_tiny_alphabet(spark, width):
     assert_like_brute_force(spark, texts, width, block_bytes=1_000)
 
 
+def test_megabytes_of_one_character_that_many_documents_share(spark):
+    texts = ["=" * 60, "=" * 4_000_000, "-" * 4_000_000, *["-" * 55 + "=" * 55] * 12_000]
+    found = find_repeated_passages(documents(spark, texts))
+    left = found.selectExpr("doc_id", "length(kept) AS left").where("left > 0")
+    assert dict(left.collect()) == {0: 60, 2: 4_000_000}
+
+
 def test_equal_ids_spare_each_other_and_null_ids_come_last(spark):
     text = prose(30, 1)
     found = find_repeated_passages(documents(spark, [text] * 4, [5, 5, 6, None])).collect()
