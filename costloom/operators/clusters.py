@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 
 from costloom.functions import utc
+from costloom.functions.text import identifiers
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import skew_join
 
-NOT_SETTINGS = ("cluster_name", "workspace_id", "snapshot_time")
+NOT_SETTINGS = ("cluster_id", "cluster_name", "workspace_id", "last_activity_time", "snapshot_time")
 
 
 def _with_pinned(names: DataFrame, pinned: DataFrame) -> DataFrame:
     """The history decides a cluster's name. An unknown security mode is the empty string.
 
-    `pinned` holds each cluster at most once.
+    Of a cluster that `pinned` lists twice, the most recently active row counts.
     """
-    attributes = pinned.drop(*NOT_SETTINGS)
+    others = [name for name in pinned.columns if name not in NOT_SETTINGS]
+    freshest = f"max(struct(last_activity_time, {identifiers(others)}))"
+    attributes = aggregate(pinned, ["cluster_id"], row=freshest).select("cluster_id", "row.*")
     joined = skew_join(names, attributes, ["cluster_id"], "left")
     return derive(joined, data_security_mode="coalesce(data_security_mode, '')")
 
