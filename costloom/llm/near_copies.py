@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.llm import hyperminhash
 from costloom.llm.arrays import Ragged, number_distinct
@@ -32,6 +33,7 @@ from costloom.llm.batches import (
     Columns,
     bounded,
     corpus,
+    freeing_shuffles,
     map_partitions,
     map_texts,
     sorted_groups,
@@ -81,8 +83,21 @@ class Similarity:
             "bands": pa.FixedSizeListArray.from_arrays(bands.ravel(), bands.shape[1]),
         }
 
+    def _with_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace `text` by its registers and shingles, which are twice as large to shuffle."""
+        for batch in bounded(batches, BATCH_BYTES):
+            sets = hyperminhash.shingle_sets(batch["text"], self.shingle_words)
+            registers = pa.array([row.tobytes() for row in hyperminhash.sketch(sets)])
+            sketched = batch.drop_columns("text").append_column("registers", registers)
+            yield sketched.append_column("shingles", sets.to_lists())
+
+    def shingles(self, texts: pa.Array) -> Columns:
+        sets = hyperminhash.shingle_sets(texts, self.shingle_words)
+        return {"shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
+
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        links = chain.from_iterable(map(self._links_in, sorted_groups(batches, "tile")))
+        tiles = sorted_groups(self._with_sets(batches), "tile")
+        links = chain.from_iterable(map(self._links_in, tiles))
         for part in batched(links, LINKS_PER_BATCH):
             yield {"a": [a for a, _ in part], "b": [b for _, b in part]}
 
@@ -144,27 +159,9 @@ def _neighbourhoods(colliding: DataFrame) -> DataFrame:
     return skew_join(banded, pivots, ["band"]).select("pivot", "doc_id", "n_shingles").distinct()
 
 
-def _full_sets(rows: DataFrame, wanted: DataFrame, count: int, shingle_words: int) -> DataFrame:
-    """The registers and shingles of the wanted ids, and of a few more. No text is shuffled."""
-    may_be_wanted = bloom_filter(wanted.select("doc_id"), count)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        chosen = (batch.filter(may_be_wanted(batch["doc_id"])) for batch in batches)
-        for batch in bounded(chosen, BATCH_BYTES):
-            sets = hyperminhash.shingle_sets(batch["text"], shingle_words)
-            yield {
-                "doc_id": batch["doc_id"],
-                "registers": [registers.tobytes() for registers in hyperminhash.sketch(sets)],
-                "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
-            }
-
-    sets = map_partitions(rows, work, "doc_id long, registers binary, shingles array<long>")
-    return sets.where("size(shingles) > 0")
-
-
-def _links(places: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components (a, b) that links join, among the documents placed in the same `tile`."""
-    tiles = skew_join(places, sets, ["doc_id"]).repartition("tile")
+    tiles = skew_join(places, texts, ["doc_id"]).repartition("tile")
     ordered = tiles.sortWithinPartitions("tile", "is_target", "doc_id")
     return map_partitions(ordered, similarity.link_tiles, "a long, b long")
 
@@ -217,16 +214,14 @@ def _divided(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _may_link_across(divided: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _may_link_across(divided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids of the documents that have enough shingles in other groups to reach the threshold.
 
     This clears the buckets that boilerplate fills, at a cost in proportion to their size.
     """
-    shingles = (
-        divided.select("doc_id", "component")
-        .distinct()
-        .join(sets, "doc_id")
-        .selectExpr("doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    members = divided.select("doc_id", "component").distinct().join(texts, "doc_id")
+    shingles = map_texts(members, similarity.shingles, "shingles array<long>").selectExpr(
+        "doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     spread = aggregate(shingles, ["shingle"], crosses="min(component) < max(component)")
     crossing = skew_join(shingles, spread.where("crosses"), ["shingle"], "left_semi")
@@ -239,23 +234,25 @@ def _components(rows: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     """The `component` of each `doc_id` that has a link."""
     linkable = checkpoint(_equal_sets(profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")))
     colliding, count = materialize(_colliding(linkable.where("doc_id = representative")))
-    sets = checkpoint(_full_sets(rows, colliding, count, similarity.shingle_words))
+    # Only candidates' texts are ever shuffled. The filter's few false alarms meet no partner.
+    may_collide = F.arrow_udf(bloom_filter(colliding.select("doc_id"), count), "boolean")
+    texts = checkpoint(rows.where(may_collide("doc_id") & F.col("text").rlike(r"\S")))
 
     neighbours = _neighbourhoods(colliding)
     tiles = f"ceil(sum({LOAD}) / {similarity.tile_shingles})"
     sizes = aggregate(neighbours, ["pivot"], tiles=tiles)
     neighbours, _ = materialize(skew_join(neighbours, sizes, ["pivot"]))
-    links = _links(_around_pivots(neighbours), sets, similarity)
+    links = _links(_around_pivots(neighbours), texts, similarity)
     components = least_connected(links.union(linkable.select("doc_id", "representative")))
 
     crowded = _in_components(neighbours.where("tiles > 1"), components)
     divided, count = materialize(_divided(crowded))
     if count:
-        hopeful = divided.join(_may_link_across(divided, sets, similarity), "doc_id", "left_semi")
+        hopeful = divided.join(_may_link_across(divided, texts, similarity), "doc_id", "left_semi")
         divided, count = materialize(_divided(materialize(hopeful)[0]))
     if not count:
         return components
-    links = _links(_outsiders_against_all(divided, similarity.tile_shingles), sets, similarity)
+    links = _links(_outsiders_against_all(divided, similarity.tile_shingles), texts, similarity)
     return least_connected(links.union(components))
 
 
@@ -270,7 +267,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     profiles = checkpoint(
         map_texts(rows, similarity.profile, "n_shingles long, set_key binary, bands array<long>")
     )
-    components = _components(rows, profiles, similarity)
+    with freeing_shuffles(docs.sparkSession):
+        components = _components(rows, profiles, similarity)
     return _in_components(profiles.select("doc_id", "n_shingles"), components).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "component <=> doc_id AS kept"
     )
