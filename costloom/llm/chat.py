@@ -12,17 +12,20 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costloom.llm.batches import BATCH_BYTES, Columns, map_partitions
+from costloom.llm.bloom import bloom_filter
 from costloom.llm.chat_template import TokenRates, Transcript, parse_turns, part_of, unescape
+from costloom.session import materialize
 
 SEGMENT_TURNS = 256
 SEGMENT_CHARS = 1 << 20
 ROWS_AT_ONCE = 512
 
 SEGMENTS = """
-    conv_id long, segment struct<turns: long, part: int>, n_turns long, text string,
-    loss_spans array<struct<start: long, end: long>>,
+    conv_id long, segment struct<turns: long, part: int>, surely_whole boolean, n_turns long,
+    text string, loss_spans array<struct<start: long, end: long>>,
     attachments array<struct<type: string, uri: string, start: long, tokens: long>>,
     attachment_tokens long"""
 DIGESTS = """
@@ -31,13 +34,9 @@ DIGESTS = """
 
 
 def _map_groups(
-    rows: DataFrame,
-    keys: list[str],
-    order: list[str],
-    work: Callable[[Iterator[dict]], Iterable[dict]],
-    schema: str,
+    rows: DataFrame, keys: list[str], work: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Stream each group's rows, in order, through `work`. No group is ever held whole."""
+    """Stream each run of rows with equal keys through `work`. No group is ever held whole."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE))
@@ -52,8 +51,7 @@ def _map_groups(
         if done:
             yield {name: [row[name] for row in done] for name in done[0]}
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_partitions(ordered, stream, schema)
+    return map_partitions(rows, stream, schema)
 
 
 def text_messages(conversations: DataFrame) -> DataFrame:
@@ -73,7 +71,8 @@ def format_conversations(
     `messages` has `conv_id`, `turn`, `role` and `parts`; other columns are ignored. A part is a
     struct with a `type` and its fields (see `chat_template`). Sorted by `segment`, the texts
     make up the conversation. The loss spans cover the assistant's text and nothing else. Each
-    attachment has its placeholder's position and the tokens that it expands to.
+    attachment has its placeholder's position and the tokens that it expands to. Nearly all segments
+    that are a conversation's only one are marked `surely_whole`, so readers needn't regroup them.
 
     Every row is a turn, also a repeated one. A null `turn` comes last, and ties go by role and then
     content. Null roles, texts and parts are empty, and the rows with a null `conv_id` are one
@@ -88,6 +87,7 @@ def format_conversations(
                 yield {
                     "conv_id": turn["conv_id"],
                     "segment": {"turns": turn["turns"], "part": part},
+                    "surely_whole": part == 0 and following is None and not turn["is_long"],
                     "n_turns": transcript.turns,
                     "text": "".join(transcript.pieces),
                     "loss_spans": transcript.loss_spans,
@@ -102,7 +102,11 @@ def format_conversations(
         "make_valid_utf8(coalesce(CAST(role AS STRING), '')) AS role",
         "parts",
     ).selectExpr("*", f"turn DIV {segment_turns} AS turns")
-    return _map_groups(turns, ["conv_id", "turns"], ["turn", "role", "parts"], segments, SEGMENTS)
+    long_ones = bloom_filter(*materialize(turns.where("turns != 0").select("conv_id").distinct()))
+    keys = ["conv_id", "turns"]
+    dealt = turns.withColumn("is_long", F.arrow_udf(long_ones, "boolean")("conv_id"))
+    ordered = dealt.repartition(*keys).sortWithinPartitions(*keys, "turn", "role", "parts")
+    return _map_groups(ordered, keys, segments, SEGMENTS)
 
 
 def _digest(segments: Iterator[dict]) -> Iterator[dict]:
@@ -129,4 +133,7 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. A digest can only
     be taken in order, so one task streams through a conversation, a segment at a time.
     """
-    return _map_groups(formatted, ["conv_id"], ["segment"], _digest, DIGESTS)
+    split = formatted.where("NOT surely_whole").repartition("conv_id")
+    in_order = formatted.where("surely_whole"), split.sortWithinPartitions("conv_id", "segment")
+    whole, joined = (_map_groups(rows, ["conv_id"], _digest, DIGESTS) for rows in in_order)
+    return whole.union(joined)
