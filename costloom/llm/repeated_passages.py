@@ -32,6 +32,7 @@ from costloom.llm.batches import (
     Columns,
     bounded,
     corpus,
+    freeing_shuffles,
     map_partitions,
     shuffle_partitions,
     to_batch,
@@ -369,6 +370,8 @@ def _without_repeats(
         blocks, search.list_anchors, "shard int, block long, anchors binary, counts binary"
     ).repartitionById(shards, "shard")
     answers = map_partitions(anchors, search.count_anchors, "block long, shard int, states binary")
+    with freeing_shuffles(rows.sparkSession):
+        answers = checkpoint(answers)
     sent = StructType.fromDDL("shard int, block long, heads binary, bytes binary, runs binary")
     fragments = _at_blocks(blocks, answers, search.send_fragments, sent)
     repeats = map_partitions(
