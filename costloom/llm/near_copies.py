@@ -275,7 +275,12 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose document is the first of its group."""
-    dropped = find_near_copies(docs, similarity).where("NOT kept").select("doc_id")
+    """The rows of `docs`, with all their columns, whose document is the first of its group.
+
+    Rows that a filter of the dropped ids clears pass straight through, without a shuffle.
+    """
+    dropped, count = materialize(find_near_copies(docs, similarity).where("NOT kept"))
+    may_go = F.arrow_udf(bloom_filter(dropped.select("doc_id"), count), "boolean")("doc_id")
     rows = corpus(docs, with_rows=True).drop("text")
-    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
+    false_alarms = rows.where(may_go).join(dropped, "doc_id", "left_anti")
+    return rows.where(~may_go).union(false_alarms).select("row.*")
