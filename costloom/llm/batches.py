@@ -16,6 +16,10 @@ from costloom.llm.arrays import run_offsets
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 BATCH_BYTES = 1 << 20
+
+# Both the JVM and Python hold several copies of a batch in transfer, outside the executor's heap.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), '')) AS text"
 
@@ -69,7 +73,12 @@ def map_partitions(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
 ) -> DataFrame:
-    """Run `work` over the batches of each partition. It yields columns by name."""
+    """Run `work` over the batches of each partition. It yields columns by name.
+
+    Unless the session has its own limit on the size of Arrow batches, this sets one.
+    """
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wanted = to_arrow_schema(schema)
     return rows.mapInArrow(
