@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from costloom.operators.frames import aggregate, derive
+from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join
 from costloom.operators.statement_outline import Outline, table_of, with_text_id
 
@@ -31,6 +31,27 @@ def _tables(outline: Outline) -> DataFrame:
     return outline.sources.where("is_table").selectExpr("text_id", f"{table_of('parts')} AS table")
 
 
+def _uses_sources_and_aliases(outline: Outline) -> DataFrame:
+    """All three as rows of one frame, so that a single shuffle by text brings them together.
+
+    A use looks in one `place`: the source that it names, or else all sources of its SELECT.
+    """
+    uses = outline.uses.where("name != '*'").selectExpr(
+        "text_id", "name", "source", "coalesce(source, scope) AS place", "true AS is_use"
+    )
+    sources = outline.sources.selectExpr(
+        "text_id",
+        "is_table",
+        f"IF(is_table, {table_of('parts')}, NULL) AS table",
+        "body.last AS reads_up_to",
+        "explode(array_compact(array(pos, scope))) AS place",
+    )
+    aliases = outline.aliases.where("role != 'parameter'").selectExpr(
+        "text_id", "name", "IF(role = 'declared', pos, bracket_end) AS alias_from"
+    )
+    return union_all([uses, sources, aliases]).repartition("text_id")
+
+
 def query_column_usage(statements: DataFrame) -> DataFrame:
     """One row per statement and distinct column that its text names.
 
@@ -39,35 +60,22 @@ def query_column_usage(statements: DataFrame) -> DataFrame:
     read from a subquery or WITH clause that, or an earlier one, gave it as an alias. Stars are not
     expanded: `query_column_resolution` does that, and follows nested scopes.
     """
-    outline = Outline.of(statements)
-    # A use looks in one source, or in all of its SELECT. The whole text is place -1.
-    places = aggregate(
-        derive(
-            outline.sources,
-            table=f"IF(is_table, {table_of('parts')}, NULL)",
-            place="explode(array(pos, scope, -1))",
-        ),
-        ["text_id", "place"],
-        has_table="bool_or(is_table)",
-        table="IF(min(table) = max(table), min(table), NULL)",
-        reads_up_to="max(body.last)",
-    )
-    texts = places.where("place = -1 AND has_table").selectExpr("text_id", "table AS only_table")
-    passed_on = aggregate(
-        outline.aliases.where("role != 'parameter'"),
-        ["text_id", "name"],
-        alias_from="min(IF(role = 'declared', pos, bracket_end))",
+    in_text, in_place, of_name = (
+        f"OVER (PARTITION BY {keys})" for keys in ("text_id", "text_id, place", "text_id, name")
     )
-    per_text = (
-        derive(outline.uses.where("name != '*'"), place="coalesce(source, scope)")
-        .join(places, ["text_id", "place"], "left")
-        .join(passed_on, ["text_id", "name"], "left")
-        .where("(alias_from <= reads_up_to) IS NOT TRUE")
-        .join(texts, "text_id")
-        .selectExpr("*", "IF(source IS NOT NULL AND has_table, table, only_table) AS owner")
-        .selectExpr("text_id", "owner.*", "name AS column_name")
-        .distinct()
+
+    def only_table(window: str) -> str:
+        return f"IF(min(table) {window} = max(table) {window}, min(table) {window}, NULL)"
+
+    compared = derive(
+        _uses_sources_and_aliases(Outline.of(statements)),
+        text_has_table=f"bool_or(is_table) {in_text}",
+        is_passed_on=f"min(alias_from) {of_name} <= max(reads_up_to) {in_place}",
+        owner=f"""IF(source IS NOT NULL AND bool_or(is_table) {in_place},
+                     {only_table(in_place)}, {only_table(in_text)})""",
     )
+    columns = compared.where("is_use AND text_has_table AND is_passed_on IS NOT TRUE")
+    per_text = columns.selectExpr("text_id", "owner.*", "name AS column_name").distinct()
     return per_execution(per_text, statements, *STATEMENT_COLUMNS)
 
 

@@ -166,10 +166,10 @@ class Outline:
 
     @classmethod
     def of(cls, statements: DataFrame) -> "Outline":
-        labelled = derive(
-            _with_context(_tokens_with_neighbours(statements)),
-            role=f"IF(clause = 'select' AND token IN ('select', ','), 'item', {_role()})",
-        )
+        tokens = _with_context(_tokens_with_neighbours(statements))
+        role = f"IF(clause = 'select' AND token IN ('select', ','), 'item', {_role()})"
+        # A plain column would be copied into the filter below, too much code for the JIT compiler.
+        labelled = derive(tokens, role=f"explode(array({role}))")
         frames_a_select = "scope >= 0 AND (token = '' OR opens IS NOT NULL)"
         placed = _with_home(labelled.where(f"role IS NOT NULL OR {frames_a_select}"))
         label = f"""CASE

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from costloom import Scope
+from costloom.operators import column_usage, statement_outline
 from costloom.operators.frames import aggregate
 from costloom.operators.incremental import unseen_rows
 from costloom.operators.skew import skew_join
@@ -101,6 +102,25 @@ def test_the_coverage_of_the_spine_comes_from_one_pass_over_the_samples(spark, s
     assert not scans(final_plan(fleet.minute_spine_coverage(spark, small_dir)), "node_timeline")
 
 
+def test_the_code_that_labels_tokens_is_short_enough_for_the_jit_compiler(
+    spark, small_dir, set_conf, monkeypatch, capsys
+):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(statement_outline, "materialize", lambda rows: (rows, None))
+    history = spark.read.parquet(f"{small_dir}/query_history.parquet")
+    statement_outline.Outline.of(history).tokens.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
+def test_columns_meet_their_tables_in_one_shuffle_by_text(spark, small_dir):
+    history = spark.read.parquet(f"{small_dir}/query_history.parquet")
+    plan = final_plan(column_usage.query_column_usage(column_usage.finished_selects(history)))
+    from_union_on = plan[plan.index("HashAggregate") : plan.index("Union")]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", from_union_on) == ["text_id"]
+    assert from_union_on.count("Exchange") == 1
+
+
 def test_a_day_reaches_the_sample_scan(spark, large_dir):
     (scan,) = scans(
         final_plan(fleet.network_per_minute(spark, large_dir, date(2024, 3, 1))), "node_timeline"
