@@ -71,12 +71,10 @@ def regroup_dotted_keys(document: str) -> str:
     merged = f"""to_variant_object(transform_keys(
         {in_group}, (_key, _value) -> substring(_key, length(_group) + 2)))"""
     dotted = f"filter(map_keys({document}), _key -> contains(_key, '.'))"
-    regrouped = f"""concat(
+    return f"""concat(
         filter(map_entries({document}), _entry -> NOT contains(_entry.key, '.')),
         transform(array_distinct(transform({dotted}, _key -> {prefix})),
                   _group -> struct(_group AS key, {merged} AS value)))"""
-    has_dots = f"contains(array_join(map_keys({document}), ''), '.')"
-    return f"IF({has_dots}, {regrouped}, map_entries({document}))"
 
 
 def promote_keys(entries: str, promote: str) -> str:
