@@ -1,9 +1,10 @@
 """Toxicity scores from logistic regression, trained by FTRL-Proximal (McMahan et al., 2013).
 
 A text's features are its hashed words, word stems, word pairs, and pairs with one or two words
-skipped between them. Every feature has a learning rate of its own, so a rare insult is learned from
-few examples. The L1 penalty leaves nearly all weights at exactly zero, and only the others are
-collected and broadcast.
+skipped between them. A word or stem that the text keeps returning to is a further feature, since a
+word may be harmless in passing. Every feature has a learning rate of its own, so a rare insult is
+learned from few examples. The L1 penalty leaves nearly all weights at exactly zero, and only the
+others are collected and broadcast.
 """
 
 import math
@@ -16,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import GOLDEN, Ragged, changes, eight_bytes_at, find_runs, mix, span_hashes
+from costloom.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    changes,
+    eight_bytes_at,
+    find_runs,
+    mix,
+    run_offsets,
+    span_hashes,
+)
 from costloom.llm.batches import (
     BATCH_BYTES,
     DOC_ID,
@@ -34,6 +44,20 @@ FEATURE_BITS = 22
 BIAS = 1 << FEATURE_BITS
 STEM_BYTES = range(4, 9)
 PAIR_DISTANCES = (1, 2, 3)
+# A feature recurs if a text has it at least twice, and on average once in so many words.
+RECURRENCE_WORDS = 300
+
+
+def _with_recurring(keys: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """The distinct keys, each a text's number and a feature, and a new one for each that recurs."""
+    keys = np.sort(keys)
+    offsets = run_offsets(keys)
+    keys, times = keys[offsets[:-1]], np.diff(offsets)
+    words = word_counts[keys.view(np.int64) >> FEATURE_BITS]
+    recurring = keys[(times > 1) & (times * RECURRENCE_WORDS >= words)]
+    features = recurring & np.uint64(BIAS - 1)
+    renamed = mix(features + GOLDEN) >> np.uint64(64 - FEATURE_BITS)
+    return np.concatenate([keys, recurring - features + renamed])
 
 
 def hashed_features(texts: pa.Array) -> Ragged:
@@ -50,6 +74,7 @@ def hashed_features(texts: pa.Array) -> Ragged:
         long_enough = np.flatnonzero(lengths >= length)
         stems = mix(beginnings[long_enough] << np.uint64(64 - 8 * length))
         keys.append(owners[long_enough] | (stems >> spare_bits))
+    keys = [_with_recurring(np.concatenate(keys), starts.lengths)]
     for distance in PAIR_DISTANCES:
         pairs = mix(words[:-distance] * GOLDEN + words[distance:] + np.uint64(distance))
         same_text = owners[:-distance] == owners[distance:]

@@ -34,6 +34,16 @@ def test_words_and_skip_grams_are_learned_over_several_shards(spark):
     assert len(model.features) < 200
 
 
+def test_a_word_that_offends_only_when_a_text_dwells_on_it(spark):
+    """The made-up insult is harmless once, and also when a long text scatters it."""
+    toxic = [n % 2 for n in range(400)]
+    texts = [prose(60, n) + " snarp" * (1 + 3 * label) for n, label in enumerate(toxic)]
+    docs = documents(spark, [*texts, f"{prose(2_000, 0)} snarp " * 4])
+    model = train_toxicity(docs, local_rows(spark, [*enumerate(toxic[:300])], LABELS))
+    found = by_id(score_toxicity(docs, model))
+    assert [found[n]["predicted"] for n in range(300, 401)] == [*toxic[300:], 0]
+
+
 def test_without_examples_every_row_scores_a_half(spark):
     nothing = documents(spark, [])
     model = train_toxicity(nothing, local_rows(spark, [(1, 1)], LABELS))
@@ -48,4 +58,4 @@ def test_held_out_precision_and_recall(spark, large_dir):
     rows = found.join(labels, "doc_id").collect()
     caught = sum(row.predicted * row.toxic for row in rows)
     assert caught > 0.95 * sum(row.predicted for row in rows)
-    assert caught > 0.8 * sum(row.toxic for row in rows)
+    assert caught > 0.9 * sum(row.toxic for row in rows)
