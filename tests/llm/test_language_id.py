@@ -83,3 +83,11 @@ def test_held_out_accuracy(spark, medium_dir):
     rows = found.join(truth, "doc_id").collect()
     assert np.mean([row.lang == row.lang_pred for row in rows]) > 0.97
     assert np.mean([row.rejected for row in rows]) < 0.01
+
+
+def test_a_language_of_the_same_script_is_rejected_if_it_was_never_learned(spark, medium_dir):
+    docs = queries.read_documents(spark, medium_dir)
+    found = identify_languages(docs, train_identifier(docs.where("lang != 'de'")))
+    rows = found.join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert np.mean([row.rejected for row in rows if row.lang == "de"]) > 0.9
+    assert np.mean([row.rejected for row in rows if row.lang != "de"]) < 0.01
