@@ -49,7 +49,9 @@ def _uses_sources_and_aliases(outline: Outline) -> DataFrame:
     aliases = outline.aliases.where("role != 'parameter'").selectExpr(
         "text_id", "name", "IF(role = 'declared', pos, bracket_end) AS alias_from"
     )
-    return union_all([uses, sources, aliases]).repartition("text_id")
+    # The rows are small but costly to compare, so their bytes must not decide the number of tasks.
+    tasks = max(1, outline.tokens.rdd.getNumPartitions())
+    return union_all([uses, sources, aliases]).repartition(tasks, "text_id")
 
 
 def query_column_usage(statements: DataFrame) -> DataFrame:
