@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from costloom.operators.column_usage import TABLE_NAME, per_execution
 from costloom.operators.frames import aggregate, derive, union_all
-from costloom.operators.skew import skew_join
+from costloom.operators.skew import never_broadcast, skew_join
 from costloom.operators.statement_outline import Outline, table_of, with_text_id, within_extents
 from costloom.session import materialize
 
@@ -64,7 +64,7 @@ def _links(outline: Outline, uses: DataFrame) -> DataFrame:
 
 def _follow(traces: DataFrame, links: DataFrame) -> DataFrame:
     """The traces one link further. A source that offers the very name beats all others."""
-    candidates = traces.join(links, ["text_id", "scope"]).where(
+    candidates = traces.join(never_broadcast(links), ["text_id", "scope"]).where(
         "offered_by = coalesce(source, offered_by) AND (offered IN (name, '*') OR name = '*')"
     )
     per_trace = f"OVER (PARTITION BY {', '.join(TRACE)})"
@@ -86,7 +86,7 @@ def _trace_texts(outline: Outline) -> DataFrame:
     """Follow each use to its base tables. An inner star counts only for what is taken from it."""
     uses, _ = materialize(outline.uses)
     links, _ = materialize(_links(outline, uses))
-    outermost = aggregate(outline.items, ["text_id"], outermost="min(depth)")
+    outermost = never_broadcast(aggregate(outline.items, ["text_id"], outermost="min(depth)"))
     wanted = uses.join(outermost, "text_id").where("name != '*' OR depth = outermost")
     found = derive(wanted, used_as="name", guessed_in="int(NULL)")
     arrivals, followed = [], []
@@ -94,7 +94,8 @@ def _trace_texts(outline: Outline) -> DataFrame:
         traces = found.select(*TRACE).distinct()
         if followed:
             # No trace is followed twice, which ends the walk through a recursive WITH clause.
-            traces = skew_join(traces, union_all(followed), TRACE, "left_anti", nulls_match=True)
+            earlier = never_broadcast(union_all(followed))
+            traces = skew_join(traces, earlier, TRACE, "left_anti", nulls_match=True)
         followed.append(found.select(*TRACE))
         moved, _ = materialize(_follow(traces, links))
         arrivals.append(derive(moved.where("table IS NOT NULL"), hops=str(len(arrivals))))
@@ -135,7 +136,7 @@ def _resolve_texts(statements: DataFrame, catalogue: DataFrame | None) -> DataFr
     named = traces.where("column_name != '*'")
     certain = derive(named.where("guessed_in IS NULL"), resolution="'named'")
     known = certain if catalogue is None else _under_short_names(known_columns(catalogue))
-    known = known.select(*COLUMN).distinct()
+    known = never_broadcast(known.select(*COLUMN).distinct())
 
     settled = _settle_guesses(named.where("guessed_in IS NOT NULL"), known)
     stars = traces.where("column_name = '*'").drop("column_name")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from costloom.operators.frames import aggregate, derive, union_all
-from costloom.operators.skew import skew_join
+from costloom.operators.skew import never_broadcast, skew_join
 from costloom.operators.statement_outline import Outline, table_of, with_text_id
 
 STATEMENT_COLUMNS = ("statement_id", "executed_by", "start_time", "end_time")
@@ -24,7 +24,7 @@ def finished_selects(history: DataFrame, after_micros: int = 0) -> DataFrame:
 def per_execution(per_text: DataFrame, statements: DataFrame, *columns: str) -> DataFrame:
     """What was found in each distinct text, for every statement with that text."""
     executions = with_text_id(statements).select("text_id", *columns)
-    return skew_join(executions, per_text, ["text_id"]).drop("text_id")
+    return skew_join(executions, never_broadcast(per_text), ["text_id"]).drop("text_id")
 
 
 def _tables(outline: Outline) -> DataFrame:

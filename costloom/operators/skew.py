@@ -8,6 +8,15 @@ from costloom.functions.text import identifier, identifiers
 from costloom.operators.frames import aggregate, derive, union_all
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` sort and merge, for two sides that both grow with the data.
+
+    Spark judges a side by the size of its files. Names and positions compress so well that a few
+    megabytes of them fill the driver as a hash table.
+    """
+    return rows.hint("merge")
+
+
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,

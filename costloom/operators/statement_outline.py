@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from costloom.functions import sql_text
 from costloom.functions.sql_text import is_name, is_one_of
 from costloom.operators.frames import aggregate, derive, spread
+from costloom.operators.skew import never_broadcast
 from costloom.session import materialize
 
 # Positions meet extents in stretches of this many tokens.
@@ -144,7 +145,7 @@ def within_extents(points: DataFrame, extents: DataFrame, keys: Sequence[str] =
     """
     covered = f"sequence(first div {STRETCH_TOKENS}, last div {STRETCH_TOKENS})"
     return (
-        derive(points, _stretch=f"pos div {STRETCH_TOKENS}")
+        derive(never_broadcast(points), _stretch=f"pos div {STRETCH_TOKENS}")
         .join(derive(extents, _stretch=f"explode({covered})"), ["text_id", "_stretch", *keys])
         .where("pos > first AND pos < last")
         .drop("_stretch")
@@ -219,7 +220,8 @@ class Outline:
         body = """IF(
             role = 'subquery', struct(before AS first, pos AS last, NULL AS declared),
             array_max(filter(bodies, body -> IF(may_recur, body.first, body.last) < pos)))"""
-        named = self._with_role("table", "subquery").join(defined, ["text_id", "parts"], "left")
+        read = self._with_role("table", "subquery")
+        named = read.join(never_broadcast(defined), ["text_id", "parts"], "left")
         return named.selectExpr(
             "text_id",
             "scope",
@@ -270,7 +272,8 @@ class Outline:
         out where they are in force; ORDER BY also sees those of the other branches of a union.
         """
         names = self._with_role("column", "star")
-        bound = names.join(self._qualified(names), ["text_id", "pos"], "left").selectExpr(
+        qualified = never_broadcast(self._qualified(names))
+        bound = names.join(qualified, ["text_id", "pos"], "left").selectExpr(
             "text_id",
             "pos",
             "depth",
@@ -289,4 +292,4 @@ class Outline:
                 WHEN 'alias' THEN pos > alias.pos AND {is_one_of("clause", ALIAS_CLAUSES)}
                 WHEN 'parameter' THEN pos BETWEEN alias.pos AND alias.own_bracket_end
                 ELSE true END"""
-        return bound.join(own, F.expr(hides), "left_anti").drop("clause", "owner")
+        return bound.join(never_broadcast(own), F.expr(hides), "left_anti").drop("clause", "owner")

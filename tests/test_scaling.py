@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from costloom import Scope
-from costloom.operators import column_usage, statement_outline
+from costloom.operators import column_resolution, column_usage, statement_outline
 from costloom.operators.frames import aggregate
 from costloom.operators.incremental import unseen_rows
 from costloom.operators.skew import skew_join
@@ -156,3 +156,17 @@ def test_only_the_steps_of_a_block_are_removed_at_its_end(spark):
         files = [lasting, step_file(), *side_by_side(spark, [step_file])]
         assert all(file.exists() for file in files)
     assert [file.exists() for file in files] == [True, False, False]
+
+
+def test_tracing_columns_broadcasts_neither_the_catalogue_nor_any_step(
+    spark, small_dir, monkeypatch
+):
+    plans = []
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(column_resolution, "materialize", recorded)
+    plans.append(final_plan(statements.query_column_resolution(spark, small_dir)))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
