@@ -172,14 +172,14 @@ def unused_columns(statements: DataFrame, catalogue: DataFrame) -> DataFrame:
     latest = aggregate(with_text_id(statements), ["text_id"], last_run="max(start_time)")
     is_certain = "catalog_name IS NOT NULL AND resolution"
     touches = aggregate(
-        skew_join(_resolve_texts(statements, catalogue), latest, ["text_id"]),
+        skew_join(_resolve_texts(statements, catalogue), never_broadcast(latest), ["text_id"]),
         COLUMN,
         sureness=f"max(CASE WHEN {is_certain} = 'named' THEN 3 WHEN {is_certain} = 'star' THEN 2"
         " ELSE 1 END)",
         last_touched="max(last_run)",
     )
     spellings = _under_short_names(derive(known_columns(catalogue), listed="struct(*)"))
-    touched = skew_join(spellings, touches, COLUMN, "left", nulls_match=True)
+    touched = skew_join(spellings, never_broadcast(touches), COLUMN, "left", nulls_match=True)
     columns = aggregate(
         touched.select("listed.*", "sureness", "last_touched"),
         COLUMN,

@@ -170,3 +170,7 @@ def test_tracing_columns_broadcasts_neither_the_catalogue_nor_any_step(
     monkeypatch.setattr(column_resolution, "materialize", recorded)
     plans.append(final_plan(statements.query_column_resolution(spark, small_dir)))
     assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_unused_columns_broadcast_neither_the_catalogue_nor_the_history(spark, small_dir):
+    assert "Broadcast" not in final_plan(statements.unused_columns(spark, small_dir))
