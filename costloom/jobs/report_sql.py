@@ -2,6 +2,9 @@
 
 `RELATIONS` states what `CostModel` and `views.VIEWS` compute, and the tests hold them to the same
 rows. A relation reads written tables and earlier relations by name.
+
+Runs and clusters grow with the history, and are far larger as hash tables than their files suggest.
+Their joins sort and merge at every size, so that views read side by side don't fill the driver.
 """
 
 from costloom.config import OWNER_TAG
@@ -35,7 +38,7 @@ def _apportioned(weights: str, columns: str, weight: str, **costs: str) -> str:
         for name, kind in costs.items()
     }
     return f"""
-        SELECT {columns}, {weight},
+        SELECT /*+ MERGE(cluster_days) */ {columns}, {weight},
                {_doubles(cluster_day_exec_duration_mins=money.minutes(weight), **shares)}
         FROM {weights} JOIN cluster_days USING ({_list(*CLUSTER_DAY)})"""
 
@@ -44,13 +47,14 @@ def _cluster_days(amount: str, *by: str) -> str:
     names = {kind: f"day_cluster_est_{kind}_cost" for kind in ("infra", "dbu", "total")}
     sums = (f"{amount.format(f'sum(est_{kind}_cost)')} AS {name}" for kind, name in names.items())
     return f"""
-        SELECT {_list("usage_date", "cluster_id", *by)}, cluster_name,
+        SELECT /*+ MERGE(worked, v_cluster_inventory) */
+               {_list("usage_date", "cluster_id", *by)}, cluster_name,
                data_security_mode AS cluster_data_security_mode, cluster_source,
                {_list(*names.values())}, day_cluster_task_exec_duration
         FROM (SELECT {_list(*CLUSTER_DAY, *by, *sums)} FROM priced GROUP BY ALL)
         JOIN (SELECT cluster_id, usage_date,
                      sum(execution_duration) AS day_cluster_task_exec_duration
-              FROM known_attempts GROUP BY ALL) USING (cluster_id, usage_date)
+              FROM known_attempts GROUP BY ALL) worked USING (cluster_id, usage_date)
         JOIN v_cluster_inventory USING (cluster_id)"""
 
 
@@ -96,7 +100,7 @@ STEPS = {
         JOIN infra_markups m ON m.month_date = d.month_date""",
     "cluster_days": _cluster_days("{}"),
     "creator_days": f"""
-        SELECT job_run_creator, usage_date,
+        SELECT /*+ MERGE(cluster_days) */ job_run_creator, usage_date,
                sum({money.prorate("day_cluster_est_total_cost", "job_creator_exec_duration",
                                   "day_cluster_task_exec_duration")}) AS cost
         FROM v_creator_duration JOIN cluster_days USING (cluster_id, usage_date) GROUP BY ALL""",
@@ -138,7 +142,8 @@ VIEWS = {
                {_COSTS_AS_DOUBLES}
         FROM priced""",
     "v_run_duration": """
-        SELECT workspace_id, run_id, cluster_id, t.usage_date, workspace_name, job_id, job_name,
+        SELECT /*+ MERGE(known_runs) */
+               workspace_id, run_id, cluster_id, t.usage_date, workspace_name, job_id, job_name,
                creator_user_name AS job_run_creator, result_state, state_message, task_retries,
                IF(task_retries > 0, 'RETRY', 'INITIAL') AS attempt_type, job_run_exec_duration
         FROM (SELECT workspace_id, run_id, cluster_id, usage_date,
@@ -196,7 +201,8 @@ VIEWS = {
               FROM priced GROUP BY ALL)
         JOIN workspaces USING (workspace_id)""",
     "v_cost_by_cluster": f"""
-        SELECT workspace_id, cluster_id, usage_date, sku_name, workspace_name, cluster_name,
+        SELECT /*+ MERGE(cluster_names) */
+               workspace_id, cluster_id, usage_date, sku_name, workspace_name, cluster_name,
                {_list(*COST_SUMS)}
         FROM (SELECT workspace_id, cluster_id, usage_date, sku_name, {_doubles(**COST_SUMS)}
               FROM priced GROUP BY ALL)

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from costloom.jobs.entities import append_documents, flatten_entity
 from costloom.jobs.page_batch import PageBatch
 from costloom.operators import fetched_runs
-from costloom.operators.activity import current_attempts, current_runs
-from costloom.operators.duplicates import latest_rows
+from costloom.operators.duplicates import latest_rows, latest_rows_in_place
 from costloom.operators.frames import derive
 from costloom.operators.incremental import keys_of, rows_since_mark, unseen_rows
 from costloom.session import checkpoint, side_by_side
@@ -42,8 +41,8 @@ def adopt(inputs: Inputs, outputs: Outputs, *entities: Entity) -> None:
     def start(entity: Entity) -> None:
         table = outputs.table(entity.table)
         if not table.exists():
-            latest_state = current_runs if entity is RUNS else current_attempts
-            table.replace(latest_state(inputs.read_whole(entity.table)))
+            loads, key = inputs.read_whole(entity.table), RUN_KEY if entity is RUNS else ATTEMPT_KEY
+            table.replace(latest_rows_in_place(loads, key, "snapshot_time"))
 
     side_by_side(inputs.spark, [partial(start, entity) for entity in entities])
 

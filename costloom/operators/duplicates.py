@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 
 from costloom.functions.text import identifier, identifiers
 from costloom.operators.frames import aggregate, derive
+from costloom.session import materialize
 
 KeepPolicy = Literal["first", "none"]
 
 COPIES_PER_CHUNK = 10_000
 
+MAX_BROADCAST_HASHES = 2**20
+
 
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], order_by: str, prunable: bool = False
@@ -35,6 +38,24 @@ def latest_rows(
     return packed.select(*keys, "_row.*")
 
 
+def latest_rows_in_place(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+    """The same rows as `latest_rows`, with only those of repeated keys shuffled.
+
+    The others keep their neighbours, so they compress when written and later sums combine before
+    their shuffle. Finding the repeated keys takes a job; if there are many, all rows are shuffled.
+    """
+    hashed = derive(rows, __hash=f"xxhash64({identifiers(keys)})")
+    counted = aggregate(hashed, ["__hash"], is_settled=f"count(*) = 1 AND count({order_by}) = 1")
+    repeated, count = materialize(counted.where("NOT is_settled").select("__hash"))
+    if count > MAX_BROADCAST_HASHES:
+        return latest_rows(rows, keys, order_by)
+    contested, settled = (
+        hashed.join(repeated.hint("broadcast"), "__hash", how).drop("__hash")
+        for how in ("left_semi", "left_anti")
+    )
+    return latest_rows(contested, keys, order_by).unionByName(settled)
+
+
 def count_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: all rows, keys with several rows, and rows beyond the first of their key."""
     return aggregate(

@@ -14,6 +14,9 @@ from costloom.sources.table import LOAD, Manifest, Table
 SCHEMA_FILE = "_common_metadata"
 SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
+# Upserted keys are hashed into this many buckets. It bounds what is broadcast, not what is found.
+KEY_BUCKETS = 2**20
+
 
 def _declare(table: Table, columns: Mapping[str, str]) -> None:
     """SQL can't state a schema for files, so it is left beside them. It holds for every load."""
@@ -29,6 +32,7 @@ def current_rows_sql(table: Table, columns: Mapping[str, str], keys: Sequence[st
     """A query that reads the newest manifest whenever it runs, and then only the loads in it.
 
     The `columns` must keep their types. With `keys`, rows that an upsert replaced are left out.
+    Only the rows that share a bucket with an upserted key are shuffled to find those.
     """
     _declare(table, columns)
     entries = """from_json(max_by(value, _metadata.file_name),
@@ -39,9 +43,19 @@ def current_rows_sql(table: Table, columns: Mapping[str, str], keys: Sequence[st
         files = f"parquet.{identifier(table.folder.path)}"
         return f"(SELECT * FROM {files} WHERE array_contains({numbers}, {LOAD}))"
 
-    query = f"SELECT {identifiers(columns)} FROM {rows_of(entries)} stored"
     if not keys:
-        return query
+        return f"SELECT {identifiers(columns)} FROM {rows_of(entries)} stored"
     upserts = rows_of(f"filter({entries}, entry -> entry.is_upsert)")
     same_key = " AND ".join(f"stored.{key} <=> newer.{key}" for key in map(identifier, keys))
-    return f"{query} ANTI JOIN {upserts} newer ON {same_key} AND stored.{LOAD} < newer.{LOAD}"
+    bucket = f"pmod(xxhash64({identifiers(keys)}), {KEY_BUCKETS})"
+
+    def by_bucket(how: str) -> str:
+        return f"""SELECT /*+ BROADCAST(touched) */ {identifiers(columns)}
+                   FROM stored {how} JOIN touched ON {bucket} = __bucket"""
+
+    return f"""
+        WITH stored AS {rows_of(entries)}, newer AS {upserts},
+             touched AS (SELECT DISTINCT {bucket} AS __bucket FROM newer)
+        {by_bucket("ANTI")}
+        UNION ALL
+        {by_bucket("SEMI")} ANTI JOIN newer ON {same_key} AND stored.{LOAD} < newer.{LOAD}"""

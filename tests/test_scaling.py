@@ -9,12 +9,17 @@ from urllib.parse import urlparse
 import pytest
 
 from costloom import Scope
-from costloom.operators import column_resolution, column_usage, statement_outline
+from costloom.jobs import runs
+from costloom.operators import column_resolution, column_usage, duplicates, statement_outline
 from costloom.operators.frames import aggregate
 from costloom.operators.incremental import unseen_rows
 from costloom.operators.skew import skew_join
 from costloom.plans import api, chargeback, fleet, spend, statements, workload
 from costloom.session import materialize, shared_root, side_by_side, temporary_steps
+from costloom.sources.entities import ATTEMPTS
+from costloom.sources.inputs import Inputs
+from costloom.sources.table_sql import current_rows_sql
+from tests.rows import attempt, bag, frame, values, write_file
 
 FIRST_LOAD_SCHEMA = "struct<start_time:bigint,snapshot_time:timestamp>"
 
@@ -25,6 +30,20 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
+def shuffles(result):
+    """The number of rows in each shuffle of the plan that ran."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_shuffle, children = node.nodeName() == "Exchange", node.children()
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if is_shuffle else []
+        return own + [rows for i in range(children.size()) for rows in below(children.apply(i))]
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().finalPhysicalPlan())
+
+
 def scans(plan, table):
     """The scans of a table, apart from the two-column look for a period's first load."""
     found = [line for line in plan.splitlines() if f"/{table}.parquet" in line]
@@ -174,3 +193,45 @@ def test_tracing_columns_broadcasts_neither_the_catalogue_nor_any_step(
 
 def test_unused_columns_broadcast_neither_the_catalogue_nor_the_history(spark, small_dir):
     assert "Broadcast" not in final_plan(statements.unused_columns(spark, small_dir))
+
+
+def upserted_view(spark, outputs):
+    """5,000 keys and a null one, of which key 1 and the null one were upserted."""
+    table = outputs.table("t")
+    table.append(spark.range(5_001).selectExpr("nullif(id, 0) AS k", "'old' AS v"))
+    query = current_rows_sql(table, {"k": "bigint", "v": "string"}, ["k"])
+    table.append(frame(spark, "k bigint, v string", [(1, "new"), (None, "new")]), ["k"])
+    expected = [(None, "new"), (1, "new"), *((k, "old") for k in range(2, 5_001))]
+    return spark.sql(query), expected
+
+
+def test_a_view_shuffles_only_the_rows_that_an_upsert_may_replace(spark, outputs, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    view, expected = upserted_view(spark, outputs)
+    assert 0 < sum(shuffles(view)) < 20
+    assert bag(view) == expected
+
+
+def test_keys_that_only_share_a_bucket_with_an_upsert_stay(spark, outputs, monkeypatch):
+    monkeypatch.setattr("costloom.sources.table_sql.KEY_BUCKETS", 4)
+    view, expected = upserted_view(spark, outputs)
+    assert bag(view) == expected
+
+
+def test_adopted_attempts_stay_beside_the_others_of_their_run(spark, outputs, tmp_path):
+    attempts = [attempt(run_id, 1, key) for run_id in range(50) for key in "abc"]
+    write_file(tmp_path / "job_runs_tasks.parquet", "job_runs_tasks", attempts)
+    runs.adopt(Inputs(spark, str(tmp_path)), outputs, ATTEMPTS)
+    stored = outputs.table(ATTEMPTS.table).read()
+    assert values(stored, "task_id") == [(row["task_id"],) for row in attempts]
+
+
+@pytest.mark.parametrize("most_hashes", [0, 100])
+def test_latest_rows_are_the_same_in_place_however_many_keys_repeat(
+    spark, monkeypatch, most_hashes
+):
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_HASHES", most_hashes)
+    loads = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (1, 2, "c"), (None, 3, "d")]
+    rows = frame(spark, "t int, k int, v string", [*loads, (1, None, "e"), (2, None, "f")])
+    in_place = duplicates.latest_rows_in_place(rows, ["k"], "t")
+    assert bag(in_place) == bag(duplicates.latest_rows(rows, ["k"], "t"))
