@@ -1,8 +1,8 @@
 """What the names in each distinct SQL text stand for: tables, aliases or columns.
 
 There is no grammar here, so no statement can fail a job. A text is exploded into tokens, windows
-find each token's bracket depth and clause, and its neighbours decide its role. The windows run in
-the partitions that removed the repeated texts, so tokens are never shuffled.
+find each token's bracket depth and clause, and its neighbours decide its role. The distinct texts
+are dealt to tasks by their total length, and the windows run there, so tokens are never shuffled.
 
 Places in a text are token positions, and a `scope` is the position of a SELECT keyword. Everything
 stays a row of its own and meets the rest by joins, so the work grows in step with a text's length.
@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from costloom.functions import sql_text
 from costloom.functions.sql_text import is_name, is_one_of
-from costloom.operators.frames import aggregate, derive, spread
+from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import never_broadcast
 from costloom.session import materialize
 
 # Positions meet extents in stretches of this many tokens.
 STRETCH_TOKENS = 256
 
+# A task sorts the tokens of this much text. As rows they take about a hundred times its size.
+CHARS_PER_TASK = 2_000_000
+
 # The clauses that can use an alias from the select list of their own SELECT.
 ALIAS_CLAUSES = ["by", "having", "order", "qualify", "select"]
 
@@ -32,10 +35,19 @@ def with_text_id(statements: DataFrame) -> DataFrame:
     return derive(statements, text_id="unhex(left(sha2(statement_text, 256), 32))")
 
 
-def _tokens_with_neighbours(statements: DataFrame) -> DataFrame:
+def _distinct_texts(statements: DataFrame) -> tuple[DataFrame, int]:
+    """Each text once, in as many partitions as their tokens need, and that number."""
+    identified = with_text_id(statements)
+    texts, _ = materialize(aggregate(identified, ["text_id"], text="lower(first(statement_text))"))
+    chars = texts.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
+    cores = statements.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (chars // (cores * CHARS_PER_TASK) + 1)
+    # Texts that are in order leave little to do for the sorts of their tokens.
+    return texts.repartition(tasks, "text_id").sortWithinPartitions("text_id"), tasks
+
+
+def _tokens_with_neighbours(texts: DataFrame) -> DataFrame:
     """The brackets, commas, stars and words of each text. Past its ends stands a ';'."""
-    identified = spread(with_text_id(statements), "text_id")
-    texts = aggregate(identified, ["text_id"], text="lower(first(statement_text))")
     offsets = {"prev2": -2, "prev": -1, "next": 1, "next2": 2}
     neighbours = (
         f"coalesce(get(tokens, pos + {by}), ';') AS {name}" for name, by in offsets.items()
@@ -161,13 +173,15 @@ def table_of(parts: str) -> str:
 
 @dataclass(frozen=True)
 class Outline:
-    """The tokens that matter in each `text_id`, by their `role`."""
+    """The tokens that matter in each `text_id`, by their `role`, and the `tasks` that they fill."""
 
     tokens: DataFrame
+    tasks: int
 
     @classmethod
     def of(cls, statements: DataFrame) -> "Outline":
-        tokens = _with_context(_tokens_with_neighbours(statements))
+        texts, tasks = _distinct_texts(statements)
+        tokens = _with_context(_tokens_with_neighbours(texts))
         role = f"IF(clause = 'select' AND token IN ('select', ','), 'item', {_role()})"
         # A plain column would be copied into the filter below, too much code for the JIT compiler.
         labelled = derive(tokens, role=f"explode(array({role}))")
@@ -192,7 +206,7 @@ class Outline:
             f"IF(role = 'item', NULL, {sql_text.parts('token')}) AS parts",
             f"{sql_text.parts('label')} AS label",
         )
-        return cls(materialize(rows)[0])
+        return cls(materialize(rows)[0], tasks)
 
     def _with_role(self, *roles: str) -> DataFrame:
         return self.tokens.where(is_one_of("role", list(roles)))

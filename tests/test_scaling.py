@@ -19,7 +19,7 @@ from costloom.session import materialize, shared_root, side_by_side, temporary_s
 from costloom.sources.entities import ATTEMPTS
 from costloom.sources.inputs import Inputs
 from costloom.sources.table_sql import current_rows_sql
-from tests.rows import attempt, bag, frame, values, write_file
+from tests.rows import attempt, bag, frame, select, table, values, write_file
 
 FIRST_LOAD_SCHEMA = "struct<start_time:bigint,snapshot_time:timestamp>"
 
@@ -197,10 +197,10 @@ def test_unused_columns_broadcast_neither_the_catalogue_nor_the_history(spark, s
 
 def upserted_view(spark, outputs):
     """5,000 keys and a null one, of which key 1 and the null one were upserted."""
-    table = outputs.table("t")
-    table.append(spark.range(5_001).selectExpr("nullif(id, 0) AS k", "'old' AS v"))
-    query = current_rows_sql(table, {"k": "bigint", "v": "string"}, ["k"])
-    table.append(frame(spark, "k bigint, v string", [(1, "new"), (None, "new")]), ["k"])
+    stored = outputs.table("t")
+    stored.append(spark.range(5_001).selectExpr("nullif(id, 0) AS k", "'old' AS v"))
+    query = current_rows_sql(stored, {"k": "bigint", "v": "string"}, ["k"])
+    stored.append(frame(spark, "k bigint, v string", [(1, "new"), (None, "new")]), ["k"])
     expected = [(None, "new"), (1, "new"), *((k, "old") for k in range(2, 5_001))]
     return spark.sql(query), expected
 
@@ -235,3 +235,15 @@ def test_latest_rows_are_the_same_in_place_however_many_keys_repeat(
     rows = frame(spark, "t int, k int, v string", [*loads, (1, None, "e"), (2, None, "f")])
     in_place = duplicates.latest_rows_in_place(rows, ["k"], "t")
     assert bag(in_place) == bag(duplicates.latest_rows(rows, ["k"], "t"))
+
+
+@pytest.fixture
+def text_for_100_tasks(spark, monkeypatch):
+    monkeypatch.setattr(statement_outline, "CHARS_PER_TASK", 54, raising=False)
+    texts = [select(n, f"SELECT c{n} FROM t") for n in range(100, 400)]
+    return table(spark, "query_history", texts)
+
+
+def test_more_text_is_read_in_more_tasks(text_for_100_tasks, monkeypatch):
+    monkeypatch.setattr(statement_outline, "materialize", lambda rows: (rows, None))
+    assert statement_outline.Outline.of(text_for_100_tasks).tokens.rdd.getNumPartitions() >= 100
