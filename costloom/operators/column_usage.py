@@ -50,8 +50,7 @@ def _uses_sources_and_aliases(outline: Outline) -> DataFrame:
         "text_id", "name", "IF(role = 'declared', pos, bracket_end) AS alias_from"
     )
     # The rows are small but costly to compare, so their bytes must not decide the number of tasks.
-    tasks = max(1, outline.tokens.rdd.getNumPartitions())
-    return union_all([uses, sources, aliases]).repartition(tasks, "text_id")
+    return union_all([uses, sources, aliases]).repartition(outline.tasks, "text_id")
 
 
 def query_column_usage(statements: DataFrame) -> DataFrame:

@@ -247,3 +247,13 @@ def text_for_100_tasks(spark, monkeypatch):
 def test_more_text_is_read_in_more_tasks(text_for_100_tasks, monkeypatch):
     monkeypatch.setattr(statement_outline, "materialize", lambda rows: (rows, None))
     assert statement_outline.Outline.of(text_for_100_tasks).tokens.rdd.getNumPartitions() >= 100
+
+
+def test_the_columns_of_more_text_meet_their_tables_in_more_tasks(text_for_100_tasks):
+    usage = column_usage.query_column_usage(text_for_100_tasks)
+    popular = column_usage.column_popularity(usage)
+    tasks = re.search(r"\(text_id#\d+, (\d+)\), REPARTITION_BY_NUM", final_plan(popular))[1]
+    assert int(tasks) >= 100
+    assert sorted(row.column_name for row in popular.collect()) == [
+        f"c{n}" for n in range(100, 400)
+    ]
