@@ -29,6 +29,11 @@ def as_array(value: str) -> str:
     return f"try_variant_get({value}, '$', 'array<variant>')"
 
 
+def as_documents(value: str, path: str = "'$'") -> str:
+    """The array at `path` in a variant, with null for each element that isn't an object."""
+    return f"try_variant_get({value}, {path}, 'array<{DOCUMENT_TYPE}>')"
+
+
 def parse_whole(text: str, kind: str) -> str:
     """`text` parsed as the SQL type `kind`; null unless it is exactly one valid JSON value.
 
@@ -47,6 +52,14 @@ def documents_in(elements: str) -> str:
     return f"coalesce(array_compact(transform({opened}, _e -> {as_document('_e')})), array())"
 
 
+def documents_listed(array: str) -> str:
+    """`documents_in` for a variant that is an array, without a copy of each element on the way."""
+    inner = as_documents(array, "'$[' || _place || ']'")
+    opened = f"""transform({as_documents(array)},
+        (_e, _place) -> IF(_e IS NULL, coalesce({inner}, array()), array(_e)))"""
+    return f"coalesce(array_compact(flatten({opened})), array())"
+
+
 def member(document: str, path: str, kind: str) -> str:
     """The member at a dotted `path` as the SQL type `kind`; null if missing, blank or unfit."""
     key, dot, inner = path.partition(".")

@@ -66,8 +66,9 @@ class Refresh:
         archive.archive_tables(self.inputs.read_whole, self.outputs, self.event_tables)
 
     def write_core(self) -> None:
-        runs.adopt(self.inputs, self.outputs, api.RUNS, api.ATTEMPTS)
-        PageLog(self.outputs).add(self.inputs.read("api_pages"))
+        adopt = partial(runs.adopt, self.inputs, self.outputs, api.RUNS, api.ATTEMPTS)
+        parse = partial(PageLog(self.outputs).add, self.inputs.read("api_pages"))
+        side_by_side(self.inputs.spark, [adopt, parse])
         load_runs = runs.close_gaps if self.close_gaps else runs.ingest_runs_and_attempts
         self._load_new_pages("core" + "-gaps" * self.close_gaps, CORE_SNAPSHOTS, load_runs)
 

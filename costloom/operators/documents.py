@@ -116,7 +116,8 @@ def cell_value(name: str, kind: str, cells: str = "cells") -> str:
 
 def _column_types(flat: DataFrame, drop_null_columns: bool) -> dict[str, str]:
     """Each name's widest type, or text where that type would lose digits of an integer."""
-    integer = "try_cast(value AS BIGINT)"
+    # A cast that fails costs an exception, and Spark computes this one before the conditions on it.
+    integer = "try_cast(IF(value_type = 'bigint', value, NULL) AS BIGINT)"
     exact = f"{integer} BETWEEN -{LARGEST_EXACT_DOUBLE} AND {LARGEST_EXACT_DOUBLE}"
     profile = widen_types(
         flat.selectExpr(EACH_CELL),

@@ -42,8 +42,7 @@ def with_run_fields(items: DataFrame) -> DataFrame:
 
 def attempts_of(runs: DataFrame) -> DataFrame:
     """One row per object in a run's `tasks`, with its position there and its run's ids."""
-    tasks = documents.as_array("try_element_at(document, 'tasks')")
-    task_documents = f"transform({tasks}, task -> {documents.as_document('task')})"
+    tasks = documents.as_documents("try_element_at(document, 'tasks')")
     listed = runs.selectExpr(
         "page_id",
         "items_key",
@@ -52,7 +51,7 @@ def attempts_of(runs: DataFrame) -> DataFrame:
         "workspace_id",
         "job_id",
         "run_id",
-        f"posexplode({task_documents}) AS (pos, document)",
+        f"posexplode({tasks}) AS (pos, document)",
     )
     return derive(
         _with_fields(listed.where("document IS NOT NULL"), ATTEMPT_FIELDS),

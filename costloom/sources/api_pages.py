@@ -56,9 +56,9 @@ def _entry(
 
 
 def _items_under(page: str, items_key: str) -> str:
-    elements = documents.as_array(f"{page}.{identifier(items_key)}")
+    listed = documents.documents_listed(f"{page}.{identifier(items_key)}")
     item = _entry(key=literal(items_key), index="_index + 1", document="_document")
-    return f"transform({documents.documents_in(elements)}, (_document, _index) -> {item})"
+    return f"transform({listed}, (_document, _index) -> {item})"
 
 
 def read_api_pages(

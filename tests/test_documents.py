@@ -256,3 +256,26 @@ def test_items_are_numbered_in_place_and_tagged_with_their_workspace(spark):
     found = bag(items.selectExpr("workspace_id", "items_key", "item_index", "int(document.n)"))
     numbered = [("jobs", n, n) for n in range(1, 5)] + [("runs", 1, 1)]
     assert found == [(workspace, *item) for workspace in (None, "42") for item in numbered]
+
+
+def test_finding_column_types_attempts_no_cast_on_text(spark, monkeypatch, set_conf):
+    """A failed cast is slow even when it only gives null. Here it is made to raise."""
+    set_conf({"spark.sql.ansi.enabled": "true"})
+    widen_types = documents.widen_types
+
+    def with_strict_casts(cells, **measures):
+        strict = {name: sql.replace("try_cast", "cast") for name, sql in measures.items()}
+        return widen_types(cells, **strict)
+
+    monkeypatch.setattr(documents, "widen_types", with_strict_casts)
+    bodies = frame(spark, "body string", [('{"n": 1, "s": "text"}',)])
+    result = documents.documents_to_table(bodies, "body")
+    assert result.dtypes == [("n", "bigint"), ("s", "string")]
+
+
+def test_page_items_become_documents_without_a_copy_in_between(spark):
+    body = '{"jobs": [{"k": 1}, 7, [{"k": 2}, null, [{"k": 9}], {"k": 3}], null, [], {}]}'
+    items = api_pages.read_api_pages(table(spark, "api_pages", [page(body)]))
+    assert "ArrayType(VariantType" not in items._jdf.queryExecution().analyzed().toString()
+    listed = items.selectExpr("item_index", "int(try_element_at(document, 'k')) AS k")
+    assert bag(listed) == [(1, 1), (2, 2), (3, 3), (4, None)]
