@@ -10,6 +10,7 @@ import pytest
 
 from costloom import Scope
 from costloom.jobs import runs
+from costloom.jobs.statements import load_column_usage
 from costloom.operators import column_resolution, column_usage, duplicates, statement_outline
 from costloom.operators.frames import aggregate
 from costloom.operators.incremental import unseen_rows
@@ -257,3 +258,19 @@ def test_the_columns_of_more_text_meet_their_tables_in_more_tasks(text_for_100_t
     assert sorted(row.column_name for row in popular.collect()) == [
         f"c{n}" for n in range(100, 400)
     ]
+
+
+def test_a_load_of_column_usage_writes_the_tokens_of_few_texts_per_task(
+    text_for_100_tasks, outputs, monkeypatch
+):
+    steps = []
+
+    def recorded(rows):
+        steps.append(materialize(rows))
+        return steps[-1]
+
+    monkeypatch.setattr(statement_outline, "materialize", recorded)
+    assert load_column_usage(text_for_100_tasks, outputs) == 300
+    tokens = steps[-1][0].selectExpr("text_id", "input_file_name() AS file")
+    per_task = aggregate(tokens, ["file"], texts="count(DISTINCT text_id)")
+    assert max(row.texts for row in per_task.collect()) < 15
