Count the views of publish_report_schema in one statement

Symptom: publish_report_schema counted each of its 24 views in a query of its own, so the scans, manifest lookups and shuffles that the views have in common ran again for every view.
Evidence: On the large input it read 45,513,637 rows in 435 scans and 1,177 stages and shuffled 705 MB; the written task attempts alone were scanned 26 times. The tool stops both versions in warm-up at 1,500 MB of driver memory, so the figures come from a copy of it with only that stop and the list of sizes changed.
Fix: count_view_rows asks for all counts in one UNION ALL, in which Spark reuses equal exchanges and subqueries. If that statement fails, each view is asked alone, so a broken view is still reported and stops no other.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2230 -> 1894 s, shuffle 6.76 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7685 -> 6053 s, shuffle 39.99 -> 29.14 GB, spill 7.36 -> 0.14 GB, read 30.49 -> 20.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 579 -> 604 MB; with hot keys, at 1 GB of input CPU 2066 -> 1764 s, shuffle 6.12 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,13 +1,14 @@
 """The reporting layer as views that SQL and dashboards can query by name."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.functions.text import literal
 from costloom.model import CostModel
 from costloom.operators import chargeback, clusters, spend, utilization
 from costloom.operators.frames import as_doubles, local_rows
@@ -65,14 +66,27 @@ def publish_views(model: CostModel) -> dict[str, str]:
 
 
 def count_view_rows(spark: SparkSession, names: Iterable[str] = VIEWS) -> DataFrame:
-    """Query each view by name. One that doesn't answer is logged and has a null `row_count`."""
+    """Query each view by name. One that doesn't answer is logged and has a null `row_count`.
 
-    def count(name: str) -> tuple[str, int | None]:
+    All are counted in one statement, in which Spark runs the scans, broadcasts and shuffles that
+    several views have in common only once. If that fails, each is asked alone.
+    """
+    names = list(names)
+
+    def count(views: Sequence[str]) -> dict[str, int]:
+        selects = (f"SELECT {literal(view)}, count(*) FROM {view}" for view in views)
+        return dict(spark.sql(" UNION ALL ".join(selects)).collect()) if views else {}
+
+    def count_alone(name: str) -> tuple[str, int | None]:
         try:
-            return name, spark.sql(f"SELECT count(*) FROM {name}").first()[0]
+            return name, count([name])[name]
         except (PySparkException, Py4JJavaError) as error:
             log.error("view %s doesn't answer: %s", name, error)
             return name, None
 
-    counts = side_by_side(spark, [partial(count, name) for name in names])
-    return local_rows(spark, counts, {"view_name": "string", "row_count": "bigint"})
+    try:
+        counts = count(names)
+    except (PySparkException, Py4JJavaError):
+        counts = dict(side_by_side(spark, [partial(count_alone, name) for name in names]))
+    rows = [(name, counts[name]) for name in names]
+    return local_rows(spark, rows, {"view_name": "string", "row_count": "bigint"})
