@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -39,11 +40,11 @@ VIEWS: Mapping[str, Callable[[CostModel], DataFrame]] = {
     "v_creator_daily_share": lambda model: chargeback.creator_daily_share(
         model.creator_weighted_cost
     ),
-    "v_tag_daily_share": lambda model: spend.tag_daily_share(model.priced_usage),
+    "v_tag_daily_share": lambda model: spend.tag_daily_share(model.usage_to_sum),
     "v_cost_by_workspace": lambda model: model.cost_by_workspace,
     "v_cost_by_cluster": lambda model: model.cost_by_cluster,
-    "v_nodes_per_hour": lambda model: utilization.nodes_per_hour(model.samples()),
-    "v_peak_usage": lambda model: utilization.peak_usage(model.samples()),
+    "v_nodes_per_hour": lambda model: utilization.nodes_per_hour(model.machines_to_count),
+    "v_peak_usage": lambda model: utilization.peak_usage(model.machines_to_count),
     "v_usage_minute_matrix": lambda model: model.usage_minute_matrix(),
 }
 
@@ -65,17 +66,20 @@ def publish_views(model: CostModel) -> dict[str, str]:
     return failures
 
 
-def count_view_rows(spark: SparkSession, names: Iterable[str] = VIEWS) -> DataFrame:
+def count_view_rows(
+    spark: SparkSession, names: Iterable[str] = VIEWS, together: bool = True
+) -> DataFrame:
     """Query each view by name. One that doesn't answer is logged and has a null `row_count`.
 
-    All are counted in one statement, in which Spark runs the scans, broadcasts and shuffles that
-    several views have in common only once. If that fails, each is asked alone.
+    `together` counts all in one statement, in which Spark runs the scans, broadcasts and shuffles
+    that they have in common only once. If that fails, each is asked alone. Views whose common steps
+    are cached gain nothing from it, and plan faster one by one.
     """
-    names = list(names)
+    names, counts = list(names), {}
 
     def count(views: Sequence[str]) -> dict[str, int]:
         selects = (f"SELECT {literal(view)}, count(*) FROM {view}" for view in views)
-        return dict(spark.sql(" UNION ALL ".join(selects)).collect()) if views else {}
+        return dict(spark.sql(" UNION ALL ".join(selects)).collect())
 
     def count_alone(name: str) -> tuple[str, int | None]:
         try:
@@ -84,9 +88,10 @@ def count_view_rows(spark: SparkSession, names: Iterable[str] = VIEWS) -> DataFr
             log.error("view %s doesn't answer: %s", name, error)
             return name, None
 
-    try:
-        counts = count(names)
-    except (PySparkException, Py4JJavaError):
+    if together and names:
+        with suppress(PySparkException, Py4JJavaError):
+            counts = count(names)
+    if not counts:
         counts = dict(side_by_side(spark, [partial(count_alone, name) for name in names]))
     rows = [(name, counts[name]) for name in names]
     return local_rows(spark, rows, {"view_name": "string", "row_count": "bigint"})

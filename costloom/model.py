@@ -1,7 +1,7 @@
 """The reporting layer: how the operators fit together over one set of tables."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import cached_property
 
@@ -29,6 +29,10 @@ class CostModel:
 
     With a `period`, the model holds only the usage and task attempts of those days, and doesn't
     work through the rest of the history.
+
+    With `roll_ups`, the daily cost reports start from one sum of the usage, and the hourly machine
+    counts from one list of machines. That pays off for many reports within `sharing_steps`; a cost
+    report that is read alone takes one more shuffle.
     """
 
     def __init__(
@@ -37,17 +41,21 @@ class CostModel:
         data_dir: str,
         rates: Rates = DEFAULT_RATES,
         period: Period | None = None,
+        roll_ups: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.rates = rates
         self.period = period
+        self.roll_ups = roll_ups
 
     @staticmethod
-    def open(spark: SparkSession, data_dir: str, period: Period | None = None) -> "CostModel":
+    def open(
+        spark: SparkSession, data_dir: str, period: Period | None = None, roll_ups: bool = False
+    ) -> "CostModel":
         """The model of a folder that holds either input tables or the output of a refresh."""
         kind = RefreshedModel if Folder(spark, data_dir).has("dbu_discounts") else CostModel
-        return kind(spark, data_dir, period=period)
+        return kind(spark, data_dir, period=period, roll_ups=roll_ups)
 
     def table(self, name: str) -> DataFrame:
         return Inputs(self.spark, self.data_dir).read(name)
@@ -184,23 +192,37 @@ class CostModel:
             "est_total_cost",
         )
 
+    @cached_property
+    def usage_to_sum(self) -> DataFrame:
+        """The priced usage as the daily cost reports read it."""
+        return spend.daily_usage(self.priced_usage) if self.roll_ups else self.priced_usage
+
     @cached_property
     def cost_by_workspace(self) -> DataFrame:
-        return spend.cost_by_workspace(self.priced_usage, self.workspaces)
+        return spend.cost_by_workspace(self.usage_to_sum, self.workspaces)
 
     @cached_property
     def cost_by_cluster(self) -> DataFrame:
-        names = clusters.latest_names(self.table("cluster_history"))
-        return spend.cost_by_cluster(self.priced_usage, self.workspaces, names)
+        if self.roll_ups:
+            names = self.clusters_latest.select("cluster_id", "cluster_name")
+        else:
+            names = clusters.latest_names(self.table("cluster_history"))
+        return spend.cost_by_cluster(self.usage_to_sum, self.workspaces, names)
 
     @cached_property
     def task_time(self) -> DataFrame:
         """The attempts as both sides of the cost split read them."""
         return self.attempts("cluster_id", "execution_duration")
 
+    @cached_property
+    def time_to_sum(self) -> DataFrame:
+        """Just the columns of `task_time` that its sums need, so that no others are cached."""
+        keys = *RUN_KEY, *activity.CLUSTER_DAY
+        return self.task_time.select(*keys, "attempt_number", "execution_duration")
+
     @cached_property
     def run_duration(self) -> DataFrame:
-        return activity.run_duration(self.task_time, self.runs_of_attempts, self.workspaces)
+        return activity.run_duration(self.time_to_sum, self.runs_of_attempts, self.workspaces)
 
     @cached_property
     def job_duration(self) -> DataFrame:
@@ -214,13 +236,13 @@ class CostModel:
     def cluster_day_cost(self) -> DataFrame:
         """Per cluster, day and billed workspace."""
         return apportion.cluster_day_cost(
-            self.priced_usage, self.task_time, self.clusters_latest, by=["workspace_id"]
+            self.usage_to_sum, self.time_to_sum, self.clusters_latest, by=["workspace_id"]
         )
 
     @cached_property
     def cluster_days(self) -> DataFrame:
         """Per cluster and day: the costs that are split."""
-        return apportion.cluster_day_cost(self.priced_usage, self.task_time, self.clusters_latest)
+        return apportion.cluster_day_cost(self.usage_to_sum, self.time_to_sum, self.clusters_latest)
 
     @cached_property
     def run_weighted_cost(self) -> DataFrame:
@@ -246,13 +268,23 @@ class CostModel:
     @contextmanager
     def sharing_steps(self) -> Iterator[None]:
         """Within this block, the steps that most cost reports start from are computed only once."""
-        with cached(self.task_time), cached(self.clusters_latest):
-            with cached(self.run_duration), cached(self.cluster_days):
-                yield
+        # A step reads the cache of another only if that was cached first.
+        steps = [self.time_to_sum, self.clusters_latest, self.run_duration, self.cluster_days]
+        if self.roll_ups:
+            steps = [self.usage_to_sum, self.machines_to_count, *steps, self.creator_weighted_cost]
+        with ExitStack() as stack:
+            for step in steps:
+                stack.enter_context(cached(step))
+            yield
 
     def samples(self, day: date | None = None) -> DataFrame:
         return utilization.samples_on(self.table("node_timeline"), day)
 
+    @cached_property
+    def machines_to_count(self) -> DataFrame:
+        """The samples as the hourly machine counts read them."""
+        return utilization.machine_hours(self.samples()) if self.roll_ups else self.samples()
+
     def usage_minute_matrix(self, day: date | None = None, keep_gaps: bool = False) -> DataFrame:
         return utilization.usage_minute_matrix(
             self.samples(day), self.table("node_types"), keep_gaps

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costloom.config import ALL, EVERYTHING, OWNER_TAG, Period, Scope, within
 from costloom.functions import money, utc
+from costloom.functions.text import literal
 from costloom.operators.frames import aggregate, derive, union_all
 from costloom.operators.skew import skew_join, with_total
 
@@ -17,6 +18,20 @@ COST_SUMS = {
 }
 
 
+def daily_usage(cost: DataFrame) -> DataFrame:
+    """Priced usage summed per workspace, cluster, day, SKU and owner, the only tag that it keeps.
+
+    The sums are exact, so a report on any of these keys gives the same rows as from the records.
+    """
+    owner_tag = literal(OWNER_TAG)
+    daily = aggregate(
+        derive(cost, owner=f"try_element_at(custom_tags, {owner_tag})"),
+        ["workspace_id", "cluster_id", "usage_date", "sku_name", "owner"],
+        **{name: f"sum({name})" for name in ("est_dbu_cost", "est_infra_cost", "est_total_cost")},
+    )
+    return derive(daily, custom_tags=f"map({owner_tag}, owner)").drop("owner")
+
+
 def tag_daily_share(cost: DataFrame, tag: str = OWNER_TAG) -> DataFrame:
     """DBU cost per value of a tag and day, and its fraction of the day. Untagged usage is null."""
     tagged = cost.withColumn("business_unit", F.try_element_at("custom_tags", F.lit(tag)))

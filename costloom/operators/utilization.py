@@ -35,6 +35,12 @@ def _date_and_hour(timestamp: str) -> list[str]:
     ]
 
 
+def machine_hours(timeline: DataFrame) -> DataFrame:
+    """One sample per machine, role, type and hour: all that the hourly machine counts need."""
+    hour = f"{utc.hour_start('start_time')} AS start_time"
+    return timeline.selectExpr(hour, "driver", "node_type", "instance_id").distinct()
+
+
 def _hourly_instances(timeline: DataFrame, *keys: str) -> DataFrame:
     labelled = derive(timeline, metric_date_hour=utc.hour_start("start_time"), worker_driver=ROLE)
     return aggregate(

@@ -52,10 +52,10 @@ def hourly_refresh(
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define all views in the session, and count the rows that each one answers with."""
-    model = CostModel.open(spark, data_dir)
+    model = CostModel.open(spark, data_dir, roll_ups=True)
     failures = views.publish_views(model)
     with nullcontext() if failures else model.sharing_steps():
-        return views.count_view_rows(spark)
+        return views.count_view_rows(spark, together=False)
 
 
 def init_lookups(

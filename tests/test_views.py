@@ -2,9 +2,13 @@
 
 import pytest
 
+from costloom import CostModel
 from costloom.jobs import views
+from costloom.plans import loads
+from costloom.sources.schemas import INPUTS
+from tests import rows
 from tests.reads import with_rows_read
-from tests.rows import frame, values
+from tests.rows import bag, frame, sample, usage, values, write_file
 
 
 @pytest.fixture
@@ -34,3 +38,64 @@ def test_a_view_that_fails_while_running_costs_no_other_its_count(spark, views_o
 
 def test_no_views_give_no_counts(spark):
     assert values(views.count_view_rows(spark, [])) == []
+
+
+def write_platform(folder, **tables):
+    tables |= {
+        "workspaces": [("1", "Main"), ("2", "Side"), ("2", "Side")],
+        "list_prices": [rows.price("0.3333")],
+        "cluster_history": [rows.version("c", "Shared"), rows.version("d", None)] * 2,
+        "jobs": [rows.job(1)],
+        "job_runs": [rows.run(1), rows.run(1), rows.run(2, creator_user_name=None)],
+        "job_runs_tasks": [rows.attempt(1, 1_000), rows.attempt(2, 2_000), rows.attempt(3, None)],
+        "node_types": [("small", 4, 1_024)],
+    }
+    for name in INPUTS:
+        write_file(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def test_publishing_reads_usage_and_samples_twice_each(spark, tmp_path):
+    folder = write_platform(
+        tmp_path, billing_usage=[usage("1")] * 1_000, node_timeline=[sample()] * 1_000
+    )
+    counts, read = with_rows_read(spark, lambda: loads.publish_views(spark, folder))
+    assert dict(values(counts))["v_usage_cost"] == 1_000
+    assert 4_000 < read < 5_000
+
+
+ODD_USAGE = [
+    *[usage("0.0001", custom_tags=[("x_Owner", "sales")])] * 2,
+    usage("7", custom_tags=[("x_Owner", "labs"), ("other", "x")], workspace_id="2"),
+    usage("-3", custom_tags=[("x_Owner", None)]),
+    usage("5", custom_tags=[], workspace_id=None),
+    usage("11", cluster=None),
+    usage("13", usage_date=None),
+    usage(None, cluster="d"),
+    usage(None, "2024-03-02"),
+]
+ODD_SAMPLES = [
+    *[sample()] * 2,
+    sample("2024-03-01 12:59", driver=False),
+    sample("2024-03-01 13:00", driver=True),
+    sample(node_type=None),
+    sample("2024-03-01 14:00", instance=None),
+    sample(start_time=None),
+]
+
+
+@pytest.mark.parametrize(("records", "samples"), [(ODD_USAGE, ODD_SAMPLES), ([], [])])
+def test_roll_ups_change_no_row_of_the_views_that_read_them(spark, tmp_path, records, samples):
+    folder = write_platform(tmp_path, billing_usage=records, node_timeline=samples)
+    plain, rolled_up = CostModel(spark, folder), CostModel(spark, folder, roll_ups=True)
+    names = """v_cluster_day_cost v_run_weighted_cost v_creator_daily_share v_tag_daily_share
+               v_cost_by_workspace v_cost_by_cluster v_nodes_per_hour v_peak_usage""".split()
+
+    def contents(model):
+        defined = {name: views.VIEWS[name](model) for name in names}
+        return {name: (view.dtypes, bag(view)) for name, view in defined.items()}
+
+    expected = contents(plain)
+    assert all(bool(found) == bool(records) for _, found in expected.values())
+    with rolled_up.sharing_steps():
+        assert contents(rolled_up) == expected
