@@ -19,7 +19,7 @@ from costloom.functions import sql_text
 from costloom.functions.sql_text import is_name, is_one_of
 from costloom.operators.frames import aggregate, derive
 from costloom.operators.skew import never_broadcast
-from costloom.session import materialize
+from costloom.session import materialize, partitioned_steps
 
 # Positions meet extents in stretches of this many tokens.
 STRETCH_TOKENS = 256
@@ -206,7 +206,9 @@ class Outline:
             f"IF(role = 'item', NULL, {sql_text.parts('token')}) AS parts",
             f"{sql_text.parts('label')} AS label",
         )
-        return cls(materialize(rows)[0], tasks)
+        # Each later step asks for a few roles only.
+        with partitioned_steps(statements.sparkSession, "role"):
+            return cls(materialize(rows)[0], tasks)
 
     def _with_role(self, *roles: str) -> DataFrame:
         return self.tokens.where(is_one_of("role", list(roles)))

@@ -37,7 +37,11 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# A task that has rows for more folders than this sorts them instead.
+MAX_OPEN_FILES = 16
+
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_step_partition: ContextVar[str | None] = ContextVar("step_partition", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,6 +50,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, named by `spark.checkpoint.dir`."""
     context = spark.sparkContext
@@ -88,10 +103,25 @@ def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
     """
     temporary = _temporary_folder.get()
     path = new_shared_folder(rows.sparkSession, f"{temporary}/step" if temporary else "step")
-    count = write_new(rows, path)
+    count = write_new(rows, path, _step_partition.get())
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
+@contextmanager
+def partitioned_steps(spark: SparkSession, column: str) -> Iterator[None]:
+    """Within this block, `materialize` writes a folder for each of a column's few values.
+
+    A filter on the column then opens only its own folders. Each task keeps a file open per value,
+    which spares it the sort that a partitioned write takes otherwise.
+    """
+    outer = _step_partition.set(column)
+    try:
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES)):
+            yield
+    finally:
+        _step_partition.reset(outer)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of a block, what `materialize` wrote within it.

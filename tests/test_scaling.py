@@ -20,6 +20,7 @@ from costloom.session import materialize, shared_root, side_by_side, temporary_s
 from costloom.sources.entities import ATTEMPTS
 from costloom.sources.inputs import Inputs
 from costloom.sources.table_sql import current_rows_sql
+from tests.reads import with_rows_read
 from tests.rows import attempt, bag, frame, select, table, values, write_file
 
 FIRST_LOAD_SCHEMA = "struct<start_time:bigint,snapshot_time:timestamp>"
@@ -274,3 +275,18 @@ def test_a_load_of_column_usage_writes_the_tokens_of_few_texts_per_task(
     tokens = steps[-1][0].selectExpr("text_id", "input_file_name() AS file")
     per_task = aggregate(tokens, ["file"], texts="count(DISTINCT text_id)")
     assert max(row.texts for row in per_task.collect()) < 15
+
+
+def test_a_step_reads_only_the_tokens_of_its_own_roles(spark):
+    texts = ["SELECT a, b AS c FROM t", "SELECT a, b AS c FROM t", "SELECT d FROM u", "", None]
+    history = table(spark, "query_history", [select(1, text) for text in texts])
+    outline = statement_outline.Outline.of(history)
+    assert with_rows_read(spark, lambda: bag(outline.sources, "parts")) == ([(["t"],), (["u"],)], 2)
+    assert with_rows_read(spark, lambda: bag(outline.aliases, "name")) == ([("c",)], 1)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("texts", [[], ["", None]])
+def test_statements_without_tokens_name_no_column(spark, texts):
+    history = table(spark, "query_history", [select(1, text) for text in texts])
+    assert bag(column_usage.query_column_usage(history)) == []
