@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from costloom.functions import utc
+from costloom.functions.text import literals
 from costloom.operators.frames import derive
 from costloom.operators.incremental import high_water_mark
 from costloom.session import side_by_side
@@ -25,11 +26,17 @@ EARLIEST_MICROS = -2_208_988_800_000_000
 Reader = Callable[[str], DataFrame]
 
 
-def latest_micros(table: Table, time_column: str, default: int) -> int:
-    """The mark of a table whose every load is later than the one before: only the last is read."""
+def latest_micros(table: Table, time_column: str, default: int, by_month: bool = False) -> int:
+    """The mark of a table whose every load is later than the one before: only the last is read.
+
+    `by_month` says that `EVENT_MONTH` is the month of `time_column`, so the last one has the mark.
+    """
     if not table.exists():
         return default
-    times = table.read_last_load({time_column: "timestamp"})
+    times = table.read_last_load({time_column: "timestamp", EVENT_MONTH: "date"})
+    if by_month and (months := table.last_load_partitions(EVENT_MONTH)):
+        dates = f"CAST(array({literals(months)}) AS array<date>)"
+        times = times.where(f"{EVENT_MONTH} = array_max({dates})")
     mark = high_water_mark(times, f"unix_micros({time_column})").first().mark
     return default if mark is None else mark
 
@@ -39,7 +46,8 @@ def archive_increment(source: DataFrame, archive: Table, time_column: str) -> in
 
     Rows that arrive later than that are missed; `streaming.usage.archive_usage` takes them too.
     """
-    mark = latest_micros(archive, time_column, EARLIEST_MICROS)
+    by_month = "usage_date" not in map(str.lower, archive.manifest().schema.names)
+    mark = latest_micros(archive, time_column, EARLIEST_MICROS, by_month)
     rows = source.where(f"{time_column} > timestamp_micros({mark})")
     day = "usage_date" if "usage_date" in rows.columns else utc.date_of(time_column)
     return archive.append(derive(rows, **{EVENT_MONTH: f"trunc({day}, 'month')"}))

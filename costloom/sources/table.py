@@ -161,6 +161,12 @@ class Table:
     def read_last_load(self, columns: Mapping[str, str]) -> DataFrame:
         return self.read_loads(self.manifest().loads[-1:], columns)
 
+    def last_load_partitions(self, column: str) -> list[str]:
+        """The values of `column` that the last load has folders for, as those spell them."""
+        loads = self.manifest().loads
+        names = Folder(self.spark, self._load_path(loads[-1])).names() if loads else []
+        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
     def append(
         self, rows: DataFrame, replacing: Sequence[str] = (), batch_id: int | None = None
     ) -> int:
