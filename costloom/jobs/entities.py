@@ -15,7 +15,7 @@ from costloom.operators.duplicates import has_key, latest_rows
 from costloom.operators.frames import aggregate, derive, stamp
 from costloom.operators.incremental import rows_since_mark, unseen_rows
 from costloom.session import cached, checkpoint
-from costloom.sources.api_pages import FETCH, FETCH_COLUMN, FETCH_ORDER
+from costloom.sources.api_pages import FETCH, FETCH_COLUMN, FETCH_ORDER, require
 from costloom.sources.entities import WORKSPACE_OBJECTS, Entity
 from costloom.sources.table import Table
 
@@ -119,12 +119,15 @@ def split_by_fetch_time(items: DataFrame, cutoffs: Sequence[datetime]) -> list[D
 
 
 def _objects_in_reach(batch: PageBatch) -> DataFrame:
+    """The objects to load. The same pass over the items finds those to report, at any depth."""
     fields = {name: member("document", name, kind) for name, kind in OBJECT_FIELDS.items()}
-    items = derive(batch.items(WORKSPACE_OBJECTS), **fields)
-    return batch.usable(items, "workspace_id", "object_id", "path").where(
+    required = "workspace_id", "object_id", "path"
+    items = require(derive(batch.items(WORKSPACE_OBJECTS), **fields), *required).where(
         f"""path RLIKE {literal(IN_TOP_FOLDER_OR_HOME)}
-            OR path RLIKE {literal(AT_ROOT)} AND object_type IS DISTINCT FROM 'DIRECTORY'"""
+            OR path RLIKE {literal(AT_ROOT)} AND object_type IS DISTINCT FROM 'DIRECTORY'
+            OR problem IS NOT NULL"""
     )
+    return batch.usable(checkpoint(items), *required)
 
 
 def _new_objects(crawl: DataFrame, table: Table) -> DataFrame:
@@ -142,7 +145,7 @@ def ingest_workspace_objects(batch: PageBatch, crawl_cutoffs: Sequence[datetime]
     time; `crawl_cutoffs` are the times between them. `load_number` is a row's crawl.
     """
     table = batch.outputs.table(WORKSPACE_OBJECTS.table)
-    crawls = split_by_fetch_time(checkpoint(_objects_in_reach(batch)), crawl_cutoffs)
+    crawls = split_by_fetch_time(_objects_in_reach(batch), crawl_cutoffs)
     inserted = 0
     for number, crawl in enumerate(crawls, start=1):
         new = _new_objects(crawl, table)

@@ -9,6 +9,7 @@ from costloom.operators.incremental import archive_coverage
 from costloom.plans.quality import high_water_marks
 from costloom.sources.entities import ATTEMPTS, JOBS, RUNS, WORKSPACE_OBJECTS
 from costloom.sources.inputs import Inputs
+from tests.reads import with_rows_read
 from tests.rows import LOADED, at, attempt, bag, page, run, sample, table, values, write_file
 
 LATER = at("2024-06-02")
@@ -242,3 +243,17 @@ def test_every_one_of_very_many_members_is_a_typed_column(outputs):
             entities.append_distinct(batch.items(RUNS).select("document"), RUNS, log, LATER)
     assert dict(log.read().dtypes).items() >= dict.fromkeys(members, "bigint").items()
     assert bag(log.read(), "k0", "k1004", "k1499") == [(None, 1004, 1499), (0, 1004, None)]
+
+
+def test_unusable_objects_of_any_depth_are_found_without_reading_the_items_again(spark, outputs):
+    listed = [
+        *[{"object_id": 1, "path": "/a"}] * 2,
+        {"object_id": 2, "path": "/too/deep/to/load"},
+        {"path": "/too/deep/to/load"},
+        {"object_id": 3},
+    ]
+    with batch_of(outputs, WORKSPACE_OBJECTS, [page({"objects": listed})]) as batch:
+        assert entities.ingest_workspace_objects(batch) == 1
+        (skipped,) = batch.skipped
+        reported, read = with_rows_read(spark, lambda: bag(skipped, "item_index", "reason"))
+    assert reported == [(4, "no usable object_id"), (5, "no usable path")] and read == 0
