@@ -13,4 +13,6 @@ def load_column_usage(history: DataFrame, outputs: Outputs) -> int:
     """Append the columns of the statements that began after the table's latest one."""
     table = outputs.table(SQL_COLUMNS_TABLE)
     statements = finished_selects(history, after_micros=latest_micros(table, "start_time", 0))
+    if table.exists() and statements.isEmpty():
+        return 0
     return table.append(query_column_usage(statements))

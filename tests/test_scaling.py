@@ -290,3 +290,12 @@ def test_a_step_reads_only_the_tokens_of_its_own_roles(spark):
 def test_statements_without_tokens_name_no_column(spark, texts):
     history = table(spark, "query_history", [select(1, text) for text in texts])
     assert bag(column_usage.query_column_usage(history)) == []
+
+
+def test_a_load_without_new_statements_reads_no_sql(spark, outputs, monkeypatch):
+    old = [select(1, "SELECT a FROM t"), select(2, None, "2024-03-02")] * 2
+    assert load_column_usage(table(spark, "query_history", []), outputs) == 0
+    assert "column_name" in outputs.table("sql_columns").read().columns
+    assert load_column_usage(table(spark, "query_history", old), outputs) == 2
+    monkeypatch.setattr(statement_outline.Outline, "of", lambda _: pytest.fail("SQL was read"))
+    assert load_column_usage(table(spark, "query_history", old), outputs) == 0
