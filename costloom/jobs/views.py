Free the shuffle files after each count in publish_report_schema

Symptom: In publish_report_schema, the shuffle files of the first count of all views could still lie on disk during the second, since they went only at a garbage collection.
Evidence: On the large input, peak disk was 0.84 GB with the views counted in one statement, against 0.56 GB one by one. Figures are from a copy of the tool with its driver memory stop and list of sizes changed.
Fix: The joint count runs with Spark's shuffle file cleanup on, and restores the setting afterwards.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2230 -> 1894 s, shuffle 6.76 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7685 -> 6053 s, shuffle 39.99 -> 29.14 GB, spill 7.36 -> 0.14 GB, read 30.49 -> 20.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 579 -> 604 MB; with hot keys, at 1 GB of input CPU 2066 -> 1764 s, shuffle 6.12 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,12 +13,15 @@ from costloom.functions.text import literal
 from costloom.model import CostModel
 from costloom.operators import chargeback, clusters, spend, utilization
 from costloom.operators.frames import as_doubles, local_rows
-from costloom.session import side_by_side
+from costloom.session import setting, side_by_side
 from costloom.sources.api_pages import FETCH
 from costloom.sources.entities import DASHBOARDS, MANAGED_FLOWS
 
 log = logging.getLogger(__name__)
 
+# With this setting, a statement's shuffle files go when it ends, not at some garbage collection.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Each view comes after those that it builds on.
 VIEWS: Mapping[str, Callable[[CostModel], DataFrame]] = {
     "v_jobs": lambda model: model.jobs,
@@ -79,7 +82,8 @@ def count_view_rows(
 
     def count(views: Sequence[str]) -> dict[str, int]:
         selects = (f"SELECT {literal(view)}, count(*) FROM {view}" for view in views)
-        return dict(spark.sql(" UNION ALL ".join(selects)).collect())
+        # Spark applies FREE_SHUFFLES to a derived DataFrame, but not to the bare result of `sql`.
+        return dict(spark.sql(" UNION ALL ".join(selects)).toDF("view_name", "row_count").collect())
 
     def count_alone(name: str) -> tuple[str, int | None]:
         try:
@@ -89,7 +93,7 @@ def count_view_rows(
             return name, None
 
     if together and names:
-        with suppress(PySparkException, Py4JJavaError):
+        with suppress(PySparkException, Py4JJavaError), setting(spark, FREE_SHUFFLES, "true"):
             counts = count(names)
     if not counts:
         counts = dict(side_by_side(spark, [partial(count_alone, name) for name in names]))

@@ -36,6 +36,21 @@ def test_a_view_that_fails_while_running_costs_no_other_its_count(spark, views_o
     assert "view failing doesn't answer" in caplog.text
 
 
+def test_the_joint_count_frees_its_shuffle_files(spark, views_of_one_step, monkeypatch):
+    frame_class = type(spark.range(0))
+    statements, collect, before = [], frame_class.collect, spark.conf.get(views.FREE_SHUFFLES)
+
+    def recorded(statement):
+        statements.append(statement)
+        return collect(statement)
+
+    monkeypatch.setattr(frame_class, "collect", recorded)
+    views.count_view_rows(spark, views_of_one_step)
+    (statement,) = statements
+    assert statement._jdf.queryExecution().shuffleCleanupMode().toString() == "RemoveShuffleFiles"
+    assert spark.conf.get(views.FREE_SHUFFLES) == before
+
+
 def test_no_views_give_no_counts(spark):
     assert values(views.count_view_rows(spark, [])) == []
 
