@@ -1,8 +1,10 @@
 """How many rows Spark's tasks read from files."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,5 +19,9 @@ def with_rows_read[T](spark: SparkSession, action: Callable[[], T]) -> tuple[T,
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    read = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session soon forgets its skipped stages, which read nothing.
+        with suppress(Py4JJavaError):
+            read += store.lastStageAttempt(stage).inputRecords()
+    return result, read
